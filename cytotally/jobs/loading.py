@@ -51,14 +51,14 @@ def _flatten(study: Study) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports with differing layouts into one flat table of text, binding columns by name."""
-    records = read_exports(spark, delivered_files(spark, data_dir))
+    records = exports.without_markers(read_exports(spark, delivered_files(spark, data_dir)))
     return records.filter("record_no > 0").select("file_id", "record_no", *EXPORT_COLUMNS)
 
 
 def file_acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which delivered files can be loaded, and what is wrong with the others."""
     records = parse_exports(read_table(spark, data_dir, "count_files"))
-    return exports.judge_files(exports.with_faults(records)).drop("reason")
+    return exports.judge_files(exports.conform(records)).drop("reason")
 
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the flat export its declared types and name each value that cannot take them."""
     typed = exports.conform(read_table(spark, data_dir, "cell_counts"))
-    return typed.select("source_order", *_ROW_COLUMNS, "invalid_columns")
+    return typed.select("source_order", *_ROW_COLUMNS, exports.invalid_columns().alias("invalid_columns"))
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def strict_reload(spark: SparkSession, data_dir: str, store: str | None = None)
     target = _starting_store(spark, data_dir, store)
     report = loading.load_export_strictly(target, read_table(spark, data_dir, "cell_counts"))
     sizes = loading.table_sizes(target).withColumnRenamed("row_count", "stored_rows")
-    return report.drop("violated_columns").join(sizes, "table_name")
+    return report.drop("violations").join(sizes, "table_name")
 
 
 def append_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

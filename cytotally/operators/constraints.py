@@ -1,19 +1,36 @@
 """Integrity constraints as violation reports, since Parquet enforces none."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import aggregate_measures
+from cytotally.operators.reshape import union_all
 from cytotally.workspace import checkpoint_lookup
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_name`` with its number of ``null_rows``, from a single scan."""
-    counts = aggregate_measures(rows, [], columns, null_rows="count_if({0} IS NULL)")
-    return counts.withColumnRenamed("population", "column_name")
+def count_violations(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str], parent: str) -> DataFrame:
+    """Count nulls, repeated primary keys and broken references to ``parent``'s key, as rows of ``fault`` and ``n``.
+
+    Every row owns its primary key and refers to a parent key. Each key needs exactly one owner, so one scan of each
+    table and one shuffle of keys settle all constraints.
+    """
+    parent_key = primary_keys[parent]
+
+    def claims(name: str, key: str) -> DataFrame:
+        has_null = " OR ".join(f"{column} IS NULL" for column in tables[name].columns)
+        owned = f"'{name}.{key}', CAST({key} AS STRING), true, {has_null}"
+        referred = f"'{parent}.{parent_key}', CAST({parent_key} AS STRING), false, false"
+        return tables[name].selectExpr(f"stack(2, {owned}, {referred}) AS (key_name, key_value, owns, has_null)")
+
+    keys = union_all(claims(name, key) for name, key in primary_keys.items()).groupBy("key_name", "key_value")
+    fault = (
+        "CASE WHEN any(has_null) THEN concat('null in ', substring_index(key_name, '.', 1)) "
+        "WHEN count_if(owns) > 1 THEN concat('repeated ', key_name) "
+        "WHEN count_if(owns) = 0 THEN concat('unknown ', key_name) END AS fault"
+    )
+    return keys.agg(F.expr(fault)).filter("fault IS NOT NULL").groupBy("fault").agg(F.expr("count(*) AS n"))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

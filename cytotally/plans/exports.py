@@ -1,4 +1,8 @@
-"""From untyped export rows to rows that the store may take."""
+"""From untyped export rows to rows that the store may take.
+
+What is wrong with a row travels as ``faults``, one bit per entry of ``FAULTS``. It is spelt out only for the few rows
+that are reported.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,39 +16,64 @@ from cytotally.operators.joins import attach
 from cytotally.operators.reshape import expressions
 from cytotally.schema import EXPORT_COLUMNS, INTEGER_COLUMNS, SAMPLE_COLUMNS, SUBJECT_ATTRIBUTES, UNKNOWN_RESPONSE
 from cytotally.sources.csv_exports import FILE_KEY
-from cytotally.workspace import checkpoint, checkpoint_lookup
+from cytotally.workspace import checkpoint, keep_summary
 
+# Export columns that need a value on every row, and on a subject's first row.
+REQUIRED_ON_SAMPLES = ("subject", *SAMPLE_COLUMNS[1:])
 REQUIRED_ATTRIBUTES = tuple(name for name in SUBJECT_ATTRIBUTES if name != "response")
 
+FAULTS = (
+    *(f"missing {name}" for name in (*REQUIRED_ON_SAMPLES, *REQUIRED_ATTRIBUTES)),
+    *(f"invalid {name}" for name in INTEGER_COLUMNS),
+    "more fields than the header",
+)
+
+
+def fault_bits(*columns: str, kinds: Sequence[str] = ("missing", "invalid")) -> int:
+    """The bits of ``faults`` that concern the given export columns."""
+    wanted = {f"{kind} {column}" for kind in kinds for column in columns}
+    return sum(1 << bit for bit, fault in enumerate(FAULTS) if fault in wanted)
+
+
+_SAMPLE_FAULTS = f"(faults & {fault_bits(*REQUIRED_ON_SAMPLES)})"
+_ATTRIBUTE_FAULTS = f"(faults & {fault_bits(*REQUIRED_ATTRIBUTES)})"
+_OVERLONG = 1 << len(FAULTS) - 1
+
+
+def spell_out(bits: str, names: Sequence[str] = FAULTS, separator: str = "; ") -> str:
+    """SQL for the ``names`` whose bits are set, as in ``missing sample; invalid b_cell``."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return f"array_join(filter(array({listed}), (name, bit) -> getbit({bits}, bit) = 1), '{separator}')"
+
+
+def without_markers(export: DataFrame) -> DataFrame:
+    """The export with its missing-value markers as null."""
+    return export.withColumns({name: present_text(name) for name in EXPORT_COLUMNS})
+
 
 def clean_text(export: DataFrame) -> DataFrame:
-    """The export with missing-value markers as null and ``subject`` renamed to ``subject_id``."""
-    cleaned = export.withColumns({name: present_text(name) for name in EXPORT_COLUMNS})
-    return cleaned.withColumnRenamed("subject", "subject_id")
+    """:func:`without_markers`, with ``subject`` renamed to ``subject_id``."""
+    return without_markers(export).withColumnRenamed("subject", "subject_id")
 
 
 def conform(export: DataFrame) -> DataFrame:
-    """Give the export its declared types. Text that is no integer becomes null and is named in ``invalid_columns``."""
-    text = clean_text(export)
+    """Give the export its declared types and add ``faults``. Text that is no integer becomes null."""
+    text = without_markers(export)
     parsed = text.withColumns({f"_{name}": parse_integer(name) for name in INTEGER_COLUMNS})
-    invalid = ", ".join(f"IF({name} IS NOT NULL AND _{name} IS NULL, '{name}', NULL)" for name in INTEGER_COLUMNS)
-    typed = [f"_{name} AS {name}" if name in INTEGER_COLUMNS else name for name in text.columns]
-    return parsed.selectExpr(*typed, f"concat_ws(',', {invalid}) AS invalid_columns")
 
+    def fault(name: str) -> str:
+        missing, invalid = (fault_bits(name, kinds=[kind]) for kind in ("missing", "invalid"))
+        return f"IF({name} IS NULL, {missing}, {f'IF(_{name} IS NULL, {invalid}, 0)' if invalid else 0})"
 
-def _faults(columns: Sequence[str]) -> Column:
-    """Text such as ``missing sample; invalid b_cell``, or null if all ``columns`` have a value."""
-    notes = ", ".join(
-        f"IF({name} IS NULL, IF(find_in_set('{name}', invalid_columns) > 0, 'invalid {name}', 'missing {name}'), NULL)"
-        for name in columns
-    )
-    return F.expr(f"IF({' OR '.join(f'{name} IS NULL' for name in columns)}, concat_ws('; ', {notes}), NULL)")
+    renamed = {"subject": "subject AS subject_id", **{name: f"_{name} AS {name}" for name in INTEGER_COLUMNS}}
+    faults = " | ".join(map(fault, (*REQUIRED_ON_SAMPLES, *REQUIRED_ATTRIBUTES)))
+    return parsed.selectExpr(*(renamed.get(name, name) for name in text.columns), f"{faults} AS faults")
 
 
-def with_faults(export: DataFrame) -> DataFrame:
-    """The conformed export with each row's ``sample_faults`` and ``attribute_faults``."""
-    faults = {"sample_faults": _faults(SAMPLE_COLUMNS), "attribute_faults": _faults(REQUIRED_ATTRIBUTES)}
-    return conform(export).withColumns(faults).drop("invalid_columns")
+def invalid_columns() -> Column:
+    """The names of a conformed row's invalid columns, joined by commas."""
+    names = (f"IF(faults & {fault_bits(name, kinds=['invalid'])} != 0, '{name}', NULL)" for name in INTEGER_COLUMNS)
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
 def fill_response(subjects: DataFrame) -> DataFrame:
@@ -52,12 +81,26 @@ def fill_response(subjects: DataFrame) -> DataFrame:
     return subjects.fillna({"response": UNKNOWN_RESPONSE})
 
 
-def first_rows(
-    rows: DataFrame, *extra: Column, order: Sequence[str] = ("source_order",), carry: Sequence[str] = ()
-) -> DataFrame:
+def first_rows(rows: DataFrame, *extra: Column, order: str = "source_order", carry: Sequence[str] = ()) -> DataFrame:
     """Each subject's attributes as its first row gives them. The response is filled only after that choice."""
-    attributes = rows.select("subject_id", *order, *SUBJECT_ATTRIBUTES, *carry)
-    return fill_response(keep_first(attributes, ["subject_id"], order, *extra))
+    attributes = rows.select("subject_id", order, *SUBJECT_ATTRIBUTES, *carry)
+    return fill_response(keep_first(attributes, ["subject_id"], [order], *extra))
+
+
+def fault_census(export: DataFrame) -> DataFrame:
+    """The export in one scan as a small table: a row per combination of ``faults`` that occurs.
+
+    ``row_count`` rows have it, the earliest being ``first_row``. For ``subjects`` subjects it is on their opening
+    row, the earliest of those being ``first_opening``. Rows without a subject count as one subject.
+    """
+    per_subject = conform(export).groupBy("subject_id", "faults").agg(
+        *expressions(row_count="count(*)", first_row="min(source_order)")
+    )
+    opening = F.expr("IF(first_row = min(first_row) OVER (PARTITION BY subject_id), first_row, NULL)")
+    figures = expressions(
+        row_count="sum(row_count)", first_row="min(first_row)", subjects="count(opening)", first_opening="min(opening)"
+    )
+    return per_subject.withColumn("opening", opening).groupBy("faults").agg(*figures)
 
 
 @dataclass(frozen=True)
@@ -77,76 +120,77 @@ def screen_export(export: DataFrame, trusted: DataFrame | None = None) -> Screen
     that does not depend on how the rows are ordered or partitioned.
     """
     seen = Observation()
-    digest = "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28, 0)))"
-    rows = checkpoint(with_faults(export.observe(seen, F.expr(f"md5(concat_ws(':', count(*), {digest})) AS id"))))
-    export_id = seen.get["id"]
+    fingerprint = F.expr("md5(concat_ws(':', count(*), bit_xor(row_hash))) AS export_id")
+    rows = checkpoint(conform(export).selectExpr("*", "xxhash64(*) AS row_hash").observe(seen, fingerprint))
+    export_id = seen.get["export_id"]
 
-    sampled = F.expr("any(sample_faults IS NULL) AS sampled")
-    subjects = first_rows(rows.filter("subject_id IS NOT NULL"), sampled, carry=["sample_faults", "attribute_faults"])
+    sampled = F.expr(f"any({_SAMPLE_FAULTS} = 0) AS sampled")
+    subjects = first_rows(rows.filter("subject_id IS NOT NULL"), sampled, carry=["faults"])
     if trusted is not None:
         subjects = subjects.join(trusted.selectExpr("subject_id", "true AS trusted"), "subject_id", "left")
-        subjects = subjects.withColumn("attribute_faults", F.expr("IF(trusted, NULL, attribute_faults)"))
+        subjects = subjects.withColumn("faults", F.expr("IF(trusted, 0, faults)"))
     subjects = checkpoint(subjects)
 
-    faulty = subjects.filter("attribute_faults IS NOT NULL").selectExpr(
-        "subject_id", """concat(attribute_faults, " on the subject's first row") AS subject_faults"""
-    )
-    judged = attach(rows, checkpoint_lookup(faulty), on="subject_id", how="left")
-    good = "sample_faults IS NULL AND subject_faults IS NULL"
+    faulty = subjects.selectExpr("subject_id", f"{_ATTRIBUTE_FAULTS} AS inherited").filter("inherited != 0")
+    judged = attach(rows, keep_summary(faulty), on="subject_id", how="left")
+    faults = f"{_SAMPLE_FAULTS} | coalesce(inherited, 0)"
     return ScreenedExport(
         export_id,
-        subjects.filter("sampled AND attribute_faults IS NULL").select("subject_id", "source_order", *SUBJECT_ATTRIBUTES),
-        judged.filter(good).select("source_order", *SAMPLE_COLUMNS),
-        judged.filter(f"NOT ({good})").selectExpr(
-            f"'{export_id}' AS export_id",
-            "source_order",
-            "subject_id",
-            "sample",
-            "concat_ws('; ', sample_faults, subject_faults) AS reason",
+        subjects.filter(f"sampled AND {_ATTRIBUTE_FAULTS} = 0").drop("faults", "sampled", "trusted"),
+        judged.filter(f"{faults} = 0").select("source_order", *SAMPLE_COLUMNS),
+        judged.filter(f"{faults} != 0").selectExpr(
+            f"'{export_id}' AS export_id", "source_order", "subject_id", "sample", f"{spell_out(faults)} AS reason"
         ),
     )
 
 
 def judge_files(records: DataFrame) -> DataFrame:
-    """One verdict per file, from CSV records that have been through :func:`with_faults`.
+    """One verdict per file, from conformed CSV records.
 
     A record is bad if it is longer than the header, has a faulty sample value, or is a subject's first in the file
     and has a faulty attribute. A file is ``accepted`` if it has every column and no bad record; otherwise
     ``reason`` says why not.
     """
-    own_fault = "IF(overlong, 'more fields than the header', sample_faults)"
-    data = records.withColumns(
-        {"fault": F.expr(f"IF(record_no > 0, {own_fault}, NULL)"), "record_no": F.expr("nullif(record_no, 0)")}
+    data = records.selectExpr(
+        *FILE_KEY,
+        "absent",
+        "subject_id",
+        "nullif(record_no, 0) AS place",
+        f"CASE WHEN record_no = 0 THEN 0 WHEN overlong THEN {_OVERLONG} ELSE {_SAMPLE_FAULTS} END AS own",
+        f"{_ATTRIBUTE_FAULTS} AS as_opening",
     )
-    per_subject = data.groupBy(*FILE_KEY, "subject_id").agg(
+    per_subject = data.groupBy(*FILE_KEY, "absent", "subject_id").agg(
         *expressions(
-            records="count(record_no)",
-            absent="first(absent)",
-            faulty="count(fault)",
-            first_fault="min(IF(fault IS NULL, NULL, struct(record_no, fault)))",
-            opening="min_by(struct(record_no, IF(fault IS NULL, attribute_faults, NULL) AS fault), record_no)",
+            records="count(place)",
+            faulty="count_if(own != 0)",
+            first_faulty="min(IF(own != 0, place, NULL))",
+            first_faults="min_by(own, IF(own != 0, place, NULL))",
+            opening="min(place)",
+            opening_faults="min_by(IF(own = 0, as_opening, 0), place)",
         )
     )
-    per_file = per_subject.groupBy(*FILE_KEY).agg(
+    first_bad = "IF(opening_faults != 0, opening, first_faulty)"
+    per_file = per_subject.groupBy(*FILE_KEY, "absent").agg(
         *expressions(
             records="sum(records)",
-            absent="first(absent)",
-            bad="sum(faulty) + count(opening.fault)",
-            first_bad="min(least(first_fault, IF(opening.fault IS NULL, NULL, opening)))",
+            bad="sum(faulty) + count_if(opening_faults != 0)",
+            first_bad=f"min({first_bad})",
+            faults=f"min_by(IF(opening_faults != 0, opening_faults, first_faults), {first_bad})",
         )
     )
+    lacking = f"concat('the header lacks ', {spell_out('absent', EXPORT_COLUMNS, ', ')})"
     return per_file.selectExpr(
         *FILE_KEY,
         "records",
-        "CAST(size(absent) AS BIGINT) AS absent_columns",
-        "IF(size(absent) = 0, bad, NULL) AS bad_records",
-        "IF(size(absent) = 0, first_bad.record_no, NULL) AS first_bad_record",
-        "size(absent) = 0 AND bad = 0 AS accepted",
-        "IF(size(absent) > 0, concat('the header lacks ', array_join(absent, ', ')), "
-        "concat('record ', first_bad.record_no, ': ', first_bad.fault)) AS reason",
+        "CAST(bit_count(absent) AS BIGINT) AS absent_columns",
+        "IF(absent = 0, bad, NULL) AS bad_records",
+        "IF(absent = 0, first_bad, NULL) AS first_bad_record",
+        "absent = 0 AND bad = 0 AS accepted",
+        f"IF(absent != 0, {lacking}, concat('record ', first_bad, ': ', {spell_out('faults')})) AS reason",
     )
 
 
-def rejections(verdicts: DataFrame) -> DataFrame:
-    """The rejected files among the results of :func:`judge_files`, as the store records them."""
-    return verdicts.filter("NOT accepted").select(*FILE_KEY, "records", "bad_records", "reason")
+def rejections(verdicts: DataFrame, empty_files: DataFrame) -> DataFrame:
+    """The rejected ones among the results of :func:`judge_files`, and the empty files, as the store records them."""
+    rejected = verdicts.filter("NOT accepted").select(*FILE_KEY, "records", "bad_records", "reason")
+    return rejected.union(empty_files.selectExpr(*FILE_KEY, "0", "NULL", "'the file is empty'"))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.composition import row_total
-from cytotally.operators.constraints import null_counts, orphans, repeated_keys
+from cytotally.operators.constraints import count_violations
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows, running
 from cytotally.operators.reshape import union_all
-from cytotally.plans.exports import conform, first_rows, judge_files, rejections, screen_export, with_faults
-from cytotally.schema import PATIENT_ATTRIBUTES, PRIMARY_KEYS, SAMPLE_COLUMNS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
+from cytotally.plans import exports
+from cytotally.schema import PATIENT_ATTRIBUTES, PRIMARY_KEYS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
 from cytotally.session import run_together
-from cytotally.sources.csv_exports import FILE_KEY, empty_exports, read_exports
+from cytotally.sources.csv_exports import FILE_KEY, empty_files, read_exports
 from cytotally.sources.store import Tables, TableStore
 from cytotally.sources.tables import Study
 from cytotally.workspace import checkpoint, keep_summary
@@ -28,16 +28,7 @@ class ConstraintViolation(ValueError):
 
 def audit_study(tables: Tables) -> None:
     """Raise :class:`ConstraintViolation` for nulls, repeated primary keys and subjects without a project."""
-    findings = []
-    for name, key in PRIMARY_KEYS.items():
-        table = tables[name]
-        nulls = null_counts(table, table.columns)
-        findings.append(nulls.selectExpr(f"concat('null {name}.', column_name) AS fault", "null_rows AS n"))
-        findings.append(repeated_keys(table, key).selectExpr(f"'repeated {name}.{key}' AS fault", "count(*) AS n"))
-        if name != "projects":
-            strays = orphans(table, tables["projects"], "subject_id")
-            findings.append(strays.selectExpr(f"'{name}.subject_id without project' AS fault", "count(*) AS n"))
-    violations = union_all(findings).filter("n > 0").collect()
+    violations = count_violations(tables, PRIMARY_KEYS, parent="projects").collect()
     if violations:
         raise ConstraintViolation("; ".join(f"{n} x {fault}" for fault, n in violations))
 
@@ -73,7 +64,9 @@ def assign_ids(subjects: DataFrame, samples: DataFrame, after: Study | None = No
 
 def table_sizes(store: TableStore) -> DataFrame:
     """The ``row_count`` of each study table as stored."""
-    return union_all(store.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in STUDY_TABLES)
+    return union_all(
+        store.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in STUDY_TABLES
+    )
 
 
 def subject_overview(study: Study) -> DataFrame:
@@ -98,48 +91,47 @@ def accepted_samples(records: DataFrame, verdicts: DataFrame, first_id: int = 1)
 
 def load_csv_folder(store: TableStore, folder: str) -> None:
     """Replace the store by the sound CSV files in ``folder``; the others go to the table ``rejected_files``."""
-    spark = store.spark
-    records = checkpoint(with_faults(read_exports(spark, folder).unionByName(empty_exports(spark, folder))))
-    verdicts = checkpoint(judge_files(records))
+    records = checkpoint(exports.conform(read_exports(store.spark, folder)))
+    verdicts = checkpoint(exports.judge_files(records))
     samples = accepted_samples(records, verdicts)
-    subjects = number_rows(first_rows(samples, order=["treatment_id"]), ["treatment_id"], "patient_id")
-    tables = {**study_tables(subjects, samples), "rejected_files": rejections(verdicts)}
-    store.commit(tables, audit=audit_study, fresh=True)
+    subjects = number_rows(exports.first_rows(samples, order="treatment_id"), ["treatment_id"], "patient_id")
+    rejected = exports.rejections(verdicts, empty_files(store.spark, folder))
+    store.commit({**study_tables(subjects, samples), "rejected_files": rejected}, audit=audit_study, fresh=True)
 
 
 def load_export(store: TableStore, export: DataFrame) -> None:
     """Replace the store by the good rows of a flat export; the others go to the table ``quarantine``."""
-    screened = screen_export(export)
+    screened = exports.screen_export(export)
     tables = {**study_tables(*assign_ids(screened.subjects, screened.samples)), "quarantine": screened.quarantine}
     store.commit(tables, applied={screened.export_id: 0}, audit=audit_study, fresh=True)
 
 
-def load_export_strictly(store: TableStore, export: DataFrame) -> DataFrame:
-    """Replace the store only if no row would break a constraint.
-
-    Returns a row per table: ``candidate_rows``, ``violating_rows``, ``violated_columns`` and whether it ``loaded``.
-    """
-    rows = conform(export)
-    subjects = first_rows(rows)
+def _candidate_report(export: DataFrame) -> DataFrame:
+    """What the three tables would hold if every row of the export were loaded."""
     candidates = {
-        "projects": subjects.select("subject_id", "project"),
-        "patients": subjects.select("subject_id", *PATIENT_ATTRIBUTES),
-        "treatments": rows.select(*SAMPLE_COLUMNS),
+        "projects": ("subjects", exports.fault_bits("subject", "project")),
+        "patients": ("subjects", exports.fault_bits("subject", *PATIENT_ATTRIBUTES)),
+        "treatments": ("row_count", exports.fault_bits(*exports.REQUIRED_ON_SAMPLES)),
     }
+    tables = ", ".join(
+        f"named_struct('table_name', '{name}', 'candidate_rows', coalesce(sum({rows}), 0), "
+        f"'violating_rows', coalesce(sum({rows}) FILTER (WHERE faults & {bits} != 0), 0), "
+        f"'faults', bit_or(faults & {bits}) FILTER (WHERE {rows} > 0))"
+        for name, (rows, bits) in candidates.items()
+    )
+    report = exports.fault_census(export).selectExpr(f"array({tables}) AS tables").selectExpr("inline_outer(tables)")
+    return report.selectExpr("* EXCEPT (faults)", f"{exports.spell_out('faults')} AS violations")
 
-    def census(name: str, table: DataFrame) -> DataFrame:
-        violated = ", ".join(f"IF(any({column} IS NULL), '{column}', NULL)" for column in table.columns)
-        return table.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS candidate_rows",
-            f"count(*) - count({', '.join(table.columns)}) AS violating_rows",
-            f"array_compact(array({violated})) AS violated_columns",
-        )
 
-    report = keep_summary(union_all(census(name, table) for name, table in candidates.items()))
+def load_export_strictly(store: TableStore, export: DataFrame) -> DataFrame:
+    """Replace the store only if no row would break a constraint.
+
+    Returns a row per table: its ``candidate_rows``, ``violating_rows``, the ``violations`` by column, and ``loaded``.
+    """
+    report = keep_summary(_candidate_report(export))
     broken = report.filter("violating_rows > 0").collect()
     for table in broken:
-        _log.warning("Export rejected: rows of %s lack a valid %s", table.table_name, ", ".join(table.violated_columns))
+        _log.warning("Export rejected: %s would have %s", table.table_name, table.violations)
     if not broken:
         load_export(store, export)
     return report.withColumn("loaded", F.lit(not broken))

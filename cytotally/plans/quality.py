@@ -1,6 +1,6 @@
 """Audits of exports and of the store: what would stop a load, and what would distort an analysis."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,16 @@ from cytotally.operators.constraints import orphans, repeat_candidates, repeated
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import exact_quantiles
-from cytotally.operators.reshape import aggregate_measures, expressions, stack_measures, union_all
+from cytotally.operators.reshape import expressions, stack_measures, union_all
 from cytotally.plans.cohorts import BASELINE
-from cytotally.plans.exports import REQUIRED_ATTRIBUTES, clean_text, conform, first_rows
+from cytotally.plans.exports import (
+    REQUIRED_ATTRIBUTES,
+    REQUIRED_ON_SAMPLES,
+    clean_text,
+    conform,
+    fault_bits,
+    fault_census,
+)
 from cytotally.schema import POPULATIONS, SAMPLE_COLUMNS, SAMPLE_KEY, SUBJECT_ATTRIBUTES, UNKNOWN_RESPONSE
 from cytotally.sources.tables import Study
 from cytotally.workspace import checkpoint, checkpoint_lookup
@@ -26,21 +33,19 @@ _USUAL_TOTALS = (0.0, 500_000.0)
 def required_value_report(export: DataFrame) -> DataFrame:
     """Missing and invalid values per required export column. Attributes count only on a subject's first row."""
 
-    def census(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        invalid = "count_if({0} IS NULL AND find_in_set('{0}', invalid_columns) > 0)"
-        return aggregate_measures(
-            rows.withColumnRenamed("subject_id", "subject"),
-            [],
-            ["subject" if name == "subject_id" else name for name in columns],
-            checked_rows="count(*)",
-            missing_rows=f"count_if({{0}} IS NULL) - {invalid}",
-            invalid_rows=invalid,
-            first_violation="min(IF({0} IS NULL, source_order, NULL))",
-        ).withColumnRenamed("population", "column_name")
-
-    rows = conform(export)
-    subjects = first_rows(rows.filter("subject_id IS NOT NULL"), carry=["invalid_columns"])
-    return census(rows, SAMPLE_COLUMNS).union(census(subjects, REQUIRED_ATTRIBUTES))
+    def figures(column: str, rows: str, first: str, checked: str) -> str:
+        missing, invalid = (f"faults & {fault_bits(column, kinds=[kind])} != 0" for kind in ("missing", "invalid"))
+        counts = {"checked_rows": "true", "missing_rows": missing, "invalid_rows": invalid}
+        sums = (f"'{name}', coalesce(sum(IF({checked} AND {test}, {rows}, 0)), 0)" for name, test in counts.items())
+        earliest = f"min(IF({checked} AND ({missing} OR {invalid}), {first}, NULL))"
+        return f"named_struct('column_name', '{column}', {', '.join(sums)}, 'first_violation', {earliest})"
+
+    has_subject = f"faults & {fault_bits('subject')} = 0"
+    columns = [
+        *(figures(column, "row_count", "first_row", "true") for column in REQUIRED_ON_SAMPLES),
+        *(figures(column, "subjects", "first_opening", has_subject) for column in REQUIRED_ATTRIBUTES),
+    ]
+    return fault_census(export).selectExpr(f"array({', '.join(columns)}) AS report").selectExpr("inline_outer(report)")
 
 
 def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:

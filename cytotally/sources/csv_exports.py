@@ -3,9 +3,9 @@
 Spark's CSV source binds every file to one layout by position, cannot number records, and stops splitting files
 once quoted line breaks are allowed. So the exports are read as text and taken apart with built-in expressions.
 
-All readers return the same *records*: ``file_id``, ``file_name``, ``record_no``, the export columns as text with
-missing values as null, ``overlong`` (more fields than the header) and ``absent`` (export columns that the header
-lacks). Data records count from 1. Every file, even an empty one, also has a row numbered 0 for its header.
+All readers return the same *records*: ``file_id``, ``file_name``, ``record_no``, the export columns as unquoted
+text, ``overlong`` (more fields than the header) and ``absent`` (a bit for each export column that the header lacks).
+Data records count from 1. Every file also has a row numbered 0, which stands for its header.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,14 +15,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cytotally.functions.parsing import present_text
 from cytotally.operators.joins import attach
 from cytotally.schema import EXPORT_COLUMNS
 from cytotally.sources.files import Folder
-from cytotally.workspace import checkpoint, keep_summary, local_table
+from cytotally.workspace import checkpoint, estimated_bytes, keep_summary, local_table
 
 FILE_KEY = ("file_id", "file_name")
 WHOLE_FILE_BYTES = 16 * 2**20
+_TASK_BYTES = 32 * 2**20
 
 # A run of text in which the separator counts only outside double quotes.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
@@ -41,38 +41,36 @@ def _unquoted(field: str) -> str:
     return f"""CASE WHEN NOT startswith({field}, '"') THEN {field} WHEN endswith({field}, '"') THEN {inner} END"""
 
 
-def _with_layout(files: DataFrame) -> DataFrame:
-    """Replace a file's ``header`` by its ``width``, the export columns' ``positions`` and the ``absent`` ones."""
-    wanted = "array({})".format(", ".join(f"'{column}'" for column in EXPORT_COLUMNS))
-    titles = f"coalesce(transform({_fields('header')}, title -> {_unquoted('title')}), array())"
-    layout = {
-        "width": F.size("titles"),
-        "positions": F.expr(f"transform({wanted}, name -> CAST(array_position(titles, name) - 1 AS INT))"),
-        "absent": F.expr(f"array_except({wanted}, titles)"),
-    }
-    return files.withColumn("titles", F.expr(titles)).withColumns(layout).drop("header", "titles")
+def _layout(header: str) -> list[str]:
+    """A header's ``width``, the ``positions`` of the export columns in it, and the ``absent`` ones."""
+    titles = f"coalesce(transform({_fields(header)}, title -> {_unquoted('title')}), array())"
+    return [
+        f"{titles} AS titles",
+        "size(titles) AS width",
+        f"transform(array{EXPORT_COLUMNS}, name -> CAST(array_position(titles, name) - 1 AS INT)) AS positions",
+        "aggregate(reverse(positions), 0, (bits, place) -> 2 * bits + IF(place < 0, 1, 0)) AS absent",
+    ]
 
 
 def _bind(records: DataFrame) -> DataFrame:
     """Split each ``record`` and pick the export columns by its file's layout."""
-    fields = records.withColumn("fields", F.expr(f"IF(record_no > 0, {_fields('record')}, array())"))
-    picked = fields.selectExpr(
+    fields = records.selectExpr("*", f"IF(record_no > 0, {_fields('record')}, array()) AS fields")
+    picked = f"transform(transform(positions, place -> get(fields, place)), field -> {_unquoted('field')})"
+    return fields.selectExpr("*", f"{picked} AS picked").selectExpr(
         *FILE_KEY,
-        "record_no",
-        *(f"{_unquoted(f'get(fields, positions[{i}])')} AS {name}" for i, name in enumerate(EXPORT_COLUMNS)),
+        "CAST(coalesce(record_no, 0) AS BIGINT) AS record_no",
+        *(f"get(picked, {index}) AS {name}" for index, name in enumerate(EXPORT_COLUMNS)),
         "size(fields) > width AS overlong",
         "absent",
     )
-    return picked.withColumns({name: present_text(name) for name in EXPORT_COLUMNS})
 
 
 def parse_exports(files: DataFrame) -> DataFrame:
     """The records of files given as rows of ``file_id``, ``file_name`` and whole ``content``. No shuffle."""
     text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     split = files.selectExpr(*FILE_KEY, f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
-    headed = _with_layout(split.withColumn("header", F.expr("get(records, 0)")))
-    records = headed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)")
-    return _bind(records.withColumn("record_no", F.expr("CAST(coalesce(place, 0) AS BIGINT)")))
+    headed = split.selectExpr("*", *_layout("get(records, 0)"))
+    return _bind(headed.selectExpr("*", "posexplode_outer(records) AS (record_no, record)"))
 
 
 def _file_key(encoded_name: str) -> list[str]:
@@ -127,31 +125,37 @@ def _parse_in_blocks(text_lines: DataFrame) -> DataFrame:
     )
     stitched = checkpoint(stitched)
     record = "trim(TRAILING '\\r' FROM line)"
-    headers = stitched.filter("record_no = 0").selectExpr("file", *_file_key("file"), f"{record} AS header")
+    headers = stitched.filter("record_no = 0").selectExpr("file", *_file_key("file"), *_layout(record))
     records = numbered.filter("whole AND record_no > 0").select(*stitched.columns).union(stitched)
-    return _bind(attach(records.withColumn("record", F.expr(record)), keep_summary(_with_layout(headers)), on="file"))
+    return _bind(attach(records.withColumn("record", F.expr(record)), keep_summary(headers.drop("titles")), on="file"))
 
 
 def read_exports(
     spark: SparkSession, source: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The records of the files in a folder, or of a list of files. See :func:`empty_exports` for zero-byte files.
+    """The records of the files in a folder, or of a list of files. See :func:`empty_files` for zero-byte files.
 
     ``file_id`` is the number that a file's name starts with, or 0; loads order files by it and then by name.
     Files up to ``whole_file_bytes`` are parsed where they are read, and larger ones are split among tasks.
     """
-    lines = spark.read.text(source, lineSep="\n").filter(f"_metadata.file_size > {whole_file_bytes}")
-    texts = spark.read.text(source, wholetext=True).filter(f"_metadata.file_size <= {whole_file_bytes}")
-    records = parse_exports(texts.selectExpr(*_file_key("_metadata.file_name"), "value AS content"))
-    return records if lines.isEmpty() else records.unionByName(_parse_in_blocks(lines))
-
-
-def empty_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Header rows for a folder's zero-byte files, which Spark lists but never scans."""
+    texts = spark.read.text(source, wholetext=True)
+    size = estimated_bytes(texts)
+    # Spark would give a task only a few dozen files, however tiny, and each task writes files of its own.
+    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    small = texts.filter(f"_metadata.file_size <= {whole_file_bytes}")
+    records = parse_exports(small.selectExpr(*_file_key("_metadata.file_name"), "value AS content").coalesce(tasks))
+    if size > whole_file_bytes:
+        lines = spark.read.text(source, lineSep="\n").filter(f"_metadata.file_size > {whole_file_bytes}")
+        if not lines.isEmpty():
+            return records.unionByName(_parse_in_blocks(lines))
+    return records
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of a folder's zero-byte files, which Spark lists but never scans."""
     files = spark.read.format("binaryFile").load(folder)
     listed = local_table(spark, [(path.rsplit("/", 1)[1],) for path in files.inputFiles()], "file string")
-    unread = listed.join(files.selectExpr("_metadata.file_name AS file"), "file", "anti")
-    return parse_exports(unread.selectExpr(*_file_key("file"), "'' AS content"))
+    return listed.join(files.selectExpr("_metadata.file_name AS file"), "file", "anti").selectExpr(*_file_key("file"))
 
 
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:

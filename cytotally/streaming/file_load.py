@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.ordering import number_rows
 from cytotally.operators.reshape import union_all
-from cytotally.plans.exports import first_rows, judge_files, rejections, with_faults
+from cytotally.plans.exports import conform, first_rows, judge_files, rejections
 from cytotally.plans.loading import accepted_samples, as_table, next_id, subject_overview
 from cytotally.schema import SCHEMAS
 from cytotally.session import default_settings
-from cytotally.sources.csv_exports import FILE_KEY, empty_exports, read_exports
+from cytotally.sources.csv_exports import FILE_KEY, empty_files, parse_exports, read_exports
 from cytotally.sources.store import TableStore
 from cytotally.sources.tables import Study
 from cytotally.streaming.runner import ANY_FILE_AGE, Changes, StreamJob, commit_batches, literal_path
-from cytotally.workspace import checkpoint
+from cytotally.workspace import checkpoint, local_table
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -25,27 +25,24 @@ def _study(store: TableStore) -> Study:
     return Study(lambda name: store.read(name, SCHEMAS[name]))
 
 
-def _arrived_records(store: TableStore, folder: str, paths: list[str]) -> DataFrame:
-    spark = store.spark
-    recorded = store.read("rejected_files", "file_name string")
-    records = empty_exports(spark, folder).join(recorded, "file_name", "anti")
-    if paths:
-        with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            records = read_exports(spark, [literal_path(path) for path in paths]).unionByName(records)
-    return checkpoint(with_faults(records))
+def _arrived_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    if not paths:
+        return parse_exports(local_table(spark, [], SCHEMAS["count_files"]))
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return read_exports(spark, [literal_path(path) for path in paths])
 
 
-def _load_files(store: TableStore, records: DataFrame) -> Changes:
+def _load_files(store: TableStore, records: DataFrame, empty: DataFrame) -> Changes:
     study, origins = _study(store), store.read("origins", _ORIGINS)
     verdicts = checkpoint(judge_files(records))
     samples = accepted_samples(records, verdicts, next_id(study, "treatments"))
     placed = samples.withColumn("origin", F.struct(*FILE_KEY, "record_no"))
-    firsts = first_rows(placed, order=["treatment_id"], carry=["origin"])
+    firsts = first_rows(placed, order="treatment_id", carry=["origin"])
     firsts = checkpoint(firsts.join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"))
 
     new = firsts.filter("stored_origin IS NULL")
     new = number_rows(new, ["treatment_id"], "patient_id", next_id(study, "patients"))
-    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts)}
+    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty)}
     stored = {"projects": study.projects, "patients": study.patients, "origins": origins}
     corrected = firsts.filter("origin < stored_origin")
     if corrected.isEmpty():
@@ -71,7 +68,9 @@ def file_loader(spark: SparkSession, folder: str, location: str, files_per_batch
     paths = arrivals.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder).select("path")
 
     def load(batch: DataFrame, store: TableStore) -> Changes:
-        return _load_files(store, _arrived_records(store, folder, [row.path for row in batch.collect()]))
+        records = checkpoint(conform(_arrived_records(spark, [row.path for row in batch.collect()])))
+        recorded = store.read("rejected_files", "file_name string")
+        return _load_files(store, records, empty_files(spark, folder).join(recorded, "file_name", "anti"))
 
     def result() -> DataFrame:
         store = TableStore(spark, location)

@@ -8,12 +8,22 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cytotally.schema import SCHEMAS
 
 
+def cluster_like_session(spark: SparkSession) -> SparkSession:
+    """A session away from UTC that plans as for large data: it neither broadcasts nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    return session
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of one of the known tables."""
     schema = to_arrow_schema(SCHEMAS[name])
