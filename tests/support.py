@@ -59,7 +59,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def _sort_key(row: Sequence) -> list:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [[value is None for value in row], exact, [round(value, 6) for value in row if isinstance(value, float)]]
+    doubles = [value for value in row if isinstance(value, float)]
+    return [[value is None for value in row], exact, [round(value, 6) for value in doubles], doubles]
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9):
