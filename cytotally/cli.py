@@ -9,120 +9,136 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.jobs import cohorts, inference, learning, loading, quality, reports, responses, samples, streams
-from cytotally.plans.cohorts import Cohort
-from cytotally.plans.comparison import display_comparison
+from cytotally.plans.cohorts import RESPONSE, Cohort, cohort_percentages
+from cytotally.plans.comparison import comparison_table, display_comparison, largest_gap
 from cytotally.plans.loading import ensure_loaded, load_csv_folder, table_sizes
 from cytotally.plans.reports import list_reports, load_and_report
 from cytotally.session import create_session
 from cytotally.sources.sinks import ReportFolder
-from cytotally.sources.store import TableStore
+from cytotally.sources.store import Tables, TableStore
+from cytotally.sources.tables import open_study
 from cytotally.streaming.file_load import file_loader
+from cytotally.workspace import checkpoint, local_table
 
+# Every public function of the job modules, by name.
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
+    name: function
     for module in (loading, quality, samples, cohorts, responses, inference, learning, reports, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and not name.startswith("_")
-    and "data_dir" in job.__annotations__
-    and job.__annotations__["return"] is DataFrame
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+_ARGUMENT_HELP = {
+    "exports": "a CSV export, or a folder of them",
+    "store": "the location of the store",
+    "output": "the folder for the reports",
+    "statement": "a Spark SQL statement",
 }
 
 
-def load(spark: SparkSession, exports: str, store: str, if_absent: bool = False) -> DataFrame:
-    """Load a CSV export, or a folder of them, into a store, replacing what it holds."""
+def load(spark: SparkSession, exports: str, store: str, if_absent: bool) -> Tables:
+    """Load CSV exports into a store, replacing what it holds."""
     target = TableStore(spark, store)
     if if_absent:
         ensure_loaded(target, partial(load_csv_folder, folder=exports))
     else:
         load_csv_folder(target, exports)
-    return table_sizes(target)
+    return {"tables": table_sizes(target), "rejected_files": target.read("rejected_files", "file_name string")}
 
 
-def report(spark: SparkSession, store: str, output: str) -> DataFrame:
+def report(spark: SparkSession, store: str, output: str) -> Tables:
     """Write the standard reports from a store."""
-    return reports.report_export(spark, store, output)
+    return {"reports": reports.report_export(spark, store, output)}
 
 
-def run(spark: SparkSession, exports: str, store: str, output: str) -> DataFrame:
+def run(spark: SparkSession, exports: str, store: str, output: str) -> Tables:
     """Load CSV exports into a store, then write the standard reports."""
-    folder = ReportFolder(spark, output)
-    return list_reports(folder, load_and_report(exports, TableStore(spark, store), folder))
+    folder, target = ReportFolder(spark, output), TableStore(spark, store)
+    written = load_and_report(exports, target, folder)
+    return {"reports": list_reports(folder, written), "rejected_files": target.read("rejected_files")}
 
 
-def dashboard(spark: SparkSession, store: str, output: str) -> DataFrame:
+def dashboard(spark: SparkSession, store: str, output: str) -> Tables:
     """Write the dashboard's tables from a store, and print its headline figures."""
-    return reports.dashboard_figures(spark, store, output)
+    return {"headline": reports.dashboard_figures(spark, store, output)}
 
 
-def findings(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+def findings(spark: SparkSession, store: str) -> Tables:
     """Print a store's responder comparison, baseline breakdown and B-cell mean."""
-    breakdown = cohorts.baseline_breakdown(spark, store).orderBy("dimension", "value")
+    comparison = checkpoint(comparison_table(cohort_percentages(open_study(spark, store), RESPONSE)))
     return {
-        "response_comparison": display_comparison(responses.response_comparison(spark, store)),
-        "largest_gap": display_comparison(responses.largest_mean_gap(spark, store)),
-        "baseline_breakdown": breakdown.drop("value"),
+        "response_comparison": display_comparison(comparison),
+        "largest_gap": display_comparison(largest_gap(comparison)),
+        "baseline_breakdown": cohorts.baseline_breakdown(spark, store).orderBy("dimension", "value").drop("value"),
         "male_responder_b_cells": cohorts.cohort_mean(spark, store),
     }
 
 
-def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+def sql(spark: SparkSession, store: str, statement: str) -> Tables:
     """Run Spark SQL over a store's projects, patients and treatments."""
-    return loading.store_sql_extract(spark, store, statement)
+    return {"result": loading.store_sql_extract(spark, store, statement)}
 
 
-def watch(spark: SparkSession, exports: str, store: str, once: bool = False) -> DataFrame:
-    """Keep loading the CSV exports that land in a folder."""
+def watch(spark: SparkSession, exports: str, store: str, every: str | None) -> Tables:
+    """Load the CSV exports that have landed in a folder since the last time."""
     loader = file_loader(spark, exports, store)
-    if once:
-        return loader.catch_up()
-    for query in loader.start(processingTime="1 minute"):
-        query.awaitTermination()
-    return loader.result()
+    return {"subjects": loader.run(processingTime=every) if every else loader.catch_up()}
+
+
+def unused(spark: SparkSession, store: str) -> Tables:
+    """List a store's folders that belong to replaced or unfinished writes."""
+    folders = TableStore(spark, store).unused_folders()
+    return {"unused_folders": local_table(spark, zip(folders), "folder string")}
 
 
-def job(spark: SparkSession, name: str, data: str, options: str = "{}") -> DataFrame:
-    """Run any job by name on a store or a folder of Parquet tables; options are a JSON object of its arguments."""
-    arguments = json.loads(options)
-    if "cohort" in arguments:
-        arguments["cohort"] = Cohort(**arguments["cohort"])
-    return JOBS[name](spark, data, **arguments)
+def job(spark: SparkSession, name: str, data: str, options: dict) -> Tables:
+    """Run any job by name."""
+    if "cohort" in options:
+        options = {**options, "cohort": Cohort(**options["cohort"])}
+    return {name: JOBS[name](spark, data, **options)}
 
 
 def _parser() -> argparse.ArgumentParser:
-    """One subcommand per function above: its parameters are the arguments, and those with defaults are flags."""
     parser = argparse.ArgumentParser(prog="cytotally", description=__doc__)
-    subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in (load, report, run, dashboard, findings, sql, watch, job):
-        subparser = subcommands.add_parser(
-            command.__name__,
-            help=command.__doc__,
-            description=command.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        subparser.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            if parameter.default is parameter.empty:
-                subparser.add_argument(name, metavar=name.upper(), choices=JOBS if name == "name" else None)
-            else:
-                action = "store_true" if parameter.default is False else "store"
-                subparser.add_argument(f"--{name.replace('_', '-')}", action=action, default=parameter.default)
-        subparser.add_argument("--rows", type=int, default=50, help="how many rows of the result to print")
-        subparser.add_argument("--save", metavar="FOLDER", help="write the whole result there as CSV instead")
-        if command is job:
-            subparser.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in JOBS.items())
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Callable[..., Tables], *arguments: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        for name in arguments:
+            added.add_argument(name, help=_ARGUMENT_HELP[name])
+        added.add_argument("--rows", type=int, default=50, help="how many rows of each result to print")
+        added.add_argument("--save", metavar="FOLDER", help="write whole results there as CSV instead")
+        return added
+
+    add(load, "exports", "store").add_argument("--if-absent", action="store_true", help="leave a complete store alone")
+    add(report, "store", "output")
+    add(run, "exports", "store", "output")
+    add(dashboard, "store", "output")
+    add(findings, "store")
+    add(sql, "store", "statement")
+    add(watch, "exports", "store").add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    add(unused, "store")
+
+    any_job = add(job)
+    any_job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs listed below")
+    any_job.add_argument("data", help="a store, or a folder of <table>.parquet inputs")
+    any_job.add_argument("--options", type=json.loads, default={}, help="the job's other arguments, as a JSON object")
+    any_job.formatter_class = argparse.RawDescriptionHelpFormatter
+    any_job.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in JOBS.items())
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print or save its result."""
+    """Run one command, and print or save its results."""
     arguments = vars(_parser().parse_args(argv))
     command, rows, save = (arguments.pop(name) for name in ("command", "rows", "save"))
     spark = SparkSession.getActiveSession() or create_session()
-    outcome = command(spark, **arguments)
-    for title, result in (outcome if isinstance(outcome, dict) else {"result": outcome}).items():
+    for title, result in command(spark, **arguments).items():
         if save:
-            ReportFolder(spark, save).write_csv(title, result)
+            folder = ReportFolder(spark, save)
+            folder.write_csv(title, result)
+            print(folder.path(title))
         else:
             print(title)
             result.show(rows, truncate=False)

@@ -37,6 +37,11 @@ def category_position(column: str, categories: Sequence[str]) -> Column:
     return F.nullif(position, F.lit(0)).cast("int")
 
 
+def category_at(position: str, categories: Sequence[str]) -> Column:
+    """The inverse of :func:`category_position`."""
+    return F.element_at(F.lit(list(categories)), F.col(position))
+
+
 def spelling_key(column: str) -> Column:
     """Text without outer spaces and with A to Z in lower case; other characters are left alone."""
     return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)

@@ -1,6 +1,6 @@
-"""Totals and shares of cell counts. Arguments are column names or SQL expressions."""
+"""Totals and shares of cell counts. Arguments are column names."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,12 +24,12 @@ def percent_of_total(count: str, total: str) -> Column:
     return F.expr(f"try_divide(100.0D * {count}, {total})")
 
 
-def _in_integers(formula: str, numerator: str, denominator: str) -> Column:
+def _in_integers(formula: Callable[[str, str], str], numerator: str, denominator: str) -> Column:
     """Evaluate ``formula`` over the operands' magnitudes, in decimals only where 64 bits could overflow."""
     operands = (numerator, denominator)
-    small = " AND ".join(f"{x} BETWEEN -{_SAFE_OPERAND} AND {_SAFE_OPERAND}" for x in operands)
-    narrow = formula.format(*(f"abs(CAST({x} AS BIGINT))" for x in operands))
-    wide = formula.format(*(f"abs(CAST({x} AS DECIMAL(32, 0)))" for x in operands))
+    small = " AND ".join(f"{operand} BETWEEN -{_SAFE_OPERAND} AND {_SAFE_OPERAND}" for operand in operands)
+    narrow = formula(*(f"abs(CAST({operand} AS BIGINT))" for operand in operands))
+    wide = formula(*(f"abs(CAST({operand} AS DECIMAL(32, 0)))" for operand in operands))
     return F.expr(f"CASE WHEN {denominator} = 0 THEN NULL WHEN {small} THEN {narrow} ELSE {wide} END")
 
 
@@ -41,16 +41,16 @@ def is_negative_ratio(numerator: str, denominator: str) -> Column:
 def ratio_hundredths(numerator: str, denominator: str, percent: bool = False) -> Column:
     """The magnitude of a ratio of integers in hundredths, halves rounded up, without floating-point error."""
     scale = 10_000 if percent else 100
-    return _in_integers(f"({2 * scale} * {{0}} + {{1}}) div (2 * {{1}})", numerator, denominator)
+    return _in_integers(lambda top, base: f"({2 * scale} * {top} + {base}) div (2 * {base})", numerator, denominator)
 
 
-def rounded_ratio(numerator: str, denominator: str, percent: bool = False) -> Column:
+def rounded_ratio(numerator: str, denominator: str) -> Column:
     """A ratio of integers to two decimals, exact halves going away from zero."""
     sign = F.when(is_negative_ratio(numerator, denominator), -1).otherwise(1)
-    return sign * ratio_hundredths(numerator, denominator, percent) / 100.0
+    return sign * ratio_hundredths(numerator, denominator) / 100.0
 
 
 def whole_percent(count: str, total: str) -> Column:
     """The exact percentage rounded down and kept within 0..99."""
-    inside = _in_integers("least(100 * least({0}, {1}) div {1}, 99)", count, total)
+    inside = _in_integers(lambda top, base: f"least(100 * least({top}, {base}) div {base}, 99)", count, total)
     return F.when(is_negative_ratio(count, total), 0).otherwise(inside).cast("int")

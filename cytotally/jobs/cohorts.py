@@ -11,7 +11,7 @@ from cytotally.plans.saved_cohorts import SavedCohorts
 from cytotally.schema import PATIENT_ATTRIBUTES, RESPONSE_LABELS, SCHEMAS
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.tables import open_study, read_table
-from cytotally.workspace import keep_summary
+from cytotally.workspace import checkpoint
 
 
 def _cells(spark: SparkSession, data_dir: str, cohort: Cohort) -> DataFrame:
@@ -80,14 +80,14 @@ def baseline_breakdown(
     spark: SparkSession, data_dir: str, output: str | None = None, cohort: Cohort = BASELINE
 ) -> DataFrame:
     """Write the three baseline breakdowns as CSV, and return them stacked under the cohort's total."""
-    cells = keep_summary(_cells(spark, data_dir, cohort))
+    cells = checkpoint(_cells(spark, data_dir, cohort))
     write_csv_reports(ReportFolder(spark, output), breakdown_reports(cells))
     return enrolment.stacked_breakdown(cells)
 
 
 def baseline_crosstab(spark: SparkSession, data_dir: str, cohort: Cohort = BASELINE) -> DataFrame:
     """Break the baseline cohort down by every combination of project, response and sex, with all subtotals."""
-    return enrolment.crosstab(keep_summary(_cells(spark, data_dir, cohort)))
+    return enrolment.crosstab(_cells(spark, data_dir, cohort))
 
 
 def baseline_attrition(spark: SparkSession, data_dir: str, cohort: Cohort = BASELINE) -> DataFrame:
@@ -104,7 +104,7 @@ def cohort_mean(
 
 def male_responder_b_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Average the raw B-cell count of male melanoma responders at baseline, and write it as text."""
-    mean = keep_summary(cohort_mean(spark, data_dir))
+    mean = checkpoint(cohort_mean(spark, data_dir))
     ReportFolder(spark, output).write_key_values(B_CELL_REPORT, mean)
     return mean
 

@@ -129,7 +129,9 @@ QUALIFY row_number() OVER (PARTITION BY cohort ORDER BY round(abs(mean_differenc
 
 SAVED_COHORT_OVERLAPS = f"""
 WITH {_MEMBERS},
-people AS (SELECT *, count(*) OVER (PARTITION BY cohort) AS size FROM (SELECT DISTINCT cohort, subject_id FROM members)),
+people AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort) AS size FROM (SELECT DISTINCT cohort, subject_id FROM members)
+),
 samples AS (
     SELECT a.cohort AS cohort_a, b.cohort AS cohort_b, count(*) AS shared
     FROM members a JOIN members b ON a.treatment_id = b.treatment_id AND a.cohort < b.cohort GROUP BY ALL

@@ -13,8 +13,18 @@ from cytotally.plans.cohorts import (
     mean_percentages,
     samples_of_type,
 )
+from cytotally.plans.exports import screen_export
 from cytotally.sources.sinks import ReportFolder
-from cytotally.sources.tables import open_study
+from cytotally.sources.tables import Study, open_study, read_table
+
+RESPONSE_MODEL = "response_model"
+CLUSTER_CENTRES = "cluster_centres"
+
+
+def _export_as_study(spark: SparkSession, data_dir: str) -> Study:
+    """The good rows of the flat export, as if they had been loaded."""
+    screened = screen_export(read_table(spark, data_dir, "cell_counts"))
+    return Study.of(patients=screened.subjects, treatments=screened.samples)
 
 
 def response_model_fit(
@@ -22,7 +32,7 @@ def response_model_fit(
 ) -> DataFrame:
     """Estimate how baseline make-up, age and sex bear on the odds of responding, and save the model."""
     model = response.fit_model(response.examples(open_study(spark, data_dir), cohort))
-    ReportFolder(spark, output).write_parquet("response_model", model.coalesce(1))
+    ReportFolder(spark, output).write_parquet(RESPONSE_MODEL, model.coalesce(1))
     return model.selectExpr("term", "exp(coefficient) AS odds_ratio", "subjects")
 
 
@@ -36,20 +46,42 @@ def response_prediction(
 ) -> DataFrame:
     """Predict each patient's chance of responding without using their own response, and save a model."""
     scored, model = response.cross_fit(response.examples(open_study(spark, data_dir), cohort))
-    ReportFolder(spark, output).write_parquet("response_model", model.coalesce(1))
+    ReportFolder(spark, output).write_parquet(RESPONSE_MODEL, model.coalesce(1))
     return scored.select("subject_id", "response", "probability")
 
 
+def export_response_scores(
+    spark: SparkSession, data_dir: str, models: str | None = None, cohort: Cohort = BASELINE
+) -> DataFrame:
+    """Score the flat export's patients with the model saved in ``models``, or with one fitted on the study now."""
+    folder = ReportFolder(spark, models)
+    if models is None:
+        response_model_fit(spark, data_dir, folder.location, cohort)
+    patients = response.examples(_export_as_study(spark, data_dir), cohort)
+    return response.score(patients, folder.read_parquet(RESPONSE_MODEL)).select("subject_id", "response", "probability")
+
+
 def immune_profile_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 4, sample_type: str = "PBMC"
 ) -> DataFrame:
     """Group subjects into immune types by their baseline make-up, and save the centres."""
     profiles = mean_percentages(samples_of_type(open_study(spark, data_dir), sample_type, day=0))
     clustered, centres = clusters.cluster_profiles(profiles, k)
-    ReportFolder(spark, output).write_parquet("cluster_centres", centres.coalesce(1))
+    ReportFolder(spark, output).write_parquet(CLUSTER_CENTRES, centres.coalesce(1))
     return clustered
 
 
+def export_immune_types(
+    spark: SparkSession, data_dir: str, models: str | None = None, sample_type: str = "PBMC"
+) -> DataFrame:
+    """Assign the flat export's subjects to the immune types saved in ``models``, or to the study's as found now."""
+    folder = ReportFolder(spark, models)
+    if models is None:
+        immune_profile_clusters(spark, data_dir, folder.location, sample_type=sample_type)
+    profiles = mean_percentages(samples_of_type(_export_as_study(spark, data_dir), sample_type, day=0))
+    return clusters.assign_clusters(profiles, folder.read_parquet(CLUSTER_CENTRES))
+
+
 def composition_components(
     spark: SparkSession, data_dir: str, output: str | None = None, sample_type: str = "PBMC"
 ) -> DataFrame:

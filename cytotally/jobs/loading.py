@@ -1,18 +1,16 @@
 """Jobs that read exports and build or change a store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytotally.jobs.locations import delivered_files, open_store, store_to_change
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
 from cytotally.plans import exports, loading, updates
-from cytotally.schema import EXPORT_COLUMNS, MEASUREMENT, SAMPLE_COLUMNS, STUDY_TABLES, SUBJECT_ATTRIBUTES
-from cytotally.sources.csv_exports import parse_exports, read_exports, unpack_deliveries
-from cytotally.sources.store import TableStore
+from cytotally.schema import EXPORT_COLUMNS, MEASUREMENT, SAMPLE_COLUMNS, SUBJECT_ATTRIBUTES
+from cytotally.sources.csv_exports import ExportFolder, parse_exports
 from cytotally.sources.tables import Study, open_study, read_table
-from cytotally.workspace import new_folder
+from cytotally.workspace import measure
 
 _ROW_COLUMNS = ("subject_id", *SUBJECT_ATTRIBUTES, "sample", *MEASUREMENT)
 
@@ -25,33 +23,9 @@ JOIN (SELECT /*+ REBALANCE */ * FROM patients JOIN projects USING (subject_id))
 """
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the deliveries archived in ``count_files`` to a new folder of CSV files."""
-    return unpack_deliveries(read_table(spark, data_dir, "count_files"), new_folder(spark, "exports"))
-
-
-def open_store(spark: SparkSession, location: str | None) -> TableStore:
-    """The store at ``location``, or a new one in the shared folder."""
-    return TableStore(spark, location or new_folder(spark, "store"))
-
-
-def _starting_store(
-    spark: SparkSession, data_dir: str, location: str | None, tables: Sequence[str] = STUDY_TABLES
-) -> TableStore:
-    """The store to change. If there is none yet, it starts as a copy of the data folder's study."""
-    store, study = open_store(spark, location), open_study(spark, data_dir)
-    loading.ensure_loaded(store, lambda empty: empty.commit({name: getattr(study, name) for name in tables}))
-    return store
-
-
-def _flatten(study: Study) -> DataFrame:
-    joined = attach(study.treatments, study.patients, study.projects, on="subject_id")
-    return joined.select("treatment_id", "patient_id", *_ROW_COLUMNS)
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports with differing layouts into one flat table of text, binding columns by name."""
-    records = exports.without_markers(read_exports(spark, delivered_files(spark, data_dir)))
+    records = exports.without_markers(ExportFolder(spark, delivered_files(spark, data_dir)).records())
     return records.filter("record_no > 0").select("file_id", "record_no", *EXPORT_COLUMNS)
 
 
@@ -93,33 +67,36 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: split the export's good rows into the three tables and join them back, writing no store."""
     screened = exports.screen_export(read_table(spark, data_dir, "cell_counts"))
-    return _flatten(Study.of(**loading.study_tables(*loading.assign_ids(screened.subjects, screened.samples))))
+    tables = loading.study_tables(*loading.assign_ids(screened.subjects, screened.samples))
+    return loading.flat_samples(Study.of(**tables)).select("treatment_id", "patient_id", *_ROW_COLUMNS)
 
 
 def load_csv_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the delivered CSV exports into a validated store, and return its three tables joined."""
     target = open_store(spark, store)
     loading.load_csv_folder(target, delivered_files(spark, data_dir))
-    return _flatten(Study(target.read))
+    return loading.flat_samples(Study(target.read)).select("treatment_id", "patient_id", *_ROW_COLUMNS)
 
 
 def table_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Replace whatever a store holds by the data folder's three tables, and return their stored sizes."""
     target = open_store(spark, store)
-    target.commit(open_study(spark, data_dir).tables(), fresh=True)
+    target.rebuild(open_study(spark, data_dir).tables())
     return loading.table_sizes(target)
 
 
 def refresh_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Rebuild a store from the flat export, setting bad rows aside; returns one row per stored subject."""
-    target = _starting_store(spark, data_dir, store)
+    target = open_store(spark, store)
+    if not target.is_complete:
+        target.rebuild(open_study(spark, data_dir).tables())
     loading.load_export(target, read_table(spark, data_dir, "cell_counts"))
     return loading.subject_overview(Study(target.read))
 
 
 def strict_reload(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Reload a store from the flat export only if no row breaks a constraint; violated columns are logged."""
-    target = _starting_store(spark, data_dir, store)
+    target = store_to_change(spark, data_dir, store)
     report = loading.load_export_strictly(target, read_table(spark, data_dir, "cell_counts"))
     sizes = loading.table_sizes(target).withColumnRenamed("row_count", "stored_rows")
     return report.drop("violations").join(sizes, "table_name")
@@ -127,7 +104,7 @@ def strict_reload(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def append_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Add the flat export to a store; returns the appended samples with their subjects as stored afterwards."""
-    target = _starting_store(spark, data_dir, store)
+    target = store_to_change(spark, data_dir, store)
     appended = updates.append(target, read_table(spark, data_dir, "cell_counts"))
     patients = target.read("patients").select("subject_id", "patient_id", "response")
     joined = attach(appended, patients, target.read("projects"), on="subject_id")
@@ -136,19 +113,19 @@ def append_export(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def merge_export(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge a corrected flat export into a store; returns every stored sample with what happened to it."""
-    target = _starting_store(spark, data_dir, store)
+    target = store_to_change(spark, data_dir, store)
     actions = updates.merge(target, read_table(spark, data_dir, "cell_counts"))
     study = Study(target.read)
     responses = study.patients.select("subject_id", "response")
-    samples = attach(study.treatments, study.projects, responses, on="subject_id", how="left")
-    return samples.join(actions, "treatment_id", "left").selectExpr(
+    samples = attach(study.treatments, measure(actions), on="treatment_id", how="left")
+    return attach(samples, study.projects, responses, on="subject_id", how="left").selectExpr(
         *SAMPLE_COLUMNS, "project", "response", "coalesce(action, 'kept') AS action"
     )
 
 
 def backfill_responses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Fill in stored responses that were unknown and that the flat export reports."""
-    target = _starting_store(spark, data_dir, store, STUDY_TABLES if store else ["patients"])
+    target = store_to_change(spark, data_dir, store)
     patients = updates.backfill(target, read_table(spark, data_dir, "cell_counts"))
     return patients.select("patient_id", "subject_id", "old_response", "response", "source_order")
 

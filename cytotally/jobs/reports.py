@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.jobs.loading import delivered_files, open_store
+from cytotally.jobs.locations import delivered_files, open_store
 from cytotally.plans import enrolment, reports
 from cytotally.plans.cohorts import MALES
 from cytotally.plans.summary import summary_size

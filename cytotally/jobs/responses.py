@@ -8,7 +8,7 @@ from cytotally.plans.cohorts import EVERYONE, RESPONSE, Cohort, cohort_percentag
 from cytotally.schema import DAY
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.tables import open_study
-from cytotally.workspace import keep_summary
+from cytotally.workspace import checkpoint
 
 
 def _percentages(spark: SparkSession, data_dir: str, cohort: Cohort, keep_empty: bool = False) -> DataFrame:
@@ -17,18 +17,15 @@ def _percentages(spark: SparkSession, data_dir: str, cohort: Cohort, keep_empty:
 
 def response_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """List the cohort's per-sample percentages, labelled responder or non-responder, by population name."""
-    percentages = _percentages(spark, data_dir, cohort, keep_empty=True)
-    rows = comparison.labelled_frequencies(percentages, ["treatment_id", "sample"])
-    # The id spreads each population over many tasks; the five names alone would allow only five.
-    return rows.orderBy("population", "treatment_id").drop("treatment_id")
+    return comparison.labelled_frequencies(_percentages(spark, data_dir, cohort, keep_empty=True))
 
 
 def response_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None, cohort: Cohort = RESPONSE
 ) -> DataFrame:
     """Compare each population's mean and spread between responders and non-responders, and write it as CSV."""
-    table = keep_summary(comparison.comparison_table(_percentages(spark, data_dir, cohort)))
-    ReportFolder(spark, output).write_csv("response_comparison", table.coalesce(1))
+    table = checkpoint(comparison.comparison_table(_percentages(spark, data_dir, cohort)))
+    ReportFolder(spark, output).write_csv("response_comparison", table)
     return table
 
 
@@ -69,7 +66,7 @@ def box_stats_hazen(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONS
 
 def box_outliers(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """List the sample percentages that a box plot draws beyond its whiskers."""
-    return distribution.BoxPlot(_percentages(spark, data_dir, cohort)).outliers()
+    return distribution.BoxPlot(_percentages(spark, data_dir, cohort), "linear", distribution.POINT_COLUMNS).outliers()
 
 
 def box_stats_approx(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:

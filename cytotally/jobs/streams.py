@@ -6,7 +6,7 @@ Given the same ``output`` again, each resumes from its checkpoint and reads only
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.schema import SUBJECT_ATTRIBUTES
-from cytotally.sources.csv_exports import unpack_deliveries
+from cytotally.sources.deliveries import unpack_deliveries
 from cytotally.sources.tables import open_study, read_table
 from cytotally.streaming import monitors, results
 from cytotally.streaming.file_load import file_loader

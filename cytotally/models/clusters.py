@@ -1,66 +1,76 @@
 """K-means clusters of subjects' mean percentages.
 
 Many starts are tried on a small weighted summary of the profiles (Bachem, Lucic and Krause, 2018). Lloyd's algorithm
-then runs over all subjects from the best start, which takes a few passes instead of dozens per start. Nothing
-depends on how the rows are partitioned, so reruns agree.
+then runs over all subjects from the best start, which takes a few passes instead of dozens per start. Unlike MLlib's
+seeded start, nothing depends on how the rows are partitioned, so reruns agree.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cytotally.operators.reshape import expressions, for_each
+from cytotally.functions.sql import array_of, double, expressions
+from cytotally.operators.reshape import per_population
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import checkpoint_counted, local_table
+from cytotally.workspace import checkpoint_observing, local_table
 
 CENTRES_SCHEMA = ", ".join(["cluster int", "subjects bigint", *(f"{name} double" for name in POPULATIONS)])
 SUMMARY_POINTS = 2048
 _STARTS = 16
+# The share of subjects that may still be nearer to another cluster's mean when the passes end.
 _SETTLED_SHARE = 0.008
 _MAX_PASSES = 300
 
+_MEAN_PROFILE = array_of(f"avg({name})" for name in POPULATIONS)
+
 
 def _squared_distance(centre: np.ndarray) -> str:
-    return " + ".join(f"({name} - ({value}D)) * ({name} - ({value}D))" for name, value in zip(POPULATIONS, centre))
+    offsets = [f"({name} - {double(value)})" for name, value in zip(POPULATIONS, centre)]
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
 
 def _distances(centres: np.ndarray) -> str:
-    return f"array({', '.join(map(_squared_distance, centres))})"
+    return array_of(map(_squared_distance, centres))
 
 
 def _nearest(centres: np.ndarray) -> Column:
     distances = _distances(centres)
-    return F.expr(f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)")
+    return F.expr(f"INT(array_position({distances}, array_min({distances})) - 1)")
+
 
+def _weighted_summary(
+    profiles: DataFrame, mean: np.ndarray, variance: float, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``size`` distinct profiles and their weights, by priority sampling (Duffield, Lund and Thorup, 2007).
 
-def _weighted_summary(profiles: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``size`` distinct profiles, with weights. Far-out ones are favoured, since they move centres most."""
-    total_variance = F.expr(" + ".join(f"var_pop({name})" for name in POPULATIONS))
-    *mean, variance = profiles.agg(*for_each("avg({0})"), total_variance).first()
-    distinct = profiles.groupBy(*for_each("round({0}, 9) AS {0}")).count()
-    chance = f"((shiftrightunsigned(xxhash64({', '.join(POPULATIONS)}), 12) + 0.5D) / {2**52})"
-    importance = f"count * (1 + ({_squared_distance(mean)}) / {variance or 1.0}D)"
-    ranked = distinct.selectExpr("*", f"{importance} AS importance", f"importance / {chance} AS priority")
-    drawn = np.array(ranked.orderBy(F.desc("priority")).limit(size + 1).collect())
-    threshold = drawn[size, -1] if len(drawn) > size else 0.0
-    points, (counts, importances, _) = drawn[:size, :-3], drawn[:size, -3:].T
-    return points, counts * np.maximum(1, threshold / importances)
+    Far-out profiles are favoured, since they move centres most. A profile's random draw is a hash of its values.
+    """
+    distinct = profiles.groupBy(*per_population(lambda name: f"rint({name} * 1e9) / 1e9")).count()
+    draw = f"(shiftrightunsigned(xxhash64({', '.join(POPULATIONS)}), 12) + 0.5D) / {2**52}"
+    importance = f"count * (1 + ({_squared_distance(mean)}) / {double(variance or 1)})"
+    ranked = distinct.selectExpr("*", f"{importance} AS importance", f"importance / ({draw}) AS priority")
+    drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow().to_pandas()
+    threshold = drawn["priority"].iloc[size] if len(drawn) > size else 0.0
+    kept = drawn.iloc[:size]
+    weights = kept["count"] * np.maximum(1, threshold / kept["importance"])
+    return kept[list(POPULATIONS)].to_numpy(), weights.to_numpy()
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several weighted k-means++ runs on the summary."""
     generator = np.random.default_rng(seed)
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
         offsets = points - centres[:, None]
         return np.einsum("kij,kij->ki", offsets, offsets)
 
-    def one_start() -> np.ndarray:
+    def one_run() -> np.ndarray:
         centres, odds = points[:0], weights
         while len(centres) < k:
             centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-            odds = weights * gaps(centres).min(axis=0)
+            odds = weights * squared_distances(centres).min(axis=0)
         for _ in range(_MAX_PASSES):
-            members = (gaps(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
+            members = (squared_distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
             mass = members.sum(axis=1, keepdims=True)
             moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
             if np.array_equal(moved, centres):
@@ -68,7 +78,8 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> n
             centres = moved
         return centres
 
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: weights @ gaps(centres).min(axis=0))
+    runs = [one_run() for _ in range(_STARTS)]
+    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=0))
 
 
 def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
@@ -76,8 +87,7 @@ def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[
 
     Returns the centres that define the final assignment, and each cluster's ``size`` and ``mean``.
     """
-    means = ", ".join(f"avg({name})" for name in POPULATIONS)
-    figures = expressions(size="count(*)", moved="count_if(cluster != before)", mean=f"array({means})")
+    figures = expressions(size="count(*)", moved="count_if(cluster != before)", mean=_MEAN_PROFILE)
     previous, clusters = None, []
     for _ in range(_MAX_PASSES):
         before = F.lit(-1) if previous is None else _nearest(previous)
@@ -99,12 +109,17 @@ def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[
 def cluster_profiles(
     profiles: DataFrame, k: int = 4, seed: int = 0, summary_points: int = SUMMARY_POINTS
 ) -> tuple[DataFrame, DataFrame]:
-    """The profiles with their ``cluster``, numbered from 0 by falling size, and the table of centres."""
+    """The profiles with their ``cluster``, and the table of centres.
+
+    Clusters are numbered from 0 by falling size, ties going to the lowest subject. There are fewer than ``k`` only if
+    there are fewer distinct profiles.
+    """
     spark = profiles.sparkSession
-    profiles, subjects = checkpoint_counted(profiles)
-    if not subjects:
+    total_variance = " + ".join(f"var_pop({name})" for name in POPULATIONS)
+    profiles, overall = checkpoint_observing(profiles, mean=_MEAN_PROFILE, variance=total_variance)
+    if overall["variance"] is None:
         return profiles.withColumn("cluster", F.lit(0)), local_table(spark, [], CENTRES_SCHEMA)
-    points, weights = _weighted_summary(profiles, max(summary_points, k))
+    points, weights = _weighted_summary(profiles, overall["mean"], overall["variance"], max(summary_points, k))
     centres, clusters = _settle(profiles, _best_start(points, weights, min(k, len(points)), seed))
 
     assigned = profiles.withColumn("cluster", _nearest(centres))
@@ -117,6 +132,6 @@ def cluster_profiles(
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
-    """Give new profiles the ``cluster`` of the nearest saved centre."""
-    saved = np.array(centres.orderBy("cluster").select(*POPULATIONS).collect())
-    return profiles.withColumn("cluster", _nearest(saved))
+    """Give new profiles the ``cluster`` of the nearest saved centre; null if there are no centres."""
+    saved = np.array([[row[name] for name in POPULATIONS] for row in sorted(centres.collect())])
+    return profiles.withColumn("cluster", _nearest(saved) if len(saved) else F.lit(None).cast("int"))

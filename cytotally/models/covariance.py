@@ -7,49 +7,55 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import double, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import expressions
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import keep_summary, local_table
+from cytotally.workspace import local_table, measure
 
 SMALLEST_VARIANCE = 1e-9
 # The 99.9th percentile of chi-squared with four degrees of freedom.
 UNUSUAL_DISTANCE = 18.467
 
+_COMPONENTS_SCHEMA = ", ".join(
+    ["component int", *(f"{name} double" for name in ("variance", "variance_share", *POPULATIONS))]
+)
 
-def _pairs(size: int) -> list[tuple[int, int]]:
+
+def _upper_triangle(size: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(size), 2))
 
 
 def _moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``mean_i`` and the upper triangle ``cov_i_j`` of the sample covariance."""
     means = {f"mean_{i}": f"avg({name})" for i, name in enumerate(columns)}
-    covariances = {f"cov_{i}_{j}": f"covar_samp({columns[i]}, {columns[j]})" for i, j in _pairs(len(columns))}
-    return rows.groupBy(*by).agg(*expressions(n="count(*)", **means, **covariances))
+    spread = {f"cov_{i}_{j}": f"covar_samp({columns[i]}, {columns[j]})" for i, j in _upper_triangle(len(columns))}
+    return rows.groupBy(*by).agg(*expressions(n="count(*)", **means, **spread))
 
 
 def principal_components(percentages: DataFrame, row_id: str = "treatment_id") -> tuple[DataFrame, DataFrame]:
     """The components by falling variance with their loadings, and every row's scores on them.
 
     Percentages are centred but not scaled. Each component is signed so that its largest loading is positive.
+    The last component is left out: percentages add up to 100, so it has no variance.
     """
     size = len(POPULATIONS)
     moments = _moments(percentages, [], POPULATIONS).first()
     covariance = np.zeros((size, size))
-    for i, j in _pairs(size):
+    for i, j in _upper_triangle(size):
         covariance[i, j] = covariance[j, i] = moments[f"cov_{i}_{j}"] or 0.0
     variances, axes = np.linalg.eigh(covariance)
 
     components, scores = [], {}
-    for number, (variance, axis) in enumerate(zip(variances[:0:-1], axes.T[:0:-1]), start=1):
+    for number in range(1, size):
+        variance, axis = variances[-number], axes[:, -number]
         if variance > SMALLEST_VARIANCE:
             loadings = axis * np.sign(axis[np.abs(axis).round(12).argmax()])
             components.append((number, variance, variance / covariance.trace(), *loadings))
-            scores[f"component_{number}"] = " + ".join(
-                f"({name} - ({moments[f'mean_{i}']}D)) * ({loadings[i]}D)" for i, name in enumerate(POPULATIONS)
-            )
-    schema = ", ".join(["component int", *(f"{name} double" for name in ("variance", "variance_share", *POPULATIONS))])
-    return local_table(percentages.sparkSession, components, schema), percentages.select(row_id, *expressions(**scores))
+            centred = (f"({name} - {double(moments[f'mean_{i}'])})" for i, name in enumerate(POPULATIONS))
+            terms = (f"{value} * {double(loading)}" for value, loading in zip(centred, loadings))
+            scores[f"component_{number}"] = " + ".join(terms)
+    table = local_table(percentages.sparkSession, components, _COMPONENTS_SCHEMA)
+    return table, percentages.select(row_id, *expressions(**scores))
 
 
 def _eliminate(matrices: DataFrame, prefixes: Sequence[str], size: int) -> DataFrame:
@@ -59,7 +65,7 @@ def _eliminate(matrices: DataFrame, prefixes: Sequence[str], size: int) -> DataF
             {
                 f"{m}_{i}_{j}": F.expr(f"{m}_{i}_{j} - try_divide({m}_{k}_{i} * {m}_{k}_{j}, {m}_{k}_{k})")
                 for m in prefixes
-                for i, j in _pairs(size)
+                for i, j in _upper_triangle(size)
                 if i > k
             }
         )
@@ -75,14 +81,17 @@ def unusual_rows(percentages: DataFrame, by: Sequence[str], threshold: float = U
     columns = POPULATIONS[:-1]
     size = len(columns)
     # All eigenvalues exceed a bound exactly if the matrix less that bound on its diagonal has positive pivots.
-    lowered = {f"low_{i}_{j}": F.expr(f"cov_{i}_{j} - {SMALLEST_VARIANCE * (i == j)}D") for i, j in _pairs(size)}
-    factors = keep_summary(_eliminate(_moments(percentages, by, columns).withColumns(lowered), ["cov", "low"], size))
-    invertible = " AND ".join([f"n > {size}", *(f"low_{k}_{k} > 0" for k in range(size))])
-
-    rows = attach(percentages, factors.filter(invertible).drop("n", *lowered), on=by)
+    bound = SMALLEST_VARIANCE * np.eye(size)
+    lowered = {f"low_{i}_{j}": f"cov_{i}_{j} - {double(bound[i, j])}" for i, j in _upper_triangle(size)}
+    matrices = _moments(percentages, by, columns).select("*", *expressions(**lowered))
+    is_invertible = " AND ".join([f"n > {size}", *(f"low_{k}_{k} > 0" for k in range(size))])
+    factors = _eliminate(matrices, ["cov", "low"], size).withColumn("invertible", F.expr(is_invertible))
+
+    # A residual is what the earlier columns leave unexplained; the pivots are the residuals' variances.
+    rows = attach(percentages, measure(factors.drop("n", *lowered)).filter("invertible"), on=by)
     for j, name in enumerate(columns):
         explained = "".join(f" - residual_{k} * cov_{k}_{j} / cov_{k}_{k}" for k in range(j))
         rows = rows.withColumn(f"residual_{j}", F.expr(f"{name} - mean_{j}{explained}"))
-    distance = " + ".join(f"residual_{k} * residual_{k} / cov_{k}_{k}" for k in range(size))
-    measured = rows.selectExpr(*percentages.columns, f"{distance} AS distance_squared")
-    return measured.filter(f"distance_squared > {threshold}D")
+    distance = " + ".join(f"pow(residual_{k}, 2) / cov_{k}_{k}" for k in range(size))
+    unusual = rows.withColumn("distance_squared", F.expr(distance)).filter(F.col("distance_squared") > threshold)
+    return unusual.select(*percentages.columns, "distance_squared")

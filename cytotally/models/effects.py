@@ -1,47 +1,49 @@
 """Additive effects of several categorical factors on each percentage, with a ridge penalty of 1.
 
-Rows are first reduced to one cell per combination of levels. The first factor may have any number of levels: it is
-eliminated from the normal equations on the executors, which leaves a small dense system for the others. If those
-have too many levels as well, conjugate gradients solve the whole system in Spark.
+Rows are first reduced to *cells*, one per combination of levels, with their ``n`` and their summed centred
+percentages. The first (major) factor may have any number of levels: it is eliminated from the normal equations on
+the executors, which leaves a small dense system for the other (minor) factors. If those have too many levels as well,
+conjugate gradients solve the whole system in Spark.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import array_of, double, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import expressions, for_each, stack_measures
+from cytotally.operators.reshape import per_population, stack_populations
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import checkpoint, checkpoint_lookup, local_table
+from cytotally.workspace import Measured, checkpoint, checkpoint_observing, local_table, measure
 
 DENSE_LEVELS = 500
 _LEVEL = ("factor", "level")
+_EFFECTS_SCHEMA = ", ".join(["factor string, level string, n bigint", *(f"{name} double" for name in POPULATIONS)])
 _MAX_PASSES = 1000
 _CONVERGED = 1e-22
 
 
-def _sum_up(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(*for_each("sum({0}) AS {0}", ["n", *POPULATIONS]))
+def _add_up(cells: DataFrame, *by: str) -> DataFrame:
+    return cells.groupBy(*by).agg(F.sum("n").alias("n"), *per_population(lambda name: f"sum({name})"))
 
 
 def _per_level(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """The cells' ``n`` and values added up for each level of each factor."""
-    return _sum_up(cells.unpivot(["n", *POPULATIONS], list(factors), *_LEVEL), *_LEVEL)
+    """The cells added up for each level of each factor."""
+    return _add_up(cells.unpivot(["n", *POPULATIONS], list(factors), *_LEVEL), *_LEVEL)
 
 
-def _fitted(cells: DataFrame, factors: Sequence[str], effects: DataFrame) -> DataFrame:
+def _with_fit(cells: DataFrame, factors: Sequence[str], effects: Measured) -> DataFrame:
     """Add to each cell, as ``<population>_fit``, the sum of the effects of its levels of ``factors``."""
     for factor in factors:
-        own = effects.filter(f"factor = '{factor}'")
-        lookup = own.selectExpr(f"level AS {factor}", f"struct({', '.join(POPULATIONS)}) AS {factor}_effect")
-        cells = attach(cells, lookup, on=factor)
-    return cells.select("*", *for_each(" + ".join(f"{factor}_effect.{{0}}" for factor in factors) + " AS {0}_fit"))
+        names = {"level": factor, **{name: f"{name}_{factor}" for name in POPULATIONS}}
+        cells = attach(cells, effects.filter(F.col("factor") == factor).select(*names).rename(names), on=factor)
+    return cells.select("*", *per_population(lambda name: " + ".join(f"{name}_{factor}" for factor in factors), "_fit"))
 
 
-def _reduced_system(terms: DataFrame, size: int) -> np.ndarray:
+def _sum_outer_products(terms: DataFrame, size: int) -> np.ndarray:
     """The sum over ``terms`` of the outer product of ``v`` and ``[scale * v, target]``; ``entries`` holds ``v``."""
     width = size + len(POPULATIONS)
 
@@ -62,66 +64,106 @@ def _reduced_system(terms: DataFrame, size: int) -> np.ndarray:
     return system
 
 
-def _solve_by_elimination(cells: DataFrame, factors: Sequence[str], levels: list[Row]) -> DataFrame:
-    spark, (major, *minor) = cells.sparkSession, factors
-    indexed = cells
+def _minor_equations(cells: DataFrame, major: str, minor: Sequence[str], levels: list[Row]) -> np.ndarray:
+    """The normal equations of the minor ``levels`` with the major factor eliminated (their Schur complement).
+
+    Every cell adds a term, and every major level takes one away. The right-hand sides are the last columns.
+    """
     for factor in minor:
-        own = [(row.level, index) for index, row in enumerate(levels) if row.factor == factor]
-        indexed = attach(indexed, local_table(spark, own, f"{factor} string, {factor}_index int"), on=factor)
-    indexed = indexed.withColumn("indices", F.array(*(f"{factor}_index" for factor in minor)))
-
-    cell_terms = indexed.selectExpr(
-        "transform(indices, i -> named_struct('index', i, 'n', 1L)) AS entries",
-        "CAST(n AS DOUBLE) AS scale",
-        f"array({', '.join(POPULATIONS)}) AS target",
+        indices = [(row.level, index) for index, row in enumerate(levels) if row.factor == factor]
+        lookup = local_table(cells.sparkSession, indices, f"{factor} string, {factor}_index int")
+        cells = attach(cells, lookup, on=factor)
+    cells = cells.withColumn("indices", F.array(*(f"{factor}_index" for factor in minor)))
+    added = cells.select(
+        *expressions(
+            entries="transform(indices, index -> named_struct('index', index, 'n', 1L))",
+            scale="DOUBLE(n)",
+            target=array_of(POPULATIONS),
+        )
     )
     # Every row appears once per minor factor here, so the penalty of 1 is scaled by their number as well.
     shrunk = f"(sum(n) + {len(minor)})"
-    targets = ", ".join(f"-sum({name}) / {shrunk}" for name in POPULATIONS)
-    shared = _sum_up(indexed.withColumn("index", F.explode("indices")), major, "index")
-    major_terms = shared.groupBy(major).agg(
-        *expressions(
-            entries="collect_list(struct(index, n))", scale=f"-{len(minor)} / {shrunk}", target=f"array({targets})"
+    taken_away = (
+        _add_up(cells.withColumn("index", F.explode("indices")), major, "index")
+        .groupBy(major)
+        .agg(
+            *expressions(
+                entries="collect_list(struct(index, n))",
+                scale=f"-{len(minor)} / {shrunk}",
+                target=array_of(f"-sum({name}) / {shrunk}" for name in POPULATIONS),
+            )
         )
     )
-    system = _reduced_system(cell_terms.unionByName(major_terms.drop(major)), len(levels))
-    solution = np.linalg.solve(system[:, : len(levels)] + np.eye(len(levels)), system[:, len(levels) :])
+    return _sum_outer_products(added.unionByName(taken_away.drop(major)), len(levels))
 
-    schema = ", ".join(["factor string, level string, n bigint", *(f"{name} double" for name in POPULATIONS)])
-    minor_effects = local_table(spark, [(*level, *effect) for level, effect in zip(levels, solution)], schema)
+
+def _solve_by_elimination(cells: DataFrame, major: str, minor: Sequence[str], levels: list[Row]) -> DataFrame:
+    matrix, targets = np.hsplit(_minor_equations(cells, major, minor, levels), [len(levels)])
+    solution = np.linalg.solve(matrix + np.eye(len(levels)), targets)
+    rows = [(*level, *effects) for level, effects in zip(levels, solution)]
+    minor_effects = local_table(cells.sparkSession, rows, _EFFECTS_SCHEMA)
     major_effects = (
-        _fitted(cells, minor, minor_effects)
-        .groupBy(*expressions(factor=f"'{major}'", level=major))
-        .agg(F.expr("sum(n) AS n"), *for_each("sum({0} - n * {0}_fit) / (sum(n) + 1) AS {0}"))
+        _with_fit(cells, minor, measure(minor_effects.coalesce(1)))
+        .groupBy(F.lit(major).alias("factor"), F.col(major).alias("level"))
+        .agg(F.sum("n").alias("n"), *per_population(lambda name: f"sum({name} - n * {name}_fit) / (sum(n) + 1)"))
     )
     return major_effects.unionByName(minor_effects)
 
 
 def _solve_by_conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Per level and population, ``x`` is the effect, ``r`` the residual and ``d`` the search direction."""
-
-    def totals(rows: DataFrame, template: str) -> np.ndarray:
-        return np.array(rows.agg(*for_each(f"sum({template})")).first())
+    """Conjugate gradients for all populations at once, preconditioned by each level's ``n + 1``.
 
-    def stepped(template: str, numerators: np.ndarray, denominators: np.ndarray) -> list[str]:
-        steps = np.divide(numerators, denominators, out=np.zeros(len(POPULATIONS)), where=denominators > 0)
-        return [template.format(name, step=f"({step}D)") for name, step in zip(POPULATIONS, steps)]
+    The state is a row per level with, for each population, its effect, its ``_residual`` and its ``_direction``.
+    """
 
-    start = for_each("struct(0.0D AS x, {0} AS r, {0} / (n + 1) AS d) AS {0}")
-    state = checkpoint_lookup(_per_level(cells, factors).select(*_LEVEL, "n", *start))
-    error = initial = totals(state, "{0}.r * {0}.r / (n + 1)")
+    def totals(levels: DataFrame, term: Callable[[str], str]) -> dict[str, float]:
+        return levels.agg(*per_population(lambda name: f"sum({term(name)})")).first().asDict()
+
+    def errors(levels: DataFrame) -> dict[str, float]:
+        return totals(levels, lambda name: f"pow({name}_residual, 2) / (n + 1)")
+
+    def ratios(tops: dict[str, float], bases: dict[str, float]) -> dict[str, str]:
+        return {name: double(tops[name] / bases[name] if bases[name] > 0 else 0) for name in POPULATIONS}
+
+    def with_pull(levels: DataFrame) -> DataFrame:
+        """Add ``_pull``: the normal equations' matrix times the direction."""
+        directions = measure(levels.select(*_LEVEL, *per_population(lambda name: f"{name}_direction")))
+        fitted = _with_fit(cells, factors, directions)
+        fits = fitted.select(*factors, "n", *per_population(lambda name: f"n * {name}_fit"))
+        pulls = _per_level(fits, factors).select(*_LEVEL, F.struct(*POPULATIONS).alias("fit"))
+        pull = per_population(lambda name: f"fit.{name} + {name}_direction", "_pull")
+        return checkpoint(levels.join(pulls, list(_LEVEL)).select(*levels.columns, *pull))
+
+    def advance(levels: DataFrame, error: dict[str, float]) -> tuple[DataFrame, dict[str, float]]:
+        pulled = with_pull(levels)
+        step = ratios(error, totals(pulled, lambda name: f"{name}_direction * {name}_pull"))
+        moved = pulled.select(
+            *_LEVEL,
+            "n",
+            *per_population(lambda name: f"{name} + {step[name]} * {name}_direction"),
+            *per_population(lambda name: f"{name}_residual - {step[name]} * {name}_pull", "_residual"),
+            *per_population(lambda name: f"{name}_direction", "_direction"),
+        )
+        new_error = errors(moved)
+        turned = {
+            f"{name}_direction": F.expr(f"{name}_residual / (n + 1) + {ratio} * {name}_direction")
+            for name, ratio in ratios(new_error, error).items()
+        }
+        return moved.withColumns(turned), new_error
+
+    levels = checkpoint(_per_level(cells, factors)).select(
+        *_LEVEL,
+        "n",
+        *per_population(lambda name: double(0)),
+        *per_population(lambda name: name, "_residual"),
+        *per_population(lambda name: f"{name} / (n + 1)", "_direction"),
+    )
+    error = errors(levels)
+    small_enough = _CONVERGED * max(error.values())
     for _ in range(_MAX_PASSES):
-        if (error <= _CONVERGED * initial.max()).all():
-            return state.select(*_LEVEL, "n", *for_each("{0}.x AS {0}"))
-        fitted = _fitted(cells, factors, state.select(*_LEVEL, *for_each("{0}.d AS {0}")))
-        pulled = _per_level(fitted.select(*factors, "n", *for_each("n * {0}_fit AS {0}")), factors)
-        joined = state.join(pulled.select(*_LEVEL, F.struct(*POPULATIONS).alias("pull")), list(_LEVEL))
-        joined = checkpoint_lookup(joined.select(*state.columns, *for_each("pull.{0} + {0}.d AS {0}_pull")))
-        move = "struct({0}.x + {step} * {0}.d AS x, {0}.r - {step} * {0}_pull AS r, {0}.d) AS {0}"
-        moved = joined.selectExpr(*_LEVEL, "n", *stepped(move, error, totals(joined, "{0}.d * {0}_pull")))
-        earlier, error = error, totals(moved, "{0}.r * {0}.r / (n + 1)")
-        turn = "struct({0}.x, {0}.r, {0}.r / (n + 1) + {step} * {0}.d AS d) AS {0}"
-        state = moved.selectExpr(*_LEVEL, "n", *stepped(turn, error, earlier))
+        if max(error.values()) <= small_enough:
+            return levels.select(*_LEVEL, "n", *POPULATIONS)
+        levels, error = advance(levels, error)
     raise ArithmeticError(f"The effects did not converge in {_MAX_PASSES} passes.")
 
 
@@ -130,15 +172,17 @@ def adjusted_means(percentages: DataFrame, factors: Sequence[str], dense_levels:
 
     ``factors`` are two or more text columns, the one with the most levels first.
     """
-    sums = checkpoint(_sum_up(percentages.withColumn("n", F.lit(1)), *factors))
-    means = dict(zip(POPULATIONS, sums.agg(*for_each("coalesce(sum({0}) / sum(n), 0)")).first()))
-    cells = sums.withColumns({name: F.expr(f"{name} - n * ({mean}D)") for name, mean in means.items()})
+    major, *minor = factors
+    sums, means = checkpoint_observing(
+        _add_up(percentages.withColumn("n", F.lit(1)), *factors),
+        **{name: f"coalesce(sum({name}) / sum(n), 0)" for name in POPULATIONS},
+    )
+    cells = sums.select(*factors, "n", *per_population(lambda name: f"{name} - n * {double(means[name])}"))
 
-    levels = _per_level(cells, factors[1:]).select(*_LEVEL, "n").limit(dense_levels + 1).collect()
+    levels = _per_level(cells, minor).select(*_LEVEL, "n").limit(dense_levels + 1).collect()
     if len(levels) <= dense_levels:
-        effects = _solve_by_elimination(cells, factors, levels)
+        effects = _solve_by_elimination(cells, major, minor, levels)
     else:
         effects = _solve_by_conjugate_gradients(cells, factors)
-    shifted = effects.withColumns({name: F.expr(f"{name} + ({mean}D)") for name, mean in means.items()})
-    rows = stack_measures(shifted, [*_LEVEL, "n"], adjusted_mean="{0}")
+    rows = stack_populations(effects, [*_LEVEL, "n"], lambda name: {"adjusted_mean": f"{name} + {double(means[name])}"})
     return rows.select("population", *_LEVEL, "n", "adjusted_mean")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.probability import student_p_value
+from cytotally.functions.sql import array_of, expressions
 from cytotally.models.randomness import normals, uniforms
-from cytotally.operators.reshape import expressions
 from cytotally.plans.comparison import by_side
 from cytotally.plans.longitudinal import visit_column
 from cytotally.schema import POPULATIONS
@@ -119,7 +119,9 @@ def _complete(model: Normal, seen: np.ndarray, keys: np.ndarray, vectors: np.nda
     return np.concatenate([free, 100 - free.sum(axis=3, keepdims=True)], axis=3)
 
 
-def _completed_groups(subjects: DataFrame, models: dict[int, Normal], days: Sequence[int], imputations: int) -> DataFrame:
+def _completed_groups(
+    subjects: DataFrame, models: dict[int, Normal], days: Sequence[int], imputations: int
+) -> DataFrame:
     """Per imputation, day, population and response: the ``mean`` of all subjects and that mean's ``variance``."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +137,7 @@ def _completed_groups(subjects: DataFrame, models: dict[int, Normal], days: Sequ
 
     schema = ", ".join([*(f"{name} bigint" for name in _PLACES), *(f"{name} double" for name in _FIGURES)])
     keys = expressions(
-        day=f"CAST(array({', '.join(map(str, days))})[visit] AS BIGINT)",
+        day=f"BIGINT({array_of(map(str, days))}[visit])",
         population=f"array{POPULATIONS}[position]",
         response="IF(responds = 1, 'yes', 'no')",
     )
@@ -150,6 +152,7 @@ def _completed_groups(subjects: DataFrame, models: dict[int, Normal], days: Sequ
 
 
 def _pool(groups: DataFrame, imputations: int) -> DataFrame:
+    """Rubin's rules: a gap's variance is its mean ``sampling`` variance plus the variance owed to ``imputing``."""
     sides = by_side(**{name: f"max({name})" for name in ("n", "measured", "observed", "mean", "variance")})
     gap = "responder_mean - non_responder_mean"
     figures = expressions(
@@ -188,13 +191,13 @@ def compare_imputed(visits: DataFrame, days: Sequence[int], imputations: int = 2
         raise ValueError("Multiple imputation needs at least two imputations.")
     columns = [visit_column(day) for day in days]
     attended = " + ".join(f"IF({name} IS NULL, 0, {1 << bit}L)" for bit, name in enumerate(columns))
-    vector = ", ".join(f"coalesce({name}.{part}, 0)" for name in columns for part in POPULATIONS[:_FREE])
+    vector = array_of(f"coalesce({name}.{part}, 0)" for name in columns for part in POPULATIONS[:_FREE])
     subjects = checkpoint(
         visits.selectExpr(
             f"xxhash64({seed}, subject_id) AS key",
             "IF(response = 'yes', 1, 0) AS responds",
             f"{attended} AS attended",
-            f"array({vector}) AS vector",
+            f"{vector} AS vector",
         )
     )
     products = _cross_products(subjects, len(days), imputations)

@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.operators.reshape import aggregate_measures, expressions, for_each, to_percentages
+from cytotally.functions.sql import Figures, expressions
+from cytotally.operators.reshape import aggregate_populations, per_population
 from cytotally.plans.cohorts import Cohort, with_cohort_attributes
-from cytotally.schema import DAY
+from cytotally.plans.longitudinal import percentages_by_day
 from cytotally.sources.tables import Study
 from cytotally.workspace import local_table
 
@@ -22,35 +23,45 @@ _SCHEMA = (
     "population string, n bigint, subjects bigint, intercept double, response_effect double, day_slope double, "
     "interaction double, subject_variance double, residual_variance double"
 )
+# The ratios of subject variance to residual variance between which maxima of the likelihood are bracketed.
 _RATIOS = np.concatenate([[0.0], np.logspace(-10, 16, 105)])
+_BISECTIONS = 45
 _ROUNDING = 1e-13
 
+# The columns of :func:`_strata` for one population and response.
 Strata = dict[str, np.ndarray]
 
 
 def _strata(study: Study, cohort: Cohort) -> DataFrame:
     """Sums of squares of day (x) and percentage (y), within and between subjects, per response and sample count."""
-    visits = to_percentages(study.treatments.filter(cohort.sample_test())).withColumnRenamed(DAY, "day")
-    subjects = visits.filter("day >= 0").groupBy("subject_id").agg(
+
+    def sums_of_squares(name: str) -> Figures:
+        return {
+            "subjects": "count(*)",
+            "x": "avg(x)",
+            "y": f"avg({name}_y)",
+            "within_xx": "sum(visits * xx)",
+            "within_xy": f"sum(visits * {name}_xy)",
+            "within_yy": f"sum(visits * {name}_yy)",
+            "between_xx": "count(*) * var_pop(x)",
+            "between_xy": f"count(*) * covar_pop(x, {name}_y)",
+            "between_yy": f"count(*) * var_pop({name}_y)",
+        }
+
+    visits = percentages_by_day(study.treatments.filter(cohort.sample_test())).filter("day >= 0")
+    per_subject = visits.groupBy("subject_id").agg(
         *expressions(visits="count(*)", x="avg(day)", xx="var_pop(day)"),
-        *for_each("struct(avg({0}) AS y, covar_pop(day, {0}) AS xy, var_pop({0}) AS yy) AS {0}"),
-    )
-    return aggregate_measures(
-        with_cohort_attributes(subjects, study, cohort).withColumn("responds", F.expr("response = 'yes'")),
-        ["responds", "visits"],
-        subjects="count(*)",
-        x="avg(x)",
-        y="avg({0}.y)",
-        within_xx="sum(visits * xx)",
-        within_xy="sum(visits * {0}.xy)",
-        within_yy="sum(visits * {0}.yy)",
-        between_xx="count(*) * var_pop(x)",
-        between_xy="count(*) * covar_pop(x, {0}.y)",
-        between_yy="count(*) * var_pop({0}.y)",
+        *per_population(lambda name: f"avg({name})", "_y"),
+        *per_population(lambda name: f"covar_pop(day, {name})", "_xy"),
+        *per_population(lambda name: f"var_pop({name})", "_yy"),
     )
+    subjects = with_cohort_attributes(per_subject, study, cohort).withColumn("responds", F.col("response") == "yes")
+    return aggregate_populations(subjects, ["responds", "visits"], sums_of_squares)
 
 
 class _Line(NamedTuple):
+    """A fitted line with its weighted residual ``squares``, and how those change with the variance ratio."""
+
     intercept: float
     slope: float
     squares: float
@@ -87,6 +98,7 @@ def _has_maximum(groups: list[Strata]) -> bool:
 
 
 def _maximise(strata: pd.DataFrame) -> tuple | None:
+    """One population's estimates in the order of the result's columns; ``None`` if it has none."""
     groups = [{name: rows[name].to_numpy() for name in rows} for _, rows in strata.groupby("responds")]
     if not _has_maximum(groups):
         return None
@@ -103,7 +115,7 @@ def _maximise(strata: pd.DataFrame) -> tuple | None:
         return n * relative + subjects @ (visits / (1 + visits * ratio)) > 0
 
     def turning_point(low: float, high: float) -> float:
-        for _ in range(45):
+        for _ in range(_BISECTIONS):
             middle = (low + high) / 2
             low, high = (low, middle) if is_rising(middle) else (middle, high)
         return high

@@ -9,15 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from cytotally.models.randomness import poisson_table, random_words
-from cytotally.operators.joins import shuffle_width
 from cytotally.operators.ordering import number_rows
-from cytotally.operators.reshape import for_each
+from cytotally.operators.reshape import per_population
 from cytotally.plans.comparison import compare_responses
 from cytotally.schema import POPULATIONS
-from cytotally.session import ship_with_tasks
+from cytotally.session import ship_with_tasks, shuffle_width
 from cytotally.workspace import checkpoint, local_table
 
 ship_with_tasks(__name__)
@@ -29,12 +27,15 @@ _INTERVAL_SCHEMA = (
     "population string, responders bigint, non_responders bigint, mean_difference double, ci_low double, ci_high double"
 )
 _TEST_SCHEMA = "population string, mean_difference double, p_value double, p_adjusted double"
+# Weights are drawn for this many subjects at a time, which keeps their matrix in the processor's cache.
 _CACHED_SUBJECTS = 128
 _HYPERGEOMETRIC_LIMIT = 10**9
+# A shuffle that repeats the observed gap may miss it by this much through summation order.
 _TIE = 1e-10
 
 
 def _values(subjects: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """A row per subject: a 1 that counts it, and its percentages."""
     return np.column_stack([np.ones(subjects.num_rows), *(subjects[name].to_numpy() for name in POPULATIONS)])
 
 
@@ -44,11 +45,15 @@ def _sums_batch(yes: np.ndarray, no: np.ndarray) -> pa.RecordBatch:
 
 def _drawn_gaps(sums: DataFrame) -> np.ndarray:
     """One row of gaps per draw in which both groups have subjects."""
-    gap = "try_divide(sum(yes_{0}), sum(yes_n)) - try_divide(sum(no_{0}), sum(no_n)) AS {0}"
-    return np.array(sums.groupBy("draw").agg(*for_each(gap)).drop("draw").dropna().collect())
+
+    def gap(name: str) -> str:
+        return f"try_divide(sum(yes_{name}), sum(yes_n)) - try_divide(sum(no_{name}), sum(no_n))"
+
+    return np.array(sums.groupBy("draw").agg(*per_population(gap)).drop("draw").dropna().collect())
 
 
 def _observed(profiles: DataFrame) -> list[Row]:
+    """The comparison of the subjects as they are, in declared population order; empty if a group is."""
     return compare_responses(profiles).filter("mean_difference IS NOT NULL").collect()
 
 
@@ -124,8 +129,9 @@ def permutation_test(
         return pa.Table.from_batches([_sums_batch(yes, values.sum(axis=0) - yes)])
 
     blocks = subjects.selectExpr(f"place div {block_size} AS block", "place", *POPULATIONS)
-    sums = blocks.repartition(shuffle_width(blocks), "block").groupBy("block").applyInArrow(shuffle_block, _SUMS_SCHEMA)
-    drawn = np.abs(_drawn_gaps(sums))
+    # A block is few bytes but much work, so the partition count is fixed to keep Spark from merging partitions.
+    spread = blocks.repartition(shuffle_width(blocks.sparkSession), "block")
+    drawn = np.abs(_drawn_gaps(spread.groupBy("block").applyInArrow(shuffle_block, _SUMS_SCHEMA)))
     to_reach = np.abs([row.mean_difference for row in observed]) - _TIE
     own, adjusted = (
         (1 + (gaps >= to_reach).sum(axis=0)) / (1 + shuffles) for gaps in (drawn, drawn.max(axis=1, keepdims=True))

@@ -1,7 +1,8 @@
 """Penalised logistic models of response from a subject's baseline make-up, age and sex.
 
-Newton's method needs about five passes over the examples. Each pass advances all folds and penalties together and
-returns one small gradient and Hessian per model.
+With seven terms, Newton's method needs about five passes over the examples, and each pass advances all folds and
+penalties together: it returns one small gradient and Hessian per model. MLlib's solver would take dozens of passes
+for every one of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,13 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import array_of, expressions
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
-from cytotally.operators.reshape import expressions
 from cytotally.plans.cohorts import Cohort, subject_profiles
 from cytotally.schema import POPULATIONS
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, keep_summary, local_table
+from cytotally.workspace import checkpoint, local_table, measure
 
 # The last percentage follows from the others and is left out.
 FEATURES = (*POPULATIONS[:-1], "age", "male")
@@ -40,7 +41,7 @@ class Variant(NamedTuple):
 
 
 def examples(study: Study, cohort: Cohort, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per subject with the features and a ``label``: 1 for ``yes``, 0 for ``no``, otherwise null."""
+    """One row per subject: the features, ``extra`` attributes, and a ``label`` of 1 for yes, 0 for no, else null."""
     profiles = subject_profiles(study, cohort, ["response", "age", "sex", *extra])
     return profiles.selectExpr(
         "* EXCEPT (sex)", "IF(sex = 'M', 1, 0) AS male", "CASE response WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END AS label"
@@ -89,9 +90,11 @@ class Trainer:
             for variant in variants
             if len({label for fold, label, _ in self._sizes if fold != variant.held_out}) == 2
         ]
-        slopes = ", ".join(f"sum((chance - label) * {name})" for name in _INPUTS)
-        curvatures = ", ".join(f"sum(spread * {_INPUTS[i]} * {_INPUTS[j]})" for i, j in zip(*_UPPER))
-        sums = expressions(loss=f"sum({_LOSS})", gradient=f"array({slopes})", hessian=f"array({curvatures})")
+        sums = expressions(
+            loss=f"sum({_LOSS})",
+            gradient=array_of(f"sum((chance - label) * {name})" for name in _INPUTS),
+            hessian=array_of(f"sum(spread * {_INPUTS[i]} * {_INPUTS[j]})" for i, j in zip(*_UPPER)),
+        )
         for _ in range(_MAX_PASSES):
             pending = [
                 (fold, index, newton.weights.tolist())
@@ -147,7 +150,7 @@ def validate_by_project(rows: DataFrame, penalties: Sequence[int] = (1, 100, 10_
     """The held-out ``log_loss`` per penalty and fold. Whole projects are dealt to the folds in name order."""
     labelled = checkpoint(rows.filter("label IS NOT NULL").select("project", "label", *FEATURES))
     projects = number_rows(labelled.select("project").distinct(), ["project"], "place", start=0)
-    deal = keep_summary(projects.selectExpr("project", f"CAST(place % {folds} AS INT) AS fold"))
+    deal = measure(projects.selectExpr("project", f"CAST(place % {folds} AS INT) AS fold"))
     dealt = checkpoint(attach(labelled, deal, on="project").drop("project"))
     trainer = Trainer(dealt)
     fitted = trainer.fit([Variant(penalty, fold) for penalty in penalties for fold in trainer.folds])

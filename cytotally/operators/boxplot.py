@@ -1,36 +1,68 @@
-"""Exact box-plot figures after Tukey (1977)."""
+"""Exact box-plot figures after Tukey (1977), for rows that hold one percentage per population.
+
+*Limits* are a table with one row per group, in which each population is a struct with at least ``low`` and ``high``.
+Rows meet their limits before they are unpivoted, which takes one lookup per row instead of one per population.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cytotally.functions.sql import Figures, double, struct_of
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import exact_quantiles
-from cytotally.operators.reshape import expressions
+from cytotally.operators.reshape import aggregate_populations, per_population, stack_populations
+from cytotally.schema import POPULATIONS
+from cytotally.workspace import Measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 
 
-def box_fences(values: DataFrame, keys: Sequence[str], column: str, method: str = "linear") -> DataFrame:
-    """Per group: ``n``, the quartiles, and ``fence_low`` and ``fence_high`` at 1.5 box heights from the box."""
-    reach = f"{FENCE_FACTOR}D * (q3 - q1)"
-    quartiles = exact_quantiles(values, keys, column, QUARTILES, method)
-    return quartiles.selectExpr("*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high")
+def box_fences(percentages: DataFrame, by: Sequence[str], method: str = "linear") -> DataFrame:
+    """Limits that lie 1.5 box heights outside each box. They hold the quartiles as well."""
+
+    def fences(population: str) -> str:
+        box = {name: f"{population}.{name}" for name in QUARTILES}
+        reach = f"{double(FENCE_FACTOR)} * ({box['q3']} - {box['q1']})"
+        return struct_of({**box, "low": f"{box['q1']} - {reach}", "high": f"{box['q3']} + {reach}"})
+
+    return exact_quantiles(percentages, by, POPULATIONS, QUARTILES, method).select(*by, *per_population(fences))
+
+
+def with_limits(percentages: DataFrame, limits: Measured, by: Sequence[str]) -> DataFrame:
+    """The rows whose group has limits, with each population's as ``<population>_limits``."""
+    return attach(percentages, limits.rename({name: f"{name}_limits" for name in POPULATIONS}), on=by)
+
+
+def is_within_limits(population: str) -> str:
+    """SQL over a row of :func:`with_limits`. A percentage that lies on a limit is within."""
+    return f"({population} >= {population}_limits.low AND {population} <= {population}_limits.high)"
+
+
+def box_summary(percentages: DataFrame, fences: Measured, by: Sequence[str]) -> DataFrame:
+    """Per group and population: ``n``, quartiles, whiskers, which never end inside the box, and the outlier count."""
+
+    def box(population: str) -> Figures:
+        quartiles = {name: f"max({population}_limits.{name})" for name in QUARTILES}
+        inside = f"FILTER (WHERE {is_within_limits(population)})"
+        return {
+            "n": "count(*)",
+            **quartiles,
+            "whisker_low": f"least({quartiles['q1']}, min({population}) {inside})",
+            "whisker_high": f"greatest({quartiles['q3']}, max({population}) {inside})",
+            "outlier_count": f"count(*) - count(*) {inside}",
+        }
+
+    return aggregate_populations(with_limits(percentages, fences, by), by, box)
 
 
-def box_summary(values: DataFrame, fences: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group: the quartiles, the whiskers, which never end inside the box, and the number of outliers."""
-    within = f"{column} BETWEEN fence_low AND fence_high"
-    figures = expressions(
-        whisker_low=f"least(q1, min({column}) FILTER (WHERE {within}))",
-        whisker_high=f"greatest(q3, max({column}) FILTER (WHERE {within}))",
-        outlier_count=f"count_if(NOT {within})",
-    )
-    return attach(values, fences, on=keys).groupBy(*keys, "n", *QUARTILES).agg(*figures)
+def beyond_limits(percentages: DataFrame, limits: Measured, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per ``percentage`` strictly outside its limits, with its ``population``, ``low`` and ``high``."""
 
+    def judged(population: str) -> Figures:
+        return {"percentage": population, "low": f"{population}_limits.low", "high": f"{population}_limits.high"}
 
-def beyond_fences(values: DataFrame, fences: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The rows strictly outside their group's fences, with those fences."""
-    limits = fences.select(*keys, "fence_low", "fence_high")
-    return attach(values, limits, on=keys).filter(f"{column} NOT BETWEEN fence_low AND fence_high")
+    all_within = " AND ".join(map(is_within_limits, POPULATIONS))
+    suspects = with_limits(percentages, limits, by).filter(f"NOT ({all_within})")
+    return stack_populations(suspects, keep, judged).filter("percentage < low OR percentage > high")

@@ -12,35 +12,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import attach
-from cytotally.workspace import checkpoint, checkpoint_counted
+from cytotally.workspace import Measured, checkpoint, measure
 
+# The last few steps would be all overhead, so a remainder of this many edges is labelled in a single task.
 FINISHING_EDGES = 200_000
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    return edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _simple_edges(edges: DataFrame) -> Measured:
+    """The edges from ``a`` to ``b`` without loops and repeats."""
+    return measure(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
+def _merges(edges: DataFrame, step: int) -> Measured:
+    """For each ``node``, the ``component`` that it merges into in this step."""
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, member)")
-    return neighbourhoods.groupBy("node").agg(F.expr(f"min_by(member, xxhash64({step}, member)) AS component"))
+    lowest = F.min_by("member", F.xxhash64(F.lit(step), "member"))
+    return measure(neighbourhoods.groupBy("node").agg(lowest.alias("component")))
+
+
+def _contract(edges: DataFrame, merges: Measured) -> Measured:
+    one_end = attach(edges.toDF("node", "b"), merges, on="node").selectExpr("component AS a", "b AS node")
+    return _simple_edges(attach(checkpoint(one_end), merges, on="node").selectExpr("a", "component AS b"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked small size in one task, by hooking and pointer jumping."""
+    """Label a graph of checked small size by hooking and pointer jumping."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [batch.columns for batch in batches]
         if not ends:
             return
-        encoded = pa.concat_arrays([a for a, _ in ends] + [b for _, b in ends]).dictionary_encode()
-        a, b = np.split(encoded.indices.to_numpy(), 2)
-        parent = np.arange(len(encoded.dictionary))
+        nodes = pa.concat_arrays([a for a, _ in ends] + [b for _, b in ends]).dictionary_encode()
+        a, b = np.split(nodes.indices.to_numpy(), 2)
+        parent = np.arange(len(nodes.dictionary))
         while (parent[a] != parent[b]).any():
             np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
             while (parent != parent[parent]).any():
                 parent = parent[parent]
-        yield pa.record_batch([encoded.dictionary, encoded.dictionary.take(parent)], ["node", "component"])
+        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(parent)], ["node", "component"])
 
     return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
 
@@ -48,19 +57,17 @@ def _finish(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """Each ``node`` linked to another in the two-column frame ``links``, with a label for its ``component``.
 
-    The label is an arbitrary member. Contraction stops once at most ``finishing_edges`` edges are left.
+    The label is an arbitrary member.
     """
-    edges, size = checkpoint_counted(_simple_edges(links.toDF("a", "b")))
-    merges: list[DataFrame] = []
-    while size > finishing_edges:
-        merged = checkpoint(_representatives(edges, len(merges)))
-        merges.append(merged)
-        one_end = attach(edges.toDF("node", "b"), merged, on="node").selectExpr("component AS a", "b AS node")
-        both_ends = attach(checkpoint(one_end), merged, on="node").selectExpr("a", "component AS b")
-        edges, size = checkpoint_counted(_simple_edges(both_ends))
-
-    labels = checkpoint(_finish(edges))
-    for merged in reversed(merges):
-        followed = attach(merged, labels.toDF("component", "final"), on="component", how="left")
-        labels = checkpoint(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
+    edges = _simple_edges(links.toDF("a", "b"))
+    steps: list[Measured] = []
+    while edges.row_count > finishing_edges:
+        steps.append(_merges(edges.rows, len(steps)))
+        edges = _contract(edges.rows, steps[-1])
+
+    labels = measure(_finish(edges.rows))
+    for merges in reversed(steps):
+        later = labels.rename({"component": "final", "node": "component"})
+        followed = attach(merges.rows, later, on="component", how="left")
+        labels = measure(followed.selectExpr("node", "coalesce(final, component) AS component"))
+    return labels.rows

@@ -1,41 +1,22 @@
 """Integrity constraints as violation reports, since Parquet enforces none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import union_all
-from cytotally.workspace import checkpoint_lookup
+from cytotally.workspace import measure
 
 
-def count_violations(tables: Mapping[str, DataFrame], primary_keys: Mapping[str, str], parent: str) -> DataFrame:
-    """Count nulls, repeated primary keys and broken references to ``parent``'s key, as rows of ``fault`` and ``n``.
-
-    Every row owns its primary key and refers to a parent key. Each key needs exactly one owner, so one scan of each
-    table and one shuffle of keys settle all constraints.
-    """
-    parent_key = primary_keys[parent]
-
-    def claims(name: str, key: str) -> DataFrame:
-        has_null = " OR ".join(f"{column} IS NULL" for column in tables[name].columns)
-        owned = f"'{name}.{key}', CAST({key} AS STRING), true, {has_null}"
-        referred = f"'{parent}.{parent_key}', CAST({parent_key} AS STRING), false, false"
-        return tables[name].selectExpr(f"stack(2, {owned}, {referred}) AS (key_name, key_value, owns, has_null)")
-
-    keys = union_all(claims(name, key) for name, key in primary_keys.items()).groupBy("key_name", "key_value")
-    fault = (
-        "CASE WHEN any(has_null) THEN concat('null in ', substring_index(key_name, '.', 1)) "
-        "WHEN count_if(owns) > 1 THEN concat('repeated ', key_name) "
-        "WHEN count_if(owns) = 0 THEN concat('unknown ', key_name) END AS fault"
-    )
-    return keys.agg(F.expr(fault)).filter("fault IS NOT NULL").groupBy("fault").agg(F.expr("count(*) AS n"))
+def rows_with_nulls(rows: DataFrame) -> DataFrame:
+    """The rows with a null in any column. Parquet's statistics let a scan skip the row groups that have none."""
+    return rows.filter(" OR ".join(f"{column} IS NULL" for column in rows.columns))
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur more than once, with their ``occurrences``."""
-    return rows.groupBy(key).agg(F.expr("count(*) AS occurrences")).filter("occurrences > 1")
+    return rows.groupBy(key).agg(F.count("*").alias("occurrences")).filter("occurrences > 1")
 
 
 def repeat_candidates(rows: DataFrame, key: str) -> DataFrame:
@@ -44,7 +25,7 @@ def repeat_candidates(rows: DataFrame, key: str) -> DataFrame:
     Most keys are unique, so counting their hashes first spares a shuffle of whole rows.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
-    repeated = checkpoint_lookup(repeated_keys(hashed, "_hash").select("_hash"))
+    repeated = measure(repeated_keys(hashed, "_hash").select("_hash"))
     return attach(hashed, repeated, on="_hash", how="semi").drop("_hash")
 
 
@@ -53,5 +34,5 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, *extra: Column, by: S
 
     The child is reduced to one row per key (and ``by`` group) first, so a hot key reaches the join as a single row.
     """
-    used = child.filter(f"{key} IS NOT NULL").groupBy(*by, key).agg(F.expr("count(*) AS orphan_rows"), *extra)
+    used = child.dropna(subset=key).groupBy(*by, key).agg(F.count("*").alias("orphan_rows"), *extra)
     return used.join(parent.select(key), key, "anti")

@@ -1,21 +1,19 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.workspace import LOCAL_ROW_LIMIT
+from cytotally.session import shuffle_width
+from cytotally.sources.files import is_under_broadcast_threshold
+from cytotally.workspace import Measured
+
+# A lookup that has been weighed is broadcast up to this size.
+BROADCAST_BYTES = 16 * 2**20
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
-_MAX_HOT_KEYS = 1_000
-
-
-def shuffle_width(df: DataFrame) -> int:
-    """The number of partitions that a shuffle of ``df`` starts with."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -24,45 +22,45 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The keys are found in a thin probe of the key columns. It only steers where rows go, never which rows
     come out, so a key that it misses or wrongly names costs time and nothing else.
     """
+    most_hot_keys = 2 * shuffle_width(rows.sparkSession)
     key = F.xxhash64(*keys)
     probe = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    busiest = probe.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect()
-    probed = max((hits for _, hits in busiest), default=0)
-    threshold = max(probed / (2 * shuffle_width(rows)), _MIN_PROBE_HITS)
-    hot = [value for value, hits in busiest if value is not None and hits >= threshold]
+    # The rollup adds the size of the whole probe, under a null key.
+    hits = dict(probe.rollup("key").count().orderBy(F.desc("count")).limit(most_hot_keys + 1).collect())
+    threshold = max(hits.pop(None, 0) / most_hot_keys, _MIN_PROBE_HITS)
+    hot = [value for value, count in hits.items() if count >= threshold]
     return key.isin(hot) if hot else None
 
 
-def _as_broadcast(lookup: DataFrame) -> DataFrame | None:
-    """The lookup if it has a small row bound or Spark sizes it under the broadcast threshold, else ``None``."""
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    row_bound = plan.maxRows()
-    if row_bound.isDefined() and row_bound.get() <= LOCAL_ROW_LIMIT:
-        return F.broadcast(lookup)
-    return lookup if int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold() else None
+def _is_small(lookup: DataFrame | Measured) -> bool:
+    if isinstance(lookup, Measured):
+        return lookup.size_in_bytes <= BROADCAST_BYTES
+    return lookup.isLocal() or is_under_broadcast_threshold(lookup)
 
 
-def attach(facts: DataFrame, *lookups: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def attach(facts: DataFrame, *lookups: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``lookups`` that hold few rows per key (``inner``, ``left``, ``semi`` or ``anti``).
 
-    A lookup of checked small size is broadcast, and the facts stay where they are. Larger lookups share one
-    shuffle of the facts. In it, rows of hot keys are salted with the partition that they were read in, and the
-    lookup rows of those keys alone are repeated for every salt.
+    A lookup is broadcast only if it was measured to be small, or if its files are under the session's broadcast
+    threshold. Larger lookups share one shuffle of the facts. In it, rows of hot keys are salted with the partition
+    that they were read in, and the lookup rows of those keys alone are repeated for every salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     joined, large = facts, []
     for lookup in lookups:
-        small = _as_broadcast(lookup)
-        if small is None:
-            large.append(lookup)
+        rows = lookup.rows if isinstance(lookup, Measured) else lookup
+        if _is_small(lookup):
+            joined = joined.join(F.broadcast(rows), keys, how)
         else:
-            joined = joined.join(small, keys, how)
+            large.append(rows)
 
     hot = hot_key_test(facts, keys) if large and not facts.isStreaming else None
     if hot is not None:
-        width = shuffle_width(facts)
-        salts = F.when(hot, F.expr(f"sequence(0, {width - 1})")).otherwise(F.expr("array(0)"))
-        joined = joined.withColumn("_salt", F.when(hot, F.expr(f"spark_partition_id() % {width}")).otherwise(0))
-        large = [lookup.withColumn("_salt", F.explode(salts)) for lookup in large]
+        width = shuffle_width(facts.sparkSession)
+        joined = joined.withColumn("_salt", F.when(hot, F.spark_partition_id() % width).otherwise(0))
+        salts = F.sequence(F.lit(0), F.when(hot, width - 1).otherwise(0))
+        large = [rows.withColumn("_salt", F.explode(salts)) for rows in large]
         keys.append("_salt")
-    return reduce(lambda left, right: left.join(right, keys, how), large, joined).drop("_salt")
+    for rows in large:
+        joined = joined.join(rows, keys, how)
+    return joined.drop("_salt")

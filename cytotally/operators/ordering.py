@@ -4,33 +4,30 @@ All of them cut the sort order into balanced ranges, work inside each range, and
 from range to range. The ranges are checkpointed, because Spark draws their bounds anew on every evaluation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import array_of, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import expressions
-from cytotally.workspace import checkpoint
+from cytotally.workspace import checkpoint_observing, measure
 
-# monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
+# monotonically_increasing_id() holds a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
-_RUNNING = {
-    "sum": (F.sum, lambda inside, carried: inside + F.coalesce(carried, F.lit(0))),
-    "min": (F.min, F.least),
-}
-
 
 def number_sorted(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number already sorted rows from ``start`` without gaps, keeping their order."""
-    placed = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"CAST(shiftright({name}, {_PLACE_BITS}) AS INT)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
-    return placed.withColumn(name, F.expr(f"{first} + ({name} & {(1 << _PLACE_BITS) - 1})"))
+    partition, place = f"INT(shiftright({name}, {_PLACE_BITS}))", f"({name} & {2**_PLACE_BITS - 1})"
+    placed, seen = checkpoint_observing(
+        ordered.withColumn(name, F.monotonically_increasing_id()), last_partition=f"coalesce(max({partition}), 0)"
+    )
+    earlier_partitions = range(seen["last_partition"])
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if earlier_partitions else {}
+    first_numbers = accumulate((sizes.get(index, 0) for index in earlier_partitions), initial=start)
+    return placed.withColumn(name, F.expr(f"{array_of(f'{first}L' for first in first_numbers)}[{partition}] + {place}"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1) -> DataFrame:
@@ -38,35 +35,54 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, start
     return number_sorted(rows.orderBy(*order), name, start)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], kind: str = "sum", **sources: str
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    sources: Mapping[str, str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Add running aggregates (``sum`` or ``min``) per group, each up to and including its own row.
-
-    ``sources`` maps new names to non-null columns. ``order`` must tell a group's rows apart.
-    """
-    aggregate, combine = _RUNNING[kind]
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged, seen = checkpoint_observing(
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()),
+        ranges="coalesce(max(_range), 0) + 1",
+    )
+    so_far = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.repartitionById(seen["ranges"], "_range").withColumns(
+        {name: aggregate(source).over(so_far) for name, source in sources.items()}
+    )
+    if seen["ranges"] == 1:
+        return within.drop("_range")
 
-    # Only the first group of a range can have begun in an earlier one, so there is under one carry per range.
+    # Only the first group of a range can have begun in an earlier one, so at most one row per range is broadcast.
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [f"_carried_{name}" for name in sources]
+    carried = {name: f"_carried_{name}" for name in sources}
     carries = (
         ranged.groupBy("_range", *keys)
         .agg(*(aggregate(source).alias(name) for name, source in sources.items()))
-        .select("_range", *keys, *(aggregate(name).over(earlier).alias(f"_carried_{name}") for name in sources))
-        .dropna(subset=carried)
+        .select("_range", *keys, *(aggregate(name).over(earlier).alias(carry) for name, carry in carried.items()))
+        .dropna(subset=list(carried.values()))
     )
-
-    inside = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({name: aggregate(source).over(inside) for name, source in sources.items()})
-        .join(F.broadcast(carries), ["_range", *keys], "left")
-        .withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in sources})
-        .drop("_range", *carried)
+        within.join(F.broadcast(carries), ["_range", *keys], "left")
+        .withColumns({name: F.coalesce(combine(F.col(name), F.col(carry)), name) for name, carry in carried.items()})
+        .select(*rows.columns, *sources)
     )
 
 
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **sources: str) -> DataFrame:
+    """Add sums over each group's rows in ``order``, up to and including the row itself.
+
+    ``sources`` maps new names to non-null columns. Keys must not be null, and ``order`` must tell a group's rows apart.
+    """
+    return _running(rows, keys, order, sources, F.sum, lambda within, carried: within + carried)
+
+
+def running_min(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **sources: str) -> DataFrame:
+    """Like :func:`running_sum`, for the lowest value so far."""
+    return _running(rows, keys, order, sources, F.min, F.least)
+
+
 def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
     """Rank rows by ``keys`` and then ``value``; equal values of a group share their mean rank.
 
@@ -79,5 +95,5 @@ def mean_ranks(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, na
         .agg(*expressions(_first="min(_place)", _last="max(_place)"))
         .filter("_first < _last")
     )
-    ranked = attach(numbered, ties, on=[*keys, value], how="left")
-    return ranked.select(*rows.columns, F.expr(f"coalesce((_first + _last) / 2, _place) AS {name}"))
+    ranked = attach(numbered, measure(ties), on=[*keys, value], how="left")
+    return ranked.selectExpr(*rows.columns, f"coalesce((_first + _last) / 2, _place) AS {name}")

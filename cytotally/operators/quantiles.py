@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size, without sorting or gathering their values.
 
 A histogram shows which buckets hold the wanted ranks. Only those buckets are divided again, until each holds a
-single value. Tasks shuffle bucket counts, not rows, and no task sees more than one histogram at a time.
+single value. Tasks shuffle bucket counts, not rows, and no window spans more than one histogram.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,81 +9,86 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import double, expressions, struct_of
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import expressions
-from cytotally.workspace import checkpoint, keep_summary
+from cytotally.operators.reshape import unpivot_by_position
+from cytotally.workspace import Measured, checkpoint, measure
 
 PERCENT_SPAN = (0.0, 100.0)
-BUCKETS = 4096
+BUCKETS = 2048
 
-# The rank of probability p among n values: types 7 and 5 of Hyndman and Fan (1996).
+# The rank of probability p among n values: types 7 and 5 of Hyndman and Fan (1996). Decimals keep ranks exact.
 RANK_RULES = {
-    "linear": "1 + (n - 1) * {p}BD",
+    "linear": "(1 + (n - 1) * {p}BD)",
     "hazen": "least(greatest(n * {p}BD + 0.5BD, 1), n)",
 }
 
 
 def _histogram(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
-    """Per bucket: its ``size``, its ``low`` and ``high`` values and the group's rows ``below`` it."""
-    counted = values.groupBy(*by, F.expr(f"{bucket} AS bucket")).agg(
-        *expressions(size="count(*)", low="min(_value)", high="max(_value)")
+    """Per bucket: its ``size``, its ``low`` and ``high`` values, and the number of the group's values ``below`` it."""
+    counted = values.groupBy(*by, *expressions(bucket=bucket)).agg(
+        *expressions(size="count(*)", low="min(value)", high="max(value)")
     )
-    earlier = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.withColumn("below", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
-
-
-def _holds(rank: str) -> str:
-    return f"{rank} BETWEEN below + 1 AND below + size"
+    so_far = f"PARTITION BY {', '.join(by)} ORDER BY bucket ROWS UNBOUNDED PRECEDING"
+    return counted.selectExpr("*", f"sum(size) OVER ({so_far}) - size AS below")
 
 
 def _locate_ranks(
     values: DataFrame, keys: Sequence[str], ranks: Sequence[str], span: tuple[float, float], buckets: int
 ) -> DataFrame:
-    """The single-valued buckets that hold ``ranks``, which are SQL expressions of the group size ``n``."""
-    wanted = " OR ".join(map(_holds, ranks))
-    columns = [*keys, "n", "below", "size", "low", "high"]
-    coarse = _histogram(values, keys, f"width_bucket(_value, {span[0]}D, {span[1]}D, {buckets})")
-    sized = coarse.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
-    found = keep_summary(sized.filter(wanted).select(*columns))
-    keep = keep_summary if found.isLocal() else checkpoint
-
-    while not (mixed := found.filter("low < high")).isEmpty():
-        inside = attach(values, mixed.withColumnRenamed("below", "skipped"), on=keys)
-        inside = inside.filter("_value BETWEEN low AND high")
-        if not mixed.filter(f"size > {buckets}").isEmpty():
+    """The single-valued buckets on either side of the fractional ``ranks``, which are SQL over the group size ``n``."""
+    is_wanted = " OR ".join(f"({rank} > below AND {rank} < below + size + 1)" for rank in ranks)
+
+    def wanted(histogram: DataFrame) -> DataFrame:
+        return histogram.filter(is_wanted).select(*keys, "n", "below", "size", "low", "high")
+
+    def save(found: DataFrame) -> Measured:
+        return measure(found, largest_mixed="max(IF(low < high, size, 0))")
+
+    coarse = _histogram(values, keys, f"width_bucket(value, {double(span[0])}, {double(span[1])}, {buckets})")
+    found = save(wanted(coarse.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))))
+    while largest_mixed := found.figures["largest_mixed"]:
+        inside = attach(values, found, on=keys).filter("low < high AND value BETWEEN low AND high")
+        if largest_mixed > buckets:
             # More passes will follow; let them read only the values that are still in play.
             inside = checkpoint(inside)
-            values = inside.select(*keys, "_value")
-        bucket = f"IF(size > {buckets}, width_bucket(_value, low, high, {buckets}), _value)"
-        finer = _histogram(inside, [*keys, "n", "skipped"], bucket).withColumn("below", F.expr("skipped + below"))
-        found = keep(found.filter("low = high").unionByName(finer.filter(wanted).select(*columns)))
-    return found
+            values = inside.select(*keys, "value")
+        bucket = f"IF(size > {buckets}, width_bucket(value, low, high, {buckets}), value)"
+        finer = _histogram(inside.withColumnRenamed("below", "skipped"), [*keys, "n", "skipped"], bucket)
+        finer = finer.withColumn("below", F.expr("skipped + below"))
+        found = save(found.rows.filter("low = high").union(wanted(finer)))
+    return found.rows
+
+
+def _value_at(rank: str) -> str:
+    """An aggregate over a group's located buckets: the value at a fractional rank."""
+    lower = f"max(low) FILTER (WHERE floor({rank}) - below BETWEEN 1 AND size)"
+    upper = f"max(low) FILTER (WHERE ceil({rank}) - below BETWEEN 1 AND size)"
+    return f"{lower} + ({upper} - {lower}) * DOUBLE({rank} % 1)"
 
 
 def exact_quantiles(
     rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
+    by: Sequence[str],
+    columns: Sequence[str],
     probabilities: Mapping[str, float],
     method: str = "linear",
     span: tuple[float, float] = PERCENT_SPAN,
     buckets: int = BUCKETS,
 ) -> DataFrame:
-    """One row per group with its size ``n`` and a column per entry of ``probabilities``.
+    """One row per group, in which each of ``columns`` is a struct with a field per entry of ``probabilities``.
 
-    Null values are skipped; keys must not be null and values must be finite. ``span`` says where most values
-    are expected and affects only speed. ``rows`` is read twice, however large it is.
+    ``by`` names one or more non-null columns. Values must be finite; nulls are skipped. ``span`` says where most
+    values are expected and affects only speed. ``rows`` is read twice, however large it is.
     """
-    values = rows.selectExpr(*keys, f"CAST({column} AS DOUBLE) AS _value").filter("_value IS NOT NULL")
-    ranks = {name: f"({RANK_RULES[method].format(p=p)})" for name, p in probabilities.items()}
-    neighbours = [f"{side}({rank})" for rank in ranks.values() for side in ("floor", "ceil")]
-
-    def interpolated(rank: str) -> str:
-        lower, upper = (f"max(low) FILTER (WHERE {_holds(f'{side}({rank})')})" for side in ("floor", "ceil"))
-        return f"{lower} + ({upper} - {lower}) * CAST({rank} - floor({rank}) AS DOUBLE)"
-
-    found = _locate_ranks(values, keys, neighbours, span, buckets)
-    return found.groupBy(*keys, "n").agg(*expressions(**{name: interpolated(rank) for name, rank in ranks.items()}))
+    keys = [*by, "position"]
+    values = unpivot_by_position(rows, by, columns).filter("value IS NOT NULL")
+    ranks = {name: RANK_RULES[method].format(p=p) for name, p in probabilities.items()}
+    found = _locate_ranks(values, keys, list(ranks.values()), span, buckets)
+    quantiles = struct_of({name: _value_at(rank) for name, rank in ranks.items()})
+    per_column = found.repartition(*by).groupBy(*keys, "n").agg(*expressions(quantiles=quantiles))
+    pivoted = {column: f"max(quantiles) FILTER (WHERE position = {i})" for i, column in enumerate(columns, start=1)}
+    return per_column.groupBy(*by).agg(*expressions(**pivoted))
 
 
 def with_median_share(tally: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -93,11 +98,10 @@ def with_median_share(tally: DataFrame, keys: Sequence[str], value: str, weight:
     number of occurrences in ``weight``.
     """
     group = Window.partitionBy(*keys)
-    hits = " + ".join(
-        f"CAST({middle} BETWEEN _upto - {weight} + 1 AND _upto AS INT)" for middle in ("(_n + 1) div 2", "_n div 2 + 1")
-    )
+    middle_ranks = ("(_n + 1) div 2", "_n div 2 + 1")
+    middles_held = " + ".join(f"INT({rank} BETWEEN _upto - {weight} + 1 AND _upto)" for rank in middle_ranks)
     return (
         tally.withColumns({"_upto": F.sum(weight).over(group.orderBy(value)), "_n": F.sum(weight).over(group)})
-        .withColumn("median_share", F.expr(f"{value} * 0.5D * ({hits})"))
+        .withColumn("median_share", F.expr(f"{value} * 0.5D * ({middles_held})"))
         .drop("_upto", "_n")
     )

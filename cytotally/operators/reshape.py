@@ -1,28 +1,23 @@
 """Moving between one column per population and one row per population."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cytotally.functions.composition import percent_of_total, row_total
+from cytotally.functions.sql import Figures, array_of, expressions, struct_of
 from cytotally.schema import POPULATIONS
 
 
-def expressions(**named: str) -> list[Column]:
-    """Named SQL expressions as columns."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in named.items()]
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, matched by column name. With ``fill_missing``, columns that a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill_missing), frames)
 
 
-def for_each(template: str, measures: Sequence[str] = POPULATIONS) -> list[Column]:
-    """One SQL expression per measure, whose name replaces ``{0}`` in ``template``."""
-    return [F.expr(template.format(measure)) for measure in measures]
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def per_population(sql: Callable[[str], str], suffix: str = "") -> list[Column]:
+    """One column per population, named after it, from a function that gives the SQL for a population's name."""
+    return expressions(**{f"{population}{suffix}": sql(population) for population in POPULATIONS})
 
 
 def to_percentages(samples: DataFrame, measures: Sequence[str] = POPULATIONS, keep_empty: bool = False) -> DataFrame:
@@ -43,28 +38,36 @@ def unpivot_measures(
     return wide.unpivot(list(keep), list(measures), "population", value)
 
 
-def _measure_rows(measures: Sequence[str], templates: dict[str, str]) -> str:
-    def row(measure: str) -> str:
-        fields = "".join(f", '{name}', {template.format(measure)}" for name, template in templates.items())
-        return f"named_struct('population', '{measure}'{fields})"
-
-    return f"array({', '.join(map(row, measures))})"
+def unpivot_by_position(wide: DataFrame, keep: Sequence[str], measures: Sequence[str] = POPULATIONS) -> DataFrame:
+    """Rows of ``position``, from 1, and double ``value``. A number is far cheaper to hash and sort than a name."""
+    values = wide.selectExpr(*keep, f"posexplode({array_of(f'DOUBLE({measure})' for measure in measures)})")
+    return values.selectExpr(*keep, "pos + 1 AS position", "col AS value")
 
 
-def stack_measures(
-    wide: DataFrame, keep: Sequence[str], measures: Sequence[str] = POPULATIONS, **templates: str
-) -> DataFrame:
-    """Unpivot several values at once. In each SQL template, ``{0}`` stands for the measure."""
-    return wide.selectExpr(*keep, f"inline({_measure_rows(measures, templates)})")
+def emit_rows(df: DataFrame, keep: Sequence[str], rows: Iterable[Figures]) -> DataFrame:
+    """For each input row, one output row per entry of ``rows``."""
+    return df.selectExpr(*keep, f"inline({array_of(map(struct_of, rows))})")
 
 
-def aggregate_measures(
-    wide: DataFrame, by: Sequence[str], measures: Sequence[str] = POPULATIONS, **templates: str
-) -> DataFrame:
-    """One row per group and measure, holding SQL aggregates in which ``{0}`` stands for the measure.
+def aggregate_to_rows(df: DataFrame, by: Sequence[str], rows: Iterable[Figures]) -> DataFrame:
+    """For each group, one output row per entry of ``rows``, whose figures are aggregates.
 
-    The rows are aggregated while still wide and only the result is unpivoted, so each row is hashed once.
-    With no grouping columns every measure gets a row, even for empty input.
+    The input is aggregated while still wide and only the result is unpivoted, so each row is hashed once.
+    With no grouping columns the rows are there even for empty input.
     """
-    grouped = wide.groupBy(*by).agg(F.expr(f"{_measure_rows(measures, templates)} AS figures"))
-    return grouped.selectExpr(*by, "inline_outer(figures)")
+    grouped = df.groupBy(*by).agg(*expressions(_rows=array_of(map(struct_of, rows))))
+    return grouped.selectExpr(*by, "inline_outer(_rows)")
+
+
+def _population_rows(figures: Callable[[str], Figures]) -> list[Figures]:
+    return [{"population": f"'{population}'", **figures(population)} for population in POPULATIONS]
+
+
+def stack_populations(wide: DataFrame, keep: Sequence[str], figures: Callable[[str], Figures]) -> DataFrame:
+    """One row per input row and ``population``, holding the ``figures`` for that population's name."""
+    return emit_rows(wide, keep, _population_rows(figures))
+
+
+def aggregate_populations(wide: DataFrame, by: Sequence[str], figures: Callable[[str], Figures]) -> DataFrame:
+    """One row per group and ``population``, holding the aggregate ``figures`` for that population's name."""
+    return aggregate_to_rows(wide, by, _population_rows(figures))

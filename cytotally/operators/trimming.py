@@ -7,24 +7,24 @@ Once they touch only single-valued buckets, the outcome is exact.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cytotally.functions.sql import double, expressions
 from cytotally.operators.boxplot import FENCE_FACTOR
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import PERCENT_SPAN
-from cytotally.operators.reshape import expressions
 from cytotally.workspace import local_table
 
 BUCKETS = 1024
 
 
 class _Bucket(NamedTuple):
+    """``size`` values from ``low`` to ``high``, all of which fall in one ``band`` of the first histogram."""
+
     low: float
     high: float
     size: int
@@ -32,7 +32,10 @@ class _Bucket(NamedTuple):
 
 
 class _Trimming:
-    """The trimming of one group as far as its histogram tells. ``unsure`` lists the buckets to divide."""
+    """The trimming of one group as far as its histogram tells.
+
+    Values inside a bucket are taken to be evenly spaced, and ``unsure`` lists the buckets for which that mattered.
+    """
 
     def __init__(self, buckets: set[_Bucket]):
         self._buckets = sorted(buckets)
@@ -41,6 +44,7 @@ class _Trimming:
         self.unsure: set[_Bucket] = set()
         self.keep_from, self.keep_to, self.steps = -math.inf, math.inf, 0
 
+        # The surviving values always have consecutive ranks.
         first, last = 1, int(self._below[-1])
         while first <= last:
             q1, q3 = (self._value_between(first + (last - first) * p) for p in (0.25, 0.75))
@@ -75,38 +79,37 @@ class _Trimming:
         return below + math.ceil((bucket.size - 1) * (limit - bucket.low) / (bucket.high - bucket.low))
 
 
-def trimming_limits(
-    rows: DataFrame, keys: Sequence[str], column: str, span: tuple[float, float] = PERCENT_SPAN, buckets: int = BUCKETS
-) -> DataFrame:
-    """Per group: the values ``keep_from`` and ``keep_to`` that survive, and the ``steps`` that removed any.
-
-    Meant for a fixed set of groups, such as populations by response; each may have any number of rows.
-    """
-    spark, key_fields = rows.sparkSession, rows.select(*keys).schema.fields
-    values = rows.filter(f"{column} IS NOT NULL").selectExpr(
-        *keys, f"CAST({column} AS DOUBLE) AS value", f"width_bucket({column}, {span[0]}D, {span[1]}D, {buckets}) AS band"
+def _count_buckets(values: DataFrame, *divisions: str) -> list[tuple[int, _Bucket]]:
+    """The non-empty buckets of every group, when bands are divided further by the given SQL expressions."""
+    counted = values.groupBy("group", "band", *map(F.expr, divisions)).agg(
+        *expressions(least="min(value)", most="max(value)", found="count(*)")
     )
-    histograms: dict[tuple, set[_Bucket]] = defaultdict(set)
+    table = counted.select("group", "least", "most", "found", "band").toArrow()
+    return [(group, _Bucket(*bucket)) for group, *bucket in zip(*table.to_pydict().values())]
 
-    def keyed_table(records: list[tuple], columns: str) -> DataFrame:
-        return local_table(spark, records, StructType(key_fields + StructType.fromDDL(columns).fields))
 
-    def add_buckets(source: DataFrame, *divisions: str) -> None:
-        counted = source.groupBy(*keys, "band", *map(F.expr, divisions)).agg(
-            *expressions(least="min(value)", most="max(value)", found="count(*)")
-        )
-        for row in counted.select(*keys, "least", "most", "found", "band").collect():
-            histograms[row[: len(keys)]].add(_Bucket(*row[len(keys) :]))
+def trimming_limits(values: DataFrame, span: tuple[float, float] = PERCENT_SPAN, buckets: int = BUCKETS) -> DataFrame:
+    """Per ``group``: the limits ``keep_from`` and ``keep_to`` of what survives, and the ``steps`` that removed any.
 
-    add_buckets(values)
+    ``values`` has an integer ``group`` and a double ``value``. The groups must be a fixed few, such as populations by
+    response; each may have any number of rows.
+    """
+    spark = values.sparkSession
+    banded = values.withColumn("band", F.expr(f"width_bucket(value, {double(span[0])}, {double(span[1])}, {buckets})"))
+    histograms: dict[int, set[_Bucket]] = defaultdict(set)
+    counted = _count_buckets(banded)
     while True:
+        for group, bucket in counted:
+            histograms[group].add(bucket)
         outcomes = {group: _Trimming(histogram) for group, histogram in histograms.items()}
-        unsure = [(*group, *bucket) for group, outcome in outcomes.items() for bucket in outcome.unsure]
+        unsure = [(group, *bucket) for group, outcome in outcomes.items() for bucket in outcome.unsure]
         if not unsure:
-            limits = [(*group, done.keep_from, done.keep_to, done.steps) for group, done in outcomes.items()]
-            return keyed_table(limits, "keep_from double, keep_to double, steps int")
+            limits = [(group, done.keep_from, done.keep_to, done.steps) for group, done in outcomes.items()]
+            return local_table(spark, limits, "group int, keep_from double, keep_to double, steps int")
+
         for group, outcome in outcomes.items():
             histograms[group] -= outcome.unsure
-        inside = attach(values, keyed_table(unsure, "low double, high double, size long, band long"), on=[*keys, "band"])
+        to_divide = local_table(spark, unsure, "group int, low double, high double, size bigint, band bigint")
+        inside = attach(banded, to_divide, on=["group", "band"]).filter("value BETWEEN low AND high")
         finer = f"IF(size > {buckets}, width_bucket(value, low, high, {buckets}), value)"
-        add_buckets(inside.filter("value BETWEEN low AND high"), "low", finer)
+        counted = _count_buckets(inside, "low", finer)

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 from cytotally.functions.categories import matches_all
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import for_each, to_percentages
+from cytotally.operators.reshape import per_population, to_percentages
 from cytotally.schema import DAY
 from cytotally.sources.tables import Study
 
@@ -74,13 +73,14 @@ def with_cohort_attributes(
 
     Such a table has no hot keys, and the joins reuse the partitioning of the aggregate that made it.
     """
-    tables = _subject_tables(study, cohort, attributes)
-    return reduce(lambda left, right: left.join(right, "subject_id"), tables, per_subject)
+    for table in _subject_tables(study, cohort, attributes):
+        per_subject = per_subject.join(table, "subject_id")
+    return per_subject
 
 
 def mean_percentages(samples: DataFrame) -> DataFrame:
     """One row per subject with its mean percentage of each population."""
-    return to_percentages(samples).groupBy("subject_id").agg(*for_each("avg({0}) AS {0}"))
+    return to_percentages(samples).groupBy("subject_id").agg(*per_population(lambda name: f"avg({name})"))
 
 
 def subject_profiles(study: Study, cohort: Cohort, attributes: Sequence[str] = ("response",)) -> DataFrame:

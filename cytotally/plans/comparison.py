@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.categories import category_position, recode
 from cytotally.functions.formatting import two_decimals
+from cytotally.functions.sql import Figures
 from cytotally.operators.dedup import keep_first
-from cytotally.operators.reshape import aggregate_measures, unpivot_measures
+from cytotally.operators.reshape import aggregate_populations, unpivot_measures
 from cytotally.schema import POPULATIONS, RESPONSE_LABELS
 
 SIDES = {"responder": "yes", "non_responder": "no"}
@@ -44,15 +45,28 @@ def by_side(**aggregates: str) -> dict[str, str]:
     }
 
 
-def labelled_frequencies(percentages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per sample and population, with the response spelt out; other responses become null."""
-    labelled = percentages.withColumn("response", recode("response", RESPONSE_LABELS))
-    return unpivot_measures(labelled, [*keep, "response"], "percentage")
+def with_mean_difference(sides: DataFrame) -> DataFrame:
+    """Add the responder mean minus the non-responder mean."""
+    return sides.selectExpr("*", "responder_mean - non_responder_mean AS mean_difference")
+
+
+def with_response_labels(rows: DataFrame) -> DataFrame:
+    """The rows with their ``response`` spelt out; responses other than yes and no become null."""
+    return rows.withColumn("response", recode("response", RESPONSE_LABELS))
+
+
+def labelled_frequencies(percentages: DataFrame) -> DataFrame:
+    """One labelled row per sample and population, ordered by population name."""
+    rows = unpivot_measures(with_response_labels(percentages), ["treatment_id", "sample", "response"], "percentage")
+    # The id spreads each population over many tasks; the five names alone would allow only five.
+    return rows.repartitionByRange("population", "treatment_id").drop("treatment_id").sortWithinPartitions("population")
 
 
 def describe_groups(percentages: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and population: ``n``, ``mean`` and the sample standard deviation ``std``."""
-    return aggregate_measures(percentages, by, n="count({0})", mean="avg({0})", std="stddev_samp({0})")
+    return aggregate_populations(
+        percentages, by, lambda name: {"n": f"count({name})", "mean": f"avg({name})", "std": f"stddev_samp({name})"}
+    )
 
 
 def compare_responses(percentages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,14 +74,16 @@ def compare_responses(percentages: DataFrame, by: Sequence[str] = ()) -> DataFra
 
     Every row weighs the same. Without ``by`` there is always one row per population; undefined figures are null.
     """
-    figures = {**by_side(n="count({0})"), **by_side(mean="avg({0})", std="stddev_samp({0})")}
-    compared = aggregate_measures(percentages, by, **figures)
-    return compared.selectExpr("*", "responder_mean - non_responder_mean AS mean_difference")
+
+    def both_sides(name: str) -> Figures:
+        return by_side(n=f"count({name})") | by_side(mean=f"avg({name})", std=f"stddev_samp({name})")
+
+    return with_mean_difference(aggregate_populations(percentages, by, both_sides))
 
 
 def comparison_table(percentages: DataFrame) -> DataFrame:
     """The five-row comparison in declared population order."""
-    return compare_responses(percentages).select(*COMPARISON_COLUMNS).sortWithinPartitions(population_position())
+    return compare_responses(percentages).select(*COMPARISON_COLUMNS).orderBy(population_position())
 
 
 def largest_gap(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +91,7 @@ def largest_gap(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ranked = comparison.filter("mean_difference IS NOT NULL").withColumns(
         {"_size": F.expr(f"-round(abs(mean_difference), {_TIE_DECIMALS})"), "_position": population_position()}
     )
-    return keep_first(ranked, by, ["_size", "_position"]).filter("_size IS NOT NULL").drop("_size", "_position")
+    return keep_first(ranked, by, ["_size", "_position"]).drop("_size", "_position")
 
 
 def display_comparison(comparison: DataFrame) -> DataFrame:

@@ -1,26 +1,35 @@
-"""The shape of each population's percentages by response: boxes, histograms and correlations."""
+"""The shape of each population's percentages by response: boxes, histograms and correlations.
 
+``percentages`` means one row per sample with a ``response`` of ``yes`` or ``no`` and a percentage per population.
+"""
+
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.functions.categories import category_position
+from cytotally.functions.categories import category_at, category_position
 from cytotally.functions.composition import whole_percent
-from cytotally.operators.boxplot import QUARTILES, beyond_fences, box_fences, box_summary
+from cytotally.functions.sql import Figures, double, expressions
+from cytotally.operators.boxplot import QUARTILES, beyond_limits, box_fences, box_summary
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import mean_ranks
 from cytotally.operators.quantiles import exact_quantiles
-from cytotally.operators.reshape import expressions, for_each, stack_measures, unpivot_measures
+from cytotally.operators.reshape import aggregate_to_rows, per_population, stack_populations, unpivot_by_position
 from cytotally.operators.trimming import trimming_limits
 from cytotally.plans.cohorts import EVERYONE, Cohort, cohort_percentages
-from cytotally.plans.comparison import labelled_frequencies, population_position
+from cytotally.plans.comparison import population_position, with_response_labels
 from cytotally.plans.summary import summarize_samples
 from cytotally.schema import POPULATIONS, RESPONSE_LABELS
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint
+from cytotally.workspace import checkpoint, measure
 
 BOX_KEYS = ("population", "response")
+POINT_COLUMNS = ("treatment_id", "sample")
+
+# A KLL sketch (Karnin, Lang and Liberty, 2016) of this size is off by under 0.0004 in rank 99 times in 100.
+_SKETCH_SIZE = 8192
 
 
 def box_position() -> Column:
@@ -30,95 +39,122 @@ def box_position() -> Column:
 
 
 class BoxPlot:
-    """One exact box per population and response. ``method`` is the quartile rule, ``linear`` or ``hazen``."""
+    """One exact box per population and response.
 
-    def __init__(self, percentages: DataFrame, method: str = "linear"):
-        self.percentages = checkpoint(percentages.select("treatment_id", "sample", "response", *POPULATIONS))
-        self._values = labelled_frequencies(self.percentages, ["treatment_id", "sample"])
-        self._fences = box_fences(self._values, BOX_KEYS, "percentage", method)
+    ``method`` is the quartile rule, ``linear`` or ``hazen``. Outliers are identified by the ``point_columns``.
+    The cohort is read several times, so it is joined once and kept as ``percentages``.
+    """
+
+    def __init__(self, percentages: DataFrame, method: str = "linear", point_columns: Sequence[str] = ()):
+        self.percentages = checkpoint(percentages.select(*point_columns, "response", *POPULATIONS))
+        self._point_columns = point_columns
+        self._fences = measure(box_fences(self.percentages, ["response"], method))
 
     def boxes(self) -> DataFrame:
         """Each box's size, quartiles, whiskers and number of outliers."""
-        return box_summary(self._values, self._fences, BOX_KEYS, "percentage")
+        boxes = with_response_labels(box_summary(self.percentages, self._fences, ["response"]))
+        return boxes.select(*BOX_KEYS, "n", *QUARTILES, "whisker_low", "whisker_high", "outlier_count")
 
     def outliers(self) -> DataFrame:
         """The points drawn beyond the whiskers."""
-        points = beyond_fences(self._values, self._fences, BOX_KEYS, "percentage")
-        return points.select("treatment_id", "sample", *BOX_KEYS, "percentage")
+        points = beyond_limits(self.percentages, self._fences, ["response"], [*self._point_columns, "response"])
+        return with_response_labels(points).select(*self._point_columns, *BOX_KEYS, "percentage")
+
 
+def approximate_boxes(percentages: DataFrame) -> DataFrame:
+    """Sketched quartiles with exact ``n`` and extremes, per project and over all projects (null), in one pass.
 
-def approximate_boxes(percentages: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Sketched quartiles with exact ``n`` and extremes, per project and over all projects (null), in one pass."""
-    # Merging sketches loosens their bound, so they are built four times as fine as asked for.
-    sketch = f"percentile_approx({{0}}, array{tuple(QUARTILES.values())}, {round(4 / rank_error)}) AS {{0}}_quartiles"
-    groups = percentages.groupingSets([["project", "response"], ["response"]], "project", "response").agg(
-        F.expr("count(*) AS n"), *for_each("min({0}) AS {0}_min"), *for_each("max({0}) AS {0}_max"), *for_each(sketch)
+    Each value enters one sketch; the overall boxes come from merging the projects' sketches.
+    """
+    by = ["project", "response"]
+    per_project = percentages.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        *per_population(lambda name: f"min({name})", "_min"),
+        *per_population(lambda name: f"max({name})", "_max"),
+        *per_population(lambda name: f"kll_sketch_agg_double({name}, {_SKETCH_SIZE})"),
     )
-    quartiles = {name: f"{{0}}_quartiles[{index}]" for index, name in enumerate(QUARTILES)}
-    return stack_measures(groups, ["project", "response"], n="n", minimum="{0}_min", **quartiles, maximum="{0}_max")
+    with_totals = per_project.groupingSets([by, ["response"]], *by).agg(
+        F.sum("n").alias("n"),
+        *per_population(lambda name: f"min({name}_min)", "_min"),
+        *per_population(lambda name: f"max({name}_max)", "_max"),
+        *per_population(lambda name: f"kll_merge_agg_double({name}, {_SKETCH_SIZE})"),
+    )
+
+    def box(name: str) -> Figures:
+        quartiles = {title: f"kll_sketch_get_quantile_double({name}, {double(p)})" for title, p in QUARTILES.items()}
+        return {"n": "n", "minimum": f"{name}_min", **quartiles, "maximum": f"{name}_max"}
+
+    return stack_populations(with_totals, by, box)
 
 
 def histogram(samples: DataFrame) -> DataFrame:
     """Counts and shares per population, response and whole-percent ``bin``, from sample rows with raw counts."""
     values = summarize_samples(samples, ["response"]).filter("total_count != 0")
-    bins = values.groupBy(*BOX_KEYS, whole_percent("count", "total_count").alias("bin")).agg(F.expr("count(*) AS n"))
-    group = "PARTITION BY population, response"
-    return bins.selectExpr(
-        "*",
-        f"n / sum(n) OVER ({group}) AS share",
-        f"sum(n) OVER ({group} ORDER BY bin) / sum(n) OVER ({group}) AS cumulative_share",
-    )
+    bins = values.groupBy(*BOX_KEYS, whole_percent("count", "total_count").alias("bin")).agg(F.count("*").alias("n"))
+    box = Window.partitionBy(*BOX_KEYS)
+    total = F.sum("n").over(box)
+    return bins.withColumns({"share": bins.n / total, "cumulative_share": F.sum("n").over(box.orderBy("bin")) / total})
 
 
-def _correlation(x: str, y: str) -> str:
-    """Null for a constant column, where ``corr`` would fail on a division by zero."""
-    return f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+def _grouped_values(percentages: DataFrame, *keep: str) -> DataFrame:
+    """Rows of ``group`` and ``value``. The group is the population's position, negated for non-responders."""
+    values = unpivot_by_position(percentages, [*keep, "response"])
+    return values.selectExpr(*keep, "IF(response = 'yes', position, -position) AS group", "value")
+
+
+_GROUP_RESPONSE = "IF(group > 0, 'yes', 'no') AS response"
+
+
+def _pairwise_correlations(rows: DataFrame, name: str) -> DataFrame:
+    def pair(a: str, b: str) -> Figures:
+        # Spelt out to give null for a constant column, where ``corr`` would fail on a division by zero.
+        correlation = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
+        return {"population_a": f"'{a}'", "population_b": f"'{b}'", "n": "count(*)", name: correlation}
+
+    return aggregate_to_rows(rows, ["response"], [pair(a, b) for a, b in combinations(POPULATIONS, 2)])
 
 
 def correlations(percentages: DataFrame) -> DataFrame:
     """Pearson and Spearman correlations of every two populations within each response."""
     rows = checkpoint(percentages.select("treatment_id", "response", *POPULATIONS))
-    values = unpivot_measures(rows, ["treatment_id", "response"], "percentage")
-    ranked = mean_ranks(values, BOX_KEYS, "percentage", "treatment_id", "mean_rank")
-    samples = ranked.groupBy("treatment_id", "response").agg(
-        *for_each("max(IF(population = '{0}', percentage, NULL)) AS {0}"),
-        *for_each("max(IF(population = '{0}', mean_rank, NULL)) AS {0}_rank"),
-    )
-    pairs = ", ".join(
-        f"named_struct('population_a', '{a}', 'population_b', '{b}', 'n', count(*), "
-        f"'pearson', {_correlation(a, b)}, 'spearman', {_correlation(f'{a}_rank', f'{b}_rank')})"
-        for a, b in combinations(POPULATIONS, 2)
+    ranked = mean_ranks(_grouped_values(rows, "treatment_id"), ["group"], "value", "treatment_id", "mean_rank")
+    ranks = ranked.groupBy("treatment_id", F.expr(_GROUP_RESPONSE)).agg(
+        *per_population(lambda name: f"max(mean_rank) FILTER (WHERE abs(group) = {POPULATIONS.index(name) + 1})")
     )
-    return samples.groupBy("response").agg(F.expr(f"array({pairs}) AS pairs")).select("response", F.inline_outer("pairs"))
+    pearson, spearman = _pairwise_correlations(rows, "pearson"), _pairwise_correlations(ranks, "spearman")
+    return pearson.join(spearman, ["response", "population_a", "population_b", "n"])
 
 
 def trimmed_means(percentages: DataFrame) -> DataFrame:
     """Mean and deviation per population and response once box-plot outliers are removed until none remain."""
-    values = unpivot_measures(checkpoint(percentages.select("response", *POPULATIONS)), ["response"], "percentage")
-    judged = attach(values, trimming_limits(values, BOX_KEYS, "percentage"), on=BOX_KEYS)
-    kept = judged.withColumn("kept", F.expr("IF(percentage BETWEEN keep_from AND keep_to, percentage, NULL)"))
-    return kept.groupBy(*BOX_KEYS).agg(
-        *expressions(
-            n_kept="count(kept)",
-            n_removed="count(*) - count(kept)",
-            rounds="max(steps)",
-            mean="avg(kept)",
-            std="stddev_samp(kept)",
-        )
+    values = _grouped_values(checkpoint(percentages.select("response", *POPULATIONS)))
+    judged = attach(values, trimming_limits(values), on="group")
+    figures = {
+        "n_kept": "count(kept)",
+        "n_removed": "count(*) - count(kept)",
+        "rounds": "max(steps)",
+        "mean": "avg(kept)",
+        "std": "stddev_samp(kept)",
+    }
+    return (
+        judged.selectExpr("group", "steps", "IF(value BETWEEN keep_from AND keep_to, value, NULL) AS kept")
+        .groupBy("group")
+        .agg(F.abs("group").alias("position"), *expressions(**figures))
+        .select(category_at("position", POPULATIONS).alias("population"), F.expr(_GROUP_RESPONSE), *figures)
     )
 
 
 def out_of_range(study: Study, control: str = "healthy", low: float = 0.025, high: float = 0.975) -> DataFrame:
     """Other patients' percentages outside the central range of the ``control`` condition, per sample type."""
-    keys = ["sample_type", "population"]
-    controls = checkpoint(cohort_percentages(study, Cohort(control), []).select("sample_type", *POPULATIONS))
-    normal = unpivot_measures(controls, ["sample_type"], "percentage")
-    ranges = exact_quantiles(normal, keys, "percentage", {"range_low": low, "range_high": high})
+    by = ["sample_type"]
+    controls = checkpoint(cohort_percentages(study, Cohort(control), []).select(*by, *POPULATIONS))
+    ranges = measure(exact_quantiles(controls, by, POPULATIONS, {"low": low, "high": high}))
     others = cohort_percentages(study, EVERYONE, ["condition"]).filter(F.col("condition") != control)
-    values = unpivot_measures(others, ["treatment_id", "subject_id", "sample_type"], "percentage")
-    return (
-        attach(values, ranges, on=keys)
-        .filter("percentage NOT BETWEEN range_low AND range_high")
-        .select("treatment_id", "population", "subject_id", "sample_type", "percentage", "range_low", "range_high")
-        .withColumn("flag", F.expr("IF(percentage < range_low, 'low', 'high')"))
+    return beyond_limits(others, ranges, by, ["treatment_id", "subject_id", *by]).select(
+        "treatment_id",
+        "population",
+        "subject_id",
+        "sample_type",
+        "percentage",
+        *expressions(range_low="low", range_high="high", flag="IF(percentage < low, 'low', 'high')"),
     )

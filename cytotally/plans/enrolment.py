@@ -4,14 +4,15 @@ Samples are reduced to one row per subject before any join. That makes distinct
 subject with very many samples pass through the shuffle as a handful of rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.functions.categories import is_among, matches_all, recode
+from cytotally.functions.categories import is_among, recode
 from cytotally.functions.composition import rounded_ratio
+from cytotally.functions.sql import expressions
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import with_median_share
-from cytotally.operators.reshape import expressions, union_all
+from cytotally.operators.reshape import aggregate_to_rows, emit_rows, union_all
 from cytotally.plans.cohorts import EVERYONE, Cohort, cohort_samples, with_cohort_attributes
 from cytotally.schema import DAY, RESPONSE_LABELS, UNKNOWN_RESPONSE
 from cytotally.sources.tables import Study
@@ -19,15 +20,15 @@ from cytotally.sources.tables import Study
 # What is counted along each dimension of the cohort breakdown.
 BREAKDOWNS = {"project": "sample_count", "response": "subject_count", "sex": "subject_count"}
 
+# HyperLogLog sketches of 2**14 registers take at most 16 kB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
 def cohort_cells(study: Study, cohort: Cohort) -> DataFrame:
     """``sample_count`` and ``subject_count`` per project, response and sex. Both add up across cells."""
-    samples = study.treatments.filter(cohort.sample_test())
-    per_subject = samples.groupBy("subject_id").agg(F.expr("count(*) AS sample_count"))
+    per_subject = study.treatments.filter(cohort.sample_test()).groupBy("subject_id").count()
     subjects = with_cohort_attributes(per_subject, study, cohort, list(BREAKDOWNS))
-    return subjects.groupBy(*BREAKDOWNS).agg(*expressions(sample_count="sum(sample_count)", subject_count="count(*)"))
+    return subjects.groupBy(*BREAKDOWNS).agg(*expressions(sample_count="sum(count)", subject_count="count(*)"))
 
 
 def total_samples(cells: DataFrame) -> DataFrame:
@@ -37,42 +38,42 @@ def total_samples(cells: DataFrame) -> DataFrame:
 
 def breakdown_by(cells: DataFrame, dimension: str) -> DataFrame:
     """Samples per project, or subjects per response or sex, ordered by that column."""
-    measure = BREAKDOWNS[dimension]
-    return cells.groupBy(dimension).agg(F.sum(measure).alias(measure)).orderBy(dimension)
+    counted = BREAKDOWNS[dimension]
+    return cells.groupBy(dimension).agg(F.sum(counted).alias(counted)).orderBy(dimension)
 
 
 def stacked_breakdown(cells: DataFrame) -> DataFrame:
     """The total and all breakdowns as rows of ``dimension``, ``value``, display ``label`` and ``n``."""
-    entries = ", ".join(f"'{dimension}', {dimension}, {measure}" for dimension, measure in BREAKDOWNS.items())
-    parts = cells.selectExpr(f"stack({len(BREAKDOWNS)}, {entries}) AS (dimension, value, n)")
+    views = [{"dimension": f"'{name}'", "value": name, "n": counted} for name, counted in BREAKDOWNS.items()]
+    parts = emit_rows(cells, [], views).groupBy("dimension", "value").agg(F.sum("n").alias("n"))
     total = total_samples(cells).selectExpr("'total' AS dimension", "'all' AS value", "total_samples AS n")
-    rows = total.union(parts.groupBy("dimension", "value").agg(F.sum("n")))
-    label = F.when(F.expr("dimension = 'response'"), recode("value", RESPONSE_LABELS))
-    return rows.select("dimension", "value", F.coalesce(label, "value").alias("label"), "n")
+    label = F.when(F.col("dimension") == "response", recode("value", RESPONSE_LABELS))
+    return total.unionByName(parts).select("dimension", "value", F.coalesce(label, "value").alias("label"), "n")
 
 
 def crosstab(cells: DataFrame) -> DataFrame:
     """All subtotals of the cells; a null stands for all values. The grand total is there even if empty."""
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("sample_count", "subject_count")]
-    subtotals = cells.cube(*BREAKDOWNS).agg(*sums).dropna(how="all", subset=list(BREAKDOWNS))
-    return subtotals.unionByName(cells.agg(*sums), allowMissingColumns=True)
+    sums = expressions(sample_count="sum(sample_count)", subject_count="sum(subject_count)")
+    nobody = cells.sparkSession.sql("SELECT 0L AS sample_count, 0L AS subject_count")
+    subtotals = union_all([cells.cube(*BREAKDOWNS).agg(*sums), nobody], fill_missing=True)
+    return subtotals.groupBy(*BREAKDOWNS).agg(*sums)
 
 
 def attrition(study: Study, cohort: Cohort) -> DataFrame:
     """Samples and subjects left after registration, condition, treatment, sample type and day, in turn."""
-    of_type = matches_all({"sample_type": cohort.sample_type})
     per_subject = study.treatments.groupBy("subject_id").agg(
-        F.expr("count(*) AS samples"),
-        F.count_if(of_type).alias("of_type"),
+        F.count("*").alias("samples"),
+        F.count_if(Cohort(sample_type=cohort.sample_type).sample_test()).alias("of_type"),
         F.count_if(cohort.sample_test()).alias("on_day"),
     )
     registered = study.patients.join(study.projects, "subject_id", "semi").select(
         "subject_id",
         F.lit(True).alias("registered"),
-        matches_all({"condition": cohort.condition}).alias("diagnosed"),
+        Cohort(condition=cohort.condition).patient_test().alias("diagnosed"),
         cohort.patient_test().alias("treated"),
     )
-    kept = {
+    # How many of a subject's samples are left after each criterion.
+    criteria = {
         "all": "samples",
         "registered": "IF(registered, samples, 0)",
         "condition": "IF(diagnosed, samples, 0)",
@@ -80,23 +81,26 @@ def attrition(study: Study, cohort: Cohort) -> DataFrame:
         "sample_type": "IF(treated, of_type, 0)",
         "baseline": "IF(treated, on_day, 0)",
     }
-    samples = [f"coalesce(sum({rows}), 0)" for rows in kept.values()]
-    subjects = [f"count_if({rows} > 0)" for rows in kept.values()]
-    steps = ", ".join(
-        f"named_struct('step', {i + 1}, 'criterion', '{criterion}', "
-        f"'sample_count', {samples[i]}, 'subject_count', {subjects[i]}, "
-        f"'samples_lost', {samples[max(i - 1, 0)]} - {samples[i]}, "
-        f"'subjects_lost', {subjects[max(i - 1, 0)]} - {subjects[i]})"
-        for i, criterion in enumerate(kept)
-    )
-    funnel = per_subject.join(registered, "subject_id", "left").agg(F.expr(f"array({steps}) AS steps"))
-    return funnel.select(F.inline_outer("steps"))
+    steps, before = [], "samples"
+    for criterion, left in criteria.items():
+        steps.append(
+            {
+                "step": str(len(steps) + 1),
+                "criterion": f"'{criterion}'",
+                "sample_count": f"coalesce(sum({left}), 0)",
+                "subject_count": f"count_if({left} > 0)",
+                "samples_lost": f"coalesce(sum({before}) - sum({left}), 0)",
+                "subjects_lost": f"count_if({before} > 0) - count_if({left} > 0)",
+            }
+        )
+        before = left
+    return aggregate_to_rows(per_subject.join(registered, "subject_id", "left"), [], steps)
 
 
 def mean_count(study: Study, cohort: Cohort, population: str = "b_cell") -> DataFrame:
     """One row: the mean raw count to two decimals, as ``avg_<population>``, and ``sample_count``."""
     sums = cohort_samples(study, cohort, []).agg(
-        *expressions(cells=f"sum(CAST({population} AS DECIMAL(22, 0)))", sample_count="count(*)")
+        F.sum(F.col(population).cast("decimal(22, 0)")).alias("cells"), F.count("*").alias("sample_count")
     )
     return sums.select(rounded_ratio("cells", "sample_count").alias(f"avg_{population}"), "sample_count")
 
@@ -109,11 +113,14 @@ def diagnostics(study: Study, cohort: Cohort, population: str = "b_cell") -> Dat
         "other_response": ~is_among("response", [*RESPONSE_LABELS, UNKNOWN_RESPONSE]),
     }
     counts = [F.sum(F.when(test, 1).otherwise(0)).alias(name) for name, test in problems.items()]
-    return cohort_samples(study, cohort).agg(F.expr("count(*) AS samples_in_cohort"), *counts)
+    return cohort_samples(study, cohort).agg(F.count("*").alias("samples_in_cohort"), *counts)
 
 
 def demographics(study: Study) -> DataFrame:
-    """Size, sexes, response rate and ages of each project's condition and treatment arms."""
+    """Size, sexes, response rate and ages of each project's condition and treatment arms.
+
+    Patients are counted per age first, so the windows span an arm's distinct ages and not its patients.
+    """
     arm = ["project", "condition", "treatment"]
     head_counts = {
         "subjects": "count(*)",
@@ -125,7 +132,7 @@ def demographics(study: Study) -> DataFrame:
     by_age = study.patients.join(study.projects, "subject_id").groupBy(*arm, "age").agg(*expressions(**head_counts))
     over_arm = f"OVER (PARTITION BY {', '.join(arm)})"
     centred = with_median_share(by_age, arm, "age", "subjects").withColumn(
-        "age_mean", F.expr(f"sum(1.0D * age * subjects) {over_arm} / sum(subjects) {over_arm}")
+        "age_mean", F.expr(f"sum(DOUBLE(age) * subjects) {over_arm} / sum(subjects) {over_arm}")
     )
     return centred.groupBy(*arm).agg(
         *expressions(
@@ -141,28 +148,30 @@ def demographics(study: Study) -> DataFrame:
 def retention(study: Study) -> DataFrame:
     """Per treatment, response and day from 0 on: the subjects sampled that day, and those sampled then or later."""
     visits = study.treatments.filter(f"{DAY} >= 0").selectExpr("subject_id", f"{DAY} AS day").distinct()
-    last_visits = visits.withColumn("is_last", F.expr("day = max(day) OVER (PARTITION BY subject_id)"))
+    last_visits = visits.selectExpr("*", "day = max(day) OVER (PARTITION BY subject_id) AS is_last")
     days = (
         with_cohort_attributes(last_visits, study, EVERYONE, ["treatment", "response"])
         .groupBy("treatment", "response", "day")
         .agg(*expressions(sampled_subjects="count(*)", leaving="count_if(is_last)"))
     )
-    arm = "PARTITION BY treatment, response"
-    remaining = f"sum(leaving) OVER ({arm} ORDER BY day DESC)"
-    return days.selectExpr(
-        "* EXCEPT (leaving)", f"{remaining} AS remaining_subjects", f"{remaining} / sum(leaving) OVER ({arm}) AS retention"
-    )
+    arm = Window.partitionBy("treatment", "response")
+    remaining = F.sum("leaving").over(arm.orderBy(F.desc("day")))
+    enrolled = F.sum("leaving").over(arm)
+    return days.withColumns({"remaining_subjects": remaining, "retention": remaining / enrolled}).drop("leaving")
 
 
 def distinct_sketches(study: Study) -> DataFrame:
-    """Per project and sample type: ``row_count`` and HyperLogLog sketches, 16 kB at most, of subjects and samples."""
+    """Per project and sample type: ``row_count``, and combinable sketches of the ``subjects`` and ``samples``."""
+    samples = attach(study.treatments, study.projects, on="subject_id")
     # Values are hashed first because the sketch would skip an empty string.
-    sketch = f"hll_sketch_agg(xxhash64({{}}), {_SKETCH_BITS})"
-    figures = expressions(row_count="count(*)", subjects=sketch.format("subject_id"), samples=sketch.format("sample"))
-    return attach(study.treatments, study.projects, on="subject_id").groupBy("project", "sample_type").agg(*figures)
+    return samples.groupBy("project", "sample_type").agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg(F.xxhash64("subject_id"), _SKETCH_BITS).alias("subjects"),
+        F.hll_sketch_agg(F.xxhash64("sample"), _SKETCH_BITS).alias("samples"),
+    )
 
 
 def combine_sketches(*sketches: DataFrame) -> DataFrame:
     """Estimated distinct counts with all subtotals, from one or more results of :func:`distinct_sketches`."""
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in ("subjects", "samples")}
-    return union_all(sketches).cube("project", "sample_type").agg(*expressions(row_count="sum(row_count)", **estimates))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("subjects", "samples")]
+    return union_all(sketches).cube("project", "sample_type").agg(F.sum("row_count").alias("row_count"), *estimates)

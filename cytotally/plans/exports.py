@@ -1,49 +1,19 @@
-"""From untyped export rows to rows that the store may take.
-
-What is wrong with a row travels as ``faults``, one bit per entry of ``FAULTS``. It is spelt out only for the few rows
-that are reported.
-"""
+"""From untyped export rows to rows that the store may take."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.parsing import parse_integer, present_text
+from cytotally.functions.sql import expressions
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import expressions
+from cytotally.plans import faults
 from cytotally.schema import EXPORT_COLUMNS, INTEGER_COLUMNS, SAMPLE_COLUMNS, SUBJECT_ATTRIBUTES, UNKNOWN_RESPONSE
 from cytotally.sources.csv_exports import FILE_KEY
-from cytotally.workspace import checkpoint, keep_summary
-
-# Export columns that need a value on every row, and on a subject's first row.
-REQUIRED_ON_SAMPLES = ("subject", *SAMPLE_COLUMNS[1:])
-REQUIRED_ATTRIBUTES = tuple(name for name in SUBJECT_ATTRIBUTES if name != "response")
-
-FAULTS = (
-    *(f"missing {name}" for name in (*REQUIRED_ON_SAMPLES, *REQUIRED_ATTRIBUTES)),
-    *(f"invalid {name}" for name in INTEGER_COLUMNS),
-    "more fields than the header",
-)
-
-
-def fault_bits(*columns: str, kinds: Sequence[str] = ("missing", "invalid")) -> int:
-    """The bits of ``faults`` that concern the given export columns."""
-    wanted = {f"{kind} {column}" for kind in kinds for column in columns}
-    return sum(1 << bit for bit, fault in enumerate(FAULTS) if fault in wanted)
-
-
-_SAMPLE_FAULTS = f"(faults & {fault_bits(*REQUIRED_ON_SAMPLES)})"
-_ATTRIBUTE_FAULTS = f"(faults & {fault_bits(*REQUIRED_ATTRIBUTES)})"
-_OVERLONG = 1 << len(FAULTS) - 1
-
-
-def spell_out(bits: str, names: Sequence[str] = FAULTS, separator: str = "; ") -> str:
-    """SQL for the ``names`` whose bits are set, as in ``missing sample; invalid b_cell``."""
-    listed = ", ".join(f"'{name}'" for name in names)
-    return f"array_join(filter(array({listed}), (name, bit) -> getbit({bits}, bit) = 1), '{separator}')"
+from cytotally.workspace import checkpoint, checkpoint_observing, measure
 
 
 def without_markers(export: DataFrame) -> DataFrame:
@@ -57,22 +27,21 @@ def clean_text(export: DataFrame) -> DataFrame:
 
 
 def conform(export: DataFrame) -> DataFrame:
-    """Give the export its declared types and add ``faults``. Text that is no integer becomes null."""
-    text = without_markers(export)
-    parsed = text.withColumns({f"_{name}": parse_integer(name) for name in INTEGER_COLUMNS})
+    """Give the export the store's names and types, and add each row's ``faults``. Invalid numbers become null."""
+    parsed = without_markers(export).withColumns({f"{name}_number": parse_integer(name) for name in INTEGER_COLUMNS})
 
-    def fault(name: str) -> str:
-        missing, invalid = (fault_bits(name, kinds=[kind]) for kind in ("missing", "invalid"))
-        return f"IF({name} IS NULL, {missing}, {f'IF(_{name} IS NULL, {invalid}, 0)' if invalid else 0})"
+    def fault_in(name: str) -> str:
+        if_present = f"IF({name}_number IS NULL, {faults.invalid(name)}, 0)" if name in INTEGER_COLUMNS else "0"
+        return f"IF({name} IS NULL, {faults.missing(name)}, {if_present})"
 
-    renamed = {"subject": "subject AS subject_id", **{name: f"_{name} AS {name}" for name in INTEGER_COLUMNS}}
-    faults = " | ".join(map(fault, (*REQUIRED_ON_SAMPLES, *REQUIRED_ATTRIBUTES)))
-    return parsed.selectExpr(*(renamed.get(name, name) for name in text.columns), f"{faults} AS faults")
+    typed = {"subject": "subject AS subject_id", **{name: f"{name}_number AS {name}" for name in INTEGER_COLUMNS}}
+    all_faults = " | ".join(map(fault_in, faults.REQUIRED))
+    return parsed.selectExpr(*(typed.get(name, name) for name in export.columns), f"{all_faults} AS faults")
 
 
 def invalid_columns() -> Column:
     """The names of a conformed row's invalid columns, joined by commas."""
-    names = (f"IF(faults & {fault_bits(name, kinds=['invalid'])} != 0, '{name}', NULL)" for name in INTEGER_COLUMNS)
+    names = (f"IF({faults.has_any(faults.invalid(name))}, '{name}', NULL)" for name in INTEGER_COLUMNS)
     return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
@@ -82,7 +51,10 @@ def fill_response(subjects: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, *extra: Column, order: str = "source_order", carry: Sequence[str] = ()) -> DataFrame:
-    """Each subject's attributes as its first row gives them. The response is filled only after that choice."""
+    """Each subject's attributes and ``carry`` columns as its first row gives them, with ``extra`` aggregates.
+
+    The response is filled only after that choice, so a later row's response never stands in for a missing one.
+    """
     attributes = rows.select("subject_id", order, *SUBJECT_ATTRIBUTES, *carry)
     return fill_response(keep_first(attributes, ["subject_id"], [order], *extra))
 
@@ -93,19 +65,28 @@ def fault_census(export: DataFrame) -> DataFrame:
     ``row_count`` rows have it, the earliest being ``first_row``. For ``subjects`` subjects it is on their opening
     row, the earliest of those being ``first_opening``. Rows without a subject count as one subject.
     """
-    per_subject = conform(export).groupBy("subject_id", "faults").agg(
-        *expressions(row_count="count(*)", first_row="min(source_order)")
+    per_subject = (
+        conform(export)
+        .groupBy("subject_id", "faults")
+        .agg(*expressions(row_count="count(*)", first_row="min(source_order)"))
+        .selectExpr("*", "first_row = min(first_row) OVER (PARTITION BY subject_id) AS opens")
     )
-    opening = F.expr("IF(first_row = min(first_row) OVER (PARTITION BY subject_id), first_row, NULL)")
-    figures = expressions(
-        row_count="sum(row_count)", first_row="min(first_row)", subjects="count(opening)", first_opening="min(opening)"
+    return per_subject.groupBy("faults").agg(
+        *expressions(
+            row_count="sum(row_count)",
+            first_row="min(first_row)",
+            subjects="count_if(opens)",
+            first_opening="min(first_row) FILTER (WHERE opens)",
+        )
     )
-    return per_subject.withColumn("opening", opening).groupBy("faults").agg(*figures)
 
 
 @dataclass(frozen=True)
 class ScreenedExport:
-    """An export divided into good ``samples``, the ``subjects`` that have one, and the ``quarantine``."""
+    """An export divided into good ``samples``, the ``subjects`` that have one, and the ``quarantine``.
+
+    ``export_id`` is a fingerprint of the content that does not depend on how the rows are ordered or partitioned.
+    """
 
     export_id: str
     subjects: DataFrame
@@ -116,30 +97,34 @@ class ScreenedExport:
 def screen_export(export: DataFrame, trusted: DataFrame | None = None) -> ScreenedExport:
     """Set aside rows with a faulty sample value, and all rows of subjects whose first row has a faulty attribute.
 
-    The attributes of the subjects in ``trusted`` are not checked. ``export_id`` is a fingerprint of the content
-    that does not depend on how the rows are ordered or partitioned.
+    The attributes of the subjects in ``trusted`` are not checked.
     """
-    seen = Observation()
-    fingerprint = F.expr("md5(concat_ws(':', count(*), bit_xor(row_hash))) AS export_id")
-    rows = checkpoint(conform(export).selectExpr("*", "xxhash64(*) AS row_hash").observe(seen, fingerprint))
-    export_id = seen.get["export_id"]
-
-    sampled = F.expr(f"any({_SAMPLE_FAULTS} = 0) AS sampled")
+    rows, seen = checkpoint_observing(
+        conform(export).withColumn("row_hash", F.expr("xxhash64(*)")),
+        export_id="md5(concat_ws(':', count(*), bit_xor(row_hash)))",
+    )
+    sampled = F.expr(f"any(NOT {faults.has_any(faults.IN_SAMPLE)}) AS sampled")
     subjects = first_rows(rows.filter("subject_id IS NOT NULL"), sampled, carry=["faults"])
+    inherited = f"faults & {faults.IN_ATTRIBUTES}"
     if trusted is not None:
         subjects = subjects.join(trusted.selectExpr("subject_id", "true AS trusted"), "subject_id", "left")
-        subjects = subjects.withColumn("faults", F.expr("IF(trusted, 0, faults)"))
-    subjects = checkpoint(subjects)
+        inherited = f"IF(trusted, 0, {inherited})"
+    subjects = checkpoint(subjects.withColumn("inherited", F.expr(inherited)))
 
-    faulty = subjects.selectExpr("subject_id", f"{_ATTRIBUTE_FAULTS} AS inherited").filter("inherited != 0")
-    judged = attach(rows, keep_summary(faulty), on="subject_id", how="left")
-    faults = f"{_SAMPLE_FAULTS} | coalesce(inherited, 0)"
+    spoilt = measure(subjects.filter("inherited != 0").select("subject_id", "inherited"))
+    judged = attach(rows, spoilt, on="subject_id", how="left").withColumn(
+        "faults", F.expr(f"(faults & {faults.IN_SAMPLE}) | coalesce(inherited, 0)")
+    )
     return ScreenedExport(
-        export_id,
-        subjects.filter(f"sampled AND {_ATTRIBUTE_FAULTS} = 0").drop("faults", "sampled", "trusted"),
-        judged.filter(f"{faults} = 0").select("source_order", *SAMPLE_COLUMNS),
-        judged.filter(f"{faults} != 0").selectExpr(
-            f"'{export_id}' AS export_id", "source_order", "subject_id", "sample", f"{spell_out(faults)} AS reason"
+        export_id=seen["export_id"],
+        subjects=subjects.filter("sampled AND inherited = 0").select("subject_id", "source_order", *SUBJECT_ATTRIBUTES),
+        samples=judged.filter("faults = 0").select("source_order", *SAMPLE_COLUMNS),
+        quarantine=judged.filter("faults != 0").select(
+            F.lit(seen["export_id"]).alias("export_id"),
+            "source_order",
+            "subject_id",
+            "sample",
+            F.expr(faults.spell_out()).alias("reason"),
         ),
     )
 
@@ -149,24 +134,24 @@ def judge_files(records: DataFrame) -> DataFrame:
 
     A record is bad if it is longer than the header, has a faulty sample value, or is a subject's first in the file
     and has a faulty attribute. A file is ``accepted`` if it has every column and no bad record; otherwise
-    ``reason`` says why not.
+    ``reason`` says why not. Two aggregates find the first records, so a huge file or subject needs no window.
     """
     data = records.selectExpr(
         *FILE_KEY,
         "absent",
         "subject_id",
         "nullif(record_no, 0) AS place",
-        f"CASE WHEN record_no = 0 THEN 0 WHEN overlong THEN {_OVERLONG} ELSE {_SAMPLE_FAULTS} END AS own",
-        f"{_ATTRIBUTE_FAULTS} AS as_opening",
+        f"IF(record_no = 0, 0, IF(overlong, {faults.OVERLONG}, faults & {faults.IN_SAMPLE})) AS anywhere",
+        f"faults & {faults.IN_ATTRIBUTES} AS if_opening",
     )
     per_subject = data.groupBy(*FILE_KEY, "absent", "subject_id").agg(
         *expressions(
             records="count(place)",
-            faulty="count_if(own != 0)",
-            first_faulty="min(IF(own != 0, place, NULL))",
-            first_faults="min_by(own, IF(own != 0, place, NULL))",
+            faulty="count_if(anywhere != 0)",
+            first_faulty="min(place) FILTER (WHERE anywhere != 0)",
+            first_faults="min_by(anywhere, place) FILTER (WHERE anywhere != 0)",
             opening="min(place)",
-            opening_faults="min_by(IF(own = 0, as_opening, 0), place)",
+            opening_faults="min_by(IF(anywhere = 0, if_opening, 0), place)",
         )
     )
     first_bad = "IF(opening_faults != 0, opening, first_faulty)"
@@ -178,15 +163,17 @@ def judge_files(records: DataFrame) -> DataFrame:
             faults=f"min_by(IF(opening_faults != 0, opening_faults, first_faults), {first_bad})",
         )
     )
-    lacking = f"concat('the header lacks ', {spell_out('absent', EXPORT_COLUMNS, ', ')})"
-    return per_file.selectExpr(
+    return per_file.select(
         *FILE_KEY,
         "records",
-        "CAST(bit_count(absent) AS BIGINT) AS absent_columns",
-        "IF(absent = 0, bad, NULL) AS bad_records",
-        "IF(absent = 0, first_bad, NULL) AS first_bad_record",
-        "absent = 0 AND bad = 0 AS accepted",
-        f"IF(absent != 0, {lacking}, concat('record ', first_bad, ': ', {spell_out('faults')})) AS reason",
+        *expressions(
+            absent_columns="BIGINT(IF(absent = '', 0, size(split(absent, ','))))",
+            bad_records="IF(absent = '', bad, NULL)",
+            first_bad_record="IF(absent = '', first_bad, NULL)",
+            accepted="absent = '' AND bad = 0",
+            reason=f"""IF(absent = '', concat('record ', first_bad, ': ', {faults.spell_out()}),
+                                       concat('the header lacks ', absent))""",
+        ),
     )
 
 

@@ -2,22 +2,24 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.composition import row_total
-from cytotally.operators.constraints import count_violations
+from cytotally.functions.sql import Figures
+from cytotally.operators.constraints import orphans, repeated_keys, rows_with_nulls
 from cytotally.operators.joins import attach
-from cytotally.operators.ordering import number_rows, running
-from cytotally.operators.reshape import union_all
-from cytotally.plans import exports
+from cytotally.operators.ordering import number_rows, running_sum
+from cytotally.operators.reshape import aggregate_to_rows, union_all
+from cytotally.plans import exports, faults
 from cytotally.schema import PATIENT_ATTRIBUTES, PRIMARY_KEYS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
 from cytotally.session import run_together
-from cytotally.sources.csv_exports import FILE_KEY, empty_files, read_exports
+from cytotally.sources.csv_exports import FILE_KEY, ExportFolder
 from cytotally.sources.store import Tables, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, keep_summary
+from cytotally.workspace import checkpoint, local_table, measure
 
 _log = logging.getLogger(__name__)
 
@@ -28,14 +30,21 @@ class ConstraintViolation(ValueError):
 
 def audit_study(tables: Tables) -> None:
     """Raise :class:`ConstraintViolation` for nulls, repeated primary keys and subjects without a project."""
-    violations = count_violations(tables, PRIMARY_KEYS, parent="projects").collect()
-    if violations:
-        raise ConstraintViolation("; ".join(f"{n} x {fault}" for fault, n in violations))
+    violations = {}
+    for name, key in PRIMARY_KEYS.items():
+        violations[f"null in {name}"] = rows_with_nulls(tables[name])
+        violations[f"repeated {name}.{key}"] = repeated_keys(tables[name], key)
+    references = union_all(tables[name].select("subject_id") for name in ("patients", "treatments"))
+    violations["subject without a project"] = orphans(references, tables["projects"], "subject_id")
 
+    named = union_all(rows.select(F.lit(kind).alias("kind")) for kind, rows in violations.items())
+    if found := sorted(named.groupBy("kind").count().collect()):
+        raise ConstraintViolation("; ".join(f"{count} x {kind}" for kind, count in found))
 
-def as_table(name: str, rows: DataFrame) -> DataFrame:
-    """The columns of a stored table, in its order."""
-    return rows.select(*SCHEMAS[name].names)
+
+def as_table(name: str, *parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts`` with the columns of a stored table, in its order."""
+    return union_all(rows.select(*SCHEMAS[name].names) for rows in parts)
 
 
 def study_tables(subjects: DataFrame, samples: DataFrame) -> dict[str, DataFrame]:
@@ -49,78 +58,85 @@ def next_id(study: Study, name: str) -> int:
     return getattr(study, name).selectExpr(f"coalesce(max({PRIMARY_KEYS[name]}), 0) + 1").first()[0]
 
 
-def assign_ids(subjects: DataFrame, samples: DataFrame, after: Study | None = None) -> tuple[DataFrame, DataFrame]:
+def assign_ids(subjects: DataFrame, samples: DataFrame, after: Study | None = None) -> list[DataFrame]:
     """Number subjects and samples by ``source_order``, from 1 or on from the highest ids of the study ``after``."""
 
     def numbered(name: str, rows: DataFrame) -> DataFrame:
         return number_rows(rows, ["source_order"], PRIMARY_KEYS[name], next_id(after, name) if after else 1)
 
-    done = run_together(
-        samples.sparkSession,
-        {"patients": lambda: numbered("patients", subjects), "treatments": lambda: numbered("treatments", samples)},
-    )
-    return done["patients"], done["treatments"]
+    spark = samples.sparkSession
+    return run_together(spark, partial(numbered, "patients", subjects), partial(numbered, "treatments", samples))
 
 
 def table_sizes(store: TableStore) -> DataFrame:
     """The ``row_count`` of each study table as stored."""
     return union_all(
-        store.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in STUDY_TABLES
+        store.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in STUDY_TABLES
     )
 
 
 def subject_overview(study: Study) -> DataFrame:
     """One row per sampled subject with its attributes, its ``sample_count`` and the ``cell_total`` of its samples."""
     totals = study.treatments.groupBy("subject_id").agg(
-        F.expr("count(*) AS sample_count"), F.sum(row_total()).alias("cell_total")
+        F.count("*").alias("sample_count"), F.sum(row_total()).alias("cell_total")
     )
     joined = totals.join(study.patients, "subject_id").join(study.projects, "subject_id")
     return joined.select("subject_id", "patient_id", *SUBJECT_ATTRIBUTES, "sample_count", "cell_total")
 
 
+def flat_samples(study: Study) -> DataFrame:
+    """The three tables joined back to one row per sample."""
+    return attach(study.treatments, study.patients, study.projects, on="subject_id")
+
+
 def accepted_samples(records: DataFrame, verdicts: DataFrame, first_id: int = 1) -> DataFrame:
     """The data records of the accepted files, with a gapless ``treatment_id`` in file and record order.
 
     A record's id is its place in its file plus the records of all earlier files, so the records are never sorted.
     """
-    files = running(verdicts.filter("accepted").select(*FILE_KEY, "records"), [], FILE_KEY, upto="records")
-    offsets = keep_summary(files.selectExpr(*FILE_KEY, f"upto - records + ({first_id - 1}) AS earlier_ids"))
+    files = running_sum(verdicts.filter("accepted").select(*FILE_KEY, "records"), [], FILE_KEY, so_far="records")
+    offsets = measure(files.selectExpr(*FILE_KEY, "so_far - records AS earlier_records"))
     placed = attach(records.filter("record_no > 0"), offsets, on=FILE_KEY)
-    return placed.selectExpr("*", "earlier_ids + record_no AS treatment_id")
+    return placed.withColumn("treatment_id", F.expr("earlier_records + record_no") + (first_id - 1))
 
 
 def load_csv_folder(store: TableStore, folder: str) -> None:
     """Replace the store by the sound CSV files in ``folder``; the others go to the table ``rejected_files``."""
-    records = checkpoint(exports.conform(read_exports(store.spark, folder)))
+    files = ExportFolder(store.spark, folder)
+    records = checkpoint(exports.conform(files.records()))
     verdicts = checkpoint(exports.judge_files(records))
     samples = accepted_samples(records, verdicts)
     subjects = number_rows(exports.first_rows(samples, order="treatment_id"), ["treatment_id"], "patient_id")
-    rejected = exports.rejections(verdicts, empty_files(store.spark, folder))
-    store.commit({**study_tables(subjects, samples), "rejected_files": rejected}, audit=audit_study, fresh=True)
+    rejected = exports.rejections(verdicts, files.empty_files())
+    store.rebuild({**study_tables(subjects, samples), "rejected_files": rejected}, audit=audit_study)
 
 
 def load_export(store: TableStore, export: DataFrame) -> None:
     """Replace the store by the good rows of a flat export; the others go to the table ``quarantine``."""
     screened = exports.screen_export(export)
-    tables = {**study_tables(*assign_ids(screened.subjects, screened.samples)), "quarantine": screened.quarantine}
-    store.commit(tables, applied={screened.export_id: 0}, audit=audit_study, fresh=True)
+    tables = study_tables(*assign_ids(screened.subjects, screened.samples))
+    store.rebuild({**tables, "quarantine": screened.quarantine}, applied={screened.export_id: 0}, audit=audit_study)
 
 
 def _candidate_report(export: DataFrame) -> DataFrame:
     """What the three tables would hold if every row of the export were loaded."""
-    candidates = {
-        "projects": ("subjects", exports.fault_bits("subject", "project")),
-        "patients": ("subjects", exports.fault_bits("subject", *PATIENT_ATTRIBUTES)),
-        "treatments": ("row_count", exports.fault_bits(*exports.REQUIRED_ON_SAMPLES)),
-    }
-    tables = ", ".join(
-        f"named_struct('table_name', '{name}', 'candidate_rows', coalesce(sum({rows}), 0), "
-        f"'violating_rows', coalesce(sum({rows}) FILTER (WHERE faults & {bits} != 0), 0), "
-        f"'faults', bit_or(faults & {bits}) FILTER (WHERE {rows} > 0))"
-        for name, (rows, bits) in candidates.items()
-    )
-    report = exports.fault_census(export).selectExpr(f"array({tables}) AS tables").selectExpr("inline_outer(tables)")
-    return report.selectExpr("* EXCEPT (faults)", f"{exports.spell_out('faults')} AS violations")
+
+    def table(name: str, size: str, bits: int) -> Figures:
+        return {
+            "table_name": f"'{name}'",
+            "candidate_rows": f"coalesce(sum({size}), 0)",
+            "violating_rows": f"coalesce(sum({size}) FILTER (WHERE {faults.has_any(bits)}), 0)",
+            "faults": f"bit_or(faults & {bits}) FILTER (WHERE {size} > 0)",
+        }
+
+    tables = [
+        table("projects", "subjects", faults.concerning("subject", "project")),
+        table("patients", "subjects", faults.concerning("subject", *PATIENT_ATTRIBUTES)),
+        table("treatments", "row_count", faults.IN_SAMPLE),
+    ]
+    report = aggregate_to_rows(exports.fault_census(export), [], tables)
+    return report.selectExpr("* EXCEPT (faults)", f"{faults.spell_out()} AS violations")
 
 
 def load_export_strictly(store: TableStore, export: DataFrame) -> DataFrame:
@@ -128,13 +144,14 @@ def load_export_strictly(store: TableStore, export: DataFrame) -> DataFrame:
 
     Returns a row per table: its ``candidate_rows``, ``violating_rows``, the ``violations`` by column, and ``loaded``.
     """
-    report = keep_summary(_candidate_report(export))
-    broken = report.filter("violating_rows > 0").collect()
+    report = _candidate_report(export)
+    tables = report.collect()
+    broken = [table for table in tables if table.violating_rows]
     for table in broken:
         _log.warning("Export rejected: %s would have %s", table.table_name, table.violations)
     if not broken:
         load_export(store, export)
-    return report.withColumn("loaded", F.lit(not broken))
+    return local_table(store.spark, tables, report.schema).withColumn("loaded", F.lit(not broken))
 
 
 def ensure_loaded(store: TableStore, load: Callable[[TableStore], None]) -> bool:

@@ -3,32 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cytotally.functions.sql import Figures, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import aggregate_measures, for_each, stack_measures, to_percentages
+from cytotally.operators.reshape import aggregate_populations, per_population, stack_populations, to_percentages
 from cytotally.schema import DAY, POPULATIONS
 
 PLANNED_DAYS = (0, 7, 14, 28)
 VISIT_WINDOW = 3
 
 
-def _by_day(samples: DataFrame) -> DataFrame:
+def percentages_by_day(samples: DataFrame) -> DataFrame:
+    """The samples with percentages in place of counts, and with their ``day``."""
     return to_percentages(samples).withColumnRenamed(DAY, "day")
 
 
 def baseline_ratios(samples: DataFrame) -> DataFrame:
     """Each on-treatment percentage beside the mean day-0 percentage of the same subject and sample type."""
+
+    def change(name: str) -> Figures:
+        baseline = f"{name}_baseline"
+        return {"percentage": name, "baseline_percentage": baseline, "ratio": f"try_divide({name}, {baseline})"}
+
     series = ["subject_id", "sample_type"]
-    visits = _by_day(samples)
-    baselines = visits.filter("day = 0").groupBy(*series).agg(*for_each("avg({0}) AS {0}_baseline"))
-    ratios = stack_measures(
-        attach(visits.filter("day > 0"), baselines, on=series, how="left"),
-        ["treatment_id", *series, "day"],
-        percentage="{0}",
-        baseline_percentage="{0}_baseline",
-        ratio="try_divide({0}, {0}_baseline)",
-    )
+    visits = percentages_by_day(samples)
+    baselines = visits.filter("day = 0").groupBy(*series).agg(*per_population(lambda name: f"avg({name})", "_baseline"))
+    follow_ups = attach(visits.filter("day > 0"), baselines, on=series, how="left")
+    ratios = stack_populations(follow_ups, ["treatment_id", *series, "day"], change)
     return ratios.select("treatment_id", "population", *series, "day", "percentage", "baseline_percentage", "ratio")
 
 
@@ -43,33 +44,36 @@ def landmark_visits(samples: DataFrame, days: Sequence[int] = PLANNED_DAYS, wind
     A planned day takes the nearest sample within ``window`` days, except day 0, which must be met exactly. Ties go
     to the earlier day and then to the lowest ``treatment_id``.
     """
-    near = {day: f"day BETWEEN {day - window} AND {day + window}" if day else "day = 0" for day in days}
-    chosen = [
-        F.expr(
-            f"min_by(struct({', '.join(POPULATIONS)}), struct(abs(day - ({day})), day, treatment_id)) "
-            f"FILTER (WHERE {test}) AS {visit_column(day)}"
-        )
-        for day, test in near.items()
-    ]
-    return _by_day(samples).filter(" OR ".join(near.values())).groupBy("subject_id").agg(*chosen)
+
+    def is_near(planned: int) -> str:
+        return f"day BETWEEN {planned - window} AND {planned + window}" if planned else "day = 0"
+
+    def nearest(planned: int) -> str:
+        closeness = f"struct(abs(day - ({planned})), day, treatment_id)"
+        return f"min_by(struct({', '.join(POPULATIONS)}), {closeness}) FILTER (WHERE {is_near(planned)})"
+
+    candidates = percentages_by_day(samples).filter(" OR ".join(map(is_near, days)))
+    return candidates.groupBy("subject_id").agg(*expressions(**{visit_column(day): nearest(day) for day in days}))
 
 
 def visit_matrix(samples: DataFrame, days: Sequence[int] = PLANNED_DAYS, window: int = VISIT_WINDOW) -> DataFrame:
     """:func:`landmark_visits` with one row per subject and population, and one percentage per planned day."""
-    columns = {visit_column(day): f"{visit_column(day)}.{{0}}" for day in days}
-    return stack_measures(landmark_visits(samples, days, window), ["subject_id"], **columns)
+    visits, columns = landmark_visits(samples, days, window), [visit_column(day) for day in days]
+    return stack_populations(visits, ["subject_id"], lambda name: {visit: f"{visit}.{name}" for visit in columns})
 
 
 def trends(samples: DataFrame) -> DataFrame:
     """The least-squares line of each percentage on the day, per subject sampled on two or more days from day 0."""
-    slope = "try_divide(covar_pop(day, {0}), var_pop(day))"
-    lines = aggregate_measures(
-        _by_day(samples).filter("day >= 0"),
-        ["subject_id"],
-        n="count(*)",
-        first_day="min(day)",
-        last_day="max(day)",
-        slope=slope,
-        intercept=f"avg({{0}}) - {slope} * avg(day)",
-    )
-    return lines.filter("first_day < last_day")
+
+    def line(name: str) -> Figures:
+        slope = f"try_divide(covar_pop(day, {name}), var_pop(day))"
+        return {
+            "n": "count(*)",
+            "first_day": "min(day)",
+            "last_day": "max(day)",
+            "slope": slope,
+            "intercept": f"avg({name}) - {slope} * avg(day)",
+        }
+
+    visits = percentages_by_day(samples).filter("day >= 0")
+    return aggregate_populations(visits, ["subject_id"], line).filter("first_day < last_day")

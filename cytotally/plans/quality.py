@@ -8,51 +8,52 @@ from pyspark.sql import functions as F
 from cytotally.functions.categories import spelling_key
 from cytotally.functions.composition import row_total
 from cytotally.functions.parsing import parse_integer
+from cytotally.functions.sql import Figures, expressions
 from cytotally.operators.components import connected_components
 from cytotally.operators.constraints import orphans, repeat_candidates, repeated_keys
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import exact_quantiles
-from cytotally.operators.reshape import expressions, stack_measures, union_all
+from cytotally.operators.reshape import aggregate_to_rows, emit_rows, union_all
+from cytotally.plans import faults
 from cytotally.plans.cohorts import BASELINE
-from cytotally.plans.exports import (
-    REQUIRED_ATTRIBUTES,
-    REQUIRED_ON_SAMPLES,
-    clean_text,
-    conform,
-    fault_bits,
-    fault_census,
-)
+from cytotally.plans.exports import clean_text, conform, fault_census
 from cytotally.schema import POPULATIONS, SAMPLE_COLUMNS, SAMPLE_KEY, SUBJECT_ATTRIBUTES, UNKNOWN_RESPONSE
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, checkpoint_lookup
+from cytotally.workspace import checkpoint
 
+# Where most samples' totals lie. It only speeds up the search for their median.
 _USUAL_TOTALS = (0.0, 500_000.0)
 
 
 def required_value_report(export: DataFrame) -> DataFrame:
     """Missing and invalid values per required export column. Attributes count only on a subject's first row."""
 
-    def figures(column: str, rows: str, first: str, checked: str) -> str:
-        missing, invalid = (f"faults & {fault_bits(column, kinds=[kind])} != 0" for kind in ("missing", "invalid"))
-        counts = {"checked_rows": "true", "missing_rows": missing, "invalid_rows": invalid}
-        sums = (f"'{name}', coalesce(sum(IF({checked} AND {test}, {rows}, 0)), 0)" for name, test in counts.items())
-        earliest = f"min(IF({checked} AND ({missing} OR {invalid}), {first}, NULL))"
-        return f"named_struct('column_name', '{column}', {', '.join(sums)}, 'first_violation', {earliest})"
+    def check(column: str, size: str, first: str) -> Figures:
+        def rows_with(bits: int) -> str:
+            return f"coalesce(sum({size}) FILTER (WHERE {faults.has_any(bits)}), 0)"
 
-    has_subject = f"faults & {fault_bits('subject')} = 0"
-    columns = [
-        *(figures(column, "row_count", "first_row", "true") for column in REQUIRED_ON_SAMPLES),
-        *(figures(column, "subjects", "first_opening", has_subject) for column in REQUIRED_ATTRIBUTES),
-    ]
-    return fault_census(export).selectExpr(f"array({', '.join(columns)}) AS report").selectExpr("inline_outer(report)")
+        is_violated = f"{size} > 0 AND {faults.has_any(faults.concerning(column))}"
+        return {
+            "column_name": f"'{column}'",
+            "checked_rows": f"coalesce(sum({size}), 0)",
+            "missing_rows": rows_with(faults.missing(column)),
+            "invalid_rows": rows_with(faults.invalid(column)),
+            "first_violation": f"min({first}) FILTER (WHERE {is_violated})",
+        }
+
+    nameless = faults.has_any(faults.missing("subject"))
+    census = fault_census(export).withColumn("subjects", F.expr(f"IF({nameless}, 0, subjects)"))
+    on_samples = [check(column, "row_count", "first_row") for column in faults.REQUIRED_ON_SAMPLES]
+    on_subjects = [check(column, "subjects", "first_opening") for column in faults.REQUIRED_ATTRIBUTES]
+    return aggregate_to_rows(census, [], on_samples + on_subjects)
 
 
 def key_report(keys: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated values of several keys, each given by name as a one-column frame."""
     return union_all(
         repeated_keys(values.toDF("key"), "key").select(
-            F.lit(name).alias("key_name"), F.expr("CAST(key AS STRING) AS key_value"), "occurrences"
+            F.lit(name).alias("key_name"), F.col("key").cast("string").alias("key_value"), "occurrences"
         )
         for name, values in keys.items()
     )
@@ -64,44 +65,55 @@ def orphan_report(projects: DataFrame, children: Mapping[str, tuple[DataFrame, s
         table.select(F.lit(name).alias("table_name"), "subject_id", F.col(row_id).alias("row_id"))
         for name, (table, row_id) in children.items()
     )
-    strays = orphans(rows, projects, "subject_id", F.expr("min(row_id) AS first_id"), by=["table_name"])
+    strays = orphans(rows, projects, "subject_id", F.min("row_id").alias("first_id"), by=["table_name"])
     return strays.select("table_name", "subject_id", "orphan_rows", "first_id")
 
 
 def sample_changes(export: DataFrame, treatments: DataFrame) -> DataFrame:
-    """For the export's subjects, whether each sample is ``added``, ``dropped``, ``changed`` or the ``same``."""
+    """For the export's subjects, whether each sample is ``added``, ``dropped``, ``changed`` or the ``same``.
+
+    Both sides are counted per distinct row, so copies are compared by number and never gathered or paired.
+    """
     incoming = conform(export).dropna(subset=list(SAMPLE_KEY))
-    covered = checkpoint_lookup(incoming.select("subject_id").distinct())
-    stored = attach(treatments, covered, on="subject_id", how="semi")
+    stored = attach(treatments, incoming.select("subject_id").distinct(), on="subject_id", how="semi")
     both = stored.selectExpr(*SAMPLE_COLUMNS, "true AS stored").union(incoming.selectExpr(*SAMPLE_COLUMNS, "false"))
     versions = both.groupBy(*SAMPLE_COLUMNS).agg(*expressions(before="count_if(stored)", after="count_if(NOT stored)"))
-    status = (
-        "CASE WHEN sum(before) = 0 THEN 'added' WHEN sum(after) = 0 THEN 'dropped' "
-        "WHEN every(before = after) THEN 'same' ELSE 'changed' END"
+    return versions.groupBy(*SAMPLE_KEY).agg(
+        *expressions(
+            stored_rows="sum(before)",
+            export_rows="sum(after)",
+            status="""CASE WHEN sum(before) = 0 THEN 'added' WHEN sum(after) = 0 THEN 'dropped'
+                           WHEN every(before = after) THEN 'same' ELSE 'changed' END""",
+        )
     )
-    return versions.groupBy(*SAMPLE_KEY).agg(*expressions(stored_rows="sum(before)", export_rows="sum(after)", status=status))
 
 
 def attribute_conflicts(export: DataFrame) -> DataFrame:
     """Per subject and attribute, the later export rows that contradict the first. Ages compare as numbers."""
-    text = clean_text(export).filter("subject_id IS NOT NULL").select("subject_id", "source_order", *SUBJECT_ATTRIBUTES)
-    firsts = keep_first(text, ["subject_id"], ["source_order"]).select(
-        "subject_id", F.struct(*SUBJECT_ATTRIBUTES).alias("kept")
-    )
-    values = stack_measures(
-        attach(text, firsts, on="subject_id"), ["subject_id", "source_order"], SUBJECT_ATTRIBUTES, kept_value="kept.{0}", value="{0}"
-    ).withColumnRenamed("population", "attribute")
-    same_age = F.expr("attribute = 'age'") & (parse_integer("value") == parse_integer("kept_value"))
+    named = clean_text(export).filter("subject_id IS NOT NULL")
+    rows = named.select("subject_id", "source_order", F.struct(*SUBJECT_ATTRIBUTES).alias("stated"))
+    firsts = keep_first(rows, ["subject_id"], ["source_order"]).selectExpr("subject_id", "stated AS kept")
+    differing = attach(rows, firsts, on="subject_id").filter("stated != kept")
+
+    def sides(name: str) -> Figures:
+        return {"attribute": f"'{name}'", "kept_value": f"kept.{name}", "value": f"stated.{name}"}
+
+    values = emit_rows(differing, ["subject_id", "source_order"], map(sides, SUBJECT_ATTRIBUTES))
+    same_age = (F.col("attribute") == "age") & (parse_integer("value") == parse_integer("kept_value"))
     conflicts = values.filter("value IS NOT NULL AND NOT value <=> kept_value").filter(~same_age.eqNullSafe(True))
     return conflicts.groupBy("subject_id", "attribute", "kept_value").agg(
-        *expressions(other_value="min_by(value, source_order)", first_conflict="min(source_order)", conflict_rows="count(*)")
+        F.min_by("value", "source_order").alias("other_value"),
+        F.min("source_order").alias("first_conflict"),
+        F.count("*").alias("conflict_rows"),
     )
 
 
 def repeated_samples(treatments: DataFrame) -> DataFrame:
     """Sample names on several rows: a ``copy``, a ``rerun`` with other values, or ``shared`` between subjects."""
-    versions = repeat_candidates(treatments, "sample").groupBy(*SAMPLE_COLUMNS).agg(
-        *expressions(copies="count(*)", first_id="min(treatment_id)", last_id="max(treatment_id)")
+    versions = (
+        repeat_candidates(treatments, "sample")
+        .groupBy(*SAMPLE_COLUMNS)
+        .agg(*expressions(copies="count(*)", first_id="min(treatment_id)", last_id="max(treatment_id)"))
     )
     names = versions.groupBy("sample").agg(
         *expressions(
@@ -113,7 +125,7 @@ def repeated_samples(treatments: DataFrame) -> DataFrame:
         )
     )
     kind = "CASE WHEN subject_count > 1 THEN 'shared' WHEN version_count = 1 THEN 'copy' ELSE 'rerun' END"
-    return names.filter("row_count > 1").selectExpr("*", f"{kind} AS kind")
+    return names.filter("row_count > 1").withColumn("kind", F.expr(kind))
 
 
 def subject_groups(treatments: DataFrame) -> DataFrame:
@@ -122,7 +134,7 @@ def subject_groups(treatments: DataFrame) -> DataFrame:
     A name links each of its subjects to the lowest of them, so links grow with the rows and not with their square.
     """
     uses = checkpoint(repeat_candidates(treatments.select("sample", "subject_id"), "sample"))
-    anchors = uses.groupBy("sample").agg(F.expr("min(subject_id) AS anchor"))
+    anchors = uses.groupBy("sample").agg(F.min("subject_id").alias("anchor"))
     members = connected_components(attach(uses, anchors, on="sample").select("subject_id", "anchor"))
     groups = members.groupBy("component").agg(*expressions(group_id="min(node)", group_size="count(*)"))
     return attach(members, groups, on="component").selectExpr("node AS subject_id", "group_id", "group_size")
@@ -132,7 +144,7 @@ def spelling_variants(study: Study) -> DataFrame:
     """Category values that differ from a more common one only in outer spaces or in the case of A to Z."""
     patients = study.patients.unpivot([], ["condition", "sex", "treatment", "response"], "column_name", "value")
     samples = study.treatments.unpivot([], ["sample_type"], "column_name", "value")
-    counts = patients.union(samples).groupBy("column_name", "value").agg(F.expr("count(*) AS row_count"))
+    counts = patients.union(samples).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
     variants = Window.partitionBy("column_name", spelling_key("value")).orderBy(F.desc("row_count"), "value")
     usual = {"usual_value": F.first("value").over(variants), "usual_count": F.first("row_count").over(variants)}
     return counts.withColumns(usual).filter("value != usual_value")
@@ -151,23 +163,25 @@ def scorecard(study: Study) -> DataFrame:
             "project", "total", "negative", "IF(baseline, subject_id, NULL) AS baseline_subject"
         )
     )
-    counts = samples.groupBy("project").agg(
-        *expressions(
-            with_baseline="count(DISTINCT baseline_subject)",
-            samples="count(*)",
-            zero_total="count_if(total = 0)",
-            negative_count="count_if(negative)",
-        )
-    )
-    medians = exact_quantiles(samples, ["project"], "total", {"median_total": 0.5}, span=_USUAL_TOTALS)
+    counts = {
+        "with_baseline": "count(DISTINCT baseline_subject)",
+        "samples": "count(*)",
+        "zero_total": "count_if(total = 0)",
+        "negative_count": "count_if(negative)",
+    }
+    sampled = samples.groupBy("project").agg(*expressions(**counts))
+    medians = exact_quantiles(samples, ["project"], ["total"], {"median": 0.5}, span=_USUAL_TOTALS)
     enrolled = (
         study.projects.join(study.patients, "subject_id", "left")
         .groupBy("project")
         .agg(*expressions(subjects="count(*)", unknown_response=f"count_if(response = '{UNKNOWN_RESPONSE}')"))
     )
-    return enrolled.join(counts, "project", "left").join(medians, "project", "left").selectExpr(
+    projects = enrolled.join(sampled, "project", "left").fillna(0, list(counts)).join(medians, "project", "left")
+    return projects.selectExpr(
         *enrolled.columns,
-        "subjects - coalesce(with_baseline, 0) AS without_baseline",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("samples", "zero_total", "negative_count")),
-        "median_total",
+        "subjects - with_baseline AS without_baseline",
+        "samples",
+        "zero_total",
+        "negative_count",
+        "total.median AS median_total",
     )

@@ -1,11 +1,10 @@
 """The saved report set and the dashboard's tables. Shared inputs are computed once and writes run side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cytotally.functions.categories import recode
 from cytotally.functions.formatting import two_decimals, with_thousands
@@ -13,7 +12,7 @@ from cytotally.operators.reshape import union_all
 from cytotally.plans import enrolment
 from cytotally.plans.cohorts import BASELINE, MALE_RESPONDERS, RESPONSE, cohort_percentages
 from cytotally.plans.comparison import comparison_table, display_comparison, largest_gap
-from cytotally.plans.distribution import BoxPlot, box_position
+from cytotally.plans.distribution import POINT_COLUMNS, BoxPlot, box_position
 from cytotally.plans.loading import load_csv_folder
 from cytotally.plans.summary import sorted_summary, summary_size
 from cytotally.schema import RESPONSE_LABELS
@@ -21,55 +20,56 @@ from cytotally.session import run_together
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.store import TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import keep_summary, local_table
+from cytotally.workspace import checkpoint
 
 B_CELL_REPORT = "bonus_avg_b_cell"
 
+Reports = dict[str, DataFrame]
 
-def write_csv_reports(folder: ReportFolder, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several CSV reports at once, and return each as read back."""
-    run_together(folder.spark, {name: partial(folder.write_csv, name, rows) for name, rows in reports.items()})
-    return {name: folder.read_csv(name, rows.schema) for name, rows in reports.items()}
 
+def write_csv_reports(folder: ReportFolder, reports: Mapping[str, DataFrame]) -> None:
+    """Write several CSV reports at once."""
+    run_together(folder.spark, *(partial(folder.write_csv, name, rows) for name, rows in reports.items()))
 
-def breakdown_reports(cells: DataFrame) -> dict[str, DataFrame]:
+
+def breakdown_reports(cells: DataFrame) -> Reports:
     """The three baseline breakdowns by report name."""
     return {f"baseline_by_{dimension}": enrolment.breakdown_by(cells, dimension) for dimension in enrolment.BREAKDOWNS}
 
 
-def _box_reports(plot: BoxPlot) -> dict[str, DataFrame]:
+def _box_reports(plot: BoxPlot) -> Reports:
     return {
-        "box_stats": plot.boxes().orderBy(box_position()),
+        "box_stats": plot.boxes().coalesce(1).sortWithinPartitions(box_position()),
         "box_outliers": plot.outliers().orderBy(box_position(), "treatment_id"),
     }
 
 
-def _run_sections(folder: ReportFolder, *sections: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    done = run_together(folder.spark, {section.__name__: section for section in sections})
-    return {name: rows for section in done.values() for name, rows in section.items()}
-
-
-def export_reports(study: Study, folder: ReportFolder) -> dict[str, DataFrame]:
+def export_reports(study: Study, folder: ReportFolder) -> Reports:
     """Write the eight standard reports and return each, by name, as read back."""
 
-    def summary() -> dict[str, DataFrame]:
-        return write_csv_reports(folder, {"population_summary": sorted_summary(study.treatments)})
+    def saved(reports: Reports) -> Reports:
+        write_csv_reports(folder, reports)
+        return {name: folder.read_csv(name, rows.schema) for name, rows in reports.items()}
+
+    def summary() -> Reports:
+        return saved({"population_summary": sorted_summary(study.treatments)})
 
-    def baseline() -> dict[str, DataFrame]:
-        return write_csv_reports(folder, breakdown_reports(keep_summary(enrolment.cohort_cells(study, BASELINE))))
+    def baseline() -> Reports:
+        return saved(breakdown_reports(checkpoint(enrolment.cohort_cells(study, BASELINE))))
 
-    def b_cells() -> dict[str, DataFrame]:
+    def b_cells() -> Reports:
         folder.write_key_values(B_CELL_REPORT, enrolment.mean_count(study, MALE_RESPONDERS))
         return {B_CELL_REPORT: folder.read_lines(B_CELL_REPORT)}
 
-    def responses() -> dict[str, DataFrame]:
-        plot = BoxPlot(cohort_percentages(study, RESPONSE))
-        return write_csv_reports(folder, {"response_comparison": comparison_table(plot.percentages), **_box_reports(plot)})
+    def responses() -> Reports:
+        plot = BoxPlot(cohort_percentages(study, RESPONSE), "linear", POINT_COLUMNS)
+        return saved({"response_comparison": comparison_table(plot.percentages), **_box_reports(plot)})
 
-    return _run_sections(folder, summary, baseline, b_cells, responses)
+    sections = run_together(folder.spark, responses, baseline, b_cells, summary)
+    return {name: rows for section in sections for name, rows in section.items()}
 
 
-def load_and_report(csv_folder: str, store: TableStore, folder: ReportFolder) -> dict[str, DataFrame]:
+def load_and_report(csv_folder: str, store: TableStore, folder: ReportFolder) -> Reports:
     """The whole run: load a folder of CSV exports, then write the reports from the store as written.
 
     Both halves replace what was there, so a rerun after a stop ends like a run that never stopped.
@@ -80,47 +80,40 @@ def load_and_report(csv_folder: str, store: TableStore, folder: ReportFolder) ->
 
 def list_reports(folder: ReportFolder, reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``report`` with its ``path`` and ``row_count``."""
-    return union_all(
-        rows.select(F.lit(name).alias("report"), F.lit(folder.path(name)).alias("path"), F.expr("count(*) AS row_count"))
-        for name, rows in reports.items()
-    )
+    sizes = (rows.select(F.lit(name), F.lit(folder.path(name)), F.count("*")) for name, rows in reports.items())
+    return union_all(size.toDF("report", "path", "row_count") for size in sizes)
 
 
 def publish_dashboard(study: Study, folder: ReportFolder) -> DataFrame:
-    """Write the dashboard's tables in display form, and return and write its one row of ``headline`` figures."""
-    figures: dict[str, object] = {}
-
-    def show(one_row: DataFrame) -> None:
-        for row in one_row.collect():
-            figures.update(row.asDict())
-
-    def summary() -> dict[str, DataFrame]:
-        show(summary_size(study.treatments).select(with_thousands("row_count").alias("summary_rows")))
-        return write_csv_reports(folder, {"population_summary": sorted_summary(study.treatments)})
-
-    def baseline() -> dict[str, DataFrame]:
-        cells = keep_summary(enrolment.cohort_cells(study, BASELINE))
-        show(enrolment.total_samples(cells).toDF("baseline_samples"))
-        mean = enrolment.mean_count(study, MALE_RESPONDERS)
-        show(mean.select(two_decimals("avg_b_cell"), "sample_count").toDF("avg_b_cell", "b_cell_samples"))
+    """Write the dashboard's tables in display form, and return and write its one row of ``headline`` figures.
+
+    Each section writes its tables and gives at most one row with its own figures.
+    """
+
+    def summary() -> DataFrame:
+        folder.write_csv("population_summary", sorted_summary(study.treatments))
+        return summary_size(study.treatments).select(with_thousands("row_count").alias("summary_rows"))
+
+    def baseline() -> DataFrame:
+        cells = checkpoint(enrolment.cohort_cells(study, BASELINE))
         tables = breakdown_reports(cells)
         labels = recode("response", RESPONSE_LABELS, keep_others=True)
         tables["baseline_by_response"] = tables["baseline_by_response"].withColumn("response", labels)
-        return write_csv_reports(folder, tables)
-
-    def responses() -> dict[str, DataFrame]:
-        plot = BoxPlot(cohort_percentages(study, RESPONSE), "hazen")
-        comparison = keep_summary(comparison_table(plot.percentages))
-        gap = largest_gap(comparison).select("population", two_decimals("mean_difference", signed=True))
-        show(gap.toDF("gap_population", "gap"))
-        shown = display_comparison(comparison).coalesce(1)
-        return write_csv_reports(folder, {"response_comparison": shown, **_box_reports(plot)})
-
-    _run_sections(folder, summary, baseline, responses)
-    schema = StructType.fromDDL(
-        "summary_rows string, baseline_samples bigint, gap_population string, gap string, "
-        "avg_b_cell string, b_cell_samples bigint"
-    )
-    headline = local_table(folder.spark, [[figures.get(name) for name in schema.names]], schema)
+        write_csv_reports(folder, tables)
+        return enrolment.total_samples(cells).toDF("baseline_samples")
+
+    def responses() -> DataFrame:
+        plot = BoxPlot(cohort_percentages(study, RESPONSE), "hazen", POINT_COLUMNS)
+        comparison = checkpoint(comparison_table(plot.percentages))
+        write_csv_reports(folder, {"response_comparison": display_comparison(comparison), **_box_reports(plot)})
+        gap = two_decimals("mean_difference", signed=True)
+        return largest_gap(comparison).select("population", gap).toDF("gap_population", "gap")
+
+    def b_cells() -> DataFrame:
+        mean = checkpoint(enrolment.mean_count(study, MALE_RESPONDERS))
+        return mean.select(two_decimals("avg_b_cell"), "sample_count").toDF("avg_b_cell", "b_cell_samples")
+
+    figures = union_all(run_together(folder.spark, summary, baseline, responses, b_cells), fill_missing=True)
+    headline = checkpoint(figures.select(*(F.max(name).alias(name) for name in figures.columns)))
     folder.write_csv("headline", headline)
     return headline

@@ -1,9 +1,10 @@
-"""Evaluating all of the analysts' saved cohorts in one pass over the samples.
+"""Evaluating all of the analysts' saved cohorts at once.
 
-The definitions are configuration. They are compiled into a bit mask per sample row, one bit per cohort, and rows are
+The definitions are configuration. They become a bit mask per sample row, one bit per cohort, and rows are
 aggregated by mask. Only the few distinct masks are expanded to cohorts, so no row is repeated per cohort.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
@@ -12,14 +13,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cytotally.functions.composition import percent_of_total, row_total
-from cytotally.operators.reshape import aggregate_measures, expressions, for_each
+from cytotally.functions.sql import Figures, expressions
+from cytotally.operators.reshape import aggregate_populations, per_population, union_all
 from cytotally.plans.cohorts import EVERYONE, cohort_samples
 from cytotally.plans.comparison import by_side, largest_gap
 from cytotally.schema import DAY, POPULATIONS
 from cytotally.sources.tables import Study
-from cytotally.workspace import keep_summary
+from cytotally.workspace import checkpoint
 
 MAX_DEFINITIONS = 10_000
+# A mask is as many non-negative 64-bit words as the cohorts need.
 _WORD_BITS = 63
 
 # Sample or patient column, by the column of the definitions that restricts it.
@@ -35,19 +38,17 @@ _FILTERS = {
 
 def _admitting(definitions: Sequence[Row], field: str) -> Column:
     """The bits of those definitions whose ``field`` lets the row through."""
-    unrestricted, by_value = 0, {}
-    for bit, definition in enumerate(definitions):
+    unrestricted, by_value = 0, defaultdict(int)
+    for place, definition in enumerate(definitions):
         wanted = definition[field]
         if wanted is None:
-            unrestricted |= 1 << bit
-        for value in wanted if isinstance(wanted, list) else [wanted]:
-            if value is not None:
-                by_value[value] = by_value.get(value, 0) | 1 << bit
-    bits = F.expr(f"{unrestricted}L")
+            unrestricted |= 1 << place
+        for value in set(wanted if isinstance(wanted, list) else [wanted]) - {None}:
+            by_value[value] |= 1 << place
     if not by_value:
-        return bits
-    entries = [part for value, mask in by_value.items() for part in (F.lit(value), F.expr(f"{mask | unrestricted}L"))]
-    return F.coalesce(F.try_element_at(F.create_map(*entries), _FILTERS[field]), bits)
+        return F.expr(f"{unrestricted}L")
+    entries = [part for value, bits in by_value.items() for part in (F.lit(value), F.expr(f"{bits | unrestricted}L"))]
+    return F.coalesce(F.try_element_at(F.create_map(*entries), _FILTERS[field]), F.lit(unrestricted))
 
 
 class SavedCohorts:
@@ -57,70 +58,47 @@ class SavedCohorts:
         rows = definitions.limit(MAX_DEFINITIONS + 1).collect()
         if len(rows) > MAX_DEFINITIONS:
             raise ValueError(f"Evaluate at most {MAX_DEFINITIONS} cohort definitions at a time.")
-        self._names = definitions.select("cohort")
+        self._definitions = definitions
+        self._names = [row.cohort for row in rows]
 
-        words = list(batched(rows, _WORD_BITS)) or [()]
-        masks = {
+        words = {
             f"mask_{index}": reduce(Column.bitwiseAND, (_admitting(word, field) for field in _FILTERS))
-            for index, word in enumerate(words)
+            for index, word in enumerate(list(batched(rows, _WORD_BITS)) or [()])
         }
-        self._masks = list(masks)
+        self._mask = list(words)
         samples = cohort_samples(study, EVERYONE, ["condition", "treatment", "sex", "response"])
-        self._samples = samples.withColumns({**masks, "total_count": row_total()})
-        self._all_names = F.lit([row.cohort for row in rows]).cast("array<string>")
-
-    def _members(self, masks: Sequence[str]) -> Column:
-        """The names of the cohorts whose bits are set in the columns ``masks``."""
-        words = F.array(*masks)
-        return F.filter(
-            self._all_names, lambda _, i: F.getbit(words[(i / _WORD_BITS).cast("int")], i % _WORD_BITS) == 1
-        )
-
-    def _by_cohort(self, by_mask: DataFrame) -> DataFrame:
-        return by_mask.withColumn("cohort", F.explode(self._members(self._masks))).drop(*self._masks)
-
-    def _sums(self, *by: str) -> DataFrame:
-        """Row counts, and sums of counts and of percentages, for each mask of each cohort."""
-        shares = {f"{name}_share": percent_of_total(name, "total_count") for name in POPULATIONS}
-        sums = self._samples.withColumns(shares).groupBy(*self._masks, *by).agg(
-            *expressions(samples="count(*)", usable="count_if(total_count != 0)"),
-            *for_each("sum(CAST({0} AS DOUBLE)) AS {0}"),
-            *for_each("sum({0}_share) AS {0}_share"),
-        )
-        return self._by_cohort(sums)
-
-    def _subject_masks(self) -> DataFrame:
-        """The number of ``subjects`` for each combination of cohorts that a subject has samples in."""
-        subjects = self._samples.groupBy("subject_id").agg(*for_each("bit_or({0}) AS {0}", self._masks))
-        return subjects.groupBy(*self._masks).agg(F.expr("count(*) AS subjects"))
+        self._samples = samples.withColumns({**words, "total_count": row_total()})
 
     def means(self) -> DataFrame:
         """Size, mean raw count and mean percentage per cohort and population, empty cohorts included."""
-        parts = [self._sums(), self._by_cohort(self._subject_masks()), self._names]
-        return aggregate_measures(
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts),
-            ["cohort"],
-            sample_count="coalesce(sum(samples), 0)",
-            subject_count="coalesce(sum(subjects), 0)",
-            mean_count="sum({0}) / sum(samples)",
-            mean_percentage="try_divide(sum({0}_share), sum(usable))",
-        )
+
+        def figures(name: str) -> Figures:
+            return {
+                "sample_count": "coalesce(sum(samples), 0)",
+                "subject_count": "coalesce(sum(subjects), 0)",
+                "mean_count": f"sum({name}) / sum(samples)",
+                "mean_percentage": f"try_divide(sum({name}_share), sum(usable))",
+            }
+
+        counted = self._by_cohort(union_all([self._sample_sums(), self._subject_counts()], fill_missing=True))
+        every_cohort = union_all([counted, self._definitions.select("cohort")], fill_missing=True)
+        return aggregate_populations(every_cohort, ["cohort"], figures)
 
     def largest_gaps(self) -> DataFrame:
         """Per cohort with both responses, the population whose mean percentage differs most between them."""
-        sides = aggregate_measures(self._sums("response"), ["cohort"], **by_side(n="sum(usable)", sum="sum({0}_share)"))
+        sums = self._by_cohort(self._sample_sums("response").filter("response IN ('yes', 'no')"))
+        sides = aggregate_populations(sums, ["cohort"], lambda name: by_side(n="sum(usable)", sum=f"sum({name}_share)"))
         gap = "try_divide(responder_sum, responder_n) - try_divide(non_responder_sum, non_responder_n)"
         gaps = sides.selectExpr("cohort", "population", "responder_n", "non_responder_n", f"{gap} AS mean_difference")
         return largest_gap(gaps, ["cohort"])
 
     def overlaps(self) -> DataFrame:
         """Shared subjects and samples of every two cohorts that have a subject in common."""
-        sample_masks = self._samples.groupBy(*self._masks).agg(F.expr("count(*) AS samples"))
-        masks = self._subject_masks().unionByName(sample_masks, allowMissingColumns=True)
-        shared = keep_summary(
-            masks.withColumn("members", self._members(self._masks))
-            .withColumn("cohort_a", F.explode("members"))
-            .withColumn("cohort_b", F.expr("explode(filter(members, name -> name >= cohort_a))"))
+        sample_counts = self._samples.groupBy(*self._mask).agg(F.count("*").alias("samples"))
+        masks = union_all([self._subject_counts(), sample_counts], fill_missing=True)
+        shared = checkpoint(
+            self._by_cohort(masks.withColumn("members", self._members()))
+            .selectExpr("*", "cohort AS cohort_a", "explode(filter(members, name -> name >= cohort)) AS cohort_b")
             .groupBy("cohort_a", "cohort_b")
             .agg(*expressions(shared_subjects="sum(subjects)", shared_samples="coalesce(sum(samples), 0)"))
         )
@@ -131,3 +109,33 @@ class SavedCohorts:
             .join(sizes.selectExpr("cohort_b", "shared_subjects AS size_b"), "cohort_b")
             .selectExpr(*shared.columns, "shared_subjects / (size_a + size_b - shared_subjects) AS subject_jaccard")
         )
+
+    def _members(self) -> Column:
+        """The names of the cohorts whose bits are set in a row's mask."""
+        words = F.array(*self._mask)
+
+        def is_member(_: Column, place: Column) -> Column:
+            return F.getbit(words[(place / _WORD_BITS).cast("int")], place % _WORD_BITS) == 1
+
+        return F.filter(F.lit(self._names).cast("array<string>"), is_member)
+
+    def _by_cohort(self, by_mask: DataFrame) -> DataFrame:
+        return by_mask.withColumn("cohort", F.explode(self._members()))
+
+    def _sample_sums(self, *by: str) -> DataFrame:
+        """Per mask: its ``samples``, the ``usable`` ones with a total, and the sums of counts and of percentages."""
+        shares = {f"{name}_share": percent_of_total(name, "total_count") for name in POPULATIONS}
+        return (
+            self._samples.withColumns(shares)
+            .groupBy(*self._mask, *by)
+            .agg(
+                *expressions(samples="count(*)", usable="count_if(total_count != 0)"),
+                *per_population(lambda name: f"sum(DOUBLE({name}))"),
+                *per_population(lambda name: f"sum({name}_share)", "_share"),
+            )
+        )
+
+    def _subject_counts(self) -> DataFrame:
+        """The number of ``subjects`` for each combination of cohorts that a subject has samples in."""
+        subjects = self._samples.groupBy("subject_id").agg(*(F.bit_or(word).alias(word) for word in self._mask))
+        return subjects.groupBy(*self._mask).agg(F.count("*").alias("subjects"))

@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cytotally.functions.categories import category_at
 from cytotally.functions.probability import normal_p_value, student_p_value
+from cytotally.functions.sql import expressions
 from cytotally.operators.dedup import keep_first
-from cytotally.operators.ordering import number_rows, running
-from cytotally.operators.reshape import aggregate_measures, expressions, unpivot_measures
-from cytotally.plans.comparison import by_side
+from cytotally.operators.ordering import number_rows, running_min, running_sum
+from cytotally.operators.reshape import aggregate_populations, emit_rows, unpivot_by_position
+from cytotally.plans.comparison import by_side, with_mean_difference
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import checkpoint, local_table
+from cytotally.workspace import checkpoint, checkpoint_observing, local_table, measure
 
 # Percentages that differ by less than this are equal but for floating-point summation.
 _NOISE = 1e-12
@@ -23,18 +25,22 @@ _NOISE = 1e-12
 
 def _gaps(profiles: DataFrame, by: Sequence[str]) -> DataFrame:
     """The difference of means with its ``variance`` and Welch's ``df``; both null where no test is possible."""
-    sides = aggregate_measures(profiles, by, **by_side(n="count(*)", mean="avg({0})", var="var_samp({0})"))
-    yes, no = "try_divide(responder_var, responder_n)", "try_divide(non_responder_var, non_responder_n)"
+    sides = aggregate_populations(
+        profiles, by, lambda name: by_side(n="count(*)", mean=f"avg({name})", var=f"var_samp({name})")
+    )
+    gaps = with_mean_difference(sides).withColumnsRenamed(
+        {"responder_n": "responders", "non_responder_n": "non_responders"}
+    )
+    yes, no = "responder_var / responders", "non_responder_var / non_responders"
     varies = f"responder_var + non_responder_var > {_NOISE**2}"
-    df = f"pow({yes} + {no}, 2) / (pow({yes}, 2) / (responder_n - 1) + pow({no}, 2) / (non_responder_n - 1))"
-    return sides.selectExpr(
+    df = f"pow({yes} + {no}, 2) / (pow({yes}, 2) / (responders - 1) + pow({no}, 2) / (non_responders - 1))"
+    return gaps.select(
         *by,
         "population",
-        "responder_n AS responders",
-        "non_responder_n AS non_responders",
-        "responder_mean - non_responder_mean AS mean_difference",
-        f"IF({varies}, {yes} + {no}, NULL) AS variance",
-        f"IF({varies}, {df}, NULL) AS df",
+        "responders",
+        "non_responders",
+        "mean_difference",
+        *expressions(variance=f"IF({varies}, {yes} + {no}, NULL)", df=f"IF({varies}, {df}, NULL)"),
     )
 
 
@@ -46,9 +52,10 @@ def welch_test(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_q_values(tests: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the Benjamini-Hochberg adjusted ``q_value`` over all rows, which ``key`` tells apart."""
-    ranked = number_rows(tests, ["p_value", *key], "_rank")
-    scaled = ranked.withColumn("_scaled", F.expr(f"least(p_value * {ranked.count()} / _rank, 1.0D)"))
-    return running(scaled, [], [F.desc("_rank")], "min", q_value="_scaled").drop("_rank", "_scaled")
+    saved = measure(tests)
+    ranked = number_rows(saved.rows, ["p_value", *key], "_rank")
+    scaled = ranked.withColumn("_scaled", F.expr(f"least(p_value * {saved.row_count} / _rank, 1.0D)"))
+    return running_min(scaled, [], [F.desc("_rank")], q_value="_scaled").drop("_rank", "_scaled")
 
 
 def screen_projects(profiles: DataFrame) -> DataFrame:
@@ -63,51 +70,60 @@ def pool_projects(profiles: DataFrame) -> DataFrame:
         .filter("variance IS NOT NULL")
         .selectExpr("population", "mean_difference AS gap", "1 / variance AS weight")
     )
-    per_population = gaps.groupBy("population").agg(F.expr("sum(weight * gap) / sum(weight) AS pooled"))
-    pooled = gaps.join(F.broadcast(per_population), "population").groupBy("population").agg(
-        *expressions(
-            project_count="count(*)",
-            pooled_difference="max(pooled)",
-            standard_error="sqrt(1 / sum(weight))",
-            q=f"IF(max(gap) - min(gap) > {_NOISE}, sum(weight * pow(gap - pooled, 2)), 0.0D)",
+    one_row_per_population = gaps.groupBy("population").agg(F.expr("sum(weight * gap) / sum(weight) AS pooled"))
+    pooled = (
+        gaps.join(F.broadcast(one_row_per_population), "population")
+        .groupBy("population")
+        .agg(
+            *expressions(
+                project_count="count(*)",
+                pooled_difference="max(pooled)",
+                standard_error="sqrt(1 / sum(weight))",
+                q=f"IF(max(gap) - min(gap) > {_NOISE}, sum(weight * pow(gap - pooled, 2)), 0.0D)",
+            )
         )
     )
     return pooled.selectExpr("*", "greatest(0.0D, try_divide(q - project_count + 1, q)) AS i_squared")
 
 
 def _cumulative_tally(percentages: DataFrame) -> DataFrame:
-    """Per population and distinct ``value``: the rows of each response at it (``yes``, ``no``) and up to it."""
-    values = unpivot_measures(percentages, ["response"], "value")
-    tally = values.groupBy("population", "value").agg(
-        *expressions(yes="count_if(response = 'yes')", no="count_if(response = 'no')")
+    """Per population ``position`` and distinct ``value``: each response's rows at it (``yes``, ``no``) and up to it."""
+    tally = (
+        unpivot_by_position(percentages.withColumn("responds", F.expr("response = 'yes'")), ["responds"])
+        .groupBy("position", "value")
+        .agg(*expressions(yes="count_if(responds)", no="count_if(NOT responds)"))
     )
-    return running(tally, ["population"], ["value"], yes_upto="yes", no_upto="no")
+    return running_sum(tally, ["position"], ["value"], yes_upto="yes", no_upto="no")
 
 
 def rank_test(percentages: DataFrame) -> DataFrame:
     """The Mann-Whitney test per population, tie-corrected. Pairs are counted from running totals, never formed."""
-    sums = _cumulative_tally(percentages).groupBy("population").agg(
-        *expressions(
-            responder_n="sum(yes)",
-            non_responder_n="sum(no)",
-            wins="sum(yes * (no_upto - no / 2))",
-            ties="sum(pow(yes + no, 3) - (yes + no))",
-            distinct_values="count(*)",
+    sums = (
+        _cumulative_tally(percentages)
+        .groupBy("position")
+        .agg(
+            *expressions(
+                responder_n="sum(yes)",
+                non_responder_n="sum(no)",
+                n="DOUBLE(sum(yes) + sum(no))",
+                pairs="nullif(DOUBLE(sum(yes)) * sum(no), 0)",
+                wins="sum(yes * (no_upto - no / 2))",
+                ties="sum(pow(yes + no, 3) - (yes + no))",
+                varies="count(*) > 1",
+            )
         )
     )
-    populations = local_table(percentages.sparkSession, zip(POPULATIONS), "population string")
-    sized = (
-        populations.join(sums, "population", "left")
-        .fillna(0, ["responder_n", "non_responder_n"])
-        .selectExpr("*", "nullif(1.0D * responder_n * non_responder_n, 0) AS pairs", "1.0D * responder_n + non_responder_n AS n")
-    )
-    scored = sized.selectExpr(
+    populations = local_table(percentages.sparkSession, enumerate(POPULATIONS, 1), "position int, population string")
+    variance = "pairs / 12 * (n + 1 - ties / (n * (n - 1)))"
+    scored = populations.join(sums, "position", "left").select(
         "population",
-        "responder_n",
-        "non_responder_n",
-        "IF(pairs IS NULL, NULL, wins) AS u",
-        "wins / pairs AS auc",
-        "IF(distinct_values > 1, (wins - pairs / 2) / sqrt(pairs / 12 * (n + 1 - ties / (n * (n - 1)))), NULL) AS z",
+        *expressions(
+            responder_n="coalesce(responder_n, 0)",
+            non_responder_n="coalesce(non_responder_n, 0)",
+            u="IF(pairs IS NULL, NULL, wins)",
+            auc="wins / pairs",
+            z=f"IF(varies, (wins - pairs / 2) / sqrt({variance}), NULL)",
+        ),
     )
     return scored.withColumn("p_value", normal_p_value("z"))
 
@@ -118,16 +134,23 @@ def best_cutoffs(profiles: DataFrame) -> DataFrame:
     ``high`` predicts a responder at or above the cutoff and ``low`` at or below it. Candidates are compared in
     integers; ties go to ``high`` and then to the smallest cutoff.
     """
-    subjects = checkpoint(profiles.select("response", *POPULATIONS))
-    responders, others = subjects.selectExpr("count_if(response = 'yes')", "count_if(response = 'no')").first()
-    high = f"'high', {responders} - yes_upto + yes, no_upto - no"
-    low = f"'low', yes_upto, {others} - no_upto"
+    subjects, sizes = checkpoint_observing(
+        profiles.select("response", *POPULATIONS), yes="count_if(response = 'yes')", no="count_if(response = 'no')"
+    )
+    responders, others = sizes["yes"], sizes["no"]
+    # ``caught`` counts the responders that a candidate predicts, and ``cleared`` the others that it does not.
+    directions = [
+        {"direction": "'high'", "caught": f"{responders} - yes_upto + yes", "cleared": "no_upto - no"},
+        {"direction": "'low'", "caught": "yes_upto", "cleared": f"{others} - no_upto"},
+    ]
+    integer = "L" if 2 * responders * others < 2**63 else "BD"
     candidates = (
-        _cumulative_tally(subjects)
+        emit_rows(_cumulative_tally(subjects), ["position", "value"], directions)
         .filter(F.lit(responders > 0 and others > 0))
-        .selectExpr("population", "value AS cutoff", f"stack(2, {high}, {low}) AS (direction, caught, cleared)")
-        .withColumn("loss", F.expr(f"-(caught * {others}BD + cleared * {responders}BD)"))
+        .withColumn("loss", F.expr(f"-(caught * {others}{integer} + cleared * {responders}{integer})"))
     )
-    return keep_first(candidates, ["population"], ["loss", "direction", "cutoff"]).selectExpr(
-        "population", "direction", "cutoff", f"caught / {responders} AS sensitivity", f"cleared / {others} AS specificity"
+    return keep_first(candidates, ["position"], ["loss", "direction", "value"]).select(
+        category_at("position", POPULATIONS).alias("population"),
+        "direction",
+        *expressions(cutoff="value", sensitivity=f"caught / {responders}", specificity=f"cleared / {others}"),
     )

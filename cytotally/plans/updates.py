@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.dedup import keep_first, keep_last
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import union_all
 from cytotally.plans.exports import clean_text, screen_export
 from cytotally.plans.loading import as_table, assign_ids
 from cytotally.schema import SAMPLE_KEY, UNKNOWN_RESPONSE
-from cytotally.sources.store import TableStore
+from cytotally.sources.store import FILE_NAME, Changes, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint_counted, checkpoint_lookup
+from cytotally.workspace import checkpoint, measure
 
+# Which export row each appended sample came from.
 _LINEAGE = "export_id string, treatment_id bigint, source_order bigint, subject_id string, sample string"
 
 
@@ -24,6 +24,7 @@ def append(store: TableStore, export: DataFrame) -> DataFrame:
     """
     study = Study(store.read)
     screened = screen_export(export, trusted=study.projects.join(study.patients, "subject_id", "semi"))
+    export_id = F.lit(screened.export_id)
     if not store.has_applied(screened.export_id):
         new_patients = screened.subjects.join(study.patients, "subject_id", "anti")
         patients, samples = assign_ids(new_patients, screened.samples, after=study)
@@ -32,47 +33,54 @@ def append(store: TableStore, export: DataFrame) -> DataFrame:
             "patients": as_table("patients", patients),
             "treatments": as_table("treatments", samples),
             "quarantine": screened.quarantine,
-            "appended": samples.selectExpr(f"'{screened.export_id}' AS export_id", "treatment_id", "source_order", *SAMPLE_KEY),
+            "appended": samples.select(export_id.alias("export_id"), "treatment_id", "source_order", *SAMPLE_KEY),
         }
-        store.commit(append=additions, applied={screened.export_id: 0})
-    return store.read("appended", _LINEAGE).filter(F.col("export_id") == screened.export_id).drop("export_id")
+        store.commit(Changes(append=additions), applied={screened.export_id: 0})
+    return store.read("appended", _LINEAGE).filter(F.col("export_id") == export_id).drop("export_id")
 
 
 def merge(store: TableStore, export: DataFrame) -> DataFrame:
     """Upsert an export's subjects, and its last good row for each subject and sample.
 
     That row replaces all stored rows of the pair and takes the lowest of their ids; known patients keep theirs.
-    Returns the ``treatment_id`` and ``action`` (``replaced`` or ``inserted``) of every row from the export.
+    Of the samples, only the files that hold a replaced row are rewritten. Returns the ``treatment_id`` and
+    ``action`` (``replaced`` or ``inserted``) of every row taken from the export.
     """
-    study = Study(store.read)
+    study, pair = Study(store.read), list(SAMPLE_KEY)
     screened = screen_export(export)
-    latest = checkpoint_lookup(keep_last(screened.samples, SAMPLE_KEY, ["source_order"]))
-    stored = attach(study.treatments, latest.selectExpr(*SAMPLE_KEY, "true AS outdated"), on=SAMPLE_KEY, how="left")
-    reused_ids = checkpoint_lookup(
-        stored.filter("outdated").groupBy(*SAMPLE_KEY).agg(F.expr("min(treatment_id) AS treatment_id"))
-    )
+    latest = checkpoint(keep_last(screened.samples, pair, ["source_order"]))
+
+    stored = study.treatments.withColumn("file", F.col(FILE_NAME))
+    outdated = attach(stored, measure(latest.select(*pair)), on=pair, how="semi")
+    outdated = measure(outdated.select(*pair, "treatment_id", "file"), files="collect_set(file)")
+    touched_files = outdated.figures["files"]
+    neighbours = stored.filter(F.col("file").isin(touched_files))
+    survivors = attach(neighbours, outdated.select("treatment_id"), on="treatment_id", how="anti")
 
-    subjects = screened.subjects
+    reused_ids = outdated.rows.groupBy(*pair).agg(F.min("treatment_id").alias("treatment_id"))
+    samples = checkpoint(latest.join(reused_ids, pair, "left"))
+    patient_ids = study.patients.select("subject_id", "patient_id")
+    subjects = checkpoint(screened.subjects.join(patient_ids, "subject_id", "left"))
+    known_patients, replaced = subjects.filter("patient_id IS NOT NULL"), samples.filter("treatment_id IS NOT NULL")
     new_patients, inserted = assign_ids(
-        subjects.join(study.patients, "subject_id", "anti"),
-        latest.join(reused_ids, list(SAMPLE_KEY), "anti"),
-        after=study,
+        subjects.filter("patient_id IS NULL"), samples.filter("treatment_id IS NULL"), after=study
     )
-    parts = {
-        "projects": [study.projects.join(subjects, "subject_id", "anti"), subjects],
-        "patients": [
-            study.patients.join(subjects, "subject_id", "anti"),
-            subjects.join(study.patients.select("subject_id", "patient_id"), "subject_id"),
-            new_patients,
-        ],
-        "treatments": [stored.filter("outdated IS NULL"), latest.join(reused_ids, list(SAMPLE_KEY)), inserted],
-    }
-    store.commit(
-        {name: union_all(as_table(name, rows) for rows in frames) for name, frames in parts.items()},
-        append=None if store.has_applied(screened.export_id) else {"quarantine": screened.quarantine},
-        applied={screened.export_id: 0},
+
+    def others(table: DataFrame) -> DataFrame:
+        return table.join(subjects, "subject_id", "anti")
+
+    quarantine = {} if store.has_applied(screened.export_id) else {"quarantine": screened.quarantine}
+    changes = Changes(
+        replace={
+            "projects": as_table("projects", others(study.projects), subjects),
+            "patients": as_table("patients", others(study.patients), known_patients, new_patients),
+        },
+        append={"treatments": as_table("treatments", survivors, replaced, inserted), **quarantine},
+        retire={"treatments": touched_files},
     )
-    return reused_ids.selectExpr("treatment_id", "'replaced' AS action").union(inserted.selectExpr("treatment_id", "'inserted'"))
+    store.commit(changes, applied={screened.export_id: 0})
+    actions = replaced.selectExpr("treatment_id", "'replaced' AS action")
+    return actions.union(inserted.selectExpr("treatment_id", "'inserted'"))
 
 
 def backfill(store: TableStore, export: DataFrame) -> DataFrame:
@@ -80,15 +88,15 @@ def backfill(store: TableStore, export: DataFrame) -> DataFrame:
 
     Returns every patient with ``old_response``, and the ``source_order`` of the row used if there was one.
     """
-    reported = clean_text(export).filter(f"subject_id IS NOT NULL AND response != '{UNKNOWN_RESPONSE}'")
-    news = keep_first(reported.selectExpr("subject_id", "source_order", "response AS reported"), ["subject_id"], ["source_order"])
+    is_unknown = F.col("response") == UNKNOWN_RESPONSE
     patients = store.read("patients")
-    waiting = patients.filter(F.col("response") == UNKNOWN_RESPONSE).select("subject_id", "patient_id")
-    changes, changed = checkpoint_counted(news.join(waiting, "subject_id").drop("subject_id"))
+    reports = clean_text(export).filter(~is_unknown).selectExpr("subject_id", "source_order", "response AS reported")
+    awaited = attach(reports, patients.filter(is_unknown).select("subject_id"), on="subject_id", how="semi")
+    news = measure(keep_first(awaited, ["subject_id"], ["source_order"]))
 
-    updated = patients.join(changes, "patient_id", "left").withColumns(
+    updated = attach(patients, news, on="subject_id", how="left").withColumns(
         {"old_response": F.col("response"), "response": F.coalesce("reported", "response")}
     )
-    if changed:
-        store.commit({"patients": as_table("patients", updated)})
+    if news.row_count:
+        store.commit(Changes(replace={"patients": as_table("patients", updated)}))
     return updated.drop("reported")

@@ -4,62 +4,57 @@ Spark's CSV source binds every file to one layout by position, cannot number rec
 once quoted line breaks are allowed. So the exports are read as text and taken apart with built-in expressions.
 
 All readers return the same *records*: ``file_id``, ``file_name``, ``record_no``, the export columns as unquoted
-text, ``overlong`` (more fields than the header) and ``absent`` (a bit for each export column that the header lacks).
+text, ``overlong`` (more fields than the header) and ``absent`` (the export columns that the header lacks, as text).
 Data records count from 1. Every file also has a row numbered 0, which stands for its header.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import array_of
 from cytotally.operators.joins import attach
 from cytotally.schema import EXPORT_COLUMNS
-from cytotally.sources.files import Folder
-from cytotally.workspace import checkpoint, estimated_bytes, keep_summary, local_table
+from cytotally.sources.files import estimated_bytes, listed_files, literal_path
+from cytotally.workspace import checkpoint, local_table, measure
 
 FILE_KEY = ("file_id", "file_name")
+# Files up to this size are parsed where they are read; larger ones are split among tasks.
 WHOLE_FILE_BYTES = 16 * 2**20
 _TASK_BYTES = 32 * 2**20
 
-# A run of text in which the separator counts only outside double quotes.
+# Runs of text in which the separator counts only outside double quotes.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def _fields(record: str) -> str:
-    quoted = f"regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1)"
-    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ',', -1))"""
+def _fields_of(record: str) -> str:
+    """SQL for a record's unquoted fields. One that is cut off before its closing quote is null."""
+    unquoted = """CASE WHEN NOT startswith(field, '"') THEN field
+                       WHEN endswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"') END"""
+    with_quotes = f"transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1), field -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ',', -1))"""
 
 
-def _unquoted(field: str) -> str:
-    """A field's text. One that is cut off before its closing quote has none."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN NOT startswith({field}, '"') THEN {field} WHEN endswith({field}, '"') THEN {inner} END"""
-
-
-def _layout(header: str) -> list[str]:
-    """A header's ``width``, the ``positions`` of the export columns in it, and the ``absent`` ones."""
-    titles = f"coalesce(transform({_fields(header)}, title -> {_unquoted('title')}), array())"
-    return [
-        f"{titles} AS titles",
+def _with_layout(files: DataFrame, header: str) -> DataFrame:
+    """Add a header's ``width``, the ``positions`` of the export columns in it, and the ``absent`` ones."""
+    wanted = array_of(f"'{name}'" for name in EXPORT_COLUMNS)
+    return files.selectExpr("*", f"coalesce({_fields_of(header)}, array()) AS titles").selectExpr(
+        "* EXCEPT (titles)",
         "size(titles) AS width",
-        f"transform(array{EXPORT_COLUMNS}, name -> CAST(array_position(titles, name) - 1 AS INT)) AS positions",
-        "aggregate(reverse(positions), 0, (bits, place) -> 2 * bits + IF(place < 0, 1, 0)) AS absent",
-    ]
+        f"transform({wanted}, name -> INT(array_position(titles, name) - 1)) AS positions",
+        f"array_join(array_except({wanted}, titles), ', ') AS absent",
+    )
 
 
-def _bind(records: DataFrame) -> DataFrame:
+def _bind_columns(records: DataFrame) -> DataFrame:
     """Split each ``record`` and pick the export columns by its file's layout."""
-    fields = records.selectExpr("*", f"IF(record_no > 0, {_fields('record')}, array()) AS fields")
-    picked = f"transform(transform(positions, place -> get(fields, place)), field -> {_unquoted('field')})"
-    return fields.selectExpr("*", f"{picked} AS picked").selectExpr(
+    return records.selectExpr("*", f"IF(record_no > 0, {_fields_of('record')}, array()) AS fields").selectExpr(
         *FILE_KEY,
-        "CAST(coalesce(record_no, 0) AS BIGINT) AS record_no",
-        *(f"get(picked, {index}) AS {name}" for index, name in enumerate(EXPORT_COLUMNS)),
+        "BIGINT(coalesce(record_no, 0)) AS record_no",
+        *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(EXPORT_COLUMNS)),
         "size(fields) > width AS overlong",
         "absent",
     )
@@ -69,14 +64,21 @@ def parse_exports(files: DataFrame) -> DataFrame:
     """The records of files given as rows of ``file_id``, ``file_name`` and whole ``content``. No shuffle."""
     text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     split = files.selectExpr(*FILE_KEY, f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
-    headed = split.selectExpr("*", *_layout("get(records, 0)"))
-    return _bind(headed.selectExpr("*", "posexplode_outer(records) AS (record_no, record)"))
+    headed = _with_layout(split, "get(records, 0)")
+    return _bind_columns(headed.selectExpr("*", "posexplode_outer(records) AS (record_no, record)"))
 
 
 def _file_key(encoded_name: str) -> list[str]:
-    name = f"url_decode(replace({encoded_name}, '+', '%2B'))"
-    number = f"try_cast(nullif(regexp_extract({encoded_name}, '^-?[0-9]+', 0), '') AS BIGINT)"
-    return [f"coalesce({number}, 0) AS file_id", f"{name} AS file_name"]
+    """SQL for ``file_id`` and ``file_name`` from a URL-encoded name. The id is the name's leading number, or 0."""
+    return [
+        f"coalesce(try_cast(nullif(regexp_extract({encoded_name}, '^-?[0-9]+', 0), '') AS BIGINT), 0) AS file_id",
+        f"url_decode(replace({encoded_name}, '+', '%2B')) AS file_name",
+    ]
+
+
+def named_texts(binary_files: DataFrame) -> DataFrame:
+    """Rows of Spark's ``binaryFile`` source as :func:`parse_exports` takes them. Only ``content`` opens a file."""
+    return binary_files.selectExpr("path", "length", *_file_key("_metadata.file_name"), "STRING(content) AS content")
 
 
 def _add_earlier_blocks(lines: DataFrame, column: str, name: str) -> DataFrame:
@@ -84,11 +86,11 @@ def _add_earlier_blocks(lines: DataFrame, column: str, name: str) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy("file", "block").agg(F.sum(column).alias(name))
     carried = blocks.withColumn(name, F.coalesce(F.sum(name).over(earlier), F.lit(0)))
-    return attach(lines, keep_summary(carried), on=["file", "block"])
+    return attach(lines, measure(carried), on=["file", "block"])
 
 
-def _parse_in_blocks(text_lines: DataFrame) -> DataFrame:
-    """The records of large files, each block of which is handled by a task of its own.
+def _number_lines(text_lines: DataFrame) -> DataFrame:
+    """Give each line its ``record_no``, and say whether it is that record ``whole``.
 
     A line continues a record if an odd number of quotes precedes it in the file. Quotes and records are counted
     within each block, and only the blocks' totals are carried along the file.
@@ -103,83 +105,51 @@ def _parse_in_blocks(text_lines: DataFrame) -> DataFrame:
     so_far = "OVER (PARTITION BY file, block ORDER BY place ROWS UNBOUNDED PRECEDING)"
     marked = checkpoint(
         _add_earlier_blocks(lines, "quotes", "earlier_quotes")
-        .withColumn("continues", F.expr(f"(earlier_quotes + sum(quotes) {so_far} - quotes) % 2 = 1"))
+        .selectExpr("*", f"(earlier_quotes + sum(quotes) {so_far} - quotes) % 2 = 1 AS continues")
         .filter("continues OR line NOT IN ('', '\\r')")
-        .selectExpr(
-            "file",
-            "block",
-            "place",
-            "line",
-            "NOT continues AND quotes % 2 = 0 AS whole",
-            "CAST(NOT continues AS INT) AS starts",
-            f"count_if(NOT continues) {so_far} AS started",
-        )
+        .selectExpr("*", "INT(NOT continues) AS starts", f"count_if(NOT continues) {so_far} AS started")
     )
-    numbered = _add_earlier_blocks(marked, "starts", "earlier_starts").withColumn(
-        "record_no", F.expr("earlier_starts + started - 1")
+    return _add_earlier_blocks(marked, "starts", "earlier_starts").selectExpr(
+        "*", "earlier_starts + started - 1 AS record_no", "NOT continues AND quotes % 2 = 0 AS whole"
     )
-    stitched = (
-        numbered.filter("NOT whole OR record_no = 0")
+
+
+def read_large_exports(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
+    """The records of the files above a size, each block of which is handled by a task of its own."""
+    text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
+    lines = _number_lines(text.filter(f"_metadata.file_size > {larger_than}"))
+    stitched = checkpoint(
+        lines.filter("NOT whole OR record_no = 0")
         .groupBy("file", "record_no")
         .agg(F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n') AS line"))
     )
-    stitched = checkpoint(stitched)
     record = "trim(TRAILING '\\r' FROM line)"
-    headers = stitched.filter("record_no = 0").selectExpr("file", *_file_key("file"), *_layout(record))
-    records = numbered.filter("whole AND record_no > 0").select(*stitched.columns).union(stitched)
-    return _bind(attach(records.withColumn("record", F.expr(record)), keep_summary(headers.drop("titles")), on="file"))
-
-
-def read_exports(
-    spark: SparkSession, source: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of the files in a folder, or of a list of files. See :func:`empty_files` for zero-byte files.
-
-    ``file_id`` is the number that a file's name starts with, or 0; loads order files by it and then by name.
-    Files up to ``whole_file_bytes`` are parsed where they are read, and larger ones are split among tasks.
-    """
-    texts = spark.read.text(source, wholetext=True)
-    size = estimated_bytes(texts)
-    # Spark would give a task only a few dozen files, however tiny, and each task writes files of its own.
-    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-    small = texts.filter(f"_metadata.file_size <= {whole_file_bytes}")
-    records = parse_exports(small.selectExpr(*_file_key("_metadata.file_name"), "value AS content").coalesce(tasks))
-    if size > whole_file_bytes:
-        lines = spark.read.text(source, lineSep="\n").filter(f"_metadata.file_size > {whole_file_bytes}")
-        if not lines.isEmpty():
-            return records.unionByName(_parse_in_blocks(lines))
-    return records
-
-
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id`` and ``file_name`` of a folder's zero-byte files, which Spark lists but never scans."""
-    files = spark.read.format("binaryFile").load(folder)
-    listed = local_table(spark, [(path.rsplit("/", 1)[1],) for path in files.inputFiles()], "file string")
-    return listed.join(files.selectExpr("_metadata.file_name AS file"), "file", "anti").selectExpr(*_file_key("file"))
-
-
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Restore archived deliveries as files named ``<file_id>_<file_name>`` and return the folder.
-
-    The executors write the files. Each appears whole under its final name, so a retried task does no harm.
-    """
-    target = Folder(deliveries.sparkSession, folder)
-    target.create()
-    scheme, _, rest = target.uri.partition(":")
-    address = {"file": rest, "s3a": f"s3:{rest}"}.get(scheme, target.uri)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(address)
-        for batch in batches:
-            for name, draft, content in zip(*batch.columns):
-                with system.open_output_stream(f"{root}/_{draft}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(f"{root}/_{draft}", f"{root}/{name}")
-            yield batch.select(["name"])
-
-    stem = r"left(regexp_replace(regexp_replace(file_name, r'\.csv\z', ''), '[^A-Za-z0-9_-]', '_'), 100)"
-    files = deliveries.selectExpr(
-        f"concat(file_id, '_', {stem}, '.csv') AS name", "uuid() AS draft", "coalesce(content, '') AS content"
-    )
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-    return folder
+    headers = _with_layout(stitched.filter("record_no = 0").selectExpr("file", "line", *_file_key("file")), record)
+    records = lines.filter("whole AND record_no > 0").select(*stitched.columns).union(stitched)
+    return _bind_columns(attach(records.withColumn("record", F.expr(record)), measure(headers.drop("line")), on="file"))
+
+
+class ExportFolder:
+    """A folder of CSV exports, or a single export, as listed now. Loads order files by ``file_id``, then by name."""
+
+    def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+        self._spark, self._location, self._whole_file_bytes = spark, location, whole_file_bytes
+        self._listing = spark.read.format("binaryFile").load(literal_path(location))
+        self._size = estimated_bytes(self._listing)
+        # Spark would give a task only a few dozen files, however tiny, and each task writes files of its own.
+        tasks = max(spark.sparkContext.defaultParallelism, self._size // _TASK_BYTES)
+        self._files = named_texts(self._listing).coalesce(tasks)
+
+    def records(self) -> DataFrame:
+        """The records of all files but the :meth:`empty_files`."""
+        is_small = F.col("length") <= self._whole_file_bytes
+        records = parse_exports(self._files.filter(is_small))
+        if self._size <= self._whole_file_bytes or self._files.filter(~is_small).isEmpty():
+            return records
+        return records.unionByName(read_large_exports(self._spark, [self._location], self._whole_file_bytes))
+
+    def empty_files(self) -> DataFrame:
+        """The ``file_id`` and ``file_name`` of the zero-byte files, which Spark lists but never scans."""
+        names = [(path.rpartition("/")[2],) for path in listed_files(self._listing)]
+        listed = local_table(self._spark, names, "file string").selectExpr(*_file_key("file"))
+        return listed.join(self._files, list(FILE_KEY), "anti")

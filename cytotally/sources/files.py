@@ -1,8 +1,34 @@
-"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+"""The few file operations and file statistics that PySpark does not expose.
 
+This is the only module that reaches into the JVM. It works on any file system that Spark itself can reach.
+"""
+
+import json
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate, which for a plain file scan is the size of the files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_under_broadcast_threshold(df: DataFrame) -> bool:
+    """Whether the size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def listed_files(df: DataFrame) -> list[str]:
+    """``df.inputFiles()``, fetched in one call rather than in one call per file."""
+    mapper = getattr(df.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
 
 
 class Folder:
@@ -22,6 +48,10 @@ class Folder:
         """Make the folder and its parents if they are not there."""
         self._system.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether something exists at that path below the folder."""
+        return self._system.exists(self._path_class(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._system.exists(self._path):
@@ -42,12 +72,12 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
+        target = self._path_class(self._path, name)
+        draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        target = self._path_class(self._path, name)
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())

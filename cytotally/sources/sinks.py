@@ -1,63 +1,76 @@
-"""Report files. A report is a folder of parts which, read in name order, hold its rows in order."""
+"""Report files. A report is a folder of parts which, read in name order, hold its rows in order.
+
+Writing a report again replaces it: the new edition goes to ``<name>/<next number>`` and becomes the report once it is
+complete. Until then, and for good if the write stops, readers get the previous edition. Nothing is ever deleted.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cytotally.sources.files import Folder
+from cytotally.sources.files import Folder, literal_path
 from cytotally.workspace import local_table, new_folder
 
 # RFC 4180 quoting, with spaces kept as part of the text.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# An unquoted empty field is always read as null. Naming a noncharacter as the null marker keeps "" an empty text.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\ufdd0"}
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves a ``_SUCCESS`` file, even on a cluster that has them switched off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 class ReportFolder:
-    """A folder of named reports. Writing a report again replaces it; other content is never replaced."""
+    """A folder of named reports; a new one in the shared folder if no ``location`` is given."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or new_folder(spark, "reports")).rstrip("/")
 
     def path(self, name: str) -> str:
-        """Where the report of that name lies."""
-        return f"{self.location}/{name}"
+        """Where the report of that name lies: in its latest complete edition."""
+        report = Folder(self.spark, f"{self.location}/{name}")
+        for edition in reversed(report.names()):
+            if edition.isdecimal() and report.has(f"{edition}/_SUCCESS"):
+                return f"{self.location}/{name}/{edition}"
+        raise LookupError(f"{self.location} holds no finished report named {name}")
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header and no index column. An empty report is a header alone."""
-        rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self._replaceable(name))
+        _writer(rows).options(**_CSV_OPTIONS).csv(self._next_edition(name))
 
     def write_parquet(self, name: str, rows: DataFrame) -> None:
         """Write a table for other jobs to read."""
-        rows.write.mode("overwrite").parquet(self._replaceable(name))
+        _writer(rows).parquet(self._next_edition(name))
 
     def write_lines(self, name: str, lines: DataFrame, heading: Sequence[str] = ()) -> None:
         """Write a single text column, after the ``heading`` lines if there are any."""
         if heading:
             lines = local_table(self.spark, [("\n".join(heading),)], "line string").union(lines)
-        lines.write.mode("overwrite").text(self._replaceable(name))
+        _writer(lines).text(self._next_edition(name))
 
     def write_key_values(self, name: str, row: DataFrame) -> None:
         """Write a one-row result as ``column=value`` lines; a null is an empty value."""
-        lines = ", ".join(f"concat('{column}=', coalesce(CAST(`{column}` AS STRING), ''))" for column in row.columns)
-        self.write_lines(name, row.selectExpr(f"explode(array({lines}))"))
+        lines = [F.concat_ws("", F.lit(f"{column}="), F.col(column).cast("string")) for column in row.columns]
+        self.write_lines(name, row.select(F.explode(F.array(*lines))))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Read a CSV report back."""
-        return self.spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(self.path(name))
+        return self.spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(literal_path(self.path(name)))
 
     def read_parquet(self, name: str) -> DataFrame:
         """Read a written table back."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(literal_path(self.path(name)))
 
     def read_lines(self, name: str) -> DataFrame:
         """Read a text report back, one ``value`` per line."""
-        return self.spark.read.text(self.path(name))
-
-    def _replaceable(self, name: str) -> str:
-        path = self.path(name)
-        foreign = [entry for entry in Folder(self.spark, path).names() if not entry.startswith(_SPARK_OUTPUT)]
-        if foreign:
-            raise FileExistsError(f"{path} is not an earlier report: it holds {foreign[0]}")
-        return path
+        return self.spark.read.text(literal_path(self.path(name)))
+
+    def _next_edition(self, name: str) -> str:
+        report = f"{self.location}/{name}"
+        taken = [int(edition) for edition in Folder(self.spark, report).names() if edition.isdecimal()]
+        return f"{report}/{max(taken, default=0) + 1:06d}"

@@ -7,34 +7,74 @@ and nothing is overwritten or deleted. One writer at a time is assumed; a second
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cytotally.session import run_together
-from cytotally.sources.files import Folder
+from cytotally.sources.files import Folder, literal_path
 from cytotally.workspace import local_table
 
 Tables = Mapping[str, DataFrame]
 
+# The hidden column that names the file which a stored row lies in.
+FILE_NAME = "_metadata.file_name"
+
+
+@dataclass(frozen=True)
+class TableFiles:
+    """Where a table's rows lie: under the Parquet ``paths``, except in files whose names are ``retired``."""
+
+    schema: StructType
+    paths: Sequence[str]
+    retired: Sequence[str] = ()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows. Retired files are pruned from the listing and never opened."""
+        rows = spark.read.schema(self.schema).parquet(*map(literal_path, self.paths))
+        return rows.filter(~F.col(FILE_NAME).isin(*self.retired)) if self.retired else rows
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What one commit does: the tables that it replaces, the rows that it appends, and the files that it retires."""
+
+    replace: Tables = field(default_factory=dict)
+    append: Tables = field(default_factory=dict)
+    retire: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _latest_version(root: Folder) -> int:
+    """Commits are numbered without gaps, so a few probes find the last one however long a stream has run."""
+    beyond = 1
+    while root.has(_commit_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda version: not root.has(_commit_file(version)))
+
 
 class TableStore:
     """The tables at ``location``, as of the last commit when opened or made through this object."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._commits = Folder(spark, f"{self.location}/commits")
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        nothing = {"version": 0, "tables": {}, "applied": {}}
-        self._state = json.loads(self._commits.read_text(names[-1])) if names else nothing
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._state["version"]
+        self._root = Folder(spark, location)
+        self.location = self._root.uri
+        self.version = _latest_version(self._root)
+        self.tables: dict[str, TableFiles] = {}
+        self._applied: dict[str, int] = {}
+        if self.version:
+            state = json.loads(self._root.read_text(_commit_file(self.version)))
+            self.tables = {name: self._from_entry(entry) for name, entry in state["tables"].items()}
+            self._applied = state["applied"]
 
     @property
     def is_complete(self) -> bool:
@@ -43,63 +83,72 @@ class TableStore:
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a commit has recorded ``source`` at this sequence number or a later one."""
-        return self._state["applied"].get(source, -1) >= sequence
+        return self._applied.get(source, -1) >= sequence
 
-    def folders(self, name: str) -> list[str]:
+    def folders(self, name: str) -> Sequence[str]:
         """The folders that make up a table; none if it has never been written."""
-        return [f"{self.location}/{part}" for part in self._state["tables"].get(name, {}).get("parts", [])]
+        return self.tables[name].paths if name in self.tables else []
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table with the schema it was written with. If there is none, ``if_absent`` types an empty one."""
-        if name in self._state["tables"]:
-            return self._read(self._state["tables"][name])
+        if name in self.tables:
+            return self.tables[name].read(self.spark)
         if if_absent is None:
             raise LookupError(f"{self.location} holds no finished table named {name}")
         return local_table(self.spark, [], if_absent)
 
-    def commit(
-        self,
-        replace: Tables | None = None,
-        append: Tables | None = None,
-        applied: Mapping[str, int] | None = None,
-        audit: Callable[[Tables], None] | None = None,
-        fresh: bool = False,
+    def rebuild(
+        self, tables: Tables, applied: Mapping[str, int] | None = None, audit: Callable[[Tables], None] | None = None
     ) -> None:
-        """Write the given tables and publish them in one step.
+        """Replace everything that the store holds by ``tables``.
 
-        ``applied`` records which input this commit holds, so that a repeat can be recognised. ``audit`` sees all
-        tables as they would be afterwards and rejects the commit by raising. With ``fresh``, nothing of the
-        earlier state is carried over.
+        ``audit`` sees them as written but not yet published, and rejects them by raising.
         """
-        replace, append = replace or {}, append or {}
-        earlier = {"tables": {}, "applied": {}} if fresh else self._state
-        writes = {name: partial(self._write, name, rows) for name, rows in {**replace, **append}.items()}
-        tables = dict(earlier["tables"])
-        for name, written in run_together(self.spark, writes).items():
-            kept = tables[name]["parts"] if name in append and name in tables else []
-            tables[name] = {**written, "parts": kept + written["parts"]}
+        written = self._write_all(tables)
         if audit:
-            audit({name: self._read(table) for name, table in tables.items()})
-
-        state = {"version": self.version + 1, "tables": tables, "applied": {**earlier["applied"], **(applied or {})}}
-        self._commits.publish_text(f"{state['version']:012d}.json", json.dumps(state))
-        self._state = state
+            audit({name: files.read(self.spark) for name, files in written.items()})
+        self._publish(written, applied or {})
+
+    def adopt(self, tables: Mapping[str, TableFiles]) -> None:
+        """Like :meth:`rebuild` for tables that exist already. They are not copied, so their files must stay put."""
+        self._publish(tables, {})
+
+    def commit(self, changes: Changes, applied: Mapping[str, int] | None = None) -> None:
+        """Change some tables and keep the rest. ``applied`` records the input, so that a repeat can be recognised."""
+        tables = dict(self.tables)
+        for name, written in self._write_all({**changes.replace, **changes.append}).items():
+            if name in changes.append and name in tables:
+                written = replace(tables[name], paths=[*tables[name].paths, *written.paths])
+            tables[name] = written
+        for name, file_names in changes.retire.items():
+            tables[name] = replace(tables[name], retired=[*tables[name].retired, *file_names])
+        self._publish(tables, {**self._applied, **(applied or {})})
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They may be deleted once no job reads or writes them."""
+        """Folders of replaced or unfinished writes. Their owner may delete them once no job reads or writes them."""
         data = f"{self.location}/data"
         present = {
             f"{data}/{name}/{part}"
             for name in Folder(self.spark, data).names()
             for part in Folder(self.spark, f"{data}/{name}").names()
         }
-        return sorted(present.difference(*map(self.folders, self._state["tables"])))
-
-    def _write(self, name: str, rows: DataFrame) -> dict:
-        part = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{part}")
-        return {"schema": rows.schema.jsonValue(), "parts": [part]}
-
-    def _read(self, table: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*(f"{self.location}/{part}" for part in table["parts"]))
+        return sorted(present.difference(*map(self.folders, self.tables)))
+
+    def _write_all(self, tables: Tables) -> dict[str, TableFiles]:
+        paths = {name: f"{self.location}/data/{name}/{uuid.uuid4().hex}" for name in tables}
+        run_together(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
+        return {name: TableFiles(rows.schema, [paths[name]]) for name, rows in tables.items()}
+
+    def _publish(self, tables: Mapping[str, TableFiles], applied: Mapping[str, int]) -> None:
+        state = {"tables": {name: self._to_entry(files) for name, files in tables.items()}, "applied": applied}
+        self._root.publish_text(_commit_file(self.version + 1), json.dumps(state))
+        self.version, self.tables, self._applied = self.version + 1, dict(tables), dict(applied)
+
+    def _to_entry(self, files: TableFiles) -> dict:
+        """A table as a commit lists it. The store's own folders are relative, so that it can be moved."""
+        paths = [path.removeprefix(f"{self.location}/") for path in files.paths]
+        return {"schema": files.schema.jsonValue(), "paths": paths, "retired": files.retired}
+
+    def _from_entry(self, entry: dict) -> TableFiles:
+        paths = [path if ":/" in path else f"{self.location}/{path}" for path in entry["paths"]]
+        return TableFiles(StructType.fromJson(entry["schema"]), paths, entry["retired"])

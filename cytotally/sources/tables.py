@@ -1,17 +1,21 @@
 """Opening input tables and whole studies by name."""
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.schema import SCHEMAS, STUDY_TABLES
-from cytotally.sources.store import TableStore
+from cytotally.sources.store import TableFiles, TableStore
+
+
+def _input_files(folder: str, name: str) -> TableFiles:
+    return TableFiles(SCHEMAS[name], [f"{folder}/{name}.parquet"])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _input_files(folder, name).read(spark)
 
 
 class Study:
@@ -51,7 +55,15 @@ class Study:
         return self.treatments.sparkSession.sql(statement)
 
 
+def locate_study(spark: SparkSession, location: str) -> dict[str, TableFiles]:
+    """The files of the three tables, in a store written by one of the loads or in a folder of ``<table>.parquet``."""
+    store = TableStore(spark, location)
+    if store.is_complete:
+        return {name: store.tables[name] for name in STUDY_TABLES}
+    return {name: _input_files(store.location, name) for name in STUDY_TABLES}
+
+
 def open_study(spark: SparkSession, location: str) -> Study:
     """Open a store written by one of the loads, or a folder of ``<table>.parquet`` inputs."""
-    store = TableStore(spark, location)
-    return Study(store.read if store.is_complete else partial(read_table, spark, location))
+    files = locate_study(spark, location)
+    return Study(lambda name: files[name].read(spark))

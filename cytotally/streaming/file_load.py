@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cytotally.functions.sql import expressions
 from cytotally.operators.ordering import number_rows
 from cytotally.operators.reshape import union_all
 from cytotally.plans.exports import conform, first_rows, judge_files, rejections
 from cytotally.plans.loading import accepted_samples, as_table, next_id, subject_overview
 from cytotally.schema import SCHEMAS
-from cytotally.session import default_settings
-from cytotally.sources.csv_exports import FILE_KEY, empty_files, parse_exports, read_exports
-from cytotally.sources.store import TableStore
+from cytotally.session import shuffle_width
+from cytotally.sources.csv_exports import (
+    FILE_KEY,
+    WHOLE_FILE_BYTES,
+    ExportFolder,
+    named_texts,
+    parse_exports,
+    read_large_exports,
+)
+from cytotally.sources.files import literal_path
+from cytotally.sources.store import Changes, TableStore
 from cytotally.sources.tables import Study
-from cytotally.streaming.runner import ANY_FILE_AGE, Changes, StreamJob, commit_batches, literal_path
-from cytotally.workspace import checkpoint, local_table
+from cytotally.streaming.runner import ANY_FILE_AGE, StreamJob, commit_batches
+from cytotally.workspace import checkpoint, checkpoint_observing
 
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Which record gave each subject its attributes, so that an earlier file that arrives later can correct them.
 _ORIGINS = "subject_id string, origin struct<file_id: bigint, file_name: string, record_no: bigint>"
 
@@ -25,56 +33,77 @@ def _study(store: TableStore) -> Study:
     return Study(lambda name: store.read(name, SCHEMAS[name]))
 
 
-def _arrived_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    if not paths:
-        return parse_exports(local_table(spark, [], SCHEMAS["count_files"]))
-    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        return read_exports(spark, [literal_path(path) for path in paths])
+def _arrivals(spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int) -> DataFrame:
+    """A stream with a row per file. Large files come without ``content``, so that they can be read in blocks."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(literal_path(folder))
+    texts, is_small = named_texts(files), F.col("length") <= whole_file_bytes
+    small, large = texts.filter(is_small), texts.filter(~is_small).drop("content")
+    return union_all((rows.coalesce(shuffle_width(spark)) for rows in (small, large)), fill_missing=True)
 
 
-def _load_files(store: TableStore, records: DataFrame, empty: DataFrame) -> Changes:
+def _records(arrived: DataFrame) -> DataFrame:
+    """The records of one batch of :func:`_arrivals`."""
+    files = arrived.groupBy("path").agg(*expressions(is_large="count(content) = 0", is_repeated="count(*) > 1"))
+    unusual = files.filter("is_large OR is_repeated").collect()
+    # Spark's file source repeats a batch's files if one of their paths holds a pattern character such as "[".
+    if any(file.is_repeated for file in unusual):
+        arrived = arrived.dropDuplicates(["path"])
+    records = parse_exports(arrived.filter("content IS NOT NULL"))
+    large = [file.path for file in unusual if file.is_large]
+    return records.unionByName(read_large_exports(arrived.sparkSession, large)) if large else records
+
+
+def _load_records(store: TableStore, records: DataFrame, empty_files: DataFrame) -> Changes:
     study, origins = _study(store), store.read("origins", _ORIGINS)
     verdicts = checkpoint(judge_files(records))
     samples = accepted_samples(records, verdicts, next_id(study, "treatments"))
     placed = samples.withColumn("origin", F.struct(*FILE_KEY, "record_no"))
     firsts = first_rows(placed, order="treatment_id", carry=["origin"])
-    firsts = checkpoint(firsts.join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"))
-
-    new = firsts.filter("stored_origin IS NULL")
-    new = number_rows(new, ["treatment_id"], "patient_id", next_id(study, "patients"))
-    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty)}
-    stored = {"projects": study.projects, "patients": study.patients, "origins": origins}
-    corrected = firsts.filter("origin < stored_origin")
-    if corrected.isEmpty():
-        return Changes(append={**appended, **{name: new.select(*rows.columns) for name, rows in stored.items()}})
-
-    corrected = corrected.join(study.patients.select("subject_id", "patient_id"), "subject_id")
-
-    def upserted(rows: DataFrame) -> DataFrame:
-        kept = rows.join(corrected, "subject_id", "anti")
-        return union_all(part.select(*rows.columns) for part in (kept, corrected, new))
-
-    return Changes(replace={name: upserted(rows) for name, rows in stored.items()}, append=appended)
-
-
-def file_loader(spark: SparkSession, folder: str, location: str, files_per_batch: int = 10_000) -> StreamJob:
+    firsts, seen = checkpoint_observing(
+        firsts.join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"),
+        corrections="count_if(origin < stored_origin)",
+    )
+    unknown = firsts.filter("stored_origin IS NULL")
+    new = number_rows(unknown, ["treatment_id"], "patient_id", next_id(study, "patients"))
+
+    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty_files)}
+    subject_tables = {"projects": study.projects, "patients": study.patients, "origins": origins}
+    if not seen["corrections"]:
+        return Changes(append=appended | {name: new.select(*rows.columns) for name, rows in subject_tables.items()})
+
+    patient_ids = study.patients.select("subject_id", "patient_id")
+    corrected = firsts.filter("origin < stored_origin").join(patient_ids, "subject_id")
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        kept = stored.join(corrected, "subject_id", "anti")
+        return union_all(rows.select(*stored.columns) for rows in (kept, corrected, new))
+
+    return Changes(replace={name: upserted(rows) for name, rows in subject_tables.items()}, append=appended)
+
+
+def file_loader(
+    spark: SparkSession,
+    folder: str,
+    location: str,
+    files_per_batch: int = 100_000,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> StreamJob:
     """Load each file that lands in ``folder`` into the store at ``location``, or record it in ``rejected_files``.
 
     Samples and new subjects are appended. The subject tables are rewritten only when a late file precedes the one
-    that a subject's attributes came from. Files must appear whole, for instance by a rename. The stream carries
-    only their paths, so that large files can be split among tasks as in a batch load.
+    that a subject's attributes came from. Files must appear whole, for instance by a rename.
     """
-    arrivals = spark.readStream.format("binaryFile").schema(_LISTING)
-    paths = arrivals.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(folder).select("path")
 
-    def load(batch: DataFrame, store: TableStore) -> Changes:
-        records = checkpoint(conform(_arrived_records(spark, [row.path for row in batch.collect()])))
+    def load(arrived: DataFrame, store: TableStore) -> Changes:
         recorded = store.read("rejected_files", "file_name string")
-        return _load_files(store, records, empty_files(spark, folder).join(recorded, "file_name", "anti"))
+        empty_files = ExportFolder(spark, folder).empty_files().join(recorded, "file_name", "anti")
+        return _load_records(store, checkpoint(conform(_records(arrived))), empty_files)
 
     def result() -> DataFrame:
         store = TableStore(spark, location)
         first_files = store.read("origins", _ORIGINS).selectExpr("subject_id", "origin.file_id AS first_file_id")
         return subject_overview(_study(store)).join(first_files, "subject_id")
 
-    return StreamJob(spark, [commit_batches(paths, location, load)], result)
+    arrivals = _arrivals(spark, folder, files_per_batch, whole_file_bytes)
+    return StreamJob(spark, [commit_batches(arrivals, location, load)], result)

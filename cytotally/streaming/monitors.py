@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.composition import row_total
+from cytotally.functions.sql import Figures, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import aggregate_measures, expressions, for_each
+from cytotally.operators.reshape import aggregate_populations, per_population
 from cytotally.plans.cohorts import BASELINE, RESPONSE, Cohort, cohort_percentages, with_cohort_attributes
-from cytotally.plans.comparison import by_side
+from cytotally.plans.comparison import by_side, with_mean_difference
 from cytotally.plans.enrolment import BREAKDOWNS
 from cytotally.schema import DAY, POPULATIONS
-from cytotally.sources.store import TableStore
+from cytotally.sources.store import Changes, TableStore
 from cytotally.sources.tables import Study
 from cytotally.streaming.results import IS_COMPLETE
-from cytotally.streaming.runner import BatchHandler, Changes, StreamJob, commit_batches, once_per_message
-from cytotally.workspace import checkpoint, keep_summary, local_table
+from cytotally.streaming.runner import BatchHandler, StreamJob, commit_batches, once_per_message
+from cytotally.workspace import checkpoint, local_table
+
+_DAY_SECONDS = 86_400
+_HOUR_MICROSECONDS = 3_600 * 10**6
 
 
 def _monitor(messages: DataFrame, location: str, name: str, merge: BatchHandler) -> StreamJob:
@@ -38,44 +42,65 @@ def _monitor(messages: DataFrame, location: str, name: str, merge: BatchHandler)
 
 def _added_to(store: TableStore, name: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The published table with a batch's counts added."""
-    sums = for_each("sum({0}) AS {0}", [column for column in counts.columns if column not in keys])
+    sums = [F.sum(column).alias(column) for column in counts.columns if column not in keys]
     return store.read(name, counts.schema).unionByName(counts).groupBy(*keys).agg(*sums)
 
 
+def _moments(percentages: DataFrame) -> DataFrame:
+    """Per response: ``n``, and each population's ``_mean`` and ``_variance`` (over n)."""
+    return percentages.groupBy("response").agg(
+        F.count("*").alias("n"),
+        *per_population(lambda name: f"avg({name})", "_mean"),
+        *per_population(lambda name: f"var_pop({name})", "_variance"),
+    )
+
+
 def _merge_moments(parts: DataFrame) -> DataFrame:
-    """Combine rows of ``n`` and each population's mean and variance into one per response."""
-    centre = "sum(n * {0}.mean) OVER (PARTITION BY response) / sum(n) OVER (PARTITION BY response) AS {0}_mean"
-    variance = "sum(n * ({0}.variance + pow({0}.mean - {0}_mean, 2))) / sum(n)"
-    merged = for_each(f"struct(max({{0}}_mean) AS mean, {variance} AS variance) AS {{0}}")
-    return parts.select("*", *for_each(centre)).groupBy("response").agg(F.expr("sum(n) AS n"), *merged)
+    """Combine several :func:`_moments`. Unlike running sums of squares, this stays precise however long it runs."""
+
+    def overall_mean(name: str) -> str:
+        return f"sum(n * {name}_mean) OVER (PARTITION BY response) / sum(n) OVER (PARTITION BY response)"
+
+    def overall_variance(name: str) -> str:
+        return f"sum(n * ({name}_variance + pow({name}_mean - {name}_overall, 2))) / sum(n)"
+
+    return (
+        parts.select("*", *per_population(overall_mean, "_overall"))
+        .groupBy("response")
+        .agg(
+            F.sum("n").alias("n"),
+            *per_population(lambda name: f"max({name}_overall)", "_mean"),
+            *per_population(overall_variance, "_variance"),
+        )
+    )
+
+
+def _comparison(moments: DataFrame) -> DataFrame:
+    def both_sides(name: str) -> Figures:
+        sizes = {side: f"coalesce({size}, 0)" for side, size in by_side(n="max(n)").items()}
+        return sizes | by_side(mean=f"max({name}_mean)", std=f"max(sqrt(try_divide({name}_variance * n, n - 1)))")
+
+    return with_mean_difference(aggregate_populations(moments, [], both_sides))
 
 
 def response_comparison(feed: DataFrame, patients: DataFrame, location: str, cohort: Cohort = RESPONSE) -> StreamJob:
-    """Keep the responder comparison current. Batches merge as counts, means and variances, which stays precise."""
+    """Keep the responder comparison current, as the table ``comparison``."""
 
     def merge(batch: DataFrame, store: TableStore) -> Changes:
-        percentages = cohort_percentages(Study.of(treatments=batch, patients=patients), cohort)
-        new = percentages.groupBy("response").agg(
-            F.expr("count(*) AS n"), *for_each("struct(avg({0}) AS mean, var_pop({0}) AS variance) AS {0}")
-        )
-        moments = keep_summary(_merge_moments(store.read("moments", new.schema).unionByName(new))).coalesce(1)
-        sizes = {name: f"coalesce({size}, 0)" for name, size in by_side(n="max(n)").items()}
-        spreads = by_side(mean="max({0}.mean)", std="max(sqrt(try_divide({0}.variance * n, n - 1)))")
-        comparison = aggregate_measures(moments, [], **sizes, **spreads).selectExpr(
-            "*", "responder_mean - non_responder_mean AS mean_difference"
-        )
-        return Changes(replace={"moments": moments, "comparison": comparison})
+        new = _moments(cohort_percentages(Study.of(treatments=batch, patients=patients), cohort))
+        moments = checkpoint(_merge_moments(store.read("moments", new.schema).unionByName(new)))
+        return Changes(replace={"moments": moments, "comparison": _comparison(moments)})
 
     messages = feed.filter(cohort.sample_test()).select("message_id", "subject_id", "sample_type", DAY, *POPULATIONS)
     return _monitor(messages.dropna(subset=["subject_id", *POPULATIONS]), location, "comparison", merge)
 
 
 def baseline_enrolment(feed: DataFrame, study: Study, location: str, cohort: Cohort = BASELINE) -> StreamJob:
-    """Keep exact sample and distinct subject counts per project, response and sex."""
+    """Keep exact sample and distinct subject counts per project, response and sex, as the table ``enrolment``."""
     keys = list(BREAKDOWNS)
 
     def merge(batch: DataFrame, store: TableStore) -> Changes:
-        arrived = batch.groupBy("subject_id").agg(F.expr("count(*) AS sample_count"))
+        arrived = batch.groupBy("subject_id").agg(F.count("*").alias("sample_count"))
         known = store.read("subjects", "subject_id string").selectExpr("subject_id", "true AS known")
         subjects = checkpoint(with_cohort_attributes(arrived, study, cohort, keys).join(known, "subject_id", "left"))
         counts = subjects.selectExpr(*keys, "sample_count", "IF(known, 0L, 1L) AS subject_count")
@@ -89,20 +114,25 @@ def baseline_enrolment(feed: DataFrame, study: Study, location: str, cohort: Coh
 
 
 def daily_intake(feed: DataFrame, projects: DataFrame, location: str, late_after_hours: int = 24) -> StreamJob:
-    """Count messages per UTC date of measurement and project. No date is ever closed, so late ones correct it."""
+    """Count messages per UTC date of measurement and project, as the table ``intake``.
+
+    No date is ever closed, so late messages correct what was published.
+    """
     keys = ["measured_on", "project"]
 
     def merge(batch: DataFrame, store: TableStore) -> Changes:
-        flags = for_each("IF({0}, 1L, 0L) AS {0}", ["late", "incomplete", "zero_total"])
-        counts = attach(batch, projects, on="subject_id", how="left").select(*keys, F.expr("1L AS messages"), *flags)
+        flags = (f"IF({flag}, 1L, 0L) AS {flag}" for flag in ("late", "incomplete", "zero_total"))
+        counts = attach(batch, projects, on="subject_id", how="left").selectExpr(*keys, "1L AS messages", *flags)
         return Changes(replace={"intake": _added_to(store, "intake", counts, keys)})
 
+    # Counting days from the epoch gives the UTC date whatever the session's time zone is.
+    epoch_day = f"floor(unix_seconds(coalesce(measured_at, sent_at)) / {_DAY_SECONDS})"
     messages = feed.select(
         "message_id",
         "subject_id",
         *expressions(
-            measured_on="date_from_unix_date(INT(floor(unix_seconds(coalesce(measured_at, sent_at)) / 86400)))",
-            late=f"unix_micros(sent_at) - unix_micros(measured_at) > {late_after_hours * 3600 * 10**6}",
+            measured_on=f"date_from_unix_date(INT({epoch_day}))",
+            late=f"unix_micros(sent_at) - unix_micros(measured_at) > {late_after_hours * _HOUR_MICROSECONDS}",
             incomplete=f"NOT ({IS_COMPLETE})",
         ),
         (row_total() == 0).alias("zero_total"),

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cytotally.operators.boxplot import beyond_fences, box_fences
-from cytotally.operators.reshape import expressions, stack_measures, to_percentages, unpivot_measures
+from cytotally.functions.sql import Figures, expressions
+from cytotally.operators.boxplot import beyond_limits, box_fences
+from cytotally.operators.reshape import stack_populations, to_percentages
+from cytotally.plans.longitudinal import percentages_by_day
 from cytotally.plans.summary import summarize_samples
-from cytotally.schema import DAY, POPULATIONS, SAMPLE_COLUMNS, SAMPLE_KEY
+from cytotally.schema import POPULATIONS, SAMPLE_COLUMNS, SAMPLE_KEY
 from cytotally.sources.store import TableStore
 from cytotally.streaming.runner import StreamJob, append_to_folder, commit_batches, once_per_message
 from cytotally.streaming.upserts import KeyedTable
-from cytotally.workspace import keep_summary
+from cytotally.workspace import measure
 
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_COLUMNS)
 
@@ -38,17 +40,16 @@ def sample_summaries(feed: DataFrame, location: str) -> StreamJob:
 def outlier_alerts(feed: DataFrame, stored_samples: DataFrame, location: str) -> StreamJob:
     """Append to ``alerts`` each percentage beyond the box-plot fences of the stored samples of its type.
 
-    The fences are saved on the first start, so a resumed job judges by the same ones.
+    The fences are saved on the first start, so a resumed job judges by the same ones. Only alerts enter the state.
     """
-    keys = ["sample_type", "population"]
+    by = ["sample_type"]
     store = TableStore(feed.sparkSession, location)
     if not store.is_complete:
-        history = unpivot_measures(to_percentages(stored_samples), ["sample_type"], "percentage")
-        store.commit({"fences": box_fences(history, keys, "percentage")})
+        store.rebuild({"fences": box_fences(to_percentages(stored_samples), by)})
 
-    values = unpivot_measures(to_percentages(feed), ["message_id", *SAMPLE_KEY, "sample_type"], "percentage")
-    alerts = beyond_fences(values, keep_summary(store.read("fences")), keys, "percentage").select(
-        "message_id", "population", *SAMPLE_KEY, "percentage", "fence_low", "fence_high"
+    beyond = beyond_limits(to_percentages(feed), measure(store.read("fences")), by, ["message_id", *SAMPLE_KEY])
+    alerts = beyond.selectExpr(
+        "message_id", "population", *SAMPLE_KEY, "percentage", "low AS fence_low", "high AS fence_high"
     )
     return _folder_job(once_per_message(alerts, "population"), location, "alerts")
 
@@ -59,13 +60,14 @@ def current_measurements(feed: DataFrame, stored_samples: DataFrame, location: s
     The latest ``measured_at`` wins, then the highest ``message_id``; any message beats a stored row. That order is
     total, so redeliveries and late arrivals need no state.
     """
-    spark, precedence = feed.sparkSession, ["measured_at", "message_id", "treatment_id"]
-    messages = feed.filter(IS_COMPLETE).selectExpr(*SAMPLE_COLUMNS, *precedence[:2], "BIGINT(NULL) AS treatment_id")
-    table = KeyedTable("measurements", messages.schema, SAMPLE_KEY, precedence)
+    spark = feed.sparkSession
+    complete = feed.filter(IS_COMPLETE)
+    messages = complete.selectExpr(*SAMPLE_COLUMNS, "measured_at", "message_id", "BIGINT(NULL) AS treatment_id")
+    table = KeyedTable("measurements", messages.schema, SAMPLE_KEY, ["measured_at", "message_id", "treatment_id"])
     store = TableStore(spark, location)
     if not store.is_complete:
-        stored = stored_samples.selectExpr("*", "BIGINT(NULL) AS message_id", "TIMESTAMP(NULL) AS measured_at")
-        store.commit({table.name: table.winners(stored)})
+        stored = stored_samples.selectExpr("*", "TIMESTAMP(NULL) AS measured_at", "BIGINT(NULL) AS message_id")
+        store.rebuild({table.name: table.winners(stored)})
 
     return StreamJob(
         spark,
@@ -77,25 +79,28 @@ def current_measurements(feed: DataFrame, stored_samples: DataFrame, location: s
 def subject_progress(feed: DataFrame, location: str, sample_type: str = "PBMC") -> StreamJob:
     """Keep each subject's day-0 percentages beside those of its latest day, in whichever order they arrive.
 
-    The state is two visits per subject. A batch rewrites only the subjects that it mentions.
+    The state is two visits per subject, which a redelivery cannot change. A batch rewrites only the subjects that
+    it mentions; the number of messages seen tells their newest version.
     """
     spark = feed.sparkSession
-    visits = feed.filter(F.col("sample_type") == sample_type).filter(f"subject_id IS NOT NULL AND {DAY} >= 0")
-    newest = f"max(struct({DAY} AS day, message_id, {', '.join(POPULATIONS)}))"
+    visits = percentages_by_day(feed.filter(F.col("sample_type") == sample_type))
+    newest = f"max(struct(day, message_id, {', '.join(POPULATIONS)}))"
     state = expressions(
-        baseline=f"{newest} FILTER (WHERE {DAY} = 0)", latest=f"{newest} FILTER (WHERE {DAY} > 0)", revision="count(*)"
+        baseline=f"{newest} FILTER (WHERE day = 0)", latest=f"{newest} FILTER (WHERE day > 0)", messages="count(*)"
+    )
+    subjects = visits.filter("subject_id IS NOT NULL AND day >= 0").groupBy("subject_id").agg(*state)
+    table = KeyedTable("progress", subjects.schema, ["subject_id"], ["messages"])
+
+    def progress(name: str) -> Figures:
+        return {
+            "baseline_percentage": f"baseline.{name}",
+            "latest_day": "latest.day",
+            "latest_percentage": f"latest.{name}",
+            "ratio": f"try_divide(latest.{name}, baseline.{name})",
+        }
+
+    return StreamJob(
+        spark,
+        [commit_batches(subjects, location, table.upsert).outputMode("update")],
+        lambda: stack_populations(table.read(TableStore(spark, location)), ["subject_id"], progress),
     )
-    subjects = to_percentages(visits).groupBy("subject_id").agg(*state)
-    table = KeyedTable("progress", subjects.schema, ["subject_id"], ["revision"])
-
-    def result() -> DataFrame:
-        return stack_measures(
-            table.read(TableStore(spark, location)),
-            ["subject_id"],
-            baseline_percentage="baseline.{0}",
-            latest_day="latest.day",
-            latest_percentage="latest.{0}",
-            ratio="try_divide(latest.{0}, baseline.{0})",
-        )
-
-    return StreamJob(spark, [commit_batches(subjects, location, table.upsert).outputMode("update")], result)

@@ -4,39 +4,34 @@ A job keeps its output and its checkpoints under one location. Started again on
 stopped.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.schema import SCHEMAS
-from cytotally.session import default_settings
-from cytotally.sources.store import Tables, TableStore
+from cytotally.session import default_settings, shuffle_width
+from cytotally.sources.files import literal_path
+from cytotally.sources.store import Changes, TableStore
 from cytotally.workspace import checkpoint, local_table
 
 # A file is new if the stream has not seen it, however old its timestamp is.
 ANY_FILE_AGE = "36500d"
 
-# State that must never expire is kept on the executors' disks, not in their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What one batch does to a store: the tables that it replaces and those that it adds rows to."""
-
-    replace: Tables | None = None
-    append: Tables | None = None
+BatchHandler = Callable[[DataFrame, TableStore], Changes]
 
 
-BatchHandler = Callable[[DataFrame, TableStore], Changes]
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    return {
+        # State that must never expire is kept on the executors' disks, not in their heaps.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark would otherwise start one task for each new file, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
+    }
 
 
 @dataclass(frozen=True)
@@ -47,26 +42,27 @@ class StreamJob:
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the queries. ``trigger`` goes to ``DataStreamWriter.trigger``, as in ``processingTime="1 minute"``."""
-        with default_settings(self.spark, _STATE_SETTINGS):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers]
+    def run(self, **trigger) -> DataFrame:
+        """Run until the queries end or one fails, and return the published result.
+
+        ``trigger`` goes to ``DataStreamWriter.trigger``, as in ``processingTime="1 minute"``.
+        """
+        queries = []
+        with default_settings(self.spark, _stream_settings(self.spark)):
+            try:
+                for writer in self.writers:
+                    queries.append(writer.trigger(**trigger).start())
+                running = queries
+                while running:
+                    running = [query for query in running if not query.awaitTermination(timeout=1)]
+            finally:
+                for query in queries:
+                    query.stop()
+        return self.result()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the published result."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        return self.result()
-
-
-def literal_path(path: str) -> str:
-    """A path with the characters escaped that Spark's readers would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+        return self.run(availableNow=True)
 
 
 def read_feed(spark: SparkSession, path: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
@@ -74,7 +70,7 @@ def read_feed(spark: SparkSession, path: str, batch_bytes: int = 64 * 2**30) ->
     parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     # The file source takes a single file only when it is given as a pattern.
-    return reader.schema(SCHEMAS["sample_feed"]).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.schema(SCHEMAS["sample_feed"]).parquet(parent + slash + "{" + name + "}")
 
 
 def once_per_message(messages: DataFrame, *parts: str) -> DataFrame:
@@ -96,11 +92,11 @@ def commit_batches(rows: DataFrame, location: str, handle: BatchHandler) -> Data
     spark = rows.sparkSession
 
     def commit(batch: DataFrame, number: int) -> None:
-        # The union moves the batch to the caller's session, where adaptive execution is not switched off.
+        # Even a replayed batch is computed, since that is what advances the stream's state. The union moves it to
+        # the caller's session, where adaptive execution is not switched off.
         saved = local_table(spark, [], batch.schema).union(checkpoint(batch))
         store = TableStore(spark, location)
         if not store.has_applied("stream", number):
-            changes = handle(saved, store)
-            store.commit(changes.replace, changes.append, applied={"stream": number})
+            store.commit(handle(saved, store), applied={"stream": number})
 
     return rows.writeStream.foreachBatch(commit).option("checkpointLocation", f"{location}/checkpoints/store")

@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from cytotally.operators.dedup import keep_last
 from cytotally.sources.files import Folder
-from cytotally.sources.store import TableStore
-from cytotally.streaming.runner import Changes
+from cytotally.sources.store import Changes, TableStore
 
 
 def _stored_bytes(store: TableStore, name: str) -> int:

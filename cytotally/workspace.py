@@ -5,16 +5,18 @@ Everything here goes to the shared folder that the cluster names in ``spark.chec
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
-LOCAL_ROW_LIMIT = 20_000
-_SMALL_LOOKUP_ROWS = 500_000
+from cytotally.functions.sql import expressions
+
+_WORD_BYTES = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,31 +37,55 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cytotally/{purpose}-{uuid.uuid4().hex}"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which for a plain file scan is the size of the files."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and count its rows in the same pass."""
-    seen = Observation()
-    saved = checkpoint(df.observe(seen, F.expr("count(*) AS row_count")))
-    return saved, seen.get["row_count"]
+def checkpoint_observing(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``df`` and, in the same pass, evaluate SQL ``aggregates`` over all its rows."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, *expressions(**aggregates)))
+    return saved, observation.get
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed table with its true size, which Spark can only guess for the result of a join or aggregate."""
+
+    rows: DataFrame
+    row_count: int
+    size_in_bytes: int
+    figures: Mapping[str, Any]
 
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns, for which the measured size is still an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
 
-def checkpoint_lookup(df: DataFrame) -> DataFrame:
-    """Checkpoint one side of a join and, if it turns out small, let the optimizer know its size.
+    def filter(self, condition: Column | str) -> "Measured":
+        """Some of the rows, for which the measured size is still an upper bound."""
+        return replace(self, rows=self.rows.filter(condition))
 
-    A limit of the table's own row count removes nothing, but replaces Spark's estimate by the true number.
-    """
-    saved, row_count = checkpoint_counted(df)
-    return saved.limit(row_count) if row_count <= _SMALL_LOOKUP_ROWS else saved
+    def rename(self, names: Mapping[str, str]) -> "Measured":
+        """The same table with some columns under new names."""
+        return replace(self, rows=self.rows.withColumnsRenamed(dict(names)))
+
+
+def _size_of(column: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes up in a row."""
+    if isinstance(data_type, (NumericType, BooleanType)):
+        return str(_WORD_BYTES)
+    if isinstance(data_type, StructType):
+        return " + ".join(_size_of(f"{column}.`{field.name}`", field.dataType) for field in data_type)
+    return f"{_WORD_BYTES} + coalesce(octet_length(CAST({column} AS STRING)), 0)"
+
+
+def measure(df: DataFrame, **aggregates: str) -> Measured:
+    """Checkpoint ``df`` and weigh it on the way. The values of further SQL ``aggregates`` become its ``figures``."""
+    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in df.schema)
+    saved, figures = checkpoint_observing(df, _rows="count(*)", _bytes=f"coalesce(sum({row_size}), 0)", **aggregates)
+    return Measured(saved, figures.pop("_rows"), figures.pop("_bytes"), figures)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -67,9 +93,3 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def keep_summary(df: DataFrame, limit: int = LOCAL_ROW_LIMIT) -> DataFrame:
-    """Compute a summary for reuse: as a local table up to ``limit`` rows, as a checkpoint beyond."""
-    head = df.limit(limit + 1).collect()
-    return local_table(df.sparkSession, head, df.schema) if len(head) <= limit else checkpoint(df)
