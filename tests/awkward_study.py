@@ -1,4 +1,4 @@
-"""A small study in which nearly every row is an edge case. All of it, the corrupt text too, is made up for the tests."""
+"""A small study in which nearly every row is an edge case. All of it, corrupt text too, is made up for the tests."""
 
 import csv
 import io

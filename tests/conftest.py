@@ -50,9 +50,3 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture(params=["medium", "awkward"])
-def data(request) -> str:
-    """A realistic data folder, and then one full of edge cases."""
-    return request.getfixturevalue(request.param)

@@ -1,13 +1,17 @@
 """Building small data folders and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -24,21 +28,48 @@ def cluster_like_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def run_selected_cases(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a module's fixture: run ``check(job, session, folder)`` for its selected ``job`` and ``dataset`` cases.
+
+    They run a few at a time, since one alone would keep just one core busy planning.
+    """
+    spark = request.getfixturevalue("spark")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
+    for case in cases:
+        job, dataset = case["job"], case["dataset"]
+        session = cluster_like_session(spark) if dataset == "awkward" else spark.newSession()
+        running[job, dataset] = pool.submit(check, job, session, request.getfixturevalue(dataset))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of one of the known tables."""
     schema = to_arrow_schema(SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
-    """A data folder with the given rows; tables that are not given are empty."""
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]], skip: Sequence[str] = ()) -> str:
+    """A data folder with all tables but those to ``skip``. Tables whose rows are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in SCHEMAS.keys() - skip:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
-def _run_sql(data_dir: str, statement: str) -> pa.Table:
+def report_text(path: str) -> list[str]:
+    """The content of each part of a written report, in name order."""
+    return [part.read_bytes().decode() for part in sorted(Path(path.removeprefix("file:")).glob("part-*"))]
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """When each file in and below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def sql_table(data_dir: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
@@ -47,8 +78,8 @@ def _run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
-    """The result of a DuckDB statement over a data folder."""
-    return _run_sql(data_dir, statement).to_pandas()
+    """:func:`sql_table` for pandas."""
+    return sql_table(data_dir, statement).to_pandas()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -57,6 +88,13 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> list:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     doubles = [value for value in row if isinstance(value, float)]
@@ -79,7 +117,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The result has the statement's columns, types and rows."""
-    actual, expected = result.toArrow(), _run_sql(data_dir, statement)
+    actual, expected = result.toArrow(), sql_table(data_dir, statement)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     expected = expected.select(actual.column_names)
     assert actual.schema.types == expected.schema.types
