@@ -75,7 +75,7 @@ def findings(spark: SparkSession, store: str) -> Tables:
 
 
 def sql(spark: SparkSession, store: str, statement: str) -> Tables:
-    """Run Spark SQL over a store's projects, patients and treatments."""
+    """Run Spark SQL over a store's projects, patients and treatments, or their join, flat_samples."""
     return {"result": loading.store_sql_extract(spark, store, statement)}
 
 

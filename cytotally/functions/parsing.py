@@ -12,10 +12,15 @@ MISSING_MARKERS = (
 _INTEGER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
 
 
+def is_present(column: str) -> str:
+    """SQL that is true if the text is neither null nor a missing-value marker."""
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return f"{column} NOT IN ({markers})"
+
+
 def present_text(column: str) -> Column:
     """The text unchanged, or null if it is a missing-value marker."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"CASE WHEN {column} NOT IN ({markers}) THEN {column} END")
+    return F.expr(f"IF({is_present(column)}, {column}, NULL)")
 
 
 def parse_integer(column: str) -> Column:

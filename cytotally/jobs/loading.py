@@ -14,12 +14,10 @@ from cytotally.workspace import measure
 
 _ROW_COLUMNS = ("subject_id", *SUBJECT_ATTRIBUTES, "sample", *MEASUREMENT)
 
-# Joining the two subject tables first, in a stage of their own, lets adaptive execution split a hot subject.
 FLAT_EXTRACT = """
 SELECT treatment_id, subject_id AS subject, project, condition, age, sex, treatment, response,
        sample, sample_type, time_from_treatment_start, b_cell, cd8_t_cell, cd4_t_cell, nk_cell, monocyte
-FROM treatments
-JOIN (SELECT /*+ REBALANCE */ * FROM patients JOIN projects USING (subject_id)) USING (subject_id)
+FROM flat_samples
 """
 
 
@@ -68,14 +66,14 @@ def normalize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: split the export's good rows into the three tables and join them back, writing no store."""
     screened = exports.screen_export(read_table(spark, data_dir, "cell_counts"))
     tables = loading.study_tables(*loading.assign_ids(screened.subjects, screened.samples))
-    return loading.flat_samples(Study.of(**tables)).select("treatment_id", "patient_id", *_ROW_COLUMNS)
+    return Study.of(**tables).flat_samples().select("treatment_id", "patient_id", *_ROW_COLUMNS)
 
 
 def load_csv_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the delivered CSV exports into a validated store, and return its three tables joined."""
     target = open_store(spark, store)
     loading.load_csv_folder(target, delivered_files(spark, data_dir))
-    return loading.flat_samples(Study(target.read)).select("treatment_id", "patient_id", *_ROW_COLUMNS)
+    return Study(target.read).flat_samples().select("treatment_id", "patient_id", *_ROW_COLUMNS)
 
 
 def table_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ then runs over all subjects from the best start, which takes a few passes instea
 seeded start, nothing depends on how the rows are partitioned, so reruns agree.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,22 +40,22 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"INT(array_position({distances}, array_min({distances})) - 1)")
 
 
-def _weighted_summary(
-    profiles: DataFrame, mean: np.ndarray, variance: float, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``size`` distinct profiles and their weights, by priority sampling (Duffield, Lund and Thorup, 2007).
+def _weighted_summary(profiles: DataFrame, overall: Mapping, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``size`` distinct profiles with weights, and no fewer than ``k`` if there are that many.
 
     Far-out profiles are favoured, since they move centres most. A profile's random draw is a hash of its values.
     """
     distinct = profiles.groupBy(*per_population(lambda name: f"rint({name} * 1e9) / 1e9")).count()
+    importance = f"count * (1 + ({_squared_distance(overall['mean'])}) / {double(overall['variance'] or 1)})"
     draw = f"(shiftrightunsigned(xxhash64({', '.join(POPULATIONS)}), 12) + 0.5D) / {2**52}"
-    importance = f"count * (1 + ({_squared_distance(mean)}) / {double(variance or 1)})"
-    ranked = distinct.selectExpr("*", f"{importance} AS importance", f"importance / ({draw}) AS priority")
-    drawn = ranked.orderBy(F.desc("priority")).limit(size + 1).toArrow().to_pandas()
-    threshold = drawn["priority"].iloc[size] if len(drawn) > size else 0.0
-    kept = drawn.iloc[:size]
-    weights = kept["count"] * np.maximum(1, threshold / kept["importance"])
-    return kept[list(POPULATIONS)].to_numpy(), weights.to_numpy()
+    # Importances add up to twice the number of subjects.
+    chance = f"{importance} * {double(size / (2 * overall['subjects']))}"
+    ranked = distinct.selectExpr("*", f"{chance} AS chance", f"{draw} / chance AS turn")
+    drawn = ranked.filter("turn <= 1").toArrow()
+    if drawn.num_rows < k:
+        drawn = ranked.orderBy("turn").limit(k).toArrow()
+    summary = drawn.sort_by("turn").to_pandas()
+    return summary[list(POPULATIONS)].to_numpy(), (summary["count"] / summary["chance"].clip(upper=1)).to_numpy()
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -116,10 +118,10 @@ def cluster_profiles(
     """
     spark = profiles.sparkSession
     total_variance = " + ".join(f"var_pop({name})" for name in POPULATIONS)
-    profiles, overall = checkpoint_observing(profiles, mean=_MEAN_PROFILE, variance=total_variance)
-    if overall["variance"] is None:
+    profiles, overall = checkpoint_observing(profiles, subjects="count(*)", mean=_MEAN_PROFILE, variance=total_variance)
+    if not overall["subjects"]:
         return profiles.withColumn("cluster", F.lit(0)), local_table(spark, [], CENTRES_SCHEMA)
-    points, weights = _weighted_summary(profiles, overall["mean"], overall["variance"], max(summary_points, k))
+    points, weights = _weighted_summary(profiles, overall, summary_points, k)
     centres, clusters = _settle(profiles, _best_start(points, weights, min(k, len(points)), seed))
 
     assigned = profiles.withColumn("cluster", _nearest(centres))

@@ -19,17 +19,14 @@ _MIN_PROBE_HITS = 20
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would fill half a shuffle partition or more; ``None`` if there are none.
 
-    The keys are found in a thin probe of the key columns. It only steers where rows go, never which rows
-    come out, so a key that it misses or wrongly names costs time and nothing else.
+    There can be at most two such keys per partition. They are found in a thin probe of the key columns, which only
+    steers where rows go, never which rows come out: a key that it misses or wrongly names costs time and nothing else.
     """
-    most_hot_keys = 2 * shuffle_width(rows.sparkSession)
     key = F.xxhash64(*keys)
-    probe = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0)
-    # The rollup adds the size of the whole probe, under a null key.
-    hits = dict(probe.rollup("key").count().orderBy(F.desc("count")).limit(most_hot_keys + 1).collect())
-    threshold = max(hits.pop(None, 0) / most_hot_keys, _MIN_PROBE_HITS)
-    hot = [value for value, count in hits.items() if count >= threshold]
-    return key.isin(hot) if hot else None
+    hits = rows.select(key.alias("key")).sample(_PROBE_FRACTION, seed=0).groupBy("key").count()
+    half_a_partition = hits.agg(F.sum("count")).scalar() / (2 * shuffle_width(rows.sparkSession))
+    hot = hits.filter(F.col("count") >= F.greatest(half_a_partition, F.lit(_MIN_PROBE_HITS))).collect()
+    return key.isin([row.key for row in hot]) if hot else None
 
 
 def _is_small(lookup: DataFrame | Measured) -> bool:

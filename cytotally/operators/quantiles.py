@@ -24,40 +24,47 @@ RANK_RULES = {
 }
 
 
-def _histogram(values: DataFrame, by: Sequence[str], bucket: str) -> DataFrame:
-    """Per bucket: its ``size``, its ``low`` and ``high`` values, and the number of the group's values ``below`` it."""
-    counted = values.groupBy(*by, *expressions(bucket=bucket)).agg(
-        *expressions(size="count(*)", low="min(value)", high="max(value)")
+def _histogram(values: DataFrame, by: Sequence[str], split: Sequence[str], bucket: str) -> DataFrame:
+    """One histogram per group and ``split``.
+
+    A bucket has its ``size``, its ``low`` and ``high`` values, and the number of the histogram's values ``below`` it.
+    """
+    counted = values.groupBy(*by, *split, *expressions(bucket=bucket)).agg(
+        *expressions(size="sum(copies)", low="min(value)", high="max(value)")
     )
-    so_far = f"PARTITION BY {', '.join(by)} ORDER BY bucket ROWS UNBOUNDED PRECEDING"
-    return counted.selectExpr("*", f"sum(size) OVER ({so_far}) - size AS below")
+    so_far = f"PARTITION BY {', '.join([*by, *split])} ORDER BY bucket ROWS UNBOUNDED PRECEDING"
+    return counted.repartition(*by).selectExpr("*", f"sum(size) OVER ({so_far}) - size AS below")
 
 
 def _locate_ranks(
-    values: DataFrame, keys: Sequence[str], ranks: Sequence[str], span: tuple[float, float], buckets: int
+    values: DataFrame, by: Sequence[str], ranks: Sequence[str], span: tuple[float, float], buckets: int
 ) -> DataFrame:
-    """The single-valued buckets on either side of the fractional ``ranks``, which are SQL over the group size ``n``."""
+    """Single-valued buckets that cover both sides of the fractional ``ranks``, which are SQL over the size ``n``."""
+    keys = [*by, "position"]
     is_wanted = " OR ".join(f"({rank} > below AND {rank} < below + size + 1)" for rank in ranks)
 
-    def wanted(histogram: DataFrame) -> DataFrame:
-        return histogram.filter(is_wanted).select(*keys, "n", "below", "size", "low", "high")
+    def wanted(histogram: DataFrame) -> Measured:
+        found = histogram.filter(is_wanted).selectExpr(*keys, "n", "below AS skipped", "size", "low", "high")
+        return measure(found, largest_mixed="coalesce(max(IF(low < high, size, 0)), 0)")
 
-    def save(found: DataFrame) -> Measured:
-        return measure(found, largest_mixed="max(IF(low < high, size, 0))")
+    def values_in(found: Measured, candidates: DataFrame) -> DataFrame:
+        return attach(candidates.select(*keys, "value", "copies"), found, on=keys).filter("value BETWEEN low AND high")
 
-    coarse = _histogram(values, keys, f"width_bucket(value, {double(span[0])}, {double(span[1])}, {buckets})")
-    found = save(wanted(coarse.withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))))
-    while largest_mixed := found.figures["largest_mixed"]:
-        inside = attach(values, found, on=keys).filter("low < high AND value BETWEEN low AND high")
-        if largest_mixed > buckets:
-            # More passes will follow; let them read only the values that are still in play.
-            inside = checkpoint(inside)
-            values = inside.select(*keys, "value")
-        bucket = f"IF(size > {buckets}, width_bucket(value, low, high, {buckets}), value)"
-        finer = _histogram(inside.withColumnRenamed("below", "skipped"), [*keys, "n", "skipped"], bucket)
-        finer = finer.withColumn("below", F.expr("skipped + below"))
-        found = save(found.rows.filter("low = high").union(wanted(finer)))
-    return found.rows
+    def divide(inside: DataFrame, bucket: str) -> DataFrame:
+        finer = _histogram(inside, by, ["position", "n", "skipped"], bucket)
+        return finer.withColumn("below", F.expr("skipped + below"))
+
+    values = values.withColumn("copies", F.lit(1))
+    lowest, highest = map(double, span)
+    coarse = _histogram(values, by, ["position"], f"width_bucket(value, {lowest}, {highest}, {buckets})")
+    found = wanted(coarse.withColumn("n", F.sum("size").over(Window.partitionBy(*keys))))
+    inside = values_in(found, values)
+    while found.figures["largest_mixed"] > buckets:
+        # More passes will follow; let them read only the distinct values that are still in play.
+        inside = checkpoint(inside.groupBy(*found.rows.columns, "value").agg(F.sum("copies").alias("copies")))
+        found = wanted(divide(inside, f"width_bucket(value, low, high, {buckets})"))
+        inside = values_in(found, inside)
+    return divide(inside, "value")
 
 
 def _value_at(rank: str) -> str:
@@ -81,12 +88,11 @@ def exact_quantiles(
     ``by`` names one or more non-null columns. Values must be finite; nulls are skipped. ``span`` says where most
     values are expected and affects only speed. ``rows`` is read twice, however large it is.
     """
-    keys = [*by, "position"]
     values = unpivot_by_position(rows, by, columns).filter("value IS NOT NULL")
     ranks = {name: RANK_RULES[method].format(p=p) for name, p in probabilities.items()}
-    found = _locate_ranks(values, keys, list(ranks.values()), span, buckets)
+    found = _locate_ranks(values, by, list(ranks.values()), span, buckets)
     quantiles = struct_of({name: _value_at(rank) for name, rank in ranks.items()})
-    per_column = found.repartition(*by).groupBy(*keys, "n").agg(*expressions(quantiles=quantiles))
+    per_column = found.groupBy(*by, "position", "n").agg(*expressions(quantiles=quantiles))
     pivoted = {column: f"max(quantiles) FILTER (WHERE position = {i})" for i, column in enumerate(columns, start=1)}
     return per_column.groupBy(*by).agg(*expressions(**pivoted))
 

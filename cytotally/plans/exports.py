@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.parsing import parse_integer, present_text
+from cytotally.functions.parsing import is_present, parse_integer, present_text
 from cytotally.functions.sql import expressions
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.joins import attach
@@ -28,15 +28,21 @@ def clean_text(export: DataFrame) -> DataFrame:
 
 def conform(export: DataFrame) -> DataFrame:
     """Give the export the store's names and types, and add each row's ``faults``. Invalid numbers become null."""
-    parsed = without_markers(export).withColumns({f"{name}_number": parse_integer(name) for name in INTEGER_COLUMNS})
 
-    def fault_in(name: str) -> str:
-        if_present = f"IF({name}_number IS NULL, {faults.invalid(name)}, 0)" if name in INTEGER_COLUMNS else "0"
-        return f"IF({name} IS NULL, {faults.missing(name)}, {if_present})"
+    def typed(name: str) -> Column:
+        return parse_integer(name) if name in INTEGER_COLUMNS else present_text(name)
 
-    typed = {"subject": "subject AS subject_id", **{name: f"{name}_number AS {name}" for name in INTEGER_COLUMNS}}
-    all_faults = " | ".join(map(fault_in, faults.REQUIRED))
-    return parsed.selectExpr(*(typed.get(name, name) for name in export.columns), f"{all_faults} AS faults")
+    def fault_in(name: str) -> str:
+        fault = faults.missing(name)
+        if name in INTEGER_COLUMNS:
+            fault = f"IF({is_present(name)}, {faults.invalid(name)}, {fault})"
+        return f"IF(typed_{name} IS NULL, {fault}, 0)"
+
+    conformed = export.withColumns({f"typed_{name}": typed(name) for name in EXPORT_COLUMNS}).selectExpr(
+        *(f"typed_{name} AS {name}" if name in EXPORT_COLUMNS else name for name in export.columns),
+        f"{' | '.join(map(fault_in, faults.REQUIRED))} AS faults",
+    )
+    return conformed.withColumnRenamed("subject", "subject_id")
 
 
 def invalid_columns() -> Column:

@@ -85,11 +85,6 @@ def subject_overview(study: Study) -> DataFrame:
     return joined.select("subject_id", "patient_id", *SUBJECT_ATTRIBUTES, "sample_count", "cell_total")
 
 
-def flat_samples(study: Study) -> DataFrame:
-    """The three tables joined back to one row per sample."""
-    return attach(study.treatments, study.patients, study.projects, on="subject_id")
-
-
 def accepted_samples(records: DataFrame, verdicts: DataFrame, first_id: int = 1) -> DataFrame:
     """The data records of the accepted files, with a gapless ``treatment_id`` in file and record order.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cytotally.functions.sql import array_of
 from cytotally.operators.joins import attach
 from cytotally.schema import EXPORT_COLUMNS
+from cytotally.session import shuffle_width
 from cytotally.sources.files import estimated_bytes, listed_files, literal_path
 from cytotally.workspace import checkpoint, local_table, measure
 
@@ -60,12 +61,26 @@ def _bind_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(files: DataFrame) -> DataFrame:
-    """The records of files given as rows of ``file_id``, ``file_name`` and whole ``content``. No shuffle."""
+def _split_records(files: DataFrame) -> DataFrame:
+    """One row per ``record`` of each file's ``content``, with the file's layout."""
     text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     split = files.selectExpr(*FILE_KEY, f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
     headed = _with_layout(split, "get(records, 0)")
-    return _bind_columns(headed.selectExpr("*", "posexplode_outer(records) AS (record_no, record)"))
+    return headed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
+
+
+def parse_small_exports(files: DataFrame) -> DataFrame:
+    """The records of files given as rows of ``file_id``, ``file_name`` and whole ``content``. No shuffle."""
+    return _bind_columns(_split_records(files))
+
+
+def parse_exports(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Like :func:`parse_small_exports` for files of any size: the records of large ones are dealt out among tasks."""
+    is_large = F.coalesce(F.octet_length("content"), F.lit(0)) > whole_file_bytes
+    if files.filter(is_large).isEmpty():
+        return parse_small_exports(files)
+    dealt = _split_records(files.filter(is_large)).repartition(shuffle_width(files.sparkSession), "record_no")
+    return _bind_columns(_split_records(files.filter(~is_large)).union(dealt))
 
 
 def _file_key(encoded_name: str) -> list[str]:
@@ -143,7 +158,7 @@ class ExportFolder:
     def records(self) -> DataFrame:
         """The records of all files but the :meth:`empty_files`."""
         is_small = F.col("length") <= self._whole_file_bytes
-        records = parse_exports(self._files.filter(is_small))
+        records = parse_small_exports(self._files.filter(is_small))
         if self._size <= self._whole_file_bytes or self._files.filter(~is_small).isEmpty():
             return records
         return records.unionByName(read_large_exports(self._spark, [self._location], self._whole_file_bytes))

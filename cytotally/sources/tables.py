@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cytotally.operators.joins import attach
 from cytotally.schema import SCHEMAS, STUDY_TABLES
 from cytotally.sources.store import TableFiles, TableStore
 
@@ -48,10 +49,17 @@ class Study:
         """All three tables by name."""
         return {name: getattr(self, name) for name in STUDY_TABLES}
 
+    def flat_samples(self) -> DataFrame:
+        """The three tables joined back to one row per sample, with hot subjects spread over many tasks."""
+        return attach(self.treatments, self.patients, self.projects, on="subject_id")
+
     def sql(self, statement: str) -> DataFrame:
-        """Offer the tables as temporary views under their names and run a Spark SQL statement."""
+        """Run Spark SQL over the temporary views ``projects``, ``patients``, ``treatments`` and ``flat_samples``."""
         for name, table in self.tables().items():
             table.createOrReplaceTempView(name)
+        # Planning the join may take a scan for hot subjects, which other statements should not pay for.
+        if "flat_samples" in statement.lower():
+            self.flat_samples().createOrReplaceTempView("flat_samples")
         return self.treatments.sparkSession.sql(statement)
 
 

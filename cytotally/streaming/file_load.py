@@ -15,7 +15,7 @@ from cytotally.sources.csv_exports import (
     WHOLE_FILE_BYTES,
     ExportFolder,
     named_texts,
-    parse_exports,
+    parse_small_exports,
     read_large_exports,
 )
 from cytotally.sources.files import literal_path
@@ -49,7 +49,7 @@ def _records(arrived: DataFrame) -> DataFrame:
     # Spark's file source repeats a batch's files if one of their paths holds a pattern character such as "[".
     if any(file.is_repeated for file in unusual):
         arrived = arrived.dropDuplicates(["path"])
-    records = parse_exports(arrived.filter("content IS NOT NULL"))
+    records = parse_small_exports(arrived.filter("content IS NOT NULL"))
     large = [file.path for file in unusual if file.is_large]
     return records.unionByName(read_large_exports(arrived.sparkSession, large)) if large else records
 

@@ -4,9 +4,10 @@ A job keeps its output and its checkpoints under one location. Started again on
 stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -74,8 +75,19 @@ def read_feed(spark: SparkSession, path: str, batch_bytes: int = 64 * 2**30) ->
 
 
 def once_per_message(messages: DataFrame, *parts: str) -> DataFrame:
-    """Drop redeliveries. They may come at any later time, so there is no watermark; filter first to save state."""
-    return messages.dropDuplicates(["message_id", *parts])
+    """Keep one row per ``message_id`` and ``parts``.
+
+    Redeliveries may come at any later time, so there is no watermark; filter first to save state. Spark shuffles a
+    stream's rows before it deduplicates them, so each task first drops the copies that it can see itself. That keeps
+    a message that is redelivered without end from flooding one partition.
+    """
+    keys = ["message_id", *parts]
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates(keys)
 
 
 def append_to_folder(rows: DataFrame, location: str, name: str) -> DataStreamWriter:

@@ -14,6 +14,7 @@ from cytotally.workspace import local_table
 from tests.awkward_study import HEADER
 from tests.support import assert_same_rows, cluster_like_session, rows_of
 
+FILES = "file_id bigint, file_name string, content string"
 TEXTS = st.lists(st.sampled_from(["a", "é", "𝔱", " ", ",", '"', "\\", "\n", "\r\n"]), max_size=4).map("".join)
 EXPORTS = st.tuples(
     st.lists(st.sampled_from([*EXPORT_COLUMNS, "Sample", "notes"]), min_size=1, max_size=6),
@@ -35,7 +36,7 @@ def test_written_records_are_read_back(spark, exports):
             fields = dict(reversed(list(zip(header, record + [None] * len(header)))))
             expected.append((file_id, number, *map(fields.get, EXPORT_COLUMNS), len(record) > len(header)))
 
-    parsed = parse_exports(local_table(spark, files, "file_id bigint, file_name string, content string"))
+    parsed = parse_exports(local_table(spark, files, FILES), whole_file_bytes=60)
     assert_same_rows(parsed.filter("record_no > 0").drop("file_name", "absent"), expected)
 
 
@@ -51,7 +52,7 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, awkward, tmp_path):
 def test_very_long_fields_are_read_whole(spark):
     note = 'a "quoted" line,\n' * 50_000
     content = 'sample,project\n"' + note.replace('"', '""') + '",p1'
-    files = local_table(spark, [(1, "long.csv", content)], "file_id bigint, file_name string, content string")
+    files = local_table(spark, [(1, "long.csv", content)], FILES)
     assert rows_of(parse_exports(files).filter("record_no = 1").select("sample", "project")) == [(note, "p1")]
 
 
@@ -66,7 +67,7 @@ def test_files_are_known_by_number_and_name(spark, tmp_path):
 
 
 def test_delivered_names_cannot_leave_the_folder(spark, tmp_path):
-    deliveries = local_table(spark, [(3, "../up.gz", "text")], "file_id bigint, file_name string, content string")
+    deliveries = local_table(spark, [(3, "../up.gz", "text")], FILES)
     unpack_deliveries(deliveries, str(tmp_path / "landing"))
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert [(path.parent.name, path.suffix, path.read_text()) for path in written] == [("landing", ".csv", "text")]

@@ -66,6 +66,12 @@ def test_fewer_distinct_profiles_than_clusters(spark):
     assert [row.cluster for row in newcomers.collect()] == [1, 0]
 
 
+def test_rare_profiles_beside_a_dominant_one_still_get_clusters(spark):
+    rare = [[20 + step / 100, 20 - step / 100, 20, 20, 20] for step in (1, 2, 3)]
+    clustered, _ = clusters.cluster_profiles(profiles_of(spark, [[20] * 5] * 300 + rare), summary_points=1)
+    assert sorted(rows_of(clustered.groupBy("cluster").count())) == [(0, 300), (1, 1), (2, 1), (3, 1)]
+
+
 def test_a_subjects_own_response_does_not_enter_its_probability(spark, small):
     rows = response.examples(open_study(spark, small), BASELINE)
     subject = rows.filter("label = 1").agg(F.min("subject_id")).first()[0]
