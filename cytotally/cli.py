@@ -85,6 +85,12 @@ def watch(spark: SparkSession, exports: str, store: str, every: str | None) -> T
     return {"subjects": loader.run(processingTime=every) if every else loader.catch_up()}
 
 
+def compact(spark: SparkSession, store: str) -> Tables:
+    """Rewrite the tables that many small updates have scattered, and list the folders that this leaves unused."""
+    TableStore(spark, store).compact()
+    return unused(spark, store)
+
+
 def unused(spark: SparkSession, store: str) -> Tables:
     """List a store's folders that belong to replaced or unfinished writes."""
     folders = TableStore(spark, store).unused_folders()
@@ -118,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     add(findings, "store")
     add(sql, "store", "statement")
     add(watch, "exports", "store").add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    add(compact, "store")
     add(unused, "store")
 
     any_job = add(job)

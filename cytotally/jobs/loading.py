@@ -87,6 +87,7 @@ def refresh_store(spark: SparkSession, data_dir: str, store: str | None = None)
     """Rebuild a store from the flat export, setting bad rows aside; returns one row per stored subject."""
     target = open_store(spark, store)
     if not target.is_complete:
+        # A new store first takes the current study, so that it has something to serve should the refresh stop.
         target.rebuild(open_study(spark, data_dir).tables())
     loading.load_export(target, read_table(spark, data_dir, "cell_counts"))
     return loading.subject_overview(Study(target.read))

@@ -26,6 +26,9 @@ _SCHEMA = (
 # The ratios of subject variance to residual variance between which maxima of the likelihood are bracketed.
 _RATIOS = np.concatenate([[0.0], np.logspace(-10, 16, 105)])
 _BISECTIONS = 45
+# Days are whole numbers, so a sum of their squared deviations is either 0 or at least a half.
+_SAME_DAY = 0.25
+# A sum of squares is rounding noise below this share of the sum that it was taken from, or of 1.
 _ROUNDING = 1e-13
 
 # The columns of :func:`_strata` for one population and response.
@@ -90,11 +93,11 @@ def _has_maximum(groups: list[Strata]) -> bool:
     unexplained = variation = 0.0
     for group in groups:
         xx, xy, yy = (group[f"within_{pair}"].sum() for pair in ("xx", "xy", "yy"))
-        if xx + group["between_xx"].sum() + np.ptp(group["x"]) == 0:
+        if xx + group["between_xx"].sum() + np.ptp(group["x"]) < _SAME_DAY:
             return False
         variation += yy
-        unexplained += yy - (xy**2 / xx if xx else 0.0)
-    return unexplained > _ROUNDING * variation
+        unexplained += yy - (xy**2 / xx if xx > _SAME_DAY else 0.0)
+    return unexplained > _ROUNDING * max(variation, 1)
 
 
 def _maximise(strata: pd.DataFrame) -> tuple | None:

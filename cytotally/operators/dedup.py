@@ -11,10 +11,10 @@ def _keep_one(
 ) -> DataFrame:
     payload = [name for name in rows.columns if name not in keys]
     rank = F.struct(*order) if len(order) > 1 else order[0]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*payload), rank).alias("_chosen"), *extra)
-    # Without keys, even empty input gives an aggregate row.
-    found = chosen if keys else chosen.filter("_chosen IS NOT NULL")
-    return found.select(*keys, "_chosen.*", *chosen.columns[len(keys) + 1 :])
+    # Spark sorts for this aggregate. Ids tend to start alike, so a leading hash settles comparisons much sooner.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys) if keys else rows.groupBy(F.lit(True))
+    chosen = groups.agg(pick(F.struct(*payload), rank).alias("_chosen"), *extra)
+    return chosen.select(*keys, "_chosen.*", *chosen.columns[chosen.columns.index("_chosen") + 1 :])
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

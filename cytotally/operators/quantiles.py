@@ -16,6 +16,8 @@ from cytotally.workspace import Measured, checkpoint, measure
 
 PERCENT_SPAN = (0.0, 100.0)
 BUCKETS = 2048
+# A bucket is counted value by value once dividing it would leave no more than this many values per part.
+_VALUES_PER_PART = 16
 
 # The rank of probability p among n values: types 7 and 5 of Hyndman and Fan (1996). Decimals keep ranks exact.
 RANK_RULES = {
@@ -59,7 +61,7 @@ def _locate_ranks(
     coarse = _histogram(values, by, ["position"], f"width_bucket(value, {lowest}, {highest}, {buckets})")
     found = wanted(coarse.withColumn("n", F.sum("size").over(Window.partitionBy(*keys))))
     inside = values_in(found, values)
-    while found.figures["largest_mixed"] > buckets:
+    while found.figures["largest_mixed"] > buckets * _VALUES_PER_PART:
         # More passes will follow; let them read only the distinct values that are still in play.
         inside = checkpoint(inside.groupBy(*found.rows.columns, "value").agg(F.sum("copies").alias("copies")))
         found = wanted(divide(inside, f"width_bucket(value, low, high, {buckets})"))

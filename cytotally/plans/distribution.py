@@ -107,8 +107,9 @@ _GROUP_RESPONSE = "IF(group > 0, 'yes', 'no') AS response"
 
 def _pairwise_correlations(rows: DataFrame, name: str) -> DataFrame:
     def pair(a: str, b: str) -> Figures:
-        # Spelt out to give null for a constant column, where ``corr`` would fail on a division by zero.
-        correlation = f"try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b})))"
+        # For a constant column, ``corr`` would divide by zero or by rounding noise.
+        both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+        correlation = f"IF({both_vary}, try_divide(covar_pop({a}, {b}), sqrt(var_pop({a}) * var_pop({b}))), NULL)"
         return {"population_a": f"'{a}'", "population_b": f"'{b}'", "n": "count(*)", name: correlation}
 
     return aggregate_to_rows(rows, ["response"], [pair(a, b) for a, b in combinations(POPULATIONS, 2)])
@@ -118,7 +119,9 @@ def correlations(percentages: DataFrame) -> DataFrame:
     """Pearson and Spearman correlations of every two populations within each response."""
     rows = checkpoint(percentages.select("treatment_id", "response", *POPULATIONS))
     ranked = mean_ranks(_grouped_values(rows, "treatment_id"), ["group"], "value", "treatment_id", "mean_rank")
-    ranks = ranked.groupBy("treatment_id", F.expr(_GROUP_RESPONSE)).agg(
+    # A sample's five ranks lie in different tasks, so aggregating before the shuffle would merge nothing.
+    by_sample = ranked.drop("value").repartition("treatment_id").groupBy("treatment_id", F.expr(_GROUP_RESPONSE))
+    ranks = by_sample.agg(
         *per_population(lambda name: f"max(mean_rank) FILTER (WHERE abs(group) = {POPULATIONS.index(name) + 1})")
     )
     pearson, spearman = _pairwise_correlations(rows, "pearson"), _pairwise_correlations(ranks, "spearman")

@@ -34,8 +34,8 @@ def audit_study(tables: Tables) -> None:
     for name, key in PRIMARY_KEYS.items():
         violations[f"null in {name}"] = rows_with_nulls(tables[name])
         violations[f"repeated {name}.{key}"] = repeated_keys(tables[name], key)
-    references = union_all(tables[name].select("subject_id") for name in ("patients", "treatments"))
-    violations["subject without a project"] = orphans(references, tables["projects"], "subject_id")
+    subjects = union_all(tables[name].select("subject_id") for name in ("patients", "treatments"))
+    violations["subject without a project"] = orphans(subjects, tables["projects"], "subject_id")
 
     named = union_all(rows.select(F.lit(kind).alias("kind")) for kind, rows in violations.items())
     if found := sorted(named.groupBy("kind").count().collect()):

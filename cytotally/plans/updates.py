@@ -10,7 +10,7 @@ from cytotally.plans.loading import as_table, assign_ids
 from cytotally.schema import SAMPLE_KEY, UNKNOWN_RESPONSE
 from cytotally.sources.store import FILE_NAME, Changes, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, measure
+from cytotally.workspace import Measured, checkpoint, measure
 
 # Which export row each appended sample came from.
 _LINEAGE = "export_id string, treatment_id bigint, source_order bigint, subject_id string, sample string"
@@ -39,6 +39,15 @@ def append(store: TableStore, export: DataFrame) -> DataFrame:
     return store.read("appended", _LINEAGE).filter(F.col("export_id") == export_id).drop("export_id")
 
 
+def _with_stored_versions(samples: DataFrame, subjects: Measured, treatments: DataFrame) -> DataFrame:
+    """Add each sample's lowest stored ``treatment_id`` and the ``files`` with its stored rows; null if it is new."""
+    stored = attach(treatments.withColumn("file", F.col(FILE_NAME)), subjects, on="subject_id", how="semi")
+    versions = stored.groupBy(*SAMPLE_KEY).agg(
+        F.min("treatment_id").alias("treatment_id"), F.collect_set("file").alias("files")
+    )
+    return samples.join(versions, list(SAMPLE_KEY), "left")
+
+
 def merge(store: TableStore, export: DataFrame) -> DataFrame:
     """Upsert an export's subjects, and its last good row for each subject and sample.
 
@@ -46,34 +55,29 @@ def merge(store: TableStore, export: DataFrame) -> DataFrame:
     Of the samples, only the files that hold a replaced row are rewritten. Returns the ``treatment_id`` and
     ``action`` (``replaced`` or ``inserted``) of every row taken from the export.
     """
-    study, pair = Study(store.read), list(SAMPLE_KEY)
-    screened = screen_export(export)
-    latest = checkpoint(keep_last(screened.samples, pair, ["source_order"]))
-
-    stored = study.treatments.withColumn("file", F.col(FILE_NAME))
-    outdated = attach(stored, measure(latest.select(*pair)), on=pair, how="semi")
-    outdated = measure(outdated.select(*pair, "treatment_id", "file"), files="collect_set(file)")
-    touched_files = outdated.figures["files"]
-    neighbours = stored.filter(F.col("file").isin(touched_files))
-    survivors = attach(neighbours, outdated.select("treatment_id"), on="treatment_id", how="anti")
-
-    reused_ids = outdated.rows.groupBy(*pair).agg(F.min("treatment_id").alias("treatment_id"))
-    samples = checkpoint(latest.join(reused_ids, pair, "left"))
-    patient_ids = study.patients.select("subject_id", "patient_id")
-    subjects = checkpoint(screened.subjects.join(patient_ids, "subject_id", "left"))
-    known_patients, replaced = subjects.filter("patient_id IS NOT NULL"), samples.filter("treatment_id IS NOT NULL")
+    study, screened = Study(store.read), screen_export(export)
+    subjects = measure(screened.subjects.join(study.patients.select("subject_id", "patient_id"), "subject_id", "left"))
+    subject_ids = subjects.select("subject_id")
+    latest = keep_last(screened.samples, SAMPLE_KEY, ["source_order"])
+    samples = checkpoint(_with_stored_versions(latest, subject_ids, study.treatments))
+
+    known_patients = subjects.rows.filter("patient_id IS NOT NULL")
+    replaced = samples.filter("treatment_id IS NOT NULL")
     new_patients, inserted = assign_ids(
-        subjects.filter("patient_id IS NULL"), samples.filter("treatment_id IS NULL"), after=study
+        subjects.rows.filter("patient_id IS NULL"), samples.filter("treatment_id IS NULL"), after=study
     )
+    touched_files = [name for (name,) in replaced.select(F.explode("files")).distinct().collect()]
+    in_touched_files = study.treatments.filter(F.col(FILE_NAME).isin(touched_files))
+    survivors = attach(in_touched_files, measure(replaced.select(*SAMPLE_KEY)), on=SAMPLE_KEY, how="anti")
 
-    def others(table: DataFrame) -> DataFrame:
-        return table.join(subjects, "subject_id", "anti")
+    def of_other_subjects(table: DataFrame) -> DataFrame:
+        return attach(table, subject_ids, on="subject_id", how="anti")
 
     quarantine = {} if store.has_applied(screened.export_id) else {"quarantine": screened.quarantine}
     changes = Changes(
         replace={
-            "projects": as_table("projects", others(study.projects), subjects),
-            "patients": as_table("patients", others(study.patients), known_patients, new_patients),
+            "projects": as_table("projects", of_other_subjects(study.projects), subjects.rows),
+            "patients": as_table("patients", of_other_subjects(study.patients), known_patients, new_patients),
         },
         append={"treatments": as_table("treatments", survivors, replaced, inserted), **quarantine},
         retire={"treatments": touched_files},

@@ -124,6 +124,11 @@ class TableStore:
             tables[name] = replace(tables[name], retired=[*tables[name].retired, *file_names])
         self._publish(tables, {**self._applied, **(applied or {})})
 
+    def compact(self) -> None:
+        """Rewrite each table that appends and merges have spread over several folders into one."""
+        scattered = [name for name, files in self.tables.items() if len(files.paths) > 1]
+        self.commit(Changes(replace={name: self.read(name).hint("rebalance") for name in scattered}))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Their owner may delete them once no job reads or writes them."""
         data = f"{self.location}/data"

@@ -146,8 +146,14 @@ def test_tests_are_undefined_when_nothing_varies(spark):
     profiles = profiles_of(spark, [[20] * 5] * 4, ["yes", "yes", "no", "no"])
     assert_same_rows(significance.welch_test(profiles), [(name, 2, 2, 0.0, None, None, None) for name in NAMES])
     assert_same_rows(significance.rank_test(profiles), [(name, 2, 2, 2.0, 0.5, None, None) for name in NAMES])
-    correlations = distribution.correlations(profiles.withColumnRenamed("subject_id", "treatment_id"))
-    assert rows_of(correlations.select("n", "pearson", "spearman")) == [(2, None, None)] * 20
+
+
+def test_a_constant_has_no_correlation_despite_rounding_between_partitions(cluster_like):
+    constants = (f"100.0D / {divisor} AS {name}" for name, divisor in zip(NAMES[1:], (3, 7, 11, 13)))
+    rows = cluster_like.range(0, 245, 1, 5).selectExpr(
+        "id AS treatment_id", "'yes' AS response", "DOUBLE(id) AS b_cell", *constants
+    )
+    assert rows_of(distribution.correlations(rows).select("n", "pearson", "spearman")) == [(245, None, None)] * 10
 
 
 def test_sketched_quartiles_keep_their_rank_error_once_sketches_are_full(spark):

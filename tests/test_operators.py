@@ -103,7 +103,7 @@ def test_quantiles_are_exact_after_several_refinements(spark, method):
     groups, probabilities = difficult_groups(), {"least": 0, "low": 0.025, "q1": 0.25, "median": 0.5, "most": 1}
     table = [(number, value, -value) for number, values in enumerate(groups) for value in values] + [(0, None, None)]
     rows = local_table(spark, table, "number int, x double, y double")
-    found = sorted(exact_quantiles(rows, ["number"], ["x", "y"], probabilities, method, buckets=16).collect())
+    found = sorted(exact_quantiles(rows, ["number"], ["x", "y"], probabilities, method, buckets=4).collect())
     for row, values in zip(found, groups, strict=True):
         for quantiles, column in ((row.x, values), (row.y, -values)):
             expected = np.quantile(column, list(probabilities.values()), method=method)

@@ -173,6 +173,19 @@ def test_a_merge_rewrites_only_touched_files_and_is_repeatable(spark, store):
     assert bystander_file() == untouched
 
 
+def test_compaction_keeps_rows_and_memory_but_frees_folders(spark, store):
+    added = (30, "s2", "t9", "tumor", 7, 1, 1, 1, 1, 1)
+    changes = Changes(
+        append={"treatments": local_table(spark, [added], SCHEMAS["treatments"])},
+        retire={"treatments": ["treatments.parquet"]},
+    )
+    store.commit(changes, applied={"export": 0})
+    appended_folder = store.folders("treatments")[-1]
+    store.compact()
+    assert contents(store) == {**STUDY, "treatments": [added]}
+    assert store.unused_folders() == [appended_folder] and reopened(store).has_applied("export")
+
+
 def test_a_backfill_changes_only_unknown_responses_and_only_once(spark, store):
     export = export_of(spark, [*CLEAN, "old,s2,healthy,30,M,none,yes,t2,PBMC,0,7,7,7,7,7"])
     updates.backfill(store, export)
