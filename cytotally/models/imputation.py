@@ -1,13 +1,18 @@
 """The responder comparison at planned visits, with missed visits filled in by multiple imputation.
 
 Within a response group, a subject's percentages at all visits are taken as jointly normal and as missing at random:
-drop-out may depend on what was seen earlier or later. Each imputation fits that distribution by EM to its own
-bootstrap weighting of the subjects (Honaker and King, 2010) and draws the missed visits given the attended ones.
-The results are combined by the rules of Rubin (1987). Two passes over the subjects serve all imputations.
+drop-out may depend on what was seen earlier or later. Each imputation fits that distribution to its own bootstrap
+weighting of the subjects (Honaker and King, 2010) and draws the missed visits given the attended ones. The results
+are combined by the rules of Rubin (1987).
+
+Two passes over the subjects serve all imputations: one sums up what the fit needs, and one fills in visits and sums
+up the completed groups. Neither repeats a subject's row per imputation.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +21,9 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.probability import student_p_value
 from cytotally.functions.sql import array_of, expressions
+from cytotally.models.normal import Normal, Pattern, fit_normal
 from cytotally.models.randomness import normals, uniforms
-from cytotally.plans.comparison import by_side
+from cytotally.plans.comparison import by_side, with_mean_difference
 from cytotally.plans.longitudinal import visit_column
 from cytotally.schema import POPULATIONS
 from cytotally.session import ship_with_tasks
@@ -26,158 +32,145 @@ from cytotally.workspace import checkpoint
 ship_with_tasks(__name__)
 
 # The last percentage is 100 less the others, so filled-in visits add up as measured ones do.
-_FREE = len(POPULATIONS) - 1
-_EM_STEPS = 500
-_EM_CONVERGED = 1e-4
-_PLACES = ("responds", "imputation", "visit", "position")
-_FIGURES = ("n", "total", "squares", "measured", "measured_total")
+_MODELLED = POPULATIONS[:-1]
+
+
+class _Alike(NamedTuple):
+    """Subjects with the same response and attended visits, as their random ``keys`` and their ``vectors``."""
+
+    response: str
+    attended: int
+    keys: np.ndarray
+    vectors: np.ndarray
 
-# Means and covariance matrices, with one entry per imputation along the first axis.
-Normal = tuple[np.ndarray, np.ndarray]
 
+def _as_vectors(visits: DataFrame, days: Sequence[int], seed: int) -> DataFrame:
+    """Per subject: a bit for each visit that it ``attended``, and its percentages at all visits as one ``vector``."""
+    columns = [visit_column(day) for day in days]
+    return visits.select(
+        "response",
+        *expressions(
+            attended=" + ".join(f"IF({visit} IS NULL, 0, {1 << bit}L)" for bit, visit in enumerate(columns)),
+            key=f"xxhash64({seed}, subject_id)",
+            vector=array_of(f"coalesce({visit}.{name}, 0)" for visit in columns for name in _MODELLED),
+        ),
+    )
 
-def _seen(attended: int, visits: int) -> np.ndarray:
-    """Which entries of a subject's vector were measured, from its bit mask of attended visits."""
-    return np.repeat([bool(attended >> visit & 1) for visit in range(visits)], _FREE)
 
+def _attendance(attended: int, days: Sequence[int]) -> np.ndarray:
+    return np.array([bool(attended >> bit & 1) for bit in range(len(days))])
 
-def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of subjects with the same response and attended visits, with their random keys and vectors."""
+
+def _alike_subjects(batches: Iterator[pa.RecordBatch]) -> Iterator[_Alike]:
     for batch in batches:
-        kinds = 2 * batch["attended"].to_numpy() + batch["responds"].to_numpy()
-        vectors = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-        for kind in np.unique(kinds).tolist():
-            yield kind % 2, kind // 2, batch["key"].to_numpy()[kinds == kind], vectors[kinds == kind]
+        keys, vectors = batch["key"].to_numpy(), batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        kinds = batch.select(["response", "attended"]).to_pandas().groupby(["response", "attended"])
+        for (response, attended), rows in kinds.indices.items():
+            yield _Alike(response, int(attended), keys[rows], vectors[rows])
 
 
-def _cross_products(subjects: DataFrame, visits: int, imputations: int) -> dict[int, dict[int, np.ndarray]]:
-    """By response and attended visits: each imputation's weighted cross products of ``[1, vector]``."""
+def _fit_models(subjects: DataFrame, days: Sequence[int], imputations: int) -> dict[str, Normal]:
+    """Per response, one distribution for each imputation. What is collected depends only on the number of visits."""
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
-        for responds, attended, keys, vectors in _patterns(batches):
-            rows = np.column_stack([np.ones(len(vectors)), vectors])
-            weights = -np.log(uniforms(keys, imputations))
-            sums[responds, attended] += np.stack([(rows.T * weight) @ rows for weight in weights.T])
-        for (responds, attended), summed in sums.items():
-            yield pa.record_batch({"responds": [responds], "attended": [attended], "products": [summed.ravel()]})
-
-    partial = subjects.mapInArrow(accumulate, "responds bigint, attended bigint, products array<double>")
-    entries = partial.select("responds", "attended", F.posexplode_outer("products")).filter("col != 0")
-    totals = entries.groupBy("responds", "attended", "pos").agg(F.expr("sum(col) AS total")).toArrow().to_pandas()
-    side = 1 + visits * _FREE
-    products = defaultdict(dict)
-    for (responds, attended), own in totals.groupby(["responds", "attended"]):
-        products[responds][attended] = np.zeros((imputations, side, side))
-        products[responds][attended].flat[own["pos"].to_numpy()] = own["total"].to_numpy()
-    return products
-
-
-def _regression(model: Normal, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The map from ``[1, vector]``, zero where unseen, to the expected full vector, and the covariance about it."""
-    mean, covariance = model
-    slopes = np.zeros_like(covariance)
-    slopes[:, seen] = np.linalg.solve(covariance[:, seen][:, :, seen], covariance[:, seen])
-    offsets = mean[:, None] - mean[:, None] @ slopes
-    return np.concatenate([offsets, slopes], axis=1), covariance - covariance @ slopes
-
-
-def _fit_normal(products: dict[int, np.ndarray], visits: int) -> Normal:
-    """EM for all imputations at once. One subject's worth of prior keeps a small group's covariance regular."""
-    pooled = sum(products.values())
-    weight = pooled[:, 0, 0, None]
-    measured = np.maximum(sum(part[:, 0, 0, None] * _seen(mask, visits) for mask, part in products.items()), 1e-12)
-    mean = pooled[:, 0, 1:] / measured
-    variance = np.maximum(np.diagonal(pooled, axis1=1, axis2=2)[:, 1:] / measured - mean**2, 1e-6)
-    covariance = prior = variance[:, None] * np.eye(visits * _FREE)
-
-    for _ in range(_EM_STEPS):
-        first = second = 0.0
-        for attended, part in products.items():
-            expected, unknown = _regression((mean, covariance), _seen(attended, visits))
-            completed = part @ expected
-            first += completed[:, 0]
-            second += expected.mT @ completed + part[:, :1, :1] * unknown
-        earlier_mean, earlier_covariance = mean, covariance
-        mean = first / weight
-        covariance = ((second + second.mT) / 2 - first[:, :, None] * mean[:, None] + prior) / (weight[:, None] + 1)
-        if max(np.abs(mean - earlier_mean).max(), np.abs(covariance - earlier_covariance).max()) < _EM_CONVERGED:
-            break
-    return mean, covariance
-
-
-def _complete(model: Normal, seen: np.ndarray, keys: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """All percentages by imputation, subject, visit and population, the unseen ones drawn from the model."""
-    expected, unknown = _regression(model, seen)
-    imputations = len(expected)
-    filled = np.tile(vectors, (imputations, 1, 1))
-    if not seen.all():
-        noise = normals(~keys, imputations * (~seen).sum()).reshape(len(keys), imputations, -1).swapaxes(0, 1)
-        centre = expected[:, :1, ~seen] + vectors @ expected[:, 1:, ~seen]
-        filled[:, :, ~seen] = centre + noise @ np.linalg.cholesky(unknown[:, ~seen][:, :, ~seen]).mT
-    free = filled.reshape(imputations, len(keys), -1, _FREE)
-    return np.concatenate([free, 100 - free.sum(axis=3, keepdims=True)], axis=3)
+        for alike in _alike_subjects(batches):
+            rows = np.column_stack([np.ones(len(alike.keys)), alike.vectors])
+            weightings = -np.log(uniforms(alike.keys, imputations)).T
+            sums[alike.response, alike.attended] += np.stack([(rows.T * weights) @ rows for weights in weightings])
+        for (response, attended), products in sums.items():
+            yield pa.record_batch({"response": [response], "attended": [attended], "products": [products.ravel()]})
+
+    totals = (
+        subjects.mapInArrow(cross_products, "response string, attended bigint, products array<double>")
+        .select("response", "attended", F.posexplode_outer("products").alias("place", "product"))
+        .filter("product != 0")
+        .groupBy("response", "attended", "place")
+        .agg(F.sum("product").alias("product"))
+    )
+    size = 1 + len(days) * len(_MODELLED)
+    patterns = defaultdict(list)
+    for (response, attended), entries in totals.toArrow().to_pandas().groupby(["response", "attended"]):
+        products = np.zeros((imputations, size, size))
+        products.flat[entries["place"].to_numpy()] = entries["product"].to_numpy()
+        patterns[response].append(Pattern(_attendance(attended, days).repeat(len(_MODELLED)), products))
+    return {response: fit_normal(own) for response, own in patterns.items()}
+
+
+def _fill_in(alike: _Alike, model: Normal, days: Sequence[int]) -> np.ndarray:
+    """All percentages, by subject, imputation, visit and population."""
+    seen = _attendance(alike.attended, days).repeat(len(_MODELLED))
+    subjects, imputations, unseen = len(alike.keys), len(model.mean), int((~seen).sum())
+    # Inverted keys give draws that are independent of the subjects' bootstrap weights.
+    noise = normals(~alike.keys, imputations * unseen).reshape(subjects, imputations, unseen)
+    completed = model.complete(alike.vectors, seen, noise.swapaxes(0, 1)).swapaxes(0, 1)
+    modelled = completed.reshape(subjects, imputations, len(days), len(_MODELLED))
+    return np.concatenate([modelled, 100 - modelled.sum(axis=-1, keepdims=True)], axis=-1)
 
 
 def _completed_groups(
-    subjects: DataFrame, models: dict[int, Normal], days: Sequence[int], imputations: int
+    subjects: DataFrame, models: Mapping[str, Normal], days: Sequence[int], imputations: int
 ) -> DataFrame:
-    """Per imputation, day, population and response: the ``mean`` of all subjects and that mean's ``variance``."""
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_FIGURES), 2, imputations, len(days), _FREE + 1))
-        for responds, attended, keys, vectors in _patterns(batches):
-            seen = _seen(attended, len(days))
-            values = _complete(models[responds], seen, keys, vectors)
-            n, total, measured = len(keys), values.sum(axis=1), seen[::_FREE, None]
-            for figure, part in zip(sums, (n, total, (values**2).sum(axis=1), n * measured, total * measured)):
-                figure[responds] += part
-        places = np.indices(sums.shape[1:]).reshape(len(_PLACES), -1)
-        yield pa.record_batch([*places, *sums.reshape(len(_FIGURES), -1)], [*_PLACES, *_FIGURES])
-
-    schema = ", ".join([*(f"{name} bigint" for name in _PLACES), *(f"{name} double" for name in _FIGURES)])
-    keys = expressions(
-        day=f"BIGINT({array_of(map(str, days))}[visit])",
-        population=f"array{POPULATIONS}[position]",
-        response="IF(responds = 1, 'yes', 'no')",
-    )
-    figures = expressions(
-        n="CAST(sum(n) AS BIGINT)",
-        measured="CAST(sum(measured) AS BIGINT)",
-        observed="try_divide(sum(measured_total), sum(measured))",
-        mean="IF(sum(measured) < 2, NULL, sum(total) / sum(n))",
-        variance="try_divide(greatest(sum(n) * sum(squares) - pow(sum(total), 2), 0), pow(sum(n), 2) * (sum(n) - 1))",
+    """Per response, imputation, day and population: the ``mean`` of all subjects and that mean's ``variance``."""
+    keys = {"response": "string", "imputation": "bigint", "day": "bigint", "population": "string"}
+    figures = ("n", "total", "squares", "measured", "measured_total")
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for alike in _alike_subjects(batches):
+            values = _fill_in(alike, models[alike.response], days)
+            n, total, measured = len(values), values.sum(axis=0), _attendance(alike.attended, days)[:, None]
+            parts = np.broadcast_arrays(n, total, (values**2).sum(axis=0), n * measured, total * measured)
+            sums[alike.response] += np.reshape(parts, (len(figures), -1))
+        for response, columns in sums.items():
+            labels = zip(*product([response], range(imputations), days, POPULATIONS))
+            yield pa.record_batch([*map(list, labels), *columns], [*keys, *figures])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in (keys | dict.fromkeys(figures, "double")).items())
+    scatter = "greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0)"
+    return (
+        subjects.mapInArrow(sum_up, schema)
+        .groupBy(*keys)
+        .agg(
+            *expressions(
+                n="BIGINT(sum(n))",
+                imputed="BIGINT(sum(n) - sum(measured))",
+                observed="try_divide(sum(measured_total), sum(measured))",
+                mean="IF(sum(measured) < 2, NULL, sum(total) / sum(n))",
+                variance=f"try_divide({scatter}, sum(n) * (sum(n) - 1))",
+            )
+        )
     )
-    return subjects.mapInArrow(accumulate, schema).groupBy("imputation", *keys).agg(*figures)
 
 
 def _pool(groups: DataFrame, imputations: int) -> DataFrame:
     """Rubin's rules: a gap's variance is its mean ``sampling`` variance plus the variance owed to ``imputing``."""
-    sides = by_side(**{name: f"max({name})" for name in ("n", "measured", "observed", "mean", "variance")})
-    gap = "responder_mean - non_responder_mean"
-    figures = expressions(
-        responders="max(responder_n)",
-        non_responders="max(non_responder_n)",
-        imputed_responders="max(responder_n - responder_measured)",
-        imputed_non_responders="max(non_responder_n - non_responder_measured)",
-        observed_difference="max(responder_observed - non_responder_observed)",
-        responder_mean="avg(responder_mean)",
-        non_responder_mean="avg(non_responder_mean)",
-        mean_difference=f"avg({gap})",
-        sampling="avg(responder_variance + non_responder_variance)",
-        imputing=f"(1 + 1 / {imputations}) * var_samp({gap})",
+    sides = by_side(**{name: f"max({name})" for name in ("n", "imputed", "observed", "mean", "variance")})
+    compared = with_mean_difference(groups.groupBy("day", "population", "imputation").agg(*expressions(**sides)))
+    pooled = compared.groupBy("day", "population").agg(
+        *expressions(
+            responders="coalesce(max(responder_n), 0)",
+            non_responders="coalesce(max(non_responder_n), 0)",
+            imputed_responders="coalesce(max(responder_imputed), 0)",
+            imputed_non_responders="coalesce(max(non_responder_imputed), 0)",
+            observed_difference="max(responder_observed - non_responder_observed)",
+            responder_mean="avg(responder_mean)",
+            non_responder_mean="avg(non_responder_mean)",
+            mean_difference="avg(mean_difference)",
+            sampling="avg(responder_variance + non_responder_variance)",
+            imputing=f"(1 + 1 / {imputations}) * var_samp(mean_difference)",
+        )
     )
-    compared = groups.groupBy("day", "population", "imputation").agg(*expressions(**sides))
     # Degrees of freedom for small samples after Barnard and Rubin (1999).
-    complete = "(responders + non_responders - 2.0D)"
-    observed = f"{complete} * ({complete} + 1) / ({complete} + 3) * (1 - missing_information)"
-    pooled = compared.groupBy("day", "population").agg(*figures).selectExpr(
+    complete_df = "(responders + non_responders - 2.0D)"
+    observed_df = f"{complete_df} * ({complete_df} + 1) / ({complete_df} + 3) * (1 - missing_information)"
+    tested = pooled.selectExpr(
         "* EXCEPT (sampling, imputing)",
         "sqrt(sampling + imputing) AS standard_error",
         "try_divide(imputing, sampling + imputing) AS missing_information",
-        f"try_divide(1, pow(missing_information, 2) / {imputations - 1} + try_divide(1, {observed})) AS df",
+        f"try_divide(1, pow(missing_information, 2) / {imputations - 1} + try_divide(1, {observed_df})) AS df",
     )
-    return pooled.withColumn("p_value", student_p_value("try_divide(mean_difference, standard_error)", "df"))
+    return tested.withColumn("p_value", student_p_value("try_divide(mean_difference, standard_error)", "df"))
 
 
 def compare_imputed(visits: DataFrame, days: Sequence[int], imputations: int = 20, seed: int = 0) -> DataFrame:
@@ -189,17 +182,6 @@ def compare_imputed(visits: DataFrame, days: Sequence[int], imputations: int = 2
     """
     if imputations < 2:
         raise ValueError("Multiple imputation needs at least two imputations.")
-    columns = [visit_column(day) for day in days]
-    attended = " + ".join(f"IF({name} IS NULL, 0, {1 << bit}L)" for bit, name in enumerate(columns))
-    vector = array_of(f"coalesce({name}.{part}, 0)" for name in columns for part in POPULATIONS[:_FREE])
-    subjects = checkpoint(
-        visits.selectExpr(
-            f"xxhash64({seed}, subject_id) AS key",
-            "IF(response = 'yes', 1, 0) AS responds",
-            f"{attended} AS attended",
-            f"{vector} AS vector",
-        )
-    )
-    products = _cross_products(subjects, len(days), imputations)
-    models = {responds: _fit_normal(parts, len(days)) for responds, parts in products.items()}
+    subjects = checkpoint(_as_vectors(visits, days, seed))
+    models = _fit_models(subjects, days, imputations)
     return _pool(_completed_groups(subjects, models, days, imputations), imputations)

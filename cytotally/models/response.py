@@ -30,7 +30,8 @@ _LOGIT = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(_I
 _LOSS = "greatest(logit, 0) - label * logit + log1p(exp(-abs(logit)))"
 _UPPER = np.triu_indices(len(TERMS))
 _MAX_PASSES = 200
-_CONVERGED = 1e-7
+# The last step is the one that promises to lower the objective by less than this share.
+_CONVERGED = 1e-10
 
 
 class Variant(NamedTuple):
@@ -68,7 +69,7 @@ class _Newton:
         slope = np.array(gradient) + self._ridge * self.weights
         step = np.linalg.solve(hessian + np.diag(self._ridge), slope)
         self.weights = self.weights - step
-        self.converged = slope @ step < _CONVERGED
+        self.converged = slope @ step < _CONVERGED * objective
 
 
 class Trainer:

@@ -107,6 +107,16 @@ def _feed(rng: random.Random) -> list[tuple]:
     return messages + rng.choices(messages, k=60)
 
 
+def sparse_tables(non_responder_counts: tuple) -> dict[str, list[tuple]]:
+    """A study too small for most statistics: one sample each of a responder, a non-responder and an unknown."""
+    subjects = {"yes": (1, 2, 3, 4, 5), "no": non_responder_counts, "unknown": (1, 1, 1, 1, 1)}
+    return {
+        "projects": [(name, f"project {name}") for name in subjects],
+        "patients": [(i, name, "melanoma", 50 + i, "M", "miraclib", name) for i, name in enumerate(subjects)],
+        "treatments": [(i, name, "tube", "PBMC", 0, *counts) for i, (name, counts) in enumerate(subjects.items())],
+    }
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table: hot and orphaned subjects, zero and negative totals, ties, copies and broken text."""
     rng = random.Random(seed)

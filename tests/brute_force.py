@@ -98,7 +98,8 @@ def trimmed_means(folder: str) -> Iterator[tuple]:
     for response, rows in percentages(folder, LABELLED).groupby("response"):
         for name in NAMES:
             kept, steps = trim(rows[name].to_numpy())
-            yield name, response, len(kept), len(rows) - len(kept), steps, kept.mean(), kept.std(ddof=1)
+            std = kept.std(ddof=1) if len(kept) > 1 else None
+            yield name, response, len(kept), len(rows) - len(kept), steps, kept.mean(), std
 
 
 def _design(subjects: pd.DataFrame) -> np.ndarray:
@@ -129,6 +130,8 @@ def held_out_losses(folder: str) -> Iterator[tuple]:
     folds = subjects.project.map({project: place % 5 for place, project in enumerate(sorted(set(subjects.project)))})
     for fold, test in subjects.groupby(folds):
         train = subjects[folds != fold]
+        if train.response.nunique() < 2:
+            continue
         for penalty in (1, 100, 10_000):
             margins = _design(test) @ logistic_fit(train, penalty) * np.where(test.response == "yes", 1, -1)
             yield penalty, fold, len(train), len(test), np.logaddexp(0, -margins).mean()
@@ -139,7 +142,7 @@ def components(folder: str) -> Iterator[tuple]:
     if len(values) > 1:
         _, singular, axes = np.linalg.svd(values - values.mean(axis=0), full_matrices=False)
         variances = singular**2 / (len(values) - 1)
-        for number, variance, axis in zip(range(1, 5), variances, axes):
+        for number, variance, axis in zip(range(1, 5), variances[variances > 1e-9], axes):
             yield number, variance, variance / variances.sum(), *(axis * np.sign(max(axis, key=abs)))
 
 
@@ -188,7 +191,7 @@ def _mixed_model(rows: pd.DataFrame, name: str) -> tuple:
 
 def mixed_models(folder: str) -> list[tuple]:
     rows = percentages(folder, f"{LABELLED} AND day >= 0")
-    return [_mixed_model(rows, name) for name in NAMES if len(rows)]
+    return [_mixed_model(rows, name) for name in NAMES if rows.subject_id.duplicated().any()]
 
 
 def best_kmeans_cost(points: np.ndarray, k: int) -> float:

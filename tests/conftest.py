@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cytotally.session import create_session
-from tests.awkward_study import awkward_tables
+from tests.awkward_study import awkward_tables, sparse_tables
 from tests.support import cluster_like_session, write_tables
 
 
@@ -47,6 +47,16 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def one_each(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("one_each"), sparse_tables((5, 4, 3, 2, 2)))
+
+
+@pytest.fixture(scope="session")
+def one_sided(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("one_sided"), sparse_tables((0, 0, 0, 0, 0)))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,4 +1,4 @@
-"""Sketched, resampled and learnt results keep their error bounds on realistic, awkward and empty data."""
+"""Sketched, resampled and learnt results keep their error bounds on realistic, awkward, tiny and empty data."""
 
 import math
 
@@ -42,19 +42,24 @@ def check_distinct_counts(result, folder):
         assert (abs(both[name] - both[f"true_{name}"]) <= np.maximum(2, 0.05 * both[f"true_{name}"])).all()
 
 
+def standard_error(values):
+    return values.std(ddof=1) / math.sqrt(len(values)) if len(values) > 1 else 0.0
+
+
 def check_bootstrap_intervals(result, folder):
     subjects = brute_force.profiles(folder, LABELLED)
-    assert list(result.population) == (NAMES if len(subjects) else [])
+    assert list(result.population) == (NAMES if subjects.response.nunique() == 2 else [])
     for row in result.itertuples():
         yes, no = brute_force.sides(subjects, row.population)
-        gap, error = yes.mean() - no.mean(), math.sqrt(yes.var(ddof=1) / len(yes) + no.var(ddof=1) / len(no))
+        gap, error = yes.mean() - no.mean(), math.hypot(standard_error(yes), standard_error(no))
         assert (row.responders, row.non_responders, row.mean_difference) == (len(yes), len(no), pytest.approx(gap))
-        assert [row.ci_low, row.ci_high] == pytest.approx([gap - 1.96 * error, gap + 1.96 * error], abs=0.5 * error)
+        normal_interval = pytest.approx([gap - 1.96 * error, gap + 1.96 * error], abs=0.5 * error, rel=1e-12)
+        assert [row.ci_low, row.ci_high] == normal_interval
 
 
 def check_permutation_p_values(result, folder):
     subjects = brute_force.profiles(folder, LABELLED)
-    if subjects.empty:
+    if subjects.response.nunique() < 2:
         assert result.empty
         return
     responds = (subjects.response == "yes").to_numpy()
@@ -76,8 +81,10 @@ def area_under_curve(scored):
 def check_held_out_predictions(result, folder):
     subjects = brute_force.profiles(folder, f"{TREATED} AND day = 0")
     assert dict(zip(result.subject_id, result.response)) == subjects.response.to_dict()
-    assert result.probability.between(0, 1).all()
     labelled = subjects[subjects.response.isin(["yes", "no"])]
+    assert result.probability.dropna().between(0, 1).all()
+    # Without its own response, each of just two labelled subjects has only one label to learn from.
+    assert result.probability.notna().all() or len(labelled) <= 2
     if len(labelled) >= 500:
         plain = labelled.assign(probability=brute_force.chances(labelled, brute_force.logistic_fit(labelled, 0)))
         assert area_under_curve(result) >= area_under_curve(plain) - 0.03
@@ -90,12 +97,12 @@ def check_clusters(result, folder):
     assert_same_rows(result[["subject_id", *NAMES]].itertuples(index=False), subjects[NAMES].itertuples())
     if subjects.empty:
         return
-    sizes = result.groupby("cluster").size()
-    assert list(sizes.index) == [0, 1, 2, 3] and sizes.is_monotonic_decreasing
+    k, sizes = min(4, len(subjects.drop_duplicates(NAMES))), result.groupby("cluster").size()
+    assert list(sizes.index) == list(range(k)) and sizes.is_monotonic_decreasing
     points, centres = result[NAMES].to_numpy(), result.groupby("cluster")[NAMES].mean().to_numpy()
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == result.cluster) >= 0.99
-    assert np.choose(result.cluster, distances.T).sum() <= 1.1 * brute_force.best_kmeans_cost(points, 4)
+    assert np.choose(result.cluster, distances.T).sum() <= 1.1 * brute_force.best_kmeans_cost(points, k)
 
 
 def check_imputed_visits(result, folder):
@@ -109,9 +116,12 @@ def check_imputed_visits(result, folder):
         yes, no = brute_force.sides(visits[visits.population == row.population], f"day_{row.day}")
         assert (row.responders, row.non_responders) == (len(yes), len(no))
         assert (row.imputed_responders, row.imputed_non_responders) == (np.isnan(yes).sum(), np.isnan(no).sum())
+        if min(np.isfinite(yes).sum(), np.isfinite(no).sum()) < 2:
+            assert pd.isna([row.mean_difference, row.standard_error, row.p_value]).all()
+            continue
         assert row.observed_difference == pytest.approx(np.nanmean(yes) - np.nanmean(no))
         assert row.standard_error > 0 and 0 <= row.missing_information < 1 and 0 <= row.p_value <= 1
-    assert np.allclose(result.groupby("day").responder_mean.sum(), 100)
+    assert np.allclose(result.dropna(subset="responder_mean").groupby("day").responder_mean.sum(), 100)
 
 
 def export_profiles(folder, where):
@@ -158,7 +168,7 @@ def outcomes(request):
     yield from run_selected_cases(request, check)
 
 
-@pytest.mark.parametrize("dataset", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", ["medium", "awkward", "one_each", "one_sided", "empty"])
 @pytest.mark.parametrize("job", CHECKS)
 def test_estimate_keeps_its_bounds(outcomes, job, dataset):
     outcomes[job, dataset].result()

@@ -1,4 +1,4 @@
-"""The exact jobs that SQL cannot state agree with textbook versions on realistic, awkward and empty data."""
+"""The exact jobs that SQL cannot state agree with textbook versions on realistic, awkward, tiny and empty data."""
 
 import pytest
 
@@ -31,7 +31,7 @@ def comparisons(request):
     yield from run_selected_cases(request, compare)
 
 
-@pytest.mark.parametrize("dataset", ["medium", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", ["medium", "awkward", "one_each", "one_sided", "empty"])
 @pytest.mark.parametrize("job", VERSIONS)
 def test_job_matches_brute_force(comparisons, job, dataset):
     comparisons[job, dataset].result()
