@@ -14,7 +14,7 @@ from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows, running_sum
 from cytotally.operators.reshape import aggregate_to_rows, union_all
 from cytotally.plans import exports, faults
-from cytotally.schema import PATIENT_ATTRIBUTES, PRIMARY_KEYS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
+from cytotally.schema import DAY, PATIENT_ATTRIBUTES, PRIMARY_KEYS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
 from cytotally.session import run_together
 from cytotally.sources.csv_exports import FILE_KEY, ExportFolder
 from cytotally.sources.store import Tables, TableStore
@@ -43,8 +43,12 @@ def audit_study(tables: Tables) -> None:
 
 
 def as_table(name: str, *parts: DataFrame) -> DataFrame:
-    """The rows of all ``parts`` with the columns of a stored table, in its order."""
-    return union_all(rows.select(*SCHEMAS[name].names) for rows in parts)
+    """The rows of all ``parts`` as a table stores them.
+
+    Each file of samples is sorted by type and day, so that Parquet's statistics let a cohort's scan skip the others.
+    """
+    rows = union_all(part.select(*SCHEMAS[name].names) for part in parts)
+    return rows.sortWithinPartitions("sample_type", DAY) if name == "treatments" else rows
 
 
 def study_tables(subjects: DataFrame, samples: DataFrame) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """The archive of delivered exports: a table with each file's id, name and whole text."""
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ def _arrow_address(uri: str) -> str:
 def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     """Restore archived deliveries as files named ``<file_id>_<file_name>`` and return the folder.
 
-    The executors write the files. Each appears whole under its final name, so a retried task does no harm.
+    The executors write the files. Each appears whole under its final name and is then left alone, so a retried task
+    or a second run does no harm.
     """
     target = Folder(deliveries.sparkSession, folder)
     target.create()
@@ -27,16 +29,16 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(address)
         for batch in batches:
-            for name, draft, content in zip(*batch.columns):
-                with system.open_output_stream(f"{root}/_{draft}", compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(f"{root}/_{draft}", f"{root}/{name}")
+            for name, content in zip(*batch.columns):
+                path, draft = f"{root}/{name}", f"{root}/_{uuid.uuid4().hex}"
+                if system.get_file_info(path).type == fs.FileType.NotFound:
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(draft, path)
             yield batch.select(["name"])
 
     # A delivered name could point outside the folder, or end like that of a compressed file.
     stem = r"left(regexp_replace(regexp_replace(file_name, r'\.csv\z', ''), '[^A-Za-z0-9_-]', '_'), 100)"
-    files = deliveries.selectExpr(
-        f"concat(file_id, '_', {stem}, '.csv') AS name", "uuid() AS draft", "coalesce(content, '') AS content"
-    )
+    files = deliveries.selectExpr(f"concat(file_id, '_', {stem}, '.csv') AS name", "coalesce(content, '') AS content")
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
     return folder

@@ -54,32 +54,36 @@ def _records(arrived: DataFrame) -> DataFrame:
     return records.unionByName(read_large_exports(arrived.sparkSession, large)) if large else records
 
 
-def _load_records(store: TableStore, records: DataFrame, empty_files: DataFrame) -> Changes:
+def _subject_changes(store: TableStore, samples: DataFrame) -> Changes:
+    """Add the samples' new subjects, and correct those whose attributes came from a file later than these."""
     study, origins = _study(store), store.read("origins", _ORIGINS)
-    verdicts = checkpoint(judge_files(records))
-    samples = accepted_samples(records, verdicts, next_id(study, "treatments"))
     placed = samples.withColumn("origin", F.struct(*FILE_KEY, "record_no"))
-    firsts = first_rows(placed, order="treatment_id", carry=["origin"])
-    firsts, seen = checkpoint_observing(
-        firsts.join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"),
+    subjects, seen = checkpoint_observing(
+        first_rows(placed, order="treatment_id", carry=["origin"])
+        .join(study.patients.select("subject_id", "patient_id"), "subject_id", "left")
+        .join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"),
         corrections="count_if(origin < stored_origin)",
     )
-    unknown = firsts.filter("stored_origin IS NULL")
-    new = number_rows(unknown, ["treatment_id"], "patient_id", next_id(study, "patients"))
-
-    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty_files)}
-    subject_tables = {"projects": study.projects, "patients": study.patients, "origins": origins}
+    new = number_rows(subjects.filter("patient_id IS NULL"), ["treatment_id"], "patient_id", next_id(study, "patients"))
+    stored = {"projects": study.projects, "patients": study.patients, "origins": origins}
+    added = {name: new.select(*rows.columns) for name, rows in stored.items()}
+    added["projects"] = added["projects"].join(study.projects, "subject_id", "anti")
     if not seen["corrections"]:
-        return Changes(append=appended | {name: new.select(*rows.columns) for name, rows in subject_tables.items()})
+        return Changes(append=added)
 
-    patient_ids = study.patients.select("subject_id", "patient_id")
-    corrected = firsts.filter("origin < stored_origin").join(patient_ids, "subject_id")
+    def upserted(name: str) -> DataFrame:
+        corrected = subjects.filter("origin < stored_origin").select(*stored[name].columns)
+        return union_all([added[name], corrected, stored[name].join(corrected, "subject_id", "anti")])
 
-    def upserted(stored: DataFrame) -> DataFrame:
-        kept = stored.join(corrected, "subject_id", "anti")
-        return union_all(rows.select(*stored.columns) for rows in (kept, corrected, new))
+    return Changes(replace={name: upserted(name) for name in stored})
 
-    return Changes(replace={name: upserted(rows) for name, rows in subject_tables.items()}, append=appended)
+
+def _load_records(store: TableStore, records: DataFrame, empty_files: DataFrame) -> Changes:
+    verdicts = checkpoint(judge_files(records))
+    samples = accepted_samples(records, verdicts, next_id(_study(store), "treatments"))
+    subjects = _subject_changes(store, samples)
+    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty_files)}
+    return Changes(subjects.replace, {**subjects.append, **appended})
 
 
 def file_loader(
@@ -92,7 +96,8 @@ def file_loader(
     """Load each file that lands in ``folder`` into the store at ``location``, or record it in ``rejected_files``.
 
     Samples and new subjects are appended. The subject tables are rewritten only when a late file precedes the one
-    that a subject's attributes came from. Files must appear whole, for instance by a rename.
+    that a subject's attributes came from; subjects from other loads keep theirs. Files must appear whole, for instance
+    by a rename.
     """
 
     def load(arrived: DataFrame, store: TableStore) -> Changes:
@@ -103,7 +108,7 @@ def file_loader(
     def result() -> DataFrame:
         store = TableStore(spark, location)
         first_files = store.read("origins", _ORIGINS).selectExpr("subject_id", "origin.file_id AS first_file_id")
-        return subject_overview(_study(store)).join(first_files, "subject_id")
+        return subject_overview(_study(store)).join(first_files, "subject_id", "left")
 
     arrivals = _arrivals(spark, folder, files_per_batch, whole_file_bytes)
     return StreamJob(spark, [commit_batches(arrivals, location, load)], result)

@@ -2,7 +2,9 @@
 
 from pyspark.sql.types import StructType
 
+from cytotally.plans.loading import audit_study, load_csv_folder
 from cytotally.sources.store import TableStore
+from cytotally.sources.tables import open_study
 from cytotally.streaming.file_load import file_loader
 from cytotally.streaming.upserts import KeyedTable
 from cytotally.workspace import local_table
@@ -38,3 +40,16 @@ def test_an_earlier_file_that_lands_late_corrects_its_subjects(spark, tmp_path):
     store = TableStore(spark, location)
     assert_same_rows(store.read("rejected_files").select("file_name"), [("3.csv",), ("8.csv",)])
     assert_same_rows(store.read("treatments").select("treatment_id"), zip(range(1, 6)))
+
+
+def test_a_stream_carries_on_from_a_batch_load(spark, tmp_path):
+    record = "\n{},{},melanoma,50,M,miraclib,yes,tube,PBMC,0,1,2,3,4,5"
+    (tmp_path / "first.csv").write_text(HEADER + record.format("loaded", "s1"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    load_csv_folder(store, str(tmp_path / "first.csv"))
+
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "1.csv").write_text(HEADER + record.format("landed", "s1") + record.format("landed", "s2"))
+    subjects = file_loader(spark, str(tmp_path / "landing"), store.location).catch_up()
+    assert_same_rows(subjects.select("patient_id", "project", "sample_count"), [(1, "loaded", 2), (2, "landed", 1)])
+    audit_study(open_study(spark, store.location).tables())
