@@ -9,7 +9,7 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_INTEGER = r"\A *([+-]?[0-9]+)(?:\.0*)? *\z"
+_INTEGER = r"\A *[+-]?[0-9]+(?:\.0*)? *\z"
 
 
 def is_present(column: str) -> str:
@@ -25,4 +25,4 @@ def present_text(column: str) -> Column:
 
 def parse_integer(column: str) -> Column:
     """Text as a 64-bit integer: `` 12``, ``+12`` and ``12.0`` are 12. Fractions are null, never rounded."""
-    return F.expr(f"try_cast(nullif(regexp_extract({column}, r'{_INTEGER}', 1), '') AS BIGINT)")
+    return F.expr(f"IF({column} RLIKE r'{_INTEGER}', try_cast(substring_index({column}, '.', 1) AS BIGINT), NULL)")

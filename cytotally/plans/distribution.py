@@ -17,6 +17,7 @@ from cytotally.operators.joins import attach
 from cytotally.operators.ordering import mean_ranks
 from cytotally.operators.quantiles import exact_quantiles
 from cytotally.operators.reshape import aggregate_to_rows, per_population, stack_populations, unpivot_by_position
+from cytotally.operators.sketches import sketch_parts
 from cytotally.operators.trimming import trimming_limits
 from cytotally.plans.cohorts import EVERYONE, Cohort, cohort_percentages
 from cytotally.plans.comparison import population_position, with_response_labels
@@ -67,7 +68,9 @@ def approximate_boxes(percentages: DataFrame) -> DataFrame:
     Each value enters one sketch; the overall boxes come from merging the projects' sketches.
     """
     by = ["project", "response"]
-    per_project = percentages.groupBy(*by).agg(
+    per_project = sketch_parts(
+        percentages,
+        by,
         F.count("*").alias("n"),
         *per_population(lambda name: f"min({name})", "_min"),
         *per_population(lambda name: f"max({name})", "_max"),

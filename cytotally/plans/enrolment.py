@@ -4,7 +4,7 @@ Samples are reduced to one row per subject before any join. That makes distinct
 subject with very many samples pass through the shuffle as a handful of rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cytotally.functions.categories import is_among, recode
@@ -13,6 +13,7 @@ from cytotally.functions.sql import expressions
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import with_median_share
 from cytotally.operators.reshape import aggregate_to_rows, emit_rows, union_all
+from cytotally.operators.sketches import sketch_parts
 from cytotally.plans.cohorts import EVERYONE, Cohort, cohort_samples, with_cohort_attributes
 from cytotally.schema import DAY, RESPONSE_LABELS, UNKNOWN_RESPONSE
 from cytotally.sources.tables import Study
@@ -22,6 +23,8 @@ BREAKDOWNS = {"project": "sample_count", "response": "subject_count", "sex": "su
 
 # HyperLogLog sketches of 2**14 registers take at most 16 kB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_KEYS = ("project", "sample_type")
+_SKETCHED = {"subjects": "subject_id", "samples": "sample"}
 
 
 def cohort_cells(study: Study, cohort: Cohort) -> DataFrame:
@@ -160,18 +163,20 @@ def retention(study: Study) -> DataFrame:
     return days.withColumns({"remaining_subjects": remaining, "retention": remaining / enrolled}).drop("leaving")
 
 
+def _merge_sketches(groups: GroupedData) -> DataFrame:
+    return groups.agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED))
+
+
 def distinct_sketches(study: Study) -> DataFrame:
     """Per project and sample type: ``row_count``, and combinable sketches of the ``subjects`` and ``samples``."""
-    samples = attach(study.treatments, study.projects, on="subject_id")
     # Values are hashed first because the sketch would skip an empty string.
-    return samples.groupBy("project", "sample_type").agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg(F.xxhash64("subject_id"), _SKETCH_BITS).alias("subjects"),
-        F.hll_sketch_agg(F.xxhash64("sample"), _SKETCH_BITS).alias("samples"),
-    )
+    sketches = [F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name) for name, column in _SKETCHED.items()]
+    samples = attach(study.treatments, study.projects, on="subject_id")
+    parts = sketch_parts(samples, _SKETCH_KEYS, F.count("*").alias("row_count"), *sketches)
+    return _merge_sketches(parts.groupBy(*_SKETCH_KEYS))
 
 
 def combine_sketches(*sketches: DataFrame) -> DataFrame:
     """Estimated distinct counts with all subtotals, from one or more results of :func:`distinct_sketches`."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("subjects", "samples")]
-    return union_all(sketches).cube("project", "sample_type").agg(F.sum("row_count").alias("row_count"), *estimates)
+    merged = _merge_sketches(union_all(sketches).cube(*_SKETCH_KEYS))
+    return merged.withColumns({name: F.hll_sketch_estimate(name) for name in _SKETCHED})

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.composition import percent_of_total, row_total
 from cytotally.functions.sql import Figures, expressions
+from cytotally.operators.joins import attach
 from cytotally.operators.reshape import aggregate_populations, per_population, union_all
-from cytotally.plans.cohorts import EVERYONE, cohort_samples
 from cytotally.plans.comparison import by_side, largest_gap
 from cytotally.schema import DAY, POPULATIONS
 from cytotally.sources.tables import Study
@@ -25,22 +25,15 @@ MAX_DEFINITIONS = 10_000
 # A mask is as many non-negative 64-bit words as the cohorts need.
 _WORD_BITS = 63
 
-# Sample or patient column, by the column of the definitions that restricts it.
-_FILTERS = {
-    "condition": "condition",
-    "treatment": "treatment",
-    "sample_type": "sample_type",
-    DAY: DAY,
-    "sex": "sex",
-    "responses": "response",
-}
+_PATIENT_FILTERS = ("condition", "treatment", "sex", "response")
+_SAMPLE_FILTERS = ("sample_type", DAY)
 
 
-def _admitting(definitions: Sequence[Row], field: str) -> Column:
-    """The bits of those definitions whose ``field`` lets the row through."""
+def _admitting(definitions: Sequence[Row], column: str) -> Column:
+    """The bits of those definitions that allow the row's value in ``column``."""
     unrestricted, by_value = 0, defaultdict(int)
     for place, definition in enumerate(definitions):
-        wanted = definition[field]
+        wanted = definition[column]
         if wanted is None:
             unrestricted |= 1 << place
         for value in set(wanted if isinstance(wanted, list) else [wanted]) - {None}:
@@ -48,26 +41,30 @@ def _admitting(definitions: Sequence[Row], field: str) -> Column:
     if not by_value:
         return F.expr(f"{unrestricted}L")
     entries = [part for value, bits in by_value.items() for part in (F.lit(value), F.expr(f"{bits | unrestricted}L"))]
-    return F.coalesce(F.try_element_at(F.create_map(*entries), _FILTERS[field]), F.lit(unrestricted))
+    return F.coalesce(F.try_element_at(F.create_map(*entries), column), F.lit(unrestricted))
+
+
+def _admitting_all(definitions: Sequence[Row], columns: Sequence[str]) -> Column:
+    return reduce(Column.bitwiseAND, (_admitting(definitions, column) for column in columns))
 
 
 class SavedCohorts:
     """The samples of a study, marked with the saved cohorts that they belong to."""
 
     def __init__(self, study: Study, definitions: DataFrame):
-        rows = definitions.limit(MAX_DEFINITIONS + 1).collect()
+        rows = definitions.withColumnRenamed("responses", "response").limit(MAX_DEFINITIONS + 1).collect()
         if len(rows) > MAX_DEFINITIONS:
             raise ValueError(f"Evaluate at most {MAX_DEFINITIONS} cohort definitions at a time.")
         self._definitions = definitions
         self._names = [row.cohort for row in rows]
 
-        words = {
-            f"mask_{index}": reduce(Column.bitwiseAND, (_admitting(word, field) for field in _FILTERS))
-            for index, word in enumerate(list(batched(rows, _WORD_BITS)) or [()])
-        }
+        words = {f"mask_{index}": word for index, word in enumerate(batched(rows, _WORD_BITS))} or {"mask_0": ()}
         self._mask = list(words)
-        samples = cohort_samples(study, EVERYONE, ["condition", "treatment", "sex", "response"])
-        self._samples = samples.withColumns({**words, "total_count": row_total()})
+        of_patient = [_admitting_all(word, _PATIENT_FILTERS).alias(name) for name, word in words.items()]
+        of_both = {name: F.col(name).bitwiseAND(_admitting_all(word, _SAMPLE_FILTERS)) for name, word in words.items()}
+        patients = study.patients.select("subject_id", "response", *of_patient)
+        samples = attach(study.treatments, patients, on="subject_id")
+        self._samples = samples.withColumns({**of_both, "total_count": row_total()})
 
     def means(self) -> DataFrame:
         """Size, mean raw count and mean percentage per cohort and population, empty cohorts included."""

@@ -10,15 +10,16 @@ Data records count from 1. Every file also has a row numbered 0, which stands fo
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.functions.sql import array_of
 from cytotally.operators.joins import attach
 from cytotally.schema import EXPORT_COLUMNS
 from cytotally.session import shuffle_width
+from cytotally.sources.csv_blocks import numbered_records
 from cytotally.sources.files import estimated_bytes, listed_files, literal_path
-from cytotally.workspace import checkpoint, local_table, measure
+from cytotally.workspace import local_table, measure
 
 FILE_KEY = ("file_id", "file_name")
 # Files up to this size are parsed where they are read; larger ones are split among tasks.
@@ -96,52 +97,12 @@ def named_texts(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr("path", "length", *_file_key("_metadata.file_name"), "STRING(content) AS content")
 
 
-def _add_earlier_blocks(lines: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over the file's earlier blocks. The window sees one row per block."""
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file", "block").agg(F.sum(column).alias(name))
-    carried = blocks.withColumn(name, F.coalesce(F.sum(name).over(earlier), F.lit(0)))
-    return attach(lines, measure(carried), on=["file", "block"])
-
-
-def _number_lines(text_lines: DataFrame) -> DataFrame:
-    """Give each line its ``record_no``, and say whether it is that record ``whole``.
-
-    A line continues a record if an odd number of quotes precedes it in the file. Quotes and records are counted
-    within each block, and only the blocks' totals are carried along the file.
-    """
-    lines = text_lines.selectExpr(
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    so_far = "OVER (PARTITION BY file, block ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    marked = checkpoint(
-        _add_earlier_blocks(lines, "quotes", "earlier_quotes")
-        .selectExpr("*", f"(earlier_quotes + sum(quotes) {so_far} - quotes) % 2 = 1 AS continues")
-        .filter("continues OR line NOT IN ('', '\\r')")
-        .selectExpr("*", "INT(NOT continues) AS starts", f"count_if(NOT continues) {so_far} AS started")
-    )
-    return _add_earlier_blocks(marked, "starts", "earlier_starts").selectExpr(
-        "*", "earlier_starts + started - 1 AS record_no", "NOT continues AND quotes % 2 = 0 AS whole"
-    )
-
-
 def read_large_exports(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
     """The records of the files above a size, each block of which is handled by a task of its own."""
     text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-    lines = _number_lines(text.filter(f"_metadata.file_size > {larger_than}"))
-    stitched = checkpoint(
-        lines.filter("NOT whole OR record_no = 0")
-        .groupBy("file", "record_no")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(block, place, line))).line, '\\n') AS line"))
-    )
-    record = "trim(TRAILING '\\r' FROM line)"
-    headers = _with_layout(stitched.filter("record_no = 0").selectExpr("file", "line", *_file_key("file")), record)
-    records = lines.filter("whole AND record_no > 0").select(*stitched.columns).union(stitched)
-    return _bind_columns(attach(records.withColumn("record", F.expr(record)), measure(headers.drop("line")), on="file"))
+    headers, records = numbered_records(text.filter(F.col("_metadata.file_size") > larger_than))
+    layouts = _with_layout(headers.selectExpr("file", "record", *_file_key("file")), "record").drop("record")
+    return _bind_columns(attach(records, measure(layouts), on="file"))
 
 
 class ExportFolder:

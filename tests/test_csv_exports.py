@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cytotally.schema import EXPORT_COLUMNS
+from cytotally.sources.csv_blocks import numbered_records
 from cytotally.sources.csv_exports import ExportFolder, parse_exports
 from cytotally.sources.deliveries import unpack_deliveries
 from cytotally.sources.tables import read_table
@@ -45,10 +46,17 @@ def test_files_split_among_tasks_read_like_whole_ones(spark, awkward, tmp_path):
     splitting = cluster_like_session(spark)
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "400")
     splitting.conf.set("spark.sql.files.openCostInBytes", "0")
+    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     in_blocks = ExportFolder(splitting, folder, whole_file_bytes=200).records()
     assert_same_rows(in_blocks, rows_of(ExportFolder(spark, folder).records()))
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('sample\n"two\nlines"\n5" tube\n' + "swallowed\n" * 100)
+    _, records = numbered_records(spark.read.text(str(tmp_path), lineSep="\n"), runaway_bytes=500)
+    assert_same_rows(records.drop("file"), [(0, "sample"), (1, '"two\nlines"'), (2, "")])
+
+
 def test_very_long_fields_are_read_whole(spark):
     note = 'a "quoted" line,\n' * 50_000
     content = 'sample,project\n"' + note.replace('"', '""') + '",p1'

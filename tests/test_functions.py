@@ -24,6 +24,7 @@ def evaluate(spark):
 def test_integers_are_parsed_and_never_rounded(evaluate):
     valid = {"12": 12, " 12 ": 12, "+12": 12, "0012": 12, "12.": 12, "-12.000": -12, str(2**63 - 1): 2**63 - 1}
     invalid = dict.fromkeys(["12.5", "1,204", "<50", "1e3", ".0", "", " ", "\t12", "12\n", "４２", str(2**63), None])
+    invalid |= dict.fromkeys(["1 2", "1\t2", "12\x7f", "12L", "0x12", "1_000", "12 .0"])
     assert evaluate(parsing.parse_integer("x"), "x string", valid | invalid) == valid | invalid
 
 
