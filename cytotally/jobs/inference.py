@@ -16,7 +16,7 @@ from cytotally.plans.cohorts import (
     subject_profiles,
     with_cohort_attributes,
 )
-from cytotally.plans.longitudinal import PLANNED_DAYS, landmark_visits
+from cytotally.plans.longitudinal import PLANNED_DAYS, landmark_visits, visit_changes
 from cytotally.schema import POPULATIONS
 from cytotally.sources.tables import open_study
 
@@ -25,11 +25,24 @@ def _profiles(spark: SparkSession, data_dir: str, cohort: Cohort, *attributes: s
     return subject_profiles(open_study(spark, data_dir), cohort, ["response", *attributes])
 
 
+def _visits(spark: SparkSession, data_dir: str, cohort: Cohort, days: Sequence[int]) -> DataFrame:
+    study = open_study(spark, data_dir)
+    return with_cohort_attributes(landmark_visits(study.treatments.filter(cohort.sample_test()), days), study, cohort)
+
+
 def subject_welch_test(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """Test each population's response gap, counting every subject once however many samples it gave."""
     return significance.welch_test(_profiles(spark, data_dir, cohort))
 
 
+def visit_change_test(
+    spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE, days: Sequence[int] = PLANNED_DAYS[1:]
+) -> DataFrame:
+    """Test whether responders have moved further from their own baseline than others by each planned visit."""
+    changes = visit_changes(_visits(spark, data_dir, cohort, [0, *days]), ["response"], days)
+    return significance.welch_test(changes, ["day"])
+
+
 def response_rank_test(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """Compare responders' and non-responders' sample percentages by rank, which outliers cannot sway."""
     return significance.rank_test(cohort_percentages(open_study(spark, data_dir), cohort))
@@ -80,6 +93,4 @@ def imputed_visit_comparison(
     imputations: int = 20,
 ) -> DataFrame:
     """Compare responders at planned visits with missed samples filled in, so that drop-out does not bias it."""
-    study = open_study(spark, data_dir)
-    visits = landmark_visits(study.treatments.filter(cohort.sample_test()), days)
-    return imputation.compare_imputed(with_cohort_attributes(visits, study, cohort), days, imputations)
+    return imputation.compare_imputed(_visits(spark, data_dir, cohort, days), days, imputations)

@@ -39,6 +39,11 @@ def export_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sample_changes(read_table(spark, data_dir, "cell_counts"), open_study(spark, data_dir).treatments)
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the flat export's percentages lie from the stored ones, which betrays swapped count columns."""
+    return quality.drift(read_table(spark, data_dir, "cell_counts"), open_study(spark, data_dir).treatments)
+
+
 def subject_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find subjects whose later export rows contradict the first, which a load silently ignores."""
     return quality.attribute_conflicts(read_table(spark, data_dir, "cell_counts"))

@@ -1,7 +1,7 @@
 """What the audit jobs must return, in DuckDB SQL."""
 
 from cytotally.jobs.loading_sql import TYPED_EXPORT, first_rows, integer
-from cytotally.jobs.shared_sql import ATTRIBUTES, COUNTS, MEASUREMENT, TOTAL
+from cytotally.jobs.shared_sql import ATTRIBUTES, COUNTS, MEASUREMENT, TOTAL, percentages
 
 
 def _census(column: str, rows: str) -> str:
@@ -59,6 +59,20 @@ SELECT subject_id, sample, coalesce(len(h.contents), 0) AS stored_rows, coalesce
 FROM held h FULL JOIN incoming i USING (subject_id, sample)
 """
 
+MEAN_SHIFTS = f"""
+WITH {TYPED_EXPORT},
+incoming AS (
+    SELECT sample_type, population, count(*) AS export_n, avg(percentage) AS export_mean
+    FROM {percentages("typed WHERE sample_type IS NOT NULL")} GROUP BY ALL
+),
+held AS (
+    SELECT sample_type, population, count(*) AS n, avg(percentage) AS stored_mean, stddev_samp(percentage) AS std
+    FROM {percentages("treatments")} GROUP BY ALL
+)
+SELECT incoming.*, coalesce(n, 0) AS stored_n, stored_mean, (export_mean - stored_mean) / nullif(std, 0) AS shift
+FROM incoming LEFT JOIN held USING (sample_type, population)
+"""
+
 ATTRIBUTE_CONFLICTS = f"""
 WITH {TYPED_EXPORT},
 stated AS (

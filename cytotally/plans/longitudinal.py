@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from cytotally.functions.sql import Figures, expressions
 from cytotally.operators.joins import attach
-from cytotally.operators.reshape import aggregate_populations, per_population, stack_populations, to_percentages
+from cytotally.operators.reshape import (
+    aggregate_populations,
+    emit_rows,
+    per_population,
+    stack_populations,
+    to_percentages,
+)
 from cytotally.schema import DAY, POPULATIONS
 
 PLANNED_DAYS = (0, 7, 14, 28)
@@ -62,6 +68,15 @@ def visit_matrix(samples: DataFrame, days: Sequence[int] = PLANNED_DAYS, window:
     return stack_populations(visits, ["subject_id"], lambda name: {visit: f"{visit}.{name}" for visit in columns})
 
 
+def visit_changes(visits: DataFrame, keep: Sequence[str], days: Sequence[int]) -> DataFrame:
+    """From :func:`landmark_visits`: each population's change in points from day 0 to each attended one of ``days``."""
+    changes = [
+        {"day": f"{day}L", **{name: f"{visit_column(day)}.{name} - {visit_column(0)}.{name}" for name in POPULATIONS}}
+        for day in days
+    ]
+    return emit_rows(visits, keep, changes).dropna(subset=list(POPULATIONS))
+
+
 def trends(samples: DataFrame) -> DataFrame:
     """The least-squares line of each percentage on the day, per subject sampled on two or more days from day 0."""
 

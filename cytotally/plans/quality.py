@@ -14,7 +14,7 @@ from cytotally.operators.constraints import orphans, repeat_candidates, repeated
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.joins import attach
 from cytotally.operators.quantiles import exact_quantiles
-from cytotally.operators.reshape import aggregate_to_rows, emit_rows, union_all
+from cytotally.operators.reshape import aggregate_populations, aggregate_to_rows, emit_rows, to_percentages, union_all
 from cytotally.plans import faults
 from cytotally.plans.cohorts import BASELINE
 from cytotally.plans.exports import clean_text, conform, fault_census
@@ -88,6 +88,29 @@ def sample_changes(export: DataFrame, treatments: DataFrame) -> DataFrame:
     )
 
 
+def drift(export: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Per sample type of the export and population: how far its mean percentage lies from that of the store.
+
+    ``shift`` is in standard deviations of the stored percentages. Export rows need a type and five usable counts.
+    """
+
+    def both_sides(name: str) -> Figures:
+        stored, new = "FILTER (WHERE stored)", "FILTER (WHERE NOT stored)"
+        return {
+            "stored_n": f"count(*) {stored}",
+            "export_n": f"count(*) {new}",
+            "stored_mean": f"avg({name}) {stored}",
+            "export_mean": f"avg({name}) {new}",
+            "spread": f"IF(min({name}) {stored} < max({name}) {stored}, stddev_samp({name}) {stored}, NULL)",
+        }
+
+    columns = ("sample_type", *POPULATIONS)
+    incoming = conform(export).dropna(subset=list(columns)).selectExpr(*columns, "false AS stored")
+    both = to_percentages(incoming.union(treatments.selectExpr(*columns, "true")))
+    compared = aggregate_populations(both, ["sample_type"], both_sides).filter("export_n > 0")
+    return compared.selectExpr("* EXCEPT (spread)", "(export_mean - stored_mean) / spread AS shift")
+
+
 def attribute_conflicts(export: DataFrame) -> DataFrame:
     """Per subject and attribute, the later export rows that contradict the first. Ages compare as numbers."""
     named = clean_text(export).filter("subject_id IS NOT NULL")

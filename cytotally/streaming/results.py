@@ -13,7 +13,7 @@ from cytotally.schema import POPULATIONS, SAMPLE_COLUMNS, SAMPLE_KEY
 from cytotally.sources.store import TableStore
 from cytotally.streaming.runner import StreamJob, append_to_folder, commit_batches, once_per_message
 from cytotally.streaming.upserts import KeyedTable
-from cytotally.workspace import measure
+from cytotally.workspace import measure_in_place
 
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_COLUMNS)
 
@@ -47,7 +47,8 @@ def outlier_alerts(feed: DataFrame, stored_samples: DataFrame, location: str) ->
     if not store.is_complete:
         store.rebuild({"fences": box_fences(to_percentages(stored_samples), by)})
 
-    beyond = beyond_limits(to_percentages(feed), measure(store.read("fences")), by, ["message_id", *SAMPLE_KEY])
+    fences = measure_in_place(store.read("fences"))
+    beyond = beyond_limits(to_percentages(feed), fences, by, ["message_id", *SAMPLE_KEY])
     alerts = beyond.selectExpr(
         "message_id", "population", *SAMPLE_KEY, "percentage", "low AS fence_low", "high AS fence_high"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.schema import SCHEMAS
-from cytotally.session import default_settings, shuffle_width
+from cytotally.session import default_settings, is_single_machine, shuffle_width
 from cytotally.sources.files import literal_path
 from cytotally.sources.store import Changes, TableStore
 from cytotally.workspace import checkpoint, local_table
@@ -24,14 +24,17 @@ BatchHandler = Callable[[DataFrame, TableStore], Changes]
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    width = spark.sparkContext.defaultParallelism if is_single_machine(spark) else shuffle_width(spark)
     return {
+        # Partitions with state are never merged, and Spark's default of 200 is far too many for one machine.
+        "spark.sql.shuffle.partitions": str(width),
         # State that must never expire is kept on the executors' disks, not in their heaps.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Spark would otherwise start one task for each new file, just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_width(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(width),
     }
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
 
-from cytotally.functions.sql import expressions
+from cytotally.functions.sql import Figures, expressions
+from cytotally.session import is_single_machine
 
 _WORD_BYTES = 8
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="cytotally-")
     if context.getCheckpointDir() is None:
@@ -52,7 +53,7 @@ def checkpoint_observing(df: DataFrame, **aggregates: str) -> tuple[DataFrame, d
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its true size, which Spark can only guess for the result of a join or aggregate."""
+    """A saved table with its true size, which Spark can only guess for the result of a join or aggregate."""
 
     rows: DataFrame
     row_count: int
@@ -81,11 +82,20 @@ def _size_of(column: str, data_type: DataType) -> str:
     return f"{_WORD_BYTES} + coalesce(octet_length(CAST({column} AS STRING)), 0)"
 
 
+def _weight_of(df: DataFrame) -> Figures:
+    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in df.schema)
+    return {"row_count": "count(*)", "size_in_bytes": f"coalesce(sum({row_size}), 0)"}
+
+
 def measure(df: DataFrame, **aggregates: str) -> Measured:
     """Checkpoint ``df`` and weigh it on the way. The values of further SQL ``aggregates`` become its ``figures``."""
-    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in df.schema)
-    saved, figures = checkpoint_observing(df, _rows="count(*)", _bytes=f"coalesce(sum({row_size}), 0)", **aggregates)
-    return Measured(saved, figures.pop("_rows"), figures.pop("_bytes"), figures)
+    saved, figures = checkpoint_observing(df, **_weight_of(df), **aggregates)
+    return Measured(saved, figures.pop("row_count"), figures.pop("size_in_bytes"), figures)
+
+
+def measure_in_place(stored: DataFrame) -> Measured:
+    """Weigh a table that is written already, and so needs no checkpoint."""
+    return Measured(stored, *stored.agg(*expressions(**_weight_of(stored))).first(), figures={})
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

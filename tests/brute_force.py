@@ -62,6 +62,18 @@ def welch_tests(folder: str) -> list[tuple]:
     return [(name, *_welch(*sides(subjects, name))) for name in NAMES]
 
 
+def change_tests(folder: str) -> Iterator[tuple]:
+    rows = percentages(folder, LABELLED)
+
+    def visit(day: int, window: int) -> pd.DataFrame:
+        near = rows.assign(off=abs(rows.day - day)).query("off <= @window").sort_values(["off", "day", "treatment_id"])
+        return near.groupby(["subject_id", "response"])[NAMES].first()
+
+    for day in (7, 14, 28):
+        changes = (visit(day, 3) - visit(0, 0)).dropna().reset_index()
+        yield from ((day, name, *_welch(*sides(changes, name))) for name in NAMES if len(changes))
+
+
 def screened_projects(folder: str) -> list[tuple]:
     projects = profiles(folder, LABELLED).groupby("project")
     tests = [(project, name, *_welch(*sides(subjects, name))) for project, subjects in projects for name in NAMES]

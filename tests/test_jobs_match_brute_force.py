@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, run_selected_cases
 VERSIONS = {
     responses.trimmed_response_means: (brute_force.trimmed_means, 1e-9),
     inference.subject_welch_test: (brute_force.welch_tests, 1e-9),
+    inference.visit_change_test: (brute_force.change_tests, 1e-9),
     inference.project_gap_screen: (brute_force.screened_projects, 1e-9),
     inference.response_rank_test: (brute_force.rank_tests, 1e-9),
     inference.response_mixed_model: (brute_force.mixed_models, 1e-5),
