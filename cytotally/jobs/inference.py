@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.models import imputation, mixed, resampling
+from cytotally.models import bootstrap, imputation, mixed, permutation
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.reshape import to_percentages
 from cytotally.plans import significance
@@ -70,14 +70,14 @@ def gap_bootstrap_interval(
     spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE, resamples: int = 1000
 ) -> DataFrame:
     """Put a 95% confidence interval on each population's response gap by resampling subjects."""
-    return resampling.bootstrap_gaps(_profiles(spark, data_dir, cohort), resamples)
+    return bootstrap.bootstrap_gaps(_profiles(spark, data_dir, cohort), resamples)
 
 
 def gap_permutation_test(
     spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE, shuffles: int = 1000
 ) -> DataFrame:
     """Judge whether the largest gap exceeds chance, allowing for its having been picked from five."""
-    return resampling.permutation_test(_profiles(spark, data_dir, cohort), shuffles)
+    return permutation.permutation_test(_profiles(spark, data_dir, cohort), shuffles)
 
 
 def response_mixed_model(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:

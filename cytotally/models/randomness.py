@@ -1,11 +1,16 @@
 """Random numbers that belong to a row, not to a task, so that retries and repartitioning change no result."""
 
+import math
+
 import numpy as np
 
 from cytotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+_POISSON_QUANTILES = np.searchsorted(_POISSON_CUMULATIVE, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
 
 def random_words(keys: np.ndarray, count: int) -> np.ndarray:
     """``count`` 64-bit words per 64-bit key: the SplitMix64 sequence (Steele, Lea and Flood, 2014) seeded by it."""
@@ -26,7 +31,7 @@ def normals(keys: np.ndarray, count: int) -> np.ndarray:
     return np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle)
 
 
-def poisson_table() -> np.ndarray:
-    """Indexed by 16 random bits, this table gives a Poisson draw with mean 1."""
-    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
-    return np.searchsorted(cumulative, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+def poissons(keys: np.ndarray, count: int) -> np.ndarray:
+    """``count`` Poisson draws with mean 1 per key, each from 16 bits of a random word."""
+    bits = random_words(keys, math.ceil(count / 4)).view(np.uint16)[:, :count]
+    return _POISSON_QUANTILES[bits].astype(float)

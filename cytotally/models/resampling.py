@@ -1,49 +1,35 @@
-"""Bootstrap intervals and permutation tests for the gap between responders and non-responders.
+"""What the bootstrap and the permutation test share: many gaps between responders and non-responders in one pass.
 
-``profiles`` has one row per subject with a ``response`` of ``yes`` or ``no``. Tasks draw all resamples for their own
-subjects as one weight matrix and hand on only the weighted sums, so no subject is ever repeated per resample.
+Tasks make all draws for their own subjects as one weight matrix and hand on only each draw's weighted sums, so no
+subject is ever repeated per draw.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
-from cytotally.models.randomness import poisson_table, random_words
-from cytotally.operators.ordering import number_rows
 from cytotally.operators.reshape import per_population
 from cytotally.plans.comparison import compare_responses
 from cytotally.schema import POPULATIONS
-from cytotally.session import ship_with_tasks, shuffle_width
-from cytotally.workspace import checkpoint, local_table
+from cytotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_SUBJECTS = 2048
 _SUMS = [f"{side}_{name}" for side in ("yes", "no") for name in ("n", *POPULATIONS)]
-_SUMS_SCHEMA = ", ".join(["draw bigint", *(f"{name} double" for name in _SUMS)])
-_INTERVAL_SCHEMA = (
-    "population string, responders bigint, non_responders bigint, mean_difference double, ci_low double, ci_high double"
-)
-_TEST_SCHEMA = "population string, mean_difference double, p_value double, p_adjusted double"
-# Weights are drawn for this many subjects at a time, which keeps their matrix in the processor's cache.
-_CACHED_SUBJECTS = 128
-_HYPERGEOMETRIC_LIMIT = 10**9
-# A shuffle that repeats the observed gap may miss it by this much through summation order.
-_TIE = 1e-10
+SUMS_SCHEMA = ", ".join(["draw bigint", *(f"{name} double" for name in _SUMS)])
 
 
-def _values(subjects: pa.RecordBatch | pa.Table) -> np.ndarray:
+def subject_matrix(subjects: pa.RecordBatch | pa.Table) -> np.ndarray:
     """A row per subject: a 1 that counts it, and its percentages."""
     return np.column_stack([np.ones(subjects.num_rows), *(subjects[name].to_numpy() for name in POPULATIONS)])
 
 
-def _sums_batch(yes: np.ndarray, no: np.ndarray) -> pa.RecordBatch:
+def sums_batch(yes: np.ndarray, no: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``SUMS_SCHEMA`` from each side's weighted sums of a :func:`subject_matrix`, one row per draw."""
     return pa.record_batch([np.arange(len(yes)), *yes.T, *no.T], ["draw", *_SUMS])
 
 
-def _drawn_gaps(sums: DataFrame) -> np.ndarray:
+def drawn_gaps(sums: DataFrame) -> np.ndarray:
     """One row of gaps per draw in which both groups have subjects."""
 
     def gap(name: str) -> str:
@@ -52,89 +38,6 @@ def _drawn_gaps(sums: DataFrame) -> np.ndarray:
     return np.array(sums.groupBy("draw").agg(*per_population(gap)).drop("draw").dropna().collect())
 
 
-def _observed(profiles: DataFrame) -> list[Row]:
+def observed_gaps(profiles: DataFrame) -> list[Row]:
     """The comparison of the subjects as they are, in declared population order; empty if a group is."""
     return compare_responses(profiles).filter("mean_difference IS NOT NULL").collect()
-
-
-def bootstrap_gaps(profiles: DataFrame, resamples: int = 1000, level: float = 0.95, seed: int = 0) -> DataFrame:
-    """A percentile interval for each population's gap. Every subject enters a resample Poisson(1) times."""
-    subjects = checkpoint(profiles.selectExpr(f"xxhash64({seed}, subject_id) AS key", "response", *POPULATIONS))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        poisson = poisson_table()
-        totals = np.zeros((resamples, len(_SUMS)))
-        for batch in batches:
-            keys, values = batch["key"].to_numpy(), _values(batch)
-            responds = (batch["response"].to_numpy(zero_copy_only=False) == "yes")[:, None]
-            sided = np.hstack([values * responds, values * ~responds])
-            for start in range(0, len(keys), _CACHED_SUBJECTS):
-                part = slice(start, start + _CACHED_SUBJECTS)
-                bits = random_words(keys[part], -(-resamples // 4)).view(np.uint16)[:, :resamples]
-                totals += poisson[bits].T @ sided[part]
-        yield _sums_batch(*np.split(totals, 2, axis=1))
-
-    rows = []
-    if observed := _observed(subjects):
-        gaps = _drawn_gaps(subjects.mapInArrow(weigh, _SUMS_SCHEMA))
-        limits = np.quantile(gaps, [(1 - level) / 2, (1 + level) / 2], axis=0).T.tolist()
-        rows = [
-            (row.population, row.responder_n, row.non_responder_n, row.mean_difference, *interval)
-            for row, interval in zip(observed, limits)
-        ]
-    return local_table(profiles.sparkSession, rows, _INTERVAL_SCHEMA)
-
-
-def _responders_among(generator: np.random.Generator, responders: np.ndarray, total: int, taken: int) -> np.ndarray:
-    """Hypergeometric draws; past NumPy's size limit, their normal limit stands in for them."""
-    if total < _HYPERGEOMETRIC_LIMIT:
-        return generator.hypergeometric(responders, total - responders, taken)
-    share = responders / total
-    drawn = generator.normal(taken * share, np.sqrt(taken * share * (1 - share) * (total - taken) / (total - 1)))
-    return np.clip(np.rint(drawn), np.maximum(responders + taken - total, 0), np.minimum(responders, taken)).astype(int)
-
-
-def block_quota(block: int, block_size: int, subjects: int, responders: int, shuffles: int, seed: int) -> np.ndarray:
-    """How many ``yes`` labels a block of consecutive subjects receives in each shuffle.
-
-    The labels are divided between halves of the blocks, then quarters and so on. Every block repeats the same seeded
-    divisions on the way down to itself, so the quotas add up without any coordination.
-    """
-    first, end = 0, -(-subjects // block_size)
-    quota = np.full(shuffles, responders)
-    while end - first > 1:
-        middle = (first + end) // 2
-        total = min(end * block_size, subjects) - first * block_size
-        left = _responders_among(np.random.default_rng([seed, first, end]), quota, total, (middle - first) * block_size)
-        first, end, quota = (first, middle, left) if block < middle else (middle, end, quota - left)
-    return quota
-
-
-def permutation_test(
-    profiles: DataFrame, shuffles: int = 1000, seed: int = 0, block_size: int = BLOCK_SUBJECTS
-) -> DataFrame:
-    """P-values from shuffling responses at fixed group sizes; ``p_adjusted`` uses each shuffle's largest gap."""
-    subjects = number_rows(profiles.select("subject_id", "response", *POPULATIONS), ["subject_id"], "place", start=0)
-    observed = _observed(subjects)
-    if not observed:
-        return local_table(profiles.sparkSession, [], _TEST_SCHEMA)
-    responders = observed[0].responder_n
-    everyone = responders + observed[0].non_responder_n
-
-    def shuffle_block(block: pa.Table) -> pa.Table:
-        number, values = block["block"][0].as_py(), _values(block.sort_by("place"))
-        quota = block_quota(number, block_size, everyone, responders, shuffles, seed)
-        labels = (np.arange(len(values)) < quota[:, None]).astype(float)
-        yes = np.random.default_rng([seed, number, number + 1]).permuted(labels, axis=1, out=labels) @ values
-        return pa.Table.from_batches([_sums_batch(yes, values.sum(axis=0) - yes)])
-
-    blocks = subjects.selectExpr(f"place div {block_size} AS block", "place", *POPULATIONS)
-    # A block is few bytes but much work, so the partition count is fixed to keep Spark from merging partitions.
-    spread = blocks.repartition(shuffle_width(blocks.sparkSession), "block")
-    drawn = np.abs(_drawn_gaps(spread.groupBy("block").applyInArrow(shuffle_block, _SUMS_SCHEMA)))
-    to_reach = np.abs([row.mean_difference for row in observed]) - _TIE
-    own, adjusted = (
-        (1 + (gaps >= to_reach).sum(axis=0)) / (1 + shuffles) for gaps in (drawn, drawn.max(axis=1, keepdims=True))
-    )
-    rows = [(row.population, row.mean_difference, *p_values) for row, *p_values in zip(observed, own, adjusted)]
-    return local_table(profiles.sparkSession, rows, _TEST_SCHEMA)

@@ -1,18 +1,12 @@
-"""Penalised logistic models of response from a subject's baseline make-up, age and sex.
-
-With seven terms, Newton's method needs about five passes over the examples, and each pass advances all folds and
-penalties together: it returns one small gradient and Hessian per model. MLlib's solver would take dozens of passes
-for every one of them.
-"""
+"""Penalised logistic models of response from a subject's baseline make-up, age and sex."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.functions.sql import array_of, expressions
+from cytotally.functions.sql import expressions
+from cytotally.models.logistic import LOG_LOSS, PROBABILITY, Trainer, Variant, with_logit
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
 from cytotally.plans.cohorts import Cohort, subject_profiles
@@ -23,22 +17,6 @@ from cytotally.workspace import checkpoint, local_table, measure
 # The last percentage follows from the others and is left out.
 FEATURES = (*POPULATIONS[:-1], "age", "male")
 TERMS = ("intercept", *FEATURES)
-MODEL_SCHEMA = "term string, coefficient double, subjects bigint"
-
-_INPUTS = ("1", *FEATURES)
-_LOGIT = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(_INPUTS))
-_LOSS = "greatest(logit, 0) - label * logit + log1p(exp(-abs(logit)))"
-_UPPER = np.triu_indices(len(TERMS))
-_MAX_PASSES = 200
-# The last step is the one that promises to lower the objective by less than this share.
-_CONVERGED = 1e-10
-
-
-class Variant(NamedTuple):
-    """A model to fit: its ridge penalty, and the fold that it must not see."""
-
-    penalty: float
-    held_out: int | None = None
 
 
 def examples(study: Study, cohort: Cohort, extra: Sequence[str] = ()) -> DataFrame:
@@ -49,90 +27,27 @@ def examples(study: Study, cohort: Cohort, extra: Sequence[str] = ()) -> DataFra
     )
 
 
-class _Newton:
-    """One model's iteration. A step that raises the objective is halved."""
-
-    def __init__(self, penalty: float):
-        self.weights = np.zeros(len(TERMS))
-        self.converged = False
-        self._ridge = np.array([0.0, *[penalty] * len(FEATURES)])
-        self._best, self._best_objective = self.weights, np.inf
-
-    def advance(self, loss: float, gradient: Sequence[float], upper_hessian: Sequence[float]) -> None:
-        objective = loss + self._ridge @ self.weights**2 / 2
-        if objective > self._best_objective * (1 + 1e-12):
-            self.weights = (self.weights + self._best) / 2
-            return
-        self._best, self._best_objective = self.weights, objective
-        hessian = np.zeros((len(TERMS), len(TERMS)))
-        hessian[_UPPER] = hessian.T[_UPPER] = upper_hessian
-        slope = np.array(gradient) + self._ridge * self.weights
-        step = np.linalg.solve(hessian + np.diag(self._ridge), slope)
-        self.weights = self.weights - step
-        self.converged = slope @ step < _CONVERGED * objective
-
-
-class Trainer:
-    """Fits models to the labelled ones among ``rows``, which are :func:`examples` with an integer ``fold``."""
-
-    def __init__(self, rows: DataFrame):
-        self._rows = rows.filter("label IS NOT NULL")
-        self._sizes = self._rows.groupBy("fold", "label").count().collect()
-        self.folds = sorted({fold for fold, _, _ in self._sizes})
-
-    def training_size(self, held_out: int | None = None) -> int:
-        """The number of examples outside a fold."""
-        return sum(size for fold, _, size in self._sizes if fold != held_out)
-
-    def fit(self, variants: Sequence[Variant]) -> dict[Variant, list[float]]:
-        """The coefficients of ``TERMS`` for each variant whose training examples have both labels."""
-        models = [
-            (variant, _Newton(variant.penalty))
-            for variant in variants
-            if len({label for fold, label, _ in self._sizes if fold != variant.held_out}) == 2
-        ]
-        sums = expressions(
-            loss=f"sum({_LOSS})",
-            gradient=array_of(f"sum((chance - label) * {name})" for name in _INPUTS),
-            hessian=array_of(f"sum(spread * {_INPUTS[i]} * {_INPUTS[j]})" for i, j in zip(*_UPPER)),
-        )
-        for _ in range(_MAX_PASSES):
-            pending = [
-                (fold, index, newton.weights.tolist())
-                for index, (variant, newton) in enumerate(models)
-                for fold in self.folds
-                if fold != variant.held_out and not newton.converged
-            ]
-            if not pending:
-                return {variant: newton.weights.tolist() for variant, newton in models}
-            weights = local_table(self._rows.sparkSession, pending, "fold int, model int, weights array<double>")
-            scored = attach(self._rows, weights, on="fold").selectExpr(
-                "*", f"{_LOGIT} AS logit", "1 / (1 + exp(-logit)) AS chance", "chance * (1 - chance) AS spread"
-            )
-            for index, *figures in scored.groupBy("model").agg(*sums).collect():
-                models[index][1].advance(*figures)
-        raise ArithmeticError(f"The logistic fit did not converge in {_MAX_PASSES} passes.")
-
-    def as_table(self, weights: Sequence[float]) -> DataFrame:
-        """A model fitted on all examples, in the form that is saved and that :func:`score` takes."""
-        rows = [(term, weight, self.training_size()) for term, weight in zip(TERMS, weights)]
-        return local_table(self._rows.sparkSession, rows, MODEL_SCHEMA)
+def _model_table(spark: SparkSession, weights: Sequence[float], subjects: int) -> DataFrame:
+    """A model in the form that is saved and that :func:`score` takes."""
+    rows = [(term, weight, subjects) for term, weight in zip(TERMS, weights)]
+    return local_table(spark, rows, "term string, coefficient double, subjects bigint")
 
 
 def fit_model(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """One row per ``term`` with its ``coefficient``; none unless both labels occur. The intercept is unpenalised."""
-    trainer = Trainer(checkpoint(rows.selectExpr("0 AS fold", "label", *FEATURES)))
-    return trainer.as_table(trainer.fit([Variant(penalty)]).get(Variant(penalty), []))
+    """One row per ``term`` with its ``coefficient``; none unless both labels occur among the :func:`examples`."""
+    trainer = Trainer(checkpoint(rows.selectExpr("0 AS fold", "label", *FEATURES)), FEATURES)
+    weights = trainer.fit([Variant(penalty)]).get(Variant(penalty), [])
+    return _model_table(rows.sparkSession, weights, trainer.training_size())
 
 
-def _with_probability(rows: DataFrame, weights: Mapping[int, Sequence[float]]) -> DataFrame:
-    by_fold = local_table(rows.sparkSession, weights.items(), "fold int, weights array<double>")
-    scored = attach(rows, by_fold, on="fold", how="left")
-    return scored.selectExpr("* EXCEPT (fold, weights)", f"1 / (1 + exp(-({_LOGIT}))) AS probability")
+def _with_probability(rows: DataFrame, weights_by_fold: Mapping[int, Sequence[float]]) -> DataFrame:
+    models = local_table(rows.sparkSession, weights_by_fold.items(), "fold int, weights array<double>")
+    scored = with_logit(attach(rows, models, on="fold", how="left"), FEATURES)
+    return scored.selectExpr("* EXCEPT (fold, weights, logit)", f"{PROBABILITY} AS probability")
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``probability`` of responding under a saved model to :func:`examples`."""
+    """Add the ``probability`` of responding under a saved model to :func:`examples`; null if the model is empty."""
     coefficients = dict(model.select("term", "coefficient").collect())
     weights = {0: [coefficients[term] for term in TERMS]} if coefficients else {}
     return _with_probability(rows.withColumn("fold", F.lit(0)), weights)
@@ -140,20 +55,25 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 def cross_fit(rows: DataFrame, folds: int = 10, penalty: float = 1.0) -> tuple[DataFrame, DataFrame]:
     """Score every subject with a model that has not seen it. Also returns the model fitted on all of them."""
-    dealt = checkpoint(rows.withColumn("fold", F.expr(f"CAST(pmod(xxhash64(subject_id), {folds}) AS INT)")))
-    trainer = Trainer(dealt)
+    dealt = checkpoint(rows.withColumn("fold", F.pmod(F.xxhash64("subject_id"), F.lit(folds)).cast("int")))
+    trainer = Trainer(dealt, FEATURES)
     fitted = trainer.fit([Variant(penalty, held_out) for held_out in (None, *range(folds))])
-    overall = trainer.as_table(fitted.pop(Variant(penalty), []))
+    overall = _model_table(rows.sparkSession, fitted.pop(Variant(penalty), []), trainer.training_size())
     return _with_probability(dealt, {variant.held_out: weights for variant, weights in fitted.items()}), overall
 
 
+def _deal_by_project(rows: DataFrame, folds: int) -> DataFrame:
+    """Give whole projects to the folds in turn, in name order."""
+    projects = number_rows(rows.select("project").distinct(), ["project"], "place", start=0)
+    deal = measure(projects.select("project", (F.col("place") % folds).cast("int").alias("fold")))
+    return attach(rows, deal, on="project").drop("project")
+
+
 def validate_by_project(rows: DataFrame, penalties: Sequence[int] = (1, 100, 10_000), folds: int = 5) -> DataFrame:
-    """The held-out ``log_loss`` per penalty and fold. Whole projects are dealt to the folds in name order."""
+    """The ``log_loss`` per penalty and fold, on projects that the model was not trained on."""
     labelled = checkpoint(rows.filter("label IS NOT NULL").select("project", "label", *FEATURES))
-    projects = number_rows(labelled.select("project").distinct(), ["project"], "place", start=0)
-    deal = measure(projects.selectExpr("project", f"CAST(place % {folds} AS INT) AS fold"))
-    dealt = checkpoint(attach(labelled, deal, on="project").drop("project"))
-    trainer = Trainer(dealt)
+    dealt = checkpoint(_deal_by_project(labelled, folds))
+    trainer = Trainer(dealt, FEATURES)
     fitted = trainer.fit([Variant(penalty, fold) for penalty in penalties for fold in trainer.folds])
     models = local_table(
         rows.sparkSession,
@@ -161,8 +81,7 @@ def validate_by_project(rows: DataFrame, penalties: Sequence[int] = (1, 100, 10_
         "penalty int, fold int, train_subjects bigint, weights array<double>",
     )
     return (
-        attach(dealt, models, on="fold")
-        .withColumn("logit", F.expr(_LOGIT))
+        with_logit(attach(dealt, models, on="fold"), FEATURES)
         .groupBy("penalty", "fold", "train_subjects")
-        .agg(*expressions(test_subjects="count(*)", log_loss=f"avg({_LOSS})"))
+        .agg(*expressions(test_subjects="count(*)", log_loss=f"avg({LOG_LOSS})"))
     )

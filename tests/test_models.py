@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cytotally.models import clusters, effects, imputation, mixed, resampling, response
+from cytotally.models import bootstrap, clusters, effects, imputation, mixed, permutation, response
 from cytotally.plans import distribution, enrolment, significance
 from cytotally.plans.cohorts import BASELINE, EVERYONE, RESPONSE, cohort_percentages
 from cytotally.sources.tables import Study, open_study
@@ -30,7 +30,7 @@ def random_profiles(count, seed=0):
 def test_permutation_test_matches_all_possible_shuffles_across_blocks(spark):
     values = random_profiles(9)
     profiles = profiles_of(spark, values, ["yes"] * 3 + ["no"] * 6)
-    result = resampling.permutation_test(profiles, shuffles=20_000, block_size=2).toArrow()
+    result = permutation.permutation_test(profiles, shuffles=20_000, block_size=2).toArrow()
 
     splits = [np.isin(range(9), chosen) for chosen in combinations(range(9), 3)]
     gaps = np.abs([values[yes].mean(axis=0) - values[~yes].mean(axis=0) for yes in splits])
@@ -42,14 +42,14 @@ def test_permutation_test_matches_all_possible_shuffles_across_blocks(spark):
 @pytest.mark.parametrize(("subjects", "block_size"), [(10, 3), (1000, 64), (5 * 10**9, 3 * 10**8)])
 def test_block_quotas_keep_the_group_sizes(subjects, block_size):
     blocks = range(-(-subjects // block_size))
-    quotas = [resampling.block_quota(block, block_size, subjects, subjects // 3, 50, seed=1) for block in blocks]
+    quotas = [permutation.block_quota(block, block_size, subjects, subjects // 3, 50, seed=1) for block in blocks]
     assert (sum(quotas) == subjects // 3).all()
     assert 0 <= np.min(quotas) and np.max(quotas) <= block_size
 
 
 @pytest.mark.parametrize(
     "estimate",
-    [resampling.bootstrap_gaps, resampling.permutation_test, lambda rows: clusters.cluster_profiles(rows, 4, 0, 50)[0]],
+    [bootstrap.bootstrap_gaps, permutation.permutation_test, lambda rows: clusters.cluster_profiles(rows, 4, 0, 50)[0]],
     ids=["bootstrap", "permutation", "clusters"],
 )
 def test_random_results_do_not_depend_on_partitioning(spark, estimate):
