@@ -22,12 +22,13 @@ from cytotally.sources.tables import open_study
 
 
 def _profiles(spark: SparkSession, data_dir: str, cohort: Cohort, *attributes: str) -> DataFrame:
-    return subject_profiles(open_study(spark, data_dir), cohort, ["response", *attributes])
+    return subject_profiles(open_study(spark, data_dir), cohort.with_clear_response(), ["response", *attributes])
 
 
 def _visits(spark: SparkSession, data_dir: str, cohort: Cohort, days: Sequence[int]) -> DataFrame:
     study = open_study(spark, data_dir)
-    return with_cohort_attributes(landmark_visits(study.treatments.filter(cohort.sample_test()), days), study, cohort)
+    visits = landmark_visits(study.treatments.filter(cohort.sample_test()), days)
+    return with_cohort_attributes(visits, study, cohort.with_clear_response())
 
 
 def subject_welch_test(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
@@ -45,7 +46,7 @@ def visit_change_test(
 
 def response_rank_test(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """Compare responders' and non-responders' sample percentages by rank, which outliers cannot sway."""
-    return significance.rank_test(cohort_percentages(open_study(spark, data_dir), cohort))
+    return significance.rank_test(cohort_percentages(open_study(spark, data_dir), cohort.with_clear_response()))
 
 
 def project_gap_screen(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
@@ -63,7 +64,7 @@ def baseline_marker_cutoffs(spark: SparkSession, data_dir: str, cohort: Cohort =
     study = open_study(spark, data_dir)
     samples = to_percentages(study.treatments.filter(cohort.sample_test()))
     firsts = keep_first(samples.select("subject_id", "treatment_id", *POPULATIONS), ["subject_id"], ["treatment_id"])
-    return significance.best_cutoffs(with_cohort_attributes(firsts, study, cohort))
+    return significance.best_cutoffs(with_cohort_attributes(firsts, study, cohort.with_clear_response()))
 
 
 def gap_bootstrap_interval(

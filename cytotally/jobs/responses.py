@@ -12,7 +12,8 @@ from cytotally.workspace import checkpoint
 
 
 def _percentages(spark: SparkSession, data_dir: str, cohort: Cohort, keep_empty: bool = False) -> DataFrame:
-    return to_percentages(cohort_samples(open_study(spark, data_dir), cohort), keep_empty=keep_empty)
+    samples = cohort_samples(open_study(spark, data_dir), cohort.with_clear_response())
+    return to_percentages(samples, keep_empty=keep_empty)
 
 
 def response_frequencies(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:

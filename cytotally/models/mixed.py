@@ -58,7 +58,8 @@ def _strata(study: Study, cohort: Cohort) -> DataFrame:
         *per_population(lambda name: f"covar_pop(day, {name})", "_xy"),
         *per_population(lambda name: f"var_pop({name})", "_yy"),
     )
-    subjects = with_cohort_attributes(per_subject, study, cohort).withColumn("responds", F.col("response") == "yes")
+    subjects = with_cohort_attributes(per_subject, study, cohort.with_clear_response())
+    subjects = subjects.withColumn("responds", F.col("response") == "yes")
     return aggregate_populations(subjects, ["responds", "visits"], sums_of_squares)
 
 

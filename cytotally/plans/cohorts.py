@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from cytotally.functions.categories import matches_all
 from cytotally.operators.joins import attach
 from cytotally.operators.reshape import per_population, to_percentages
-from cytotally.schema import DAY
+from cytotally.schema import DAY, RESPONSE_LABELS
 from cytotally.sources.tables import Study
 
 
@@ -23,6 +23,11 @@ class Cohort:
     sex: str | None = None
     responses: tuple[str, ...] | None = None
 
+    def with_clear_response(self) -> "Cohort":
+        """The cohort's responders and non-responders, which are all that a comparison of the two may see."""
+        allowed = RESPONSE_LABELS if self.responses is None else self.responses
+        return replace(self, responses=tuple(code for code in RESPONSE_LABELS if code in allowed))
+
     def patient_test(self) -> Column:
         """The criteria that apply to a patient row."""
         return matches_all(

@@ -1,5 +1,6 @@
 """Properties of the models that whole-job comparisons do not show. All subjects here are simulated."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cytotally.jobs import inference, responses
 from cytotally.models import bootstrap, clusters, effects, imputation, mixed, permutation, response
 from cytotally.plans import distribution, enrolment, significance
 from cytotally.plans.cohorts import BASELINE, EVERYONE, RESPONSE, cohort_percentages
@@ -17,9 +19,9 @@ from tests.brute_force import NAMES
 from tests.support import assert_same_rows, rows_of, write_tables
 
 
-def profiles_of(spark, values, responses="yes"):
+def profiles_of(spark, values, codes="yes"):
     table = pd.DataFrame(np.asarray(values, float), columns=NAMES)
-    table = table.assign(subject_id=[f"s{number:05}" for number in table.index], response=responses)
+    table = table.assign(subject_id=[f"s{number:05}" for number in table.index], response=codes)
     return spark.createDataFrame(pa.table(table))
 
 
@@ -102,15 +104,15 @@ def test_conjugate_gradients_solve_effects_with_too_many_levels(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    ("days", "responses"),
+    ("days", "codes"),
     [([0], ["yes", "no"]), ([7, 7], ["yes", "no"]), ([0, 7, 14], ["yes"])],
     ids=["one sample each", "one day only", "one response only"],
 )
-def test_mixed_model_without_a_unique_maximum_gives_no_rows(spark, tmp_path, days, responses):
+def test_mixed_model_without_a_unique_maximum_gives_no_rows(spark, tmp_path, days, codes):
     generator = np.random.default_rng(0)
     visits = [(f"s{subject}", day) for subject in range(8) for day in days]
     tables = {
-        "patients": [(i, f"s{i}", "melanoma", 50, "M", "miraclib", responses[i % len(responses)]) for i in range(8)],
+        "patients": [(i, f"s{i}", "melanoma", 50, "M", "miraclib", codes[i % len(codes)]) for i in range(8)],
         "treatments": [
             (i, subject, "tube", "PBMC", day, *generator.integers(1, 50, 5)) for i, (subject, day) in enumerate(visits)
         ],
@@ -142,6 +144,17 @@ def test_imputation_removes_the_bias_of_selective_drop_out(spark):
     assert complete.missing_information == pytest.approx(0, abs=1e-12) and filled.missing_information > 0.01
 
 
+@pytest.mark.parametrize(
+    ("job", "version"),
+    [
+        (inference.response_rank_test, brute_force.rank_tests),
+        (responses.trimmed_response_means, brute_force.trimmed_means),
+    ],
+)
+def test_unclear_responses_of_a_wider_cohort_do_not_count_as_non_responders(spark, awkward, job, version):
+    assert_same_rows(job(spark, awkward, replace(RESPONSE, responses=None)), version(awkward))
+
+
 def test_tests_are_undefined_when_nothing_varies(spark):
     profiles = profiles_of(spark, [[20] * 5] * 4, ["yes", "yes", "no", "no"])
     assert_same_rows(significance.welch_test(profiles), [(name, 2, 2, 0.0, None, None, None) for name in NAMES])

@@ -6,10 +6,22 @@ from cytotally.plans.loading import audit_study, load_csv_folder
 from cytotally.sources.store import TableStore
 from cytotally.sources.tables import open_study
 from cytotally.streaming.file_load import file_loader
+from cytotally.streaming.runner import append_to_folder, once_per_message, read_feed
 from cytotally.streaming.upserts import KeyedTable
 from cytotally.workspace import local_table
-from tests.awkward_study import HEADER
-from tests.support import assert_same_rows, rows_of
+from tests.awkward_study import HEADER, awkward_tables
+from tests.support import assert_same_rows, rows_of, write_tables
+
+
+def test_endless_redeliveries_of_one_message_never_reach_the_shuffle(spark, tmp_path):
+    first, second, *_ = awkward_tables()["sample_feed"]
+    data = write_tables(tmp_path / "data", {"sample_feed": [first] * 30_000 + [second]})
+    messages = once_per_message(read_feed(spark, f"{data}/sample_feed.parquet"))
+    query = append_to_folder(messages, str(tmp_path), "messages").trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/messages"), [first, second])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_compaction_keeps_the_winning_rows(spark, tmp_path):
