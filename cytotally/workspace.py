@@ -12,10 +12,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, NumericType, StructType
 
 from cytotally.functions.sql import Figures, expressions
 from cytotally.session import is_single_machine
+from cytotally.sources.files import literal_path
 
 _WORD_BYTES = 8
 
@@ -79,7 +80,10 @@ def _size_of(column: str, data_type: DataType) -> str:
         return str(_WORD_BYTES)
     if isinstance(data_type, StructType):
         return " + ".join(_size_of(f"{column}.`{field.name}`", field.dataType) for field in data_type)
-    return f"{_WORD_BYTES} + coalesce(octet_length(CAST({column} AS STRING)), 0)"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"{_WORD_BYTES}L * (2 + coalesce(array_size({column}), 0))"
+    value = column if isinstance(data_type, BinaryType) else f"CAST({column} AS STRING)"
+    return f"{_WORD_BYTES}L + coalesce(octet_length({value}), 0)"
 
 
 def _weight_of(df: DataFrame) -> Figures:
@@ -93,6 +97,16 @@ def measure(df: DataFrame, **aggregates: str) -> Measured:
     return Measured(saved, figures.pop("row_count"), figures.pop("size_in_bytes"), figures)
 
 
+def stage(df: DataFrame, purpose: str, **aggregates: str) -> Measured:
+    """Like :func:`measure`, but as Parquet, which suits large tables that are read several times or in part."""
+    spark, observation = df.sparkSession, Observation()
+    folder = new_folder(spark, purpose)
+    df.observe(observation, *expressions(**_weight_of(df), **aggregates)).write.parquet(folder)
+    figures = dict(observation.get)
+    saved = spark.read.schema(df.schema).parquet(literal_path(folder))
+    return Measured(saved, figures.pop("row_count"), figures.pop("size_in_bytes"), figures)
+
+
 def measure_in_place(stored: DataFrame) -> Measured:
     """Weigh a table that is written already, and so needs no checkpoint."""
     return Measured(stored, *stored.agg(*expressions(**_weight_of(stored))).first(), figures={})
