@@ -4,19 +4,12 @@ In each step every node merges into the member of its neighbourhood with the low
 a constant factor in expectation, so even long chains take a logarithmic number of steps, each cheaper than the last.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import attach
 from cytotally.workspace import Measured, checkpoint, measure
 
-# The last few steps would be all overhead, so a remainder of this many edges is labelled in a single task.
-FINISHING_EDGES = 200_000
-
 
 def _simple_edges(edges: DataFrame) -> Measured:
     """The edges from ``a`` to ``b`` without loops and repeats."""
@@ -35,37 +28,18 @@ def _contract(edges: DataFrame, merges: Measured) -> Measured:
     return _simple_edges(attach(checkpoint(one_end), merges, on="node").selectExpr("a", "component AS b"))
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph of checked small size by hooking and pointer jumping."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [batch.columns for batch in batches]
-        if not ends:
-            return
-        nodes = pa.concat_arrays([a for a, _ in ends] + [b for _, b in ends]).dictionary_encode()
-        a, b = np.split(nodes.indices.to_numpy(), 2)
-        parent = np.arange(len(nodes.dictionary))
-        while (parent[a] != parent[b]).any():
-            np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(parent)], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
-
-
-def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` linked to another in the two-column frame ``links``, with a label for its ``component``.
 
-    The label is an arbitrary member.
+    The label is an arbitrary member. The graph is contracted until no edge remains, whatever its size.
     """
     edges = _simple_edges(links.toDF("a", "b"))
     steps: list[Measured] = []
-    while edges.row_count > finishing_edges:
+    while edges.row_count:
         steps.append(_merges(edges.rows, len(steps)))
         edges = _contract(edges.rows, steps[-1])
 
-    labels = measure(_finish(edges.rows))
+    labels = steps.pop() if steps else edges.rename({"a": "node", "b": "component"})
     for merges in reversed(steps):
         later = labels.rename({"component": "final", "node": "component"})
         followed = attach(merges.rows, later, on="component", how="left")

@@ -124,7 +124,7 @@ def test_long_chains_and_stars_contract_to_their_components(spark):
     chain = [f"n{number}" for number in random.Random(0).sample(range(1000), 120)]
     star = [f"leaf{number}" for number in range(60)]
     links = [*zip(chain, chain[1:]), *(("hub", leaf) for leaf in star), ("x", "y"), ("y", "x"), ("alone", "alone")]
-    labels = connected_components(local_table(spark, links, "a string, b string"), finishing_edges=10)
+    labels = connected_components(local_table(spark, links, "a string, b string"))
     members = labels.toArrow().to_pandas().groupby("component").node.apply(frozenset)
     assert set(members) == {frozenset(chain), frozenset(["hub", *star]), frozenset("xy")}
 
