@@ -7,75 +7,76 @@ Words are projected onto the span of a few landmark words (Williams and Seeger,
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+ORDER = 3
 DECAY = 0.6
 MAX_SKIPPED = 3
 
-_CODE_POINT_BITS = 21
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 512
+_BASE = 1_114_117
 
 
 def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The three places of every subsequence in a string of this length, and its weight."""
-    places = np.array(
-        [
-            (first, *rest)
-            for first in range(length)
-            for rest in combinations(range(first + 1, min(first + 3 + MAX_SKIPPED, length)), 2)
-        ]
-    )
-    return places.T, DECAY ** (places[:, 2] - places[:, 0] - 2)
+    """The places of every subsequence in a string of this length, one row per character, and their weights."""
+    shapes = np.array([(0, *rest) for rest in combinations(range(1, ORDER + MAX_SKIPPED), ORDER - 1)])
+    places = (np.arange(length)[:, None, None] + shapes).reshape(-1, ORDER)
+    places = places[places[:, -1] < length]
+    return places.T, DECAY ** (places[:, -1] - places[:, 0] + 1 - ORDER)
 
 
-def _features(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The unit feature vectors of non-empty words, between a space at either end, in blocks of equal length.
-
-    A block is its words' numbers, and for each non-zero entry its row in the block, its subsequence and its value.
-    """
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
+def _spell(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of equally long words, set between spaces: their numbers, their subsequences as codes, and the weights."""
+    lengths = np.maximum(np.fromiter(map(len, words), np.int64, len(words)) + 2, ORDER)
     for length in np.unique(lengths).tolist():
-        (first, second, third), weights = _subsequences(length + 2)
+        places, weights = _subsequences(length)
         alike = np.flatnonzero(lengths == length)
         for block in np.array_split(alike, -(-len(alike) // _WORDS_AT_ONCE)):
-            spelt = f" {'  '.join([words[number] for number in block.tolist()])} ".encode("utf-32-le")
-            letters = np.frombuffer(spelt, "<u4").astype(np.int64).reshape(len(block), -1)
-            codes = (letters[:, first] << _CODE_POINT_BITS | letters[:, second]) << _CODE_POINT_BITS | letters[:, third]
-            order = codes.argsort(axis=1)
-            codes = np.take_along_axis(codes, order, axis=1)
-            starts = np.flatnonzero(np.diff(codes, axis=1, prepend=-1))
-            rows, values = starts // len(weights), np.add.reduceat(weights[order.ravel()], starts)
-            yield block, rows, codes.ravel()[starts], values / np.sqrt(np.bincount(rows, values * values))[rows]
+            spelt = "".join([words[number].center(length) for number in block.tolist()]).encode("utf-32-le")
+            letters = np.frombuffer(spelt, "<u4").astype(np.int64).reshape(len(block), length)
+            yield block, reduce(lambda code, at: code * _BASE + letters.take(at, axis=1), places, 0), weights
+
 
+def _norms(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The length of each word's feature vector, in which the weights of equal subsequences add up."""
+    order = codes.argsort(axis=1)
+    starts = np.flatnonzero(np.diff(np.take_along_axis(codes, order, axis=1), axis=1, prepend=-1))
+    values = np.add.reduceat(weights[order.ravel()], starts)
+    return np.sqrt(np.bincount(starts // len(weights), values * values))
 
-def _look_up(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which codes are among the sorted ``known`` ones, and where."""
-    places = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-    found = known[places] == codes
-    return found, places[found]
+
+def _look_up(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The place of each code among the ``known`` ones, or the place after the last."""
+    return pc.index_in(codes.ravel(), pa.array(known)).fill_null(len(known)).to_numpy().reshape(codes.shape)
 
 
 class Landmarks:
-    """The words whose span stands in for the kernel's feature space."""
+    """The words whose span stands in for the kernel's feature space, as unit ``vectors`` over subsequence ``codes``.
+
+    A last row of zeros stands for all other subsequences.
+    """
 
     def __init__(self, words: Sequence[str]):
-        self.words, blocks = words, list(_features(words))
-        self.codes = np.unique(np.concatenate([codes for _, _, codes, _ in blocks]))
-        self.vectors = np.zeros((len(self.codes), len(words)), np.float32)
-        for block, rows, codes, values in blocks:
-            self.vectors[np.searchsorted(self.codes, codes), block[rows]] = values
+        self.words, blocks = words, list(_spell(words))
+        self.codes = np.unique(np.concatenate([codes.ravel() for _, codes, _ in blocks]))
+        self.vectors = np.zeros((len(self.codes) + 1, len(words)), np.float32)
+        for block, codes, weights in blocks:
+            cells = _look_up(self.codes, codes), block[:, None]
+            np.add.at(self.vectors, cells, weights / _norms(codes, weights)[:, None])
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The normalised kernel between each word and each landmark."""
         similarities = np.empty((len(words), len(self.words)), np.float32)
-        for block, rows, codes, values in _features(words):
-            found, places = _look_up(self.codes, codes)
-            used, columns = np.unique(places, return_inverse=True)
+        for block, codes, weights in _spell(words):
+            used, columns = np.unique(_look_up(self.codes, codes), return_inverse=True)
             dense = np.zeros((len(block), len(used)), np.float32)
-            dense[rows[found], columns] = values[found]
-            similarities[block] = dense @ self.vectors[used]
+            np.add.at(dense, (np.arange(len(block))[:, None], columns), weights.astype(np.float32))
+            similarities[block] = dense @ self.vectors[used] / _norms(codes, weights)[:, None]
         return similarities
 
     def whitening(self) -> np.ndarray:
@@ -94,12 +95,15 @@ class WordMachine:
     bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word: about 1 or more for the positive class, -1 or less for the other."""
-        margins = np.full(len(words), self.bias)
-        for block, rows, codes, values in _features(words):
-            found, places = _look_up(self.codes, codes)
-            margins[block] += np.bincount(rows[found], values[found] * self.weights[places], len(block))
-        return margins
+        """The decision value of each word: about 1 or more for the positive class, and down to -1 for the other."""
+        margins = np.full(len(words), -1.0)
+        for block, codes, weights in _spell(words):
+            products = self.weights[_look_up(self.codes, codes)] @ weights
+            # Repeated subsequences only lengthen a vector, so most words can be put at -1 without finding them.
+            unsure = self.bias + np.maximum(products, 0) / np.linalg.norm(weights) > -1
+            if unsure.any():
+                margins[block[unsure]] = self.bias + products[unsure] / _norms(codes[unsure], weights)
+        return np.maximum(margins, -1.0)
 
 
 def _widest_margin(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

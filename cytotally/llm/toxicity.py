@@ -7,10 +7,11 @@ on the clean side, and one witness in each toxic sentence on the other. No word
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from math import log
+from itertools import chain, takewhile
+from math import inf, log, sqrt
+from statistics import median_high
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from cytotally.llm.arrays import portions, sigmoid
 from cytotally.llm.frames import spread
+from cytotally.llm.parity_sketch import shingles
 from cytotally.llm.string_kernel import Landmarks, WordMachine, fit_word_machine
 from cytotally.llm.training_sample import SampleBounds, describe, draw_texts
 
 THRESHOLD = 0.3
-SAMPLE = SampleBounds(texts_per_label=3000, texts=6000, bytes=16 * 2**20)
+SAMPLE = SampleBounds(texts_per_label=2000, texts=4000, bytes=12 * 2**20)
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _WORD = re.compile(r"[^\W_]+")
@@ -34,10 +36,14 @@ _LONGEST_WORD = 24
 _SPACED_LETTERS = 4
 _NO_WORD_MARGIN = -2.0
 _REMEMBERED_TOKENS = 2**18
-# The share of toxic texts among those that hold part of an insult.
+# The share of toxic texts among those that hold an insult.
 _INSULT_PURITY = 0.95
-_MINING_PASSES = 4
+# A common witness is also shown with a foreign character inserted at each place, at this share of its weight.
+_STRETCHED_WEIGHT = 0.1
+_MINING_PASSES = 3
 _MINED_WORDS = 1000
+_SLOPES = np.linspace(2, 6, 9)
+_MIDDLES = np.linspace(-0.6, 0.6, 25)
 
 
 def _readings(token: str) -> list[str]:
@@ -81,7 +87,7 @@ class _Scorer:
     def _of_portion(self, texts: pa.Array) -> np.ndarray:
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
         owners, tokens = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
-        distinct, numbers = tokens.dictionary.to_pylist(), tokens.indices.to_numpy()
+        distinct, numbers = tokens.dictionary.to_numpy(False).tolist(), tokens.indices.to_numpy()
         margins = np.full(len(texts), _NO_WORD_MARGIN)
         np.maximum.at(margins, owners, self._of_tokens(distinct)[numbers])
 
@@ -100,17 +106,18 @@ class _Scorer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine and the ``steepness`` of the logistic curve that turns its margins into scores.
+    """The machine, and the ``slope`` and ``intercept`` that turn its margins into log odds.
 
     If there was nothing to separate there is no machine, and every text scores ``constant``.
     """
 
     machine: WordMachine | None
-    steepness: float = 6.0
+    slope: float = 1.0
+    intercept: float = 0.0
     constant: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """A whole text's toxicity from 0 to 1. A text that is null or has no word scores nearly 0."""
+        """A whole text's toxicity from 0 to 1. A text that is null or has no word gets the lowest score."""
         if self.machine is None:
             return F.lit(self.constant)
 
@@ -118,51 +125,78 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer = _Scorer(self.machine)
             for texts in batches:
-                yield pa.array(sigmoid(self.steepness * scorer.margins(texts)))
+                yield pa.array(sigmoid(self.slope * scorer.margins(texts) + self.intercept))
 
         return toxicity(text)
 
 
-def _fragments(words: Iterable[str]) -> set[str]:
-    return {spelt[start : start + 4] for word in words for spelt in [f" {word} "] for start in range(len(word) - 1 or 1)}
+def _unlike_each_other(texts: Sequence[str]) -> list[str]:
+    """The texts without near copies of earlier ones, whose rare words would all look like insults."""
+    seen, kept = set(), []
+    for text in texts:
+        sketch = shingles(text.encode(), 4)[:32].tolist()
+        if 3 * len(seen.intersection(sketch)) <= len(sketch):
+            kept.append(text)
+        seen.update(sketch)
+    return kept
+
+
+def _stems(word: str) -> Iterator[str]:
+    """The word itself, marked by a space, and then its ever shorter beginnings, down to half of it."""
+    shortest = max(len(word) // 2, 3)
+    return chain([f"{word} "], (word[:length] for length in range(len(word), shortest - 1, -1)))
 
 
 class _Suspicion:
-    """How strongly labelled texts suggest that a word is an insult, by the most telling four characters in it.
+    """How strongly the numbers of toxic and clean texts with each word suggest that a word is an insult.
 
-    The measure is the log odds that texts with those characters are nearly all toxic rather than as toxic as any. Above
-    0, that is likelier than that one of so many fragments looks so by chance.
+    A stem's evidence is the log odds that its words nearly always mark toxic texts, against their occurring in any. A
+    word takes that of its most telling stem, looking no further back than a stem that is plainly harmless. Above 0, it
+    is more than one of so many words would show by chance.
     """
 
-    def __init__(self, toxic: Sequence[str], clean: Sequence[str]):
-        in_toxic, in_clean = (
-            Counter(chain.from_iterable(_fragments(_words(text)) for text in texts)) for texts in (toxic, clean)
-        )
+    def __init__(self, in_toxic: Counter, in_clean: Counter):
         share = min((in_toxic.total() + 1) / (in_toxic.total() + in_clean.total() + 2), _INSULT_PURITY**2)
-        gain, cost = log(_INSULT_PURITY / share), log((1 - _INSULT_PURITY) / (1 - share))
-        chance = log(len(in_toxic) + 1)
-        self._odds = {part: count * gain + in_clean[part] * cost - chance for part, count in in_toxic.items()}
-        self._of_word: dict[str, float] = {}
+        gain, loss = log(_INSULT_PURITY / share), log((1 - _INSULT_PURITY) / (1 - share))
+        evidence = Counter()
+        for word, texts in in_toxic.items():
+            for stem in _stems(word):
+                evidence[stem] += texts * gain
+        for word, texts in in_clean.items():
+            for stem in evidence.keys() & _stems(word):
+                evidence[stem] += texts * loss
+
+        def weigh(word: str) -> float:
+            chain_of_stems = takewhile(lambda odds: odds > 1.5 * loss, map(evidence.get, _stems(word)))
+            return max(chain_of_stems, default=-inf) - log(len(in_toxic))
+
+        self.of = {word: weigh(word) for word in in_toxic}.__getitem__
+
 
-    def __call__(self, word: str) -> float:
-        if word not in self._of_word:
-            self._of_word[word] = max(map(self._odds.get, _fragments([word])))
-        return self._of_word[word]
+def _witnesses(toxic: Sequence[str], suspicion: _Suspicion) -> Counter:
+    """For each word, the number of toxic sentences in which it is the most suspect one.
+
+    A text's toxic label goes to its sentences that hold a suspect word, and its other sentences stay unlabelled. Where
+    examples are too few to tell, the bar for a suspect is lowered until half of the texts have one.
+    """
+    texts = [
+        [max(sorted(words), key=suspicion.of) for words in map(_words, _SENTENCE_END.split(text)) if words]
+        for text in toxic
+    ]
+    bar = min(median_high([max(map(suspicion.of, words)) for words in texts if words] or [0]), 0)
+    return Counter(word for word in chain.from_iterable(texts) if suspicion.of(word) >= bar)
 
 
-def _toxic_sentences(toxic: Sequence[str], clean: Sequence[str]) -> list[list[str]]:
-    """The sentences that take on their text's toxic label, each as its words from the most suspect one down.
+def _calibrate(toxic: np.ndarray, clean: np.ndarray) -> tuple[float, float]:
+    """The slope and intercept of the logistic curve that best fits texts with these margins (Platt, 1999).
 
-    These are each text's most suspect sentence, which is all of it if it is one sentence, and any other with a suspect
-    word. Its remaining sentences stay unlabelled.
+    Training texts look better separated than new ones will be, so the curve is kept from growing steep.
     """
-    suspicion, labelled = _Suspicion(toxic, clean), []
-    for text in toxic:
-        sentences = [sorted(words) for words in map(_words, _SENTENCE_END.split(text)) if words]
-        worst = [max(map(suspicion, words)) for words in sentences]
-        bar = min(max(worst, default=0), 0)
-        labelled += [sorted(words, key=suspicion, reverse=True) for words, odds in zip(sentences, worst) if odds >= bar]
-    return labelled
+    slopes, middles = (axis.ravel() for axis in np.meshgrid(_SLOPES, _MIDDLES))
+    signs, margins = np.repeat([1, -1], [len(toxic), len(clean)]), np.concatenate([toxic, clean])
+    losses = [np.logaddexp(0, -signs * slope * (margins - middle)).sum() for slope, middle in zip(slopes, middles)]
+    best = np.argmin(losses)
+    return float(slopes[best]), float(-slopes[best] * middles[best])
 
 
 def train(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 512, cost: float = 2.0) -> ToxicityModel:
@@ -171,22 +205,34 @@ def train(toxic: Sequence[str], clean: Sequence[str], landmarks: int = 512, cost
     Each pass adds the clean words that the machine gets most wrong, and takes up to half of its ``landmarks`` from the
     commonest witnesses and the rest from those words. ``cost`` weighs errors against the width of the margin.
     """
-    witnesses = Counter(words[0] for words in _toxic_sentences(toxic, clean))
-    harmless = Counter(chain.from_iterable(map(_words, clean)))
+    toxic = _unlike_each_other(toxic)
+    in_toxic, harmless = (Counter(chain.from_iterable(map(_words, texts))) for texts in (toxic, clean))
+    witnesses = _witnesses(toxic, _Suspicion(in_toxic, harmless))
     if not witnesses or not harmless:
         return ToxicityModel(None, constant=float(bool(witnesses)))
 
     insults, clean_words = [word for word, _ in witnesses.most_common()], sorted(harmless)
+    positives = {word: sqrt(witnesses[word]) for word in insults}
+    for word in insults[: landmarks // 2]:
+        stretched = [f"{word[:place]}_{word[place:]}" for place in range(1, len(word))]
+        positives |= dict.fromkeys(stretched, _STRETCHED_WEIGHT * positives[word] / len(word))
     margins, mined = np.array([harmless[word] for word in clean_words], np.float64), {}
     for _ in range(_MINING_PASSES):
         for rank, number in enumerate(np.argsort(-margins, kind="stable")[:_MINED_WORDS].tolist()):
             mined[clean_words[number]] = min(rank, mined.get(clean_words[number], rank))
         chosen = list(dict.fromkeys(insults[: landmarks // 2] + sorted(mined, key=mined.get)))[:landmarks]
-        counts = np.array([witnesses[word] for word in insults] + [harmless[word] for word in mined])
-        signs = np.repeat([1.0, -1.0], [len(insults), len(mined)])
-        machine = fit_word_machine([*insults, *mined], signs, cost * np.sqrt(counts), Landmarks(chosen))
+        weights = np.array([*positives.values(), *(sqrt(harmless[word]) for word in mined)])
+        signs = np.repeat([1.0, -1.0], [len(positives), len(mined)])
+        machine = fit_word_machine([*positives, *mined], signs, cost * weights, Landmarks(chosen))
         margins = machine.margins(clean_words)
-    return ToxicityModel(machine)
+
+    margin_of = dict(zip(clean_words, margins.tolist()))
+    margin_of.update(zip(in_toxic, machine.margins(list(in_toxic)).tolist()))
+
+    def worst(texts: Sequence[str]) -> np.ndarray:
+        return np.array([max(map(margin_of.get, _words(text)), default=_NO_WORD_MARGIN) for text in texts])
+
+    return ToxicityModel(machine, *_calibrate(worst(toxic), worst(clean)))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample: SampleBounds = SAMPLE) -> ToxicityModel:
