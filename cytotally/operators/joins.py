@@ -1,12 +1,14 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.session import shuffle_width
-from cytotally.sources.files import is_under_broadcast_threshold
+from cytotally.sources.files import estimated_bytes, is_under_broadcast_threshold
 from cytotally.workspace import Measured
 
 # A lookup that has been weighed is broadcast up to this size.
@@ -16,6 +18,14 @@ _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
 
 
+def free_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would fill half a shuffle partition or more; ``None`` if there are none.
 
@@ -29,18 +39,37 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key.isin([row.key for row in hot]) if hot else None
 
 
+class HotKeys:
+    """A table's :func:`hot_key_test`, probed at most once and only if a join asks for it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._probe, self._lock = cache(partial(hot_key_test, rows, keys)), Lock()
+
+    def test(self) -> Column | None:
+        """The test, which also serves any selection from the table's rows."""
+        with self._lock:
+            return self._probe()
+
+
 def _is_small(lookup: DataFrame | Measured) -> bool:
     if isinstance(lookup, Measured):
         return lookup.size_in_bytes <= BROADCAST_BYTES
-    return lookup.isLocal() or is_under_broadcast_threshold(lookup)
+    return estimated_bytes(lookup) <= BROADCAST_BYTES if lookup.isLocal() else is_under_broadcast_threshold(lookup)
 
 
-def attach(facts: DataFrame, *lookups: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    facts: DataFrame,
+    *lookups: DataFrame | Measured,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
     """Join ``facts`` to ``lookups`` that hold few rows per key (``inner``, ``left``, ``semi`` or ``anti``).
 
     A lookup is broadcast only if it was measured to be small, or if its files are under the session's broadcast
     threshold. Larger lookups share one shuffle of the facts. In it, rows of hot keys are salted with the partition
-    that they were read in, and the lookup rows of those keys alone are repeated for every salt.
+    that they were read in, and the lookup rows of those keys alone are repeated for every salt. The facts are probed
+    for such keys unless ``hot_keys`` are given.
     """
     keys = [on] if isinstance(on, str) else list(on)
     joined, large = facts, []
@@ -51,13 +80,14 @@ def attach(facts: DataFrame, *lookups: DataFrame | Measured, on: str | Sequence[
         else:
             large.append(rows)
 
-    hot = hot_key_test(facts, keys) if large and not facts.isStreaming else None
+    hot = (hot_keys or HotKeys(facts, keys)).test() if large and not facts.isStreaming else None
+    salt = free_name("_salt", joined, *large)
     if hot is not None:
         width = shuffle_width(facts.sparkSession)
-        joined = joined.withColumn("_salt", F.when(hot, F.spark_partition_id() % width).otherwise(0))
+        joined = joined.withColumn(salt, F.when(hot, F.spark_partition_id() % width).otherwise(0))
         salts = F.sequence(F.lit(0), F.when(hot, width - 1).otherwise(0))
-        large = [rows.withColumn("_salt", F.explode(salts)) for rows in large]
-        keys.append("_salt")
+        large = [rows.withColumn(salt, F.explode(salts)) for rows in large]
+        keys.append(salt)
     for rows in large:
         joined = joined.join(rows, keys, how)
-    return joined.drop("_salt")
+    return joined.drop(salt)

@@ -6,7 +6,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 
 from cytotally.functions.categories import matches_all
-from cytotally.operators.joins import attach
 from cytotally.operators.reshape import per_population, to_percentages
 from cytotally.schema import DAY, RESPONSE_LABELS
 from cytotally.sources.tables import Study
@@ -63,7 +62,7 @@ def _subject_tables(study: Study, cohort: Cohort, attributes: Sequence[str]) ->
 def cohort_samples(study: Study, cohort: Cohort, attributes: Sequence[str] = ("response",)) -> DataFrame:
     """The cohort's sample rows with subject ``attributes``. Asking for ``project`` drops subjects without one."""
     samples = study.treatments.filter(cohort.sample_test())
-    return attach(samples, *_subject_tables(study, cohort, attributes), on="subject_id")
+    return study.with_subjects(samples, *_subject_tables(study, cohort, attributes))
 
 
 def cohort_percentages(study: Study, cohort: Cohort, attributes: Sequence[str] = ("response",)) -> DataFrame:

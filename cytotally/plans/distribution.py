@@ -24,7 +24,7 @@ from cytotally.plans.comparison import population_position, with_response_labels
 from cytotally.plans.summary import summarize_samples
 from cytotally.schema import POPULATIONS, RESPONSE_LABELS
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, measure
+from cytotally.workspace import checkpoint, measure, stage
 
 BOX_KEYS = ("population", "response")
 POINT_COLUMNS = ("treatment_id", "sample")
@@ -47,7 +47,7 @@ class BoxPlot:
     """
 
     def __init__(self, percentages: DataFrame, method: str = "linear", point_columns: Sequence[str] = ()):
-        self.percentages = checkpoint(percentages.select(*point_columns, "response", *POPULATIONS))
+        self.percentages = stage(percentages.select(*point_columns, "response", *POPULATIONS), "cohort").rows
         self._point_columns = point_columns
         self._fences = measure(box_fences(self.percentages, ["response"], method))
 

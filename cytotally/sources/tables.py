@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.operators.joins import attach
+from cytotally.operators.joins import HotKeys, attach
 from cytotally.schema import SCHEMAS, STUDY_TABLES
 from cytotally.sources.store import TableFiles, TableStore
+from cytotally.workspace import Measured
 
 
 def _input_files(folder: str, name: str) -> TableFiles:
@@ -23,7 +25,7 @@ class Study:
     """The three tables of a study, which join on ``subject_id``. Each is opened on first use."""
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = read
+        self._read, self._lock = read, Lock()
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Study":
@@ -49,9 +51,19 @@ class Study:
         """All three tables by name."""
         return {name: getattr(self, name) for name in STUDY_TABLES}
 
+    @cached_property
+    def _hot_subjects(self) -> HotKeys:
+        return HotKeys(self.treatments, ["subject_id"])
+
+    def with_subjects(self, samples: DataFrame, *lookups: DataFrame | Measured, how: str = "inner") -> DataFrame:
+        """Join some of the study's samples to tables of subjects. Hot subjects are looked for once per study."""
+        with self._lock:
+            hot_subjects = self._hot_subjects
+        return attach(samples, *lookups, on="subject_id", how=how, hot_keys=hot_subjects)
+
     def flat_samples(self) -> DataFrame:
         """The three tables joined back to one row per sample, with hot subjects spread over many tasks."""
-        return attach(self.treatments, self.patients, self.projects, on="subject_id")
+        return self.with_subjects(self.treatments, self.patients, self.projects)
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the temporary views ``projects``, ``patients``, ``treatments`` and ``flat_samples``."""

@@ -61,7 +61,7 @@ class Measured:
     size_in_bytes: int
     figures: Mapping[str, Any]
 
-    def select(self, *columns: str) -> "Measured":
+    def select(self, *columns: Column | str) -> "Measured":
         """Some of the columns, for which the measured size is still an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
 
