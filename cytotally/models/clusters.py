@@ -1,136 +1,149 @@
 """K-means clusters of subjects' mean percentages.
 
-Many starts are tried on a small weighted summary of the profiles (Bachem, Lucic and Krause, 2018). Lloyd's algorithm
-then runs over all subjects from the best start, which takes a few passes instead of dozens per start. Unlike MLlib's
-seeded start, nothing depends on how the rows are partitioned, so reruns agree.
+Several k-means++ starts (Arthur and Vassilvitskii, 2007) are seeded and advanced together, one pass over all profiles
+at a time. The best of them then runs until no subject moves. Unlike MLlib's seeded start, nothing depends on how the
+rows are partitioned, so reruns agree. Centres are arrays shaped (start, cluster, population).
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.sql import array_of, double, expressions
-from cytotally.operators.reshape import per_population
+from cytotally.functions.sql import array_of, double
+from cytotally.models.randomness import uniforms
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import checkpoint_observing, local_table
+from cytotally.session import ship_with_tasks
+from cytotally.workspace import checkpoint, local_table
+
+ship_with_tasks(__name__)
 
 CENTRES_SCHEMA = ", ".join(["cluster int", "subjects bigint", *(f"{name} double" for name in POPULATIONS)])
-SUMMARY_POINTS = 2048
 _STARTS = 16
-# The share of subjects that may still be nearer to another cluster's mean when the passes end.
-_SETTLED_SHARE = 0.008
-_MAX_PASSES = 300
-
-_MEAN_PROFILE = array_of(f"avg({name})" for name in POPULATIONS)
+# Starts are compared once a pass lowers no start's cost by this share.
+_SLOW_PROGRESS = 0.005
+# Profiles with a smaller squared distance differ only by rounding.
+_SAME_PROFILE = 1e-18
+_MAX_PASSES = 10_000
 
 
-def _squared_distance(centre: np.ndarray) -> str:
-    offsets = [f"({name} - {double(value)})" for name, value in zip(POPULATIONS, centre)]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch[name].to_numpy() for name in POPULATIONS])
 
 
-def _distances(centres: np.ndarray) -> str:
-    return array_of(map(_squared_distance, centres))
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Shaped (start, cluster, point)."""
+    return sum(np.square(values - centres[:, :, place, None]) for place, values in enumerate(points))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _distances(centres)
-    return F.expr(f"INT(array_position({distances}, array_min({distances})) - 1)")
+def _add_centre(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Give each start one more centre, drawn with odds of the squared distance to its nearest, if any profile is left.
 
-
-def _weighted_summary(profiles: DataFrame, overall: Mapping, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` distinct profiles with weights, and no fewer than ``k`` if there are that many.
-
-    Far-out profiles are favoured, since they move centres most. A profile's random draw is a hash of its values.
-    """
-    distinct = profiles.groupBy(*per_population(lambda name: f"rint({name} * 1e9) / 1e9")).count()
-    importance = f"count * (1 + ({_squared_distance(overall['mean'])}) / {double(overall['variance'] or 1)})"
-    draw = f"(shiftrightunsigned(xxhash64({', '.join(POPULATIONS)}), 12) + 0.5D) / {2**52}"
-    # Importances add up to twice the number of subjects.
-    chance = f"{importance} * {double(size / (2 * overall['subjects']))}"
-    ranked = distinct.selectExpr("*", f"{chance} AS chance", f"{draw} / chance AS turn")
-    drawn = ranked.filter("turn <= 1").toArrow()
-    if drawn.num_rows < k:
-        drawn = ranked.orderBy("turn").limit(k).toArrow()
-    summary = drawn.sort_by("turn").to_pandas()
-    return summary[list(POPULATIONS)].to_numpy(), (summary["count"] / summary["chance"].clip(upper=1)).to_numpy()
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the summary."""
-    generator = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        offsets = points - centres[:, None]
-        return np.einsum("kij,kij->ki", offsets, offsets)
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < k:
-            centres = np.vstack([centres, generator.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=0)
-        for _ in range(_MAX_PASSES):
-            members = (squared_distances(centres).argmin(axis=0) == np.arange(k)[:, None]) * weights
-            mass = members.sum(axis=1, keepdims=True)
-            moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    runs = [one_run() for _ in range(_STARTS)]
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=0))
-
-
-def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
-    """Lloyd's algorithm, until almost no subject is nearer to another cluster's mean than to its own.
-
-    Returns the centres that define the final assignment, and each cluster's ``size`` and ``mean``.
+    Every subject runs a race whose time is exponential at that rate, and the winner is drawn.
     """
-    figures = expressions(size="count(*)", moved="count_if(cluster != before)", mean=_MEAN_PROFILE)
-    previous, clusters = None, []
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts, chosen, _ = centres.shape
+        for batch in batches:
+            points = _points(batch)
+            odds = _squared_distances(points, centres).min(axis=1) if chosen else np.ones((starts, len(batch)))
+            luck = -np.log(uniforms(batch["lot"].to_numpy() ^ chosen, starts)).T
+            speeds = np.where(odds > _SAME_PROFILE, odds, 0) / luck
+            winners = points.T[speeds.argmax(axis=1)].tolist()
+            yield pa.record_batch({"start": np.arange(starts), "speed": speeds.max(axis=1), "profile": winners})
+
+    heats = profiles.mapInArrow(race, "start bigint, speed double, profile array<double>")
+    drawn = dict(heats.filter("speed > 0").groupBy("start").agg(F.max_by("profile", "speed")).collect())
+    return np.array([[*centres[start], drawn[start]] for start in sorted(drawn)]) if drawn else centres
+
+
+class _Pass(NamedTuple):
+    """With every subject at its nearest centre: each cluster's size and mean, and each start's cost and moves."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+    moves: np.ndarray
+
+
+def _lloyd_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Pass:
+    """One pass for all starts. A move is a subject whose nearest centre is another than among the ``earlier`` ones."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            points = _points(batch)
+            distances = _squared_distances(points, centres)
+            nearest, before = distances.argmin(axis=1), _squared_distances(points, earlier).argmin(axis=1)
+            for start, clusters in enumerate(nearest):
+                terms = (None, distances[start].min(axis=0), clusters != before[start], *points)
+                sums[start] += np.stack([np.bincount(clusters, term, shape[1]) for term in terms], axis=1)
+        yield pa.record_batch({"sums": [sums.ravel()]})
+
+    shape = (*centres.shape[:2], 3 + len(POPULATIONS))
+    by_task = profiles.select(*POPULATIONS).mapInArrow(add_up, "sums array<double>").toArrow()
+    sums = by_task["sums"].combine_chunks().flatten().to_numpy().reshape(-1, *shape).sum(axis=0)
+    means = np.divide(sums[..., 3:], sums[..., :1], out=centres.copy(), where=sums[..., :1] > 0)
+    return _Pass(sums[..., 0].astype(int), means, sums[..., 1].sum(axis=1), sums[..., 2].sum(axis=1))
+
+
+def _best_start(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    costs = np.inf
+    while True:
+        found = _lloyd_pass(profiles, centres, centres)
+        if (found.costs >= (1 - _SLOW_PROGRESS) * costs - _SAME_PROFILE).all():
+            return found.means[[found.costs.argmin()]]
+        centres, costs = found.means, found.costs
+
+
+def _converge(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One start's centres once each is the mean of the subjects nearest to it, and their numbers of subjects."""
+    earlier = None
     for _ in range(_MAX_PASSES):
-        before = F.lit(-1) if previous is None else _nearest(previous)
-        assigned = profiles.withColumns({"cluster": _nearest(centres), "before": before})
-        found = sorted(assigned.groupBy("cluster").agg(*figures).collect())
-        settled = sum(row.moved for row in found) <= _SETTLED_SHARE * sum(row.size for row in found)
-        if settled and len(clusters) == len(centres):
-            return previous, clusters
-
-        previous, clusters, centres = centres, found, centres.copy()
-        for row in found:
-            centres[row.cluster] = row.mean
-        for empty in set(range(len(centres))) - {row.cluster for row in found}:
-            farthest = F.expr(f"array_min({_distances(centres)})").desc()
-            centres[empty] = profiles.orderBy(farthest, "subject_id").select(*POPULATIONS).first()
+        found = _lloyd_pass(profiles, centres, centres if earlier is None else earlier)
+        if not found.sizes.all():
+            earlier, centres = None, _add_centre(profiles, np.delete(found.means, found.sizes.argmin(), axis=1))
+        elif earlier is None or found.moves.any():
+            earlier, centres = centres, found.means
+        else:
+            return centres[0], found.sizes[0]
     raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes.")
 
 
-def cluster_profiles(
-    profiles: DataFrame, k: int = 4, seed: int = 0, summary_points: int = SUMMARY_POINTS
-) -> tuple[DataFrame, DataFrame]:
-    """The profiles with their ``cluster``, and the table of centres.
+def _nearest(centres: np.ndarray) -> Column:
+    def squared_distance(centre: np.ndarray) -> str:
+        offsets = [f"({name} - {double(value)})" for name, value in zip(POPULATIONS, centre)]
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    distances = array_of(map(squared_distance, centres))
+    return F.expr(f"INT(array_position({distances}, array_min({distances})) - 1)")
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The profiles with the ``cluster`` of their nearest centre, and the table of those centres.
 
     Clusters are numbered from 0 by falling size, ties going to the lowest subject. There are fewer than ``k`` only if
     there are fewer distinct profiles.
     """
-    spark = profiles.sparkSession
-    total_variance = " + ".join(f"var_pop({name})" for name in POPULATIONS)
-    profiles, overall = checkpoint_observing(profiles, subjects="count(*)", mean=_MEAN_PROFILE, variance=total_variance)
-    if not overall["subjects"]:
+    spark, profiles = profiles.sparkSession, checkpoint(profiles)
+    entrants = profiles.select(*POPULATIONS, F.xxhash64("subject_id", F.lit(seed)).alias("lot"))
+    starts = np.empty((_STARTS, 0, len(POPULATIONS)))
+    for _ in range(k):
+        starts = _add_centre(entrants, starts)
+    if not starts.size:
         return profiles.withColumn("cluster", F.lit(0)), local_table(spark, [], CENTRES_SCHEMA)
-    points, weights = _weighted_summary(profiles, overall, summary_points, k)
-    centres, clusters = _settle(profiles, _best_start(points, weights, min(k, len(points)), seed))
+    centres, sizes = _converge(entrants, _best_start(entrants, starts))
 
     assigned = profiles.withColumn("cluster", _nearest(centres))
-    tied = len({row.size for row in clusters}) < len(clusters)
+    tied = len(set(sizes)) < len(sizes)
     first_subject = dict(assigned.groupBy("cluster").agg(F.min("subject_id")).collect()) if tied else {}
-    ordered = sorted(clusters, key=lambda row: (-row.size, first_subject.get(row.cluster)))
-    numbers = F.lit([ordered.index(row) for row in clusters])
-    table = local_table(spark, [(number, row.size, *row.mean) for number, row in enumerate(ordered)], CENTRES_SCHEMA)
-    return assigned.withColumn("cluster", numbers[F.col("cluster")]), table
+    ordered = sorted(range(len(sizes)), key=lambda cluster: (-sizes[cluster], first_subject.get(cluster)))
+    rows = [(number, sizes[cluster], *centres[cluster]) for number, cluster in enumerate(ordered)]
+    numbers = F.lit(np.argsort(ordered).tolist())
+    return assigned.withColumn("cluster", numbers[F.col("cluster")]), local_table(spark, rows, CENTRES_SCHEMA)
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:

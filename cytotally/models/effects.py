@@ -1,188 +1,109 @@
 """Additive effects of several categorical factors on each percentage, with a ridge penalty of 1.
 
 Rows are first reduced to *cells*, one per combination of levels, with their ``n`` and their summed centred
-percentages. The first (major) factor may have any number of levels: it is eliminated from the normal equations on
-the executors, which leaves a small dense system for the other (minor) factors. If those have too many levels as well,
-conjugate gradients solve the whole system in Spark.
+percentages. Conjugate gradients then solve the normal equations for all populations at once, preconditioned by each
+level's ``n + 1``. Their state is a table with a row per level, so factors may have any number of levels. For each
+population it holds the level's effect, its ``_residual``, its ``_direction`` and the matrix's ``_pull`` on that.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.sql import array_of, double, expressions
+from cytotally.functions.sql import array_of, double, struct_of
 from cytotally.operators.joins import attach
 from cytotally.operators.reshape import per_population, stack_populations
 from cytotally.schema import POPULATIONS
-from cytotally.workspace import Measured, checkpoint, checkpoint_observing, local_table, measure
+from cytotally.workspace import Measured, checkpoint_observing, measure
 
-DENSE_LEVELS = 500
 _LEVEL = ("factor", "level")
-_EFFECTS_SCHEMA = ", ".join(["factor string, level string, n bigint", *(f"{name} double" for name in POPULATIONS)])
-_MAX_PASSES = 1000
-_CONVERGED = 1e-22
+_MAX_PASSES = 10_000
+_CONVERGED = 1e-24
+
+# The inner products that a step needs, all of which are taken in the pass that computes the pull.
+_PRODUCTS = {
+    f"{name}_{product}": f"coalesce(sum({term}), 0)"
+    for name in POPULATIONS
+    for product, term in {
+        "error": f"{name}_residual * {name}_residual / (n + 1)",
+        "curvature": f"{name}_direction * {name}_pull",
+        "overlap": f"{name}_residual * {name}_pull / (n + 1)",
+        "strength": f"{name}_pull * {name}_pull / (n + 1)",
+    }.items()
+}
 
 
 def _add_up(cells: DataFrame, *by: str) -> DataFrame:
     return cells.groupBy(*by).agg(F.sum("n").alias("n"), *per_population(lambda name: f"sum({name})"))
 
 
-def _per_level(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """The cells added up for each level of each factor."""
-    return _add_up(cells.unpivot(["n", *POPULATIONS], list(factors), *_LEVEL), *_LEVEL)
+def _by_level(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each cell once for each ``factor``, with its ``level`` of that factor."""
+    levels = array_of(struct_of({"factor": f"'{factor}'", "level": factor}) for factor in factors)
+    return cells.selectExpr("*", f"inline({levels})")
 
 
-def _with_fit(cells: DataFrame, factors: Sequence[str], effects: Measured) -> DataFrame:
-    """Add to each cell, as ``<population>_fit``, the sum of the effects of its levels of ``factors``."""
-    for factor in factors:
-        names = {"level": factor, **{name: f"{name}_{factor}" for name in POPULATIONS}}
-        cells = attach(cells, effects.filter(F.col("factor") == factor).select(*names).rename(names), on=factor)
-    return cells.select("*", *per_population(lambda name: " + ".join(f"{name}_{factor}" for factor in factors), "_fit"))
-
-
-def _sum_outer_products(terms: DataFrame, size: int) -> np.ndarray:
-    """The sum over ``terms`` of the outer product of ``v`` and ``[scale * v, target]``; ``entries`` holds ``v``."""
-    width = size + len(POPULATIONS)
-
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, width))
-        for batch in batches:
-            index, value = (field.to_numpy() for field in batch["entries"].flatten().flatten())
-            vectors = np.zeros((batch.num_rows, size))
-            vectors[batch["entries"].value_parent_indices().to_numpy(), index] = value
-            targets = batch["target"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            system += vectors.T @ np.hstack([vectors * batch["scale"].to_numpy()[:, None], targets])
-        filled = np.flatnonzero(system)
-        yield pa.record_batch([filled, system.flat[filled]], ["place", "value"])
-
-    sums = terms.mapInArrow(accumulate, "place bigint, value double").groupBy("place").sum("value").toArrow()
-    system = np.zeros((size, width))
-    system.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return system
-
-
-def _minor_equations(cells: DataFrame, major: str, minor: Sequence[str], levels: list[Row]) -> np.ndarray:
-    """The normal equations of the minor ``levels`` with the major factor eliminated (their Schur complement).
-
-    Every cell adds a term, and every major level takes one away. The right-hand sides are the last columns.
-    """
-    for factor in minor:
-        indices = [(row.level, index) for index, row in enumerate(levels) if row.factor == factor]
-        lookup = local_table(cells.sparkSession, indices, f"{factor} string, {factor}_index int")
-        cells = attach(cells, lookup, on=factor)
-    cells = cells.withColumn("indices", F.array(*(f"{factor}_index" for factor in minor)))
-    added = cells.select(
-        *expressions(
-            entries="transform(indices, index -> named_struct('index', index, 'n', 1L))",
-            scale="DOUBLE(n)",
-            target=array_of(POPULATIONS),
-        )
-    )
-    # Every row appears once per minor factor here, so the penalty of 1 is scaled by their number as well.
-    shrunk = f"(sum(n) + {len(minor)})"
-    taken_away = (
-        _add_up(cells.withColumn("index", F.explode("indices")), major, "index")
-        .groupBy(major)
-        .agg(
-            *expressions(
-                entries="collect_list(struct(index, n))",
-                scale=f"-{len(minor)} / {shrunk}",
-                target=array_of(f"-sum({name}) / {shrunk}" for name in POPULATIONS),
-            )
-        )
+def _with_pull(levels: Measured, cells: DataFrame, factors: Sequence[str]) -> Measured:
+    directions = levels.select(*_LEVEL, *per_population(lambda name: f"{name}_direction"))
+    fits = (
+        attach(_by_level(cells.select(*factors, "n"), factors), directions, on=_LEVEL)
+        .groupBy(*factors)
+        .agg(*per_population(lambda name: f"sum(n * {name})"))
     )
-    return _sum_outer_products(added.unionByName(taken_away.drop(major)), len(levels))
-
-
-def _solve_by_elimination(cells: DataFrame, major: str, minor: Sequence[str], levels: list[Row]) -> DataFrame:
-    matrix, targets = np.hsplit(_minor_equations(cells, major, minor, levels), [len(levels)])
-    solution = np.linalg.solve(matrix + np.eye(len(levels)), targets)
-    rows = [(*level, *effects) for level, effects in zip(levels, solution)]
-    minor_effects = local_table(cells.sparkSession, rows, _EFFECTS_SCHEMA)
-    major_effects = (
-        _with_fit(cells, minor, measure(minor_effects.coalesce(1)))
-        .groupBy(F.lit(major).alias("factor"), F.col(major).alias("level"))
-        .agg(F.sum("n").alias("n"), *per_population(lambda name: f"sum({name} - n * {name}_fit) / (sum(n) + 1)"))
-    )
-    return major_effects.unionByName(minor_effects)
-
-
-def _solve_by_conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Conjugate gradients for all populations at once, preconditioned by each level's ``n + 1``.
-
-    The state is a row per level with, for each population, its effect, its ``_residual`` and its ``_direction``.
-    """
+    pulls = _by_level(fits, factors).groupBy(*_LEVEL).agg(*per_population(lambda name: f"sum({name})", "_fit"))
+    pull = per_population(lambda name: f"{name}_fit + {name}_direction", "_pull")
+    return measure(attach(pulls, levels, on=_LEVEL).select(*levels.rows.columns, *pull), **_PRODUCTS)
 
-    def totals(levels: DataFrame, term: Callable[[str], str]) -> dict[str, float]:
-        return levels.agg(*per_population(lambda name: f"sum({term(name)})")).first().asDict()
 
-    def errors(levels: DataFrame) -> dict[str, float]:
-        return totals(levels, lambda name: f"pow({name}_residual, 2) / (n + 1)")
-
-    def ratios(tops: dict[str, float], bases: dict[str, float]) -> dict[str, str]:
-        return {name: double(tops[name] / bases[name] if bases[name] > 0 else 0) for name in POPULATIONS}
-
-    def with_pull(levels: DataFrame) -> DataFrame:
-        """Add ``_pull``: the normal equations' matrix times the direction."""
-        directions = measure(levels.select(*_LEVEL, *per_population(lambda name: f"{name}_direction")))
-        fitted = _with_fit(cells, factors, directions)
-        fits = fitted.select(*factors, "n", *per_population(lambda name: f"n * {name}_fit"))
-        pulls = _per_level(fits, factors).select(*_LEVEL, F.struct(*POPULATIONS).alias("fit"))
-        pull = per_population(lambda name: f"fit.{name} + {name}_direction", "_pull")
-        return checkpoint(levels.join(pulls, list(_LEVEL)).select(*levels.columns, *pull))
-
-    def advance(levels: DataFrame, error: dict[str, float]) -> tuple[DataFrame, dict[str, float]]:
-        pulled = with_pull(levels)
-        step = ratios(error, totals(pulled, lambda name: f"{name}_direction * {name}_pull"))
-        moved = pulled.select(
+def _step(pulled: Measured) -> Measured:
+    """Move each population's effects to the lowest point along their direction, and turn that direction."""
+    columns = []
+    for name in POPULATIONS:
+        error, curvature, overlap, strength = (
+            pulled.figures[f"{name}_{product}"] for product in ("error", "curvature", "overlap", "strength")
+        )
+        step = error / curvature if curvature > 0 else 0
+        turn = max(1 + step * (step * strength - 2 * overlap) / error, 0) if error > 0 else 0
+        residual = f"({name}_residual - {double(step)} * {name}_pull)"
+        columns += [
+            f"{name} + {double(step)} * {name}_direction AS {name}",
+            f"{residual} AS {name}_residual",
+            f"{residual} / (n + 1) + {double(turn)} * {name}_direction AS {name}_direction",
+        ]
+    return pulled.select(*_LEVEL, "n", *map(F.expr, columns))
+
+
+def _solve(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    levels = measure(
+        _add_up(_by_level(cells, factors), *_LEVEL).select(
             *_LEVEL,
             "n",
-            *per_population(lambda name: f"{name} + {step[name]} * {name}_direction"),
-            *per_population(lambda name: f"{name}_residual - {step[name]} * {name}_pull", "_residual"),
-            *per_population(lambda name: f"{name}_direction", "_direction"),
+            *per_population(lambda name: double(0)),
+            *per_population(lambda name: name, "_residual"),
+            *per_population(lambda name: f"{name} / (n + 1)", "_direction"),
         )
-        new_error = errors(moved)
-        turned = {
-            f"{name}_direction": F.expr(f"{name}_residual / (n + 1) + {ratio} * {name}_direction")
-            for name, ratio in ratios(new_error, error).items()
-        }
-        return moved.withColumns(turned), new_error
-
-    levels = checkpoint(_per_level(cells, factors)).select(
-        *_LEVEL,
-        "n",
-        *per_population(lambda name: double(0)),
-        *per_population(lambda name: name, "_residual"),
-        *per_population(lambda name: f"{name} / (n + 1)", "_direction"),
     )
-    error = errors(levels)
-    small_enough = _CONVERGED * max(error.values())
+    errors = []
     for _ in range(_MAX_PASSES):
-        if max(error.values()) <= small_enough:
-            return levels.select(*_LEVEL, "n", *POPULATIONS)
-        levels, error = advance(levels, error)
+        pulled = _with_pull(levels, cells, factors)
+        errors.append(max(pulled.figures[f"{name}_error"] for name in POPULATIONS))
+        if errors[-1] <= _CONVERGED * errors[0]:
+            return pulled.rows.select(*_LEVEL, "n", *POPULATIONS)
+        levels = _step(pulled)
     raise ArithmeticError(f"The effects did not converge in {_MAX_PASSES} passes.")
 
 
-def adjusted_means(percentages: DataFrame, factors: Sequence[str], dense_levels: int = DENSE_LEVELS) -> DataFrame:
+def adjusted_means(percentages: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Per population, factor and level: its ``n`` rows, and the overall mean plus its effect as ``adjusted_mean``.
 
-    ``factors`` are two or more text columns, the one with the most levels first.
+    ``factors`` are text columns without nulls.
     """
-    major, *minor = factors
     sums, means = checkpoint_observing(
         _add_up(percentages.withColumn("n", F.lit(1)), *factors),
         **{name: f"coalesce(sum({name}) / sum(n), 0)" for name in POPULATIONS},
     )
     cells = sums.select(*factors, "n", *per_population(lambda name: f"{name} - n * {double(means[name])}"))
-
-    levels = _per_level(cells, minor).select(*_LEVEL, "n").limit(dense_levels + 1).collect()
-    if len(levels) <= dense_levels:
-        effects = _solve_by_elimination(cells, major, minor, levels)
-    else:
-        effects = _solve_by_conjugate_gradients(cells, factors)
+    effects = _solve(cells, factors)
     rows = stack_populations(effects, [*_LEVEL, "n"], lambda name: {"adjusted_mean": f"{name} + {double(means[name])}"})
     return rows.select("population", *_LEVEL, "n", "adjusted_mean")

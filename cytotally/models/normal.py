@@ -13,8 +13,9 @@ from cytotally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_EM_STEPS = 500
+_MAX_STEPS = 100_000
 _EM_CONVERGED = 1e-4
+_ROUNDING = 1e-9
 _SMALLEST_VARIANCE = 1e-6
 
 
@@ -71,11 +72,12 @@ def _em_step(model: Normal, patterns: Sequence[Pattern], prior: np.ndarray) -> N
     return Normal(mean, (scatter + prior) / (weight[:, None] + 1))
 
 
-def fit_normal(patterns: Sequence[Pattern]) -> Normal:
+def fit_normal(patterns: Sequence[Pattern], max_steps: int = _MAX_STEPS) -> Normal:
     """Fit by expectation maximisation. One vector's worth of prior keeps a small group's covariance regular."""
     model = start = _independent_entries(patterns)
-    for _ in range(_EM_STEPS):
+    for _ in range(max_steps):
         earlier, model = model, _em_step(model, patterns, prior=start.covariance)
-        if all(np.abs(new - old).max() < _EM_CONVERGED for new, old in zip(model, earlier)):
-            break
-    return model
+        changes = (np.abs(new - old).max() - _ROUNDING * np.abs(new).max() for new, old in zip(model, earlier))
+        if max(changes) < _EM_CONVERGED:
+            return model
+    raise ArithmeticError(f"The normal model did not converge in {max_steps} steps.")

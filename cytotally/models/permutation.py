@@ -20,18 +20,25 @@ ship_with_tasks(__name__)
 
 BLOCK_SUBJECTS = 2048
 _SCHEMA = "population string, mean_difference double, p_value double, p_adjusted double"
-_HYPERGEOMETRIC_LIMIT = 10**9
 # A shuffle that repeats the observed gap may miss it by this much through summation order.
 _TIE = 1e-10
 
 
 def _responders_among(generator: np.random.Generator, responders: np.ndarray, total: int, taken: int) -> np.ndarray:
-    """Hypergeometric draws; past NumPy's size limit, their normal limit stands in for them."""
-    if total < _HYPERGEOMETRIC_LIMIT:
-        return generator.hypergeometric(responders, total - responders, taken)
-    share = responders / total
-    drawn = generator.normal(taken * share, np.sqrt(taken * share * (1 - share) * (total - taken) / (total - 1)))
-    return np.clip(np.rint(drawn), np.maximum(responders + taken - total, 0), np.minimum(responders, taken)).astype(int)
+    """Exact hypergeometric draws at any size: how many of the ``responders`` are among ``taken`` of ``total`` subjects.
+
+    Every subject volunteers at random. If too few do, all of them are taken and the others are asked again. If too many
+    do, only they are asked again.
+    """
+    pool, wanted = np.stack([responders, total - responders]), np.full(len(responders), taken)
+    drawn = np.zeros_like(wanted)
+    while wanted.any():
+        volunteers = generator.binomial(pool, wanted / np.maximum(pool.sum(axis=0), 1))
+        all_taken = volunteers.sum(axis=0) <= wanted
+        drawn += all_taken * volunteers[0]
+        wanted -= all_taken * volunteers.sum(axis=0)
+        pool = np.where(all_taken, pool - volunteers, volunteers)
+    return drawn
 
 
 def block_quota(block: int, block_size: int, subjects: int, responders: int, shuffles: int, seed: int) -> np.ndarray:

@@ -1,70 +1,46 @@
-"""Evaluating all of the analysts' saved cohorts at once.
+"""Evaluating all of the analysts' saved cohorts at once, however many there are.
 
-The definitions are configuration. They become a bit mask per sample row, one bit per cohort, and rows are
-aggregated by mask. Only the few distinct masks are expanded to cohorts, so no row is repeated per cohort.
+A definition is a rule for the patient and a rule for the visit, in which null allows anything. Samples and subjects are
+first aggregated into groups that no rule can tell apart. A group then lists the few rules that it would satisfy, and
+an equi-join finds the cohorts that have them, so no sample is repeated per cohort.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from itertools import batched
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.functions.composition import percent_of_total, row_total
-from cytotally.functions.sql import Figures, expressions
+from cytotally.functions.sql import Figures, array_of, expressions, struct_of
 from cytotally.operators.joins import attach
 from cytotally.operators.reshape import aggregate_populations, per_population, union_all
 from cytotally.plans.comparison import by_side, largest_gap
 from cytotally.schema import DAY, POPULATIONS
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint
-
-MAX_DEFINITIONS = 10_000
-# A mask is as many non-negative 64-bit words as the cohorts need.
-_WORD_BITS = 63
+from cytotally.workspace import checkpoint, measure
 
 _PATIENT_FILTERS = ("condition", "treatment", "sex", "response")
-_SAMPLE_FILTERS = ("sample_type", DAY)
-
-
-def _admitting(definitions: Sequence[Row], column: str) -> Column:
-    """The bits of those definitions that allow the row's value in ``column``."""
-    unrestricted, by_value = 0, defaultdict(int)
-    for place, definition in enumerate(definitions):
-        wanted = definition[column]
-        if wanted is None:
-            unrestricted |= 1 << place
-        for value in set(wanted if isinstance(wanted, list) else [wanted]) - {None}:
-            by_value[value] |= 1 << place
-    if not by_value:
-        return F.expr(f"{unrestricted}L")
-    entries = [part for value, bits in by_value.items() for part in (F.lit(value), F.expr(f"{bits | unrestricted}L"))]
-    return F.coalesce(F.try_element_at(F.create_map(*entries), column), F.lit(unrestricted))
+_VISIT_FILTERS = ("sample_type", DAY)
 
 
-def _admitting_all(definitions: Sequence[Row], columns: Sequence[str]) -> Column:
-    return reduce(Column.bitwiseAND, (_admitting(definitions, column) for column in columns))
+def _satisfied_rules(columns: Sequence[str]) -> Column:
+    """All rules over ``columns`` that a row satisfies: those that, for each, name its value or allow anything."""
+    choices = product(*((name, "NULL") for name in columns))
+    return F.array_distinct(F.expr(array_of(struct_of(dict(zip(columns, values))) for values in choices)))
 
 
 class SavedCohorts:
-    """The samples of a study, marked with the saved cohorts that they belong to."""
+    """The saved cohorts of a study."""
 
     def __init__(self, study: Study, definitions: DataFrame):
-        rows = definitions.withColumnRenamed("responses", "response").limit(MAX_DEFINITIONS + 1).collect()
-        if len(rows) > MAX_DEFINITIONS:
-            raise ValueError(f"Evaluate at most {MAX_DEFINITIONS} cohort definitions at a time.")
-        self._definitions = definitions
-        self._names = [row.cohort for row in rows]
-
-        words = {f"mask_{index}": word for index, word in enumerate(batched(rows, _WORD_BITS))} or {"mask_0": ()}
-        self._mask = list(words)
-        of_patient = [_admitting_all(word, _PATIENT_FILTERS).alias(name) for name, word in words.items()]
-        of_both = {name: F.col(name).bitwiseAND(_admitting_all(word, _SAMPLE_FILTERS)) for name, word in words.items()}
-        patients = study.patients.select("subject_id", "response", *of_patient)
-        samples = attach(study.treatments, patients, on="subject_id")
-        self._samples = samples.withColumns({**of_both, "total_count": row_total()})
+        self._study, self._definitions = study, definitions
+        allowed = "IF(responses IS NULL, array(NULL), array_distinct(array_compact(responses)))"
+        self._rules = measure(
+            definitions.withColumn("response", F.explode(F.expr(allowed))).select(
+                "cohort", F.struct(*_PATIENT_FILTERS).alias("patient_rule"), F.struct(*_VISIT_FILTERS).alias("visit_rule")
+            )
+        )
 
     def means(self) -> DataFrame:
         """Size, mean raw count and mean percentage per cohort and population, empty cohorts included."""
@@ -83,7 +59,7 @@ class SavedCohorts:
 
     def largest_gaps(self) -> DataFrame:
         """Per cohort with both responses, the population whose mean percentage differs most between them."""
-        sums = self._by_cohort(self._sample_sums("response").filter("response IN ('yes', 'no')"))
+        sums = self._by_cohort(self._sample_sums().filter("response IN ('yes', 'no')"))
         sides = aggregate_populations(sums, ["cohort"], lambda name: by_side(n="sum(usable)", sum=f"sum({name}_share)"))
         gap = "try_divide(responder_sum, responder_n) - try_divide(non_responder_sum, non_responder_n)"
         gaps = sides.selectExpr("cohort", "population", "responder_n", "non_responder_n", f"{gap} AS mean_difference")
@@ -91,11 +67,14 @@ class SavedCohorts:
 
     def overlaps(self) -> DataFrame:
         """Shared subjects and samples of every two cohorts that have a subject in common."""
-        sample_counts = self._samples.groupBy(*self._mask).agg(F.count("*").alias("samples"))
-        masks = union_all([self._subject_counts(), sample_counts], fill_missing=True)
+        group = [*_PATIENT_FILTERS, "visit_rules"]
+        groups = union_all([self._subject_counts(), self._sample_sums().select(*group, "samples")], fill_missing=True)
         shared = checkpoint(
-            self._by_cohort(masks.withColumn("members", self._members()))
-            .selectExpr("*", "cohort AS cohort_a", "explode(filter(members, name -> name >= cohort)) AS cohort_b")
+            self._by_cohort(groups)
+            .groupBy(*group, "subjects", "samples")
+            .agg(F.collect_list("cohort").alias("members"))
+            .withColumn("cohort_a", F.explode("members"))
+            .selectExpr("*", "explode(filter(members, name -> name >= cohort_a)) AS cohort_b")
             .groupBy("cohort_a", "cohort_b")
             .agg(*expressions(shared_subjects="sum(subjects)", shared_samples="coalesce(sum(samples), 0)"))
         )
@@ -107,32 +86,42 @@ class SavedCohorts:
             .selectExpr(*shared.columns, "shared_subjects / (size_a + size_b - shared_subjects) AS subject_jaccard")
         )
 
-    def _members(self) -> Column:
-        """The names of the cohorts whose bits are set in a row's mask."""
-        words = F.array(*self._mask)
+    @property
+    def _patients(self) -> DataFrame:
+        return self._study.patients.select("subject_id", *_PATIENT_FILTERS)
 
-        def is_member(_: Column, place: Column) -> Column:
-            return F.getbit(words[(place / _WORD_BITS).cast("int")], place % _WORD_BITS) == 1
+    def _by_cohort(self, groups: DataFrame) -> DataFrame:
+        """Groups with their patients' attributes and the ``visit_rules`` that they satisfy, once for each cohort."""
+        by_visit = groups.withColumn("visit_rule", F.explode("visit_rules"))
+        by_rule = by_visit.withColumn("patient_rule", F.explode(_satisfied_rules(_PATIENT_FILTERS)))
+        return attach(by_rule, self._rules, on=["patient_rule", "visit_rule"])
 
-        return F.filter(F.lit(self._names).cast("array<string>"), is_member)
-
-    def _by_cohort(self, by_mask: DataFrame) -> DataFrame:
-        return by_mask.withColumn("cohort", F.explode(self._members()))
-
-    def _sample_sums(self, *by: str) -> DataFrame:
-        """Per mask: its ``samples``, the ``usable`` ones with a total, and the sums of counts and of percentages."""
+    def _sample_sums(self) -> DataFrame:
+        """Per group: its ``samples``, the ``usable`` ones with a total, and the sums of counts and of percentages."""
         shares = {f"{name}_share": percent_of_total(name, "total_count") for name in POPULATIONS}
         return (
-            self._samples.withColumns(shares)
-            .groupBy(*self._mask, *by)
+            self._study.with_subjects(self._study.treatments, self._patients)
+            .withColumn("total_count", row_total())
+            .withColumns(shares)
+            .groupBy(*_PATIENT_FILTERS, *_VISIT_FILTERS)
             .agg(
                 *expressions(samples="count(*)", usable="count_if(total_count != 0)"),
                 *per_population(lambda name: f"sum(DOUBLE({name}))"),
                 *per_population(lambda name: f"sum({name}_share)", "_share"),
             )
+            .withColumn("visit_rules", _satisfied_rules(_VISIT_FILTERS))
         )
 
     def _subject_counts(self) -> DataFrame:
-        """The number of ``subjects`` for each combination of cohorts that a subject has samples in."""
-        subjects = self._samples.groupBy("subject_id").agg(*(F.bit_or(word).alias(word) for word in self._mask))
-        return subjects.groupBy(*self._mask).agg(F.count("*").alias("subjects"))
+        """The number of ``subjects`` with the same attributes whose samples satisfy the same saved visit rules."""
+        visits = self._study.treatments.select(
+            "subject_id", F.explode(_satisfied_rules(_VISIT_FILTERS)).alias("visit_rule")
+        )
+        return (
+            attach(visits, self._rules.select("visit_rule"), on="visit_rule", how="semi")
+            .groupBy("subject_id")
+            .agg(F.sort_array(F.collect_set("visit_rule")).alias("visit_rules"))
+            .join(self._patients, "subject_id")
+            .groupBy(*_PATIENT_FILTERS, "visit_rules")
+            .agg(F.count("*").alias("subjects"))
+        )

@@ -101,7 +101,7 @@ def check_clusters(result, folder):
     assert list(sizes.index) == list(range(k)) and sizes.is_monotonic_decreasing
     points, centres = result[NAMES].to_numpy(), result.groupby("cluster")[NAMES].mean().to_numpy()
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    assert np.mean(distances.argmin(axis=1) == result.cluster) >= 0.99
+    assert (distances.argmin(axis=1) == result.cluster).all()
     assert np.choose(result.cluster, distances.T).sum() <= 1.1 * brute_force.best_kmeans_cost(points, k)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cytotally.jobs import inference, responses
-from cytotally.models import bootstrap, clusters, effects, imputation, mixed, permutation, response
+from cytotally.models import bootstrap, clusters, effects, imputation, mixed, normal, permutation, response
 from cytotally.plans import distribution, enrolment, significance
 from cytotally.plans.cohorts import BASELINE, EVERYONE, RESPONSE, cohort_percentages
 from cytotally.sources.tables import Study, open_study
@@ -49,9 +49,14 @@ def test_block_quotas_keep_the_group_sizes(subjects, block_size):
     assert 0 <= np.min(quotas) and np.max(quotas) <= block_size
 
 
+def test_quotas_of_rare_responders_among_billions_are_exactly_distributed():
+    quotas = permutation.block_quota(0, 10**9, 8 * 10**9, responders=3, shuffles=200_000, seed=1)
+    assert np.bincount(quotas) / len(quotas) == pytest.approx(np.array([343, 147, 21, 1]) / 512, abs=0.003)
+
+
 @pytest.mark.parametrize(
     "estimate",
-    [bootstrap.bootstrap_gaps, permutation.permutation_test, lambda rows: clusters.cluster_profiles(rows, 4, 0, 50)[0]],
+    [bootstrap.bootstrap_gaps, permutation.permutation_test, lambda rows: clusters.cluster_profiles(rows)[0]],
     ids=["bootstrap", "permutation", "clusters"],
 )
 def test_random_results_do_not_depend_on_partitioning(spark, estimate):
@@ -70,7 +75,7 @@ def test_fewer_distinct_profiles_than_clusters(spark):
 
 def test_rare_profiles_beside_a_dominant_one_still_get_clusters(spark):
     rare = [[20 + step / 100, 20 - step / 100, 20, 20, 20] for step in (1, 2, 3)]
-    clustered, _ = clusters.cluster_profiles(profiles_of(spark, [[20] * 5] * 300 + rare), summary_points=1)
+    clustered, _ = clusters.cluster_profiles(profiles_of(spark, [[20] * 5] * 300 + rare))
     assert sorted(rows_of(clustered.groupBy("cluster").count())) == [(0, 300), (1, 1), (2, 1), (3, 1)]
 
 
@@ -87,22 +92,33 @@ def test_a_subjects_own_response_does_not_enter_its_probability(spark, small):
     assert after != pytest.approx(before)
 
 
-def test_conjugate_gradients_solve_effects_with_too_many_levels(spark, tmp_path):
-    counts = np.random.default_rng(0).integers(1, 50, (24, 5)).tolist()
+def test_effects_of_factors_with_many_levels_each(spark, tmp_path):
+    counts = np.random.default_rng(0).integers(1, 50, (2400, 5)).tolist()
     folder = write_tables(
         tmp_path,
         {
-            "projects": [(f"s{i}", f"p{i % 3}") for i in range(6)],
-            "patients": [(i, f"s{i}", f"c{i % 2}", 50, "M", "none", "yes") for i in range(6)],
-            "treatments": [(i, f"s{i % 6}", f"t{i}", "PBMC", 0, *row) for i, row in enumerate(counts)],
+            "projects": [(f"s{i}", f"p{i % 3}") for i in range(600)],
+            "patients": [(i, f"s{i}", f"c{i}", 50, "M", f"drug {i % 2}", "yes") for i in range(600)],
+            "treatments": [(i, f"s{i % 600}", f"t{i}", "PBMC", 0, *row) for i, row in enumerate(counts)],
         },
     )
     attributes = ["project", "condition", "treatment"]
     percentages = cohort_percentages(open_study(spark, folder), EVERYONE, attributes)
-    solved = effects.adjusted_means(percentages, [*attributes, "sample_type"], dense_levels=0)
+    solved = effects.adjusted_means(percentages, [*attributes, "sample_type"])
     assert_same_rows(solved, brute_force.adjusted_means(folder))
 
 
+def test_a_normal_model_that_has_not_converged_is_not_returned():
+    vectors = np.column_stack([np.ones(400), random_profiles(400)[:, :2]])
+    whole, partial = vectors[:5], vectors[5:] * [1, 1, 0]
+    patterns = [
+        normal.Pattern(np.array([True, seen]), (rows.T @ rows)[None]) for seen, rows in ((True, whole), (False, partial))
+    ]
+    assert normal.fit_normal(patterns).mean[0, 0] == pytest.approx(vectors[:, 1].mean())
+    with pytest.raises(ArithmeticError):
+        normal.fit_normal(patterns, max_steps=20)
+
+
 @pytest.mark.parametrize(
     ("days", "codes"),
     [([0], ["yes", "no"]), ([7, 7], ["yes", "no"]), ([0, 7, 14], ["yes"])],
