@@ -1,13 +1,15 @@
 """Jobs that judge how far the differences between responders and non-responders can be trusted."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytotally.models import bootstrap, imputation, mixed, permutation
 from cytotally.operators.dedup import keep_first
 from cytotally.operators.reshape import to_percentages
-from cytotally.plans import significance
+from cytotally.plans import benefit, significance
 from cytotally.plans.cohorts import (
     BASELINE_RESPONSE,
     RESPONSE,
@@ -31,6 +33,13 @@ def _visits(spark: SparkSession, data_dir: str, cohort: Cohort, days: Sequence[i
     return with_cohort_attributes(visits, study, cohort.with_clear_response())
 
 
+def _first_samples(spark: SparkSession, data_dir: str, cohort: Cohort, *attributes: str) -> DataFrame:
+    study = open_study(spark, data_dir)
+    samples = to_percentages(study.treatments.filter(cohort.sample_test()))
+    firsts = keep_first(samples.select("subject_id", "treatment_id", *POPULATIONS), ["subject_id"], ["treatment_id"])
+    return with_cohort_attributes(firsts, study, cohort.with_clear_response(), ["response", *attributes])
+
+
 def subject_welch_test(spark: SparkSession, data_dir: str, cohort: Cohort = RESPONSE) -> DataFrame:
     """Test each population's response gap, counting every subject once however many samples it gave."""
     return significance.welch_test(_profiles(spark, data_dir, cohort))
@@ -61,10 +70,16 @@ def pooled_project_gap(spark: SparkSession, data_dir: str, cohort: Cohort = RESP
 
 def baseline_marker_cutoffs(spark: SparkSession, data_dir: str, cohort: Cohort = BASELINE_RESPONSE) -> DataFrame:
     """Find the threshold on each subject's first baseline sample that best separates later responders."""
-    study = open_study(spark, data_dir)
-    samples = to_percentages(study.treatments.filter(cohort.sample_test()))
-    firsts = keep_first(samples.select("subject_id", "treatment_id", *POPULATIONS), ["subject_id"], ["treatment_id"])
-    return significance.best_cutoffs(with_cohort_attributes(firsts, study, cohort.with_clear_response()))
+    return significance.best_cutoffs(_first_samples(spark, data_dir, cohort))
+
+
+def drug_benefit_by_marker(
+    spark: SparkSession, data_dir: str, cohort: Cohort = BASELINE_RESPONSE, control: str = "placebo"
+) -> DataFrame:
+    """Compare response rates on the cohort's drug and on a control across baseline quarters of each population."""
+    subjects = _first_samples(spark, data_dir, replace(cohort, treatment=None), "treatment")
+    in_arms = subjects.filter(F.col("treatment").isin(cohort.treatment, control))
+    return benefit.benefit_by_quarter(in_arms.withColumn("on_drug", F.col("treatment") == cohort.treatment))
 
 
 def gap_bootstrap_interval(

@@ -1,6 +1,6 @@
 """What the inference jobs must return, in DuckDB SQL, where no special function or iteration is needed."""
 
-from cytotally.jobs.shared_sql import RESPONSE_ROWS, percentages
+from cytotally.jobs.shared_sql import RESPONSE_ROWS, WITH_PATIENTS, percentages
 
 POOLED_GAPS = f"""
 WITH subjects AS (
@@ -42,3 +42,23 @@ QUALIFY row_number() OVER (
     PARTITION BY population ORDER BY caught * rest + cleared * responders DESC, direction, cutoff
 ) = 1
 """
+
+_BOTH_ARMS = f"""{WITH_PATIENTS} WHERE sample_type = 'PBMC' AND time_from_treatment_start = 0 AND condition = 'melanoma'
+    AND response IN ('yes', 'no') AND treatment IN ('miraclib', 'placebo')"""
+
+BENEFIT_BY_QUARTER = f"""
+WITH firsts AS (
+    SELECT population, percentage, treatment = 'miraclib' AS on_drug, (response = 'yes')::INT AS responds
+    FROM {percentages(_BOTH_ARMS)} QUALIFY treatment_id = min(treatment_id) OVER (PARTITION BY subject_id)
+),
+placed AS (
+    SELECT *, 1 + 4 * (rank() OVER (everyone ORDER BY percentage) - 1) // count(*) OVER everyone AS quarter
+    FROM firsts WINDOW everyone AS (PARTITION BY population)
+)
+SELECT population, quarter::INT AS quarter, min(percentage) AS percentage_low, max(percentage) AS percentage_high,
+       count(*) FILTER (on_drug) AS drug_n, count(*) FILTER (NOT on_drug) AS control_n,
+       avg(responds) FILTER (on_drug) AS drug_rate, avg(responds) FILTER (NOT on_drug) AS control_rate,
+       drug_rate - control_rate AS benefit,
+       sqrt(drug_rate * (1 - drug_rate) / drug_n + control_rate * (1 - control_rate) / control_n) AS standard_error
+FROM placed GROUP BY 1, 2
+"""

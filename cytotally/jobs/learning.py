@@ -1,8 +1,11 @@
 """Jobs that learn from the samples: response models, immune types, batch effects and anomalies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cytotally.models import clusters, covariance, effects, response
+from cytotally.operators.joins import attach
+from cytotally.operators.neighbours import nearest_neighbours
 from cytotally.operators.reshape import to_percentages
 from cytotally.plans.cohorts import (
     BASELINE,
@@ -12,10 +15,13 @@ from cytotally.plans.cohorts import (
     cohort_percentages,
     mean_percentages,
     samples_of_type,
+    subject_profiles,
 )
 from cytotally.plans.exports import screen_export
+from cytotally.schema import POPULATIONS, RESPONSE_LABELS
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.tables import Study, open_study, read_table
+from cytotally.workspace import measure
 
 RESPONSE_MODEL = "response_model"
 CLUSTER_CENTRES = "cluster_centres"
@@ -82,6 +88,17 @@ def export_immune_types(
     return clusters.assign_clusters(profiles, folder.read_parquet(CLUSTER_CENTRES))
 
 
+def similar_patients(spark: SparkSession, data_dir: str, cohort: Cohort = BASELINE, k: int = 5) -> DataFrame:
+    """Find for every patient those with a known outcome whose baseline make-up is closest, and how they responded."""
+    profiles = measure(subject_profiles(open_study(spark, data_dir), cohort))
+    known = profiles.filter(F.col("response").isin(*RESPONSE_LABELS))
+    nearest = nearest_neighbours(profiles.rows, known.rows, "subject_id", POPULATIONS, k)
+    outcomes = known.select(F.col("subject_id").alias("neighbour_id"), F.col("response").alias("neighbour_response"))
+    return attach(nearest, outcomes, on="neighbour_id").select(
+        "subject_id", "position", "neighbour_id", "neighbour_response", "distance"
+    )
+
+
 def composition_components(
     spark: SparkSession, data_dir: str, output: str | None = None, sample_type: str = "PBMC"
 ) -> DataFrame:
