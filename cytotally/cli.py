@@ -4,16 +4,17 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cytotally.jobs import cohorts, inference, learning, loading, quality, reports, responses, samples, streams
+from cytotally.plans import updates
 from cytotally.plans.cohorts import RESPONSE, Cohort, cohort_percentages
 from cytotally.plans.comparison import comparison_table, display_comparison, largest_gap
-from cytotally.plans.loading import ensure_loaded, load_csv_folder, table_sizes
-from cytotally.plans.reports import list_reports, load_and_report
+from cytotally.plans.delivery import Delivery, DeliveryRefused, flat_export
+from cytotally.plans.loading import ensure_loaded, table_sizes
 from cytotally.session import create_session
+from cytotally.sources.csv_exports import ExportFolder
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.store import Tables, TableStore
 from cytotally.sources.tables import open_study
@@ -32,30 +33,47 @@ _ARGUMENT_HELP = {
     "exports": "a CSV export, or a folder of them",
     "store": "the location of the store",
     "output": "the folder for the reports",
+    "location": "a store or a folder of reports",
     "statement": "a Spark SQL statement",
 }
 
 
-def load(spark: SparkSession, exports: str, store: str, if_absent: bool) -> Tables:
-    """Load CSV exports into a store, replacing what it holds."""
+def load(spark: SparkSession, exports: str, store: str, strict: bool, if_absent: bool = False) -> Tables:
+    """Load CSV exports into a store, replacing what it holds. If none is sound, the store stays and the command fails."""
+
+    def replace(target: TableStore) -> None:
+        Delivery(ExportFolder(spark, exports)).load(target, strict)
+
     target = TableStore(spark, store)
     if if_absent:
-        ensure_loaded(target, partial(load_csv_folder, folder=exports))
+        ensure_loaded(target, replace)
     else:
-        load_csv_folder(target, exports)
+        replace(target)
     return {"tables": table_sizes(target), "rejected_files": target.read("rejected_files", "file_name string")}
 
 
+def append(spark: SparkSession, exports: str, store: str) -> Tables:
+    """Add the good rows of CSV exports to a store, and quarantine the others."""
+    target = TableStore(spark, store)
+    updates.append(target, flat_export(ExportFolder(spark, exports)))
+    return {"tables": table_sizes(target), "quarantine": target.read("quarantine")}
+
+
+def merge(spark: SparkSession, exports: str, store: str) -> Tables:
+    """Merge corrected CSV exports into a store: update what it has, insert what is new, quarantine bad rows."""
+    target = TableStore(spark, store)
+    updates.merge(target, flat_export(ExportFolder(spark, exports)))
+    return {"tables": table_sizes(target), "quarantine": target.read("quarantine")}
+
+
 def report(spark: SparkSession, store: str, output: str) -> Tables:
     """Write the standard reports from a store."""
     return {"reports": reports.report_export(spark, store, output)}
 
 
-def run(spark: SparkSession, exports: str, store: str, output: str) -> Tables:
+def run(spark: SparkSession, exports: str, store: str, output: str, strict: bool) -> Tables:
     """Load CSV exports into a store, then write the standard reports."""
-    folder, target = ReportFolder(spark, output), TableStore(spark, store)
-    written = load_and_report(exports, target, folder)
-    return {"reports": list_reports(folder, written), "rejected_files": target.read("rejected_files")}
+    return {**load(spark, exports, store, strict), **report(spark, store, output)}
 
 
 def dashboard(spark: SparkSession, store: str, output: str) -> Tables:
@@ -81,7 +99,7 @@ def sql(spark: SparkSession, store: str, statement: str) -> Tables:
 
 def watch(spark: SparkSession, exports: str, store: str, every: str | None) -> Tables:
     """Load the CSV exports that have landed in a folder since the last time."""
-    loader = file_loader(spark, exports, store)
+    loader = file_loader(ExportFolder(spark, exports), store)
     return {"subjects": loader.run(processingTime=every) if every else loader.catch_up()}
 
 
@@ -91,9 +109,9 @@ def compact(spark: SparkSession, store: str) -> Tables:
     return unused(spark, store)
 
 
-def unused(spark: SparkSession, store: str) -> Tables:
-    """List a store's folders that belong to replaced or unfinished writes."""
-    folders = TableStore(spark, store).unused_folders()
+def unused(spark: SparkSession, location: str) -> Tables:
+    """List the folders of a store, or the editions of reports, that are replaced or unfinished."""
+    folders = TableStore(spark, location).unused_folders() + ReportFolder(spark, location).unused_folders()
     return {"unused_folders": local_table(spark, zip(folders), "folder string")}
 
 
@@ -117,15 +135,19 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--save", metavar="FOLDER", help="write whole results there as CSV instead")
         return added
 
-    add(load, "exports", "store").add_argument("--if-absent", action="store_true", help="leave a complete store alone")
+    loads = add(load, "exports", "store"), add(run, "exports", "store", "output")
+    for full_load in loads:
+        full_load.add_argument("--strict", action="store_true", help="load nothing if any file is rejected")
+    loads[0].add_argument("--if-absent", action="store_true", help="leave a complete store alone")
+    add(append, "exports", "store")
+    add(merge, "exports", "store")
     add(report, "store", "output")
-    add(run, "exports", "store", "output")
     add(dashboard, "store", "output")
     add(findings, "store")
     add(sql, "store", "statement")
     add(watch, "exports", "store").add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
     add(compact, "store")
-    add(unused, "store")
+    add(unused, "location")
 
     any_job = add(job)
     any_job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs listed below")
@@ -136,16 +158,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and print or save its results."""
-    arguments = vars(_parser().parse_args(argv))
-    command, rows, save = (arguments.pop(name) for name in ("command", "rows", "save"))
-    spark = SparkSession.getActiveSession() or create_session()
-    for title, result in command(spark, **arguments).items():
+def _show(results: Tables, rows: int, save: str | None) -> None:
+    for title, result in results.items():
         if save:
-            folder = ReportFolder(spark, save)
+            folder = ReportFolder(result.sparkSession, save)
             folder.write_csv(title, result)
             print(folder.path(title))
         else:
             print(title)
             result.show(rows, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or save its results. A refused delivery ends in its reasons and a failure status."""
+    arguments = vars(_parser().parse_args(argv))
+    command, rows, save = (arguments.pop(name) for name in ("command", "rows", "save"))
+    spark = SparkSession.getActiveSession() or create_session()
+    try:
+        _show(command(spark, **arguments), rows, save)
+    except DeliveryRefused as refusal:
+        _show({"rejected_files": refusal.rejected_files}, rows, save)
+        raise SystemExit(str(refusal)) from refusal

@@ -1,14 +1,18 @@
 """Jobs that read exports and build or change a store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cytotally.jobs.locations import delivered_files, open_store, store_to_change
+from cytotally.jobs.locations import delivered_files, open_store, store_of_deliveries, store_to_change
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
-from cytotally.plans import exports, loading, updates
+from cytotally.operators.reshape import union_all
+from cytotally.plans import curation, exports, loading, updates
 from cytotally.schema import EXPORT_COLUMNS, MEASUREMENT, SAMPLE_COLUMNS, SUBJECT_ATTRIBUTES
-from cytotally.sources.csv_exports import ExportFolder, parse_exports
+from cytotally.sources.csv_exports import parse_exports
+from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.tables import Study, open_study, read_table
 from cytotally.workspace import measure
 
@@ -23,7 +27,7 @@ FROM flat_samples
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports with differing layouts into one flat table of text, binding columns by name."""
-    records = exports.without_markers(ExportFolder(spark, delivered_files(spark, data_dir)).records())
+    records = exports.without_markers(delivered_files(spark, data_dir).records())
     return records.filter("record_no > 0").select("file_id", "record_no", *EXPORT_COLUMNS)
 
 
@@ -71,8 +75,7 @@ def normalize_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the delivered CSV exports into a validated store, and return its three tables joined."""
-    target = open_store(spark, store)
-    loading.load_csv_folder(target, delivered_files(spark, data_dir))
+    target = store_of_deliveries(spark, data_dir, store)
     return Study(target.read).flat_samples().select("treatment_id", "patient_id", *_ROW_COLUMNS)
 
 
@@ -93,10 +96,11 @@ def refresh_store(spark: SparkSession, data_dir: str, store: str | None = None)
     return loading.subject_overview(Study(target.read))
 
 
-def strict_reload(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Reload a store from the flat export only if no row breaks a constraint; violated columns are logged."""
+def strict_reload(spark: SparkSession, data_dir: str, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Reload a store from the flat export only if no row breaks a constraint, and save the violated columns."""
     target = store_to_change(spark, data_dir, store)
     report = loading.load_export_strictly(target, read_table(spark, data_dir, "cell_counts"))
+    ReportFolder(spark, output).write_csv("violations", report.coalesce(1))
     sizes = loading.table_sizes(target).withColumnRenamed("row_count", "stored_rows")
     return report.drop("violations").join(sizes, "table_name")
 
@@ -129,6 +133,33 @@ def backfill_responses(spark: SparkSession, data_dir: str, store: str | None = N
     return patients.select("patient_id", "subject_id", "old_response", "response", "source_order")
 
 
+def curate_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write an analysis-ready copy of a study; returns every sample with its status and its unified categories."""
+    target = open_store(spark, store)
+    curation.curate(open_study(spark, data_dir), target)
+    samples = target.read("treatments").withColumn("status", F.lit("kept")).unionByName(target.read("set_aside"))
+    return attach(samples, target.read("patients"), on="subject_id", how="left").select(
+        "treatment_id", "subject_id", "sample", "status", "sample_type", "condition", "sex", "treatment", "response"
+    )
+
+
+def archive_project(
+    spark: SparkSession,
+    data_dir: str,
+    projects: Sequence[str] | None = None,
+    store: str | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """Move closed projects, by default the largest, from a store to an archive; returns each store's subjects."""
+    stores = {"live": store_to_change(spark, data_dir, store), "archive": open_store(spark, archive)}
+    closed = curation.largest_project(open_study(spark, data_dir)) if projects is None else projects
+    curation.archive_projects(closed, **stores)
+    return union_all(
+        curation.subject_holdings(Study(each.read)).select(F.lit(name).alias("store"), "*")
+        for name, each in stores.items()
+    )
+
+
 def store_sql_extract(spark: SparkSession, data_dir: str, statement: str = FLAT_EXTRACT) -> DataFrame:
     """Run Spark SQL over a study's tables by name; by default, rebuild the one-row-per-sample extract."""
     return open_study(spark, data_dir).sql(statement)

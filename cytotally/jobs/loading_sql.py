@@ -200,3 +200,37 @@ FROM patients p LEFT JOIN news n ON n.subject_id = IF(p.response = 'unknown', p.
 FLAT_SAMPLES = f"SELECT treatment_id, subject_id AS subject, {ATTRIBUTES}, sample, {MEASUREMENT} FROM {WITH_PROJECTS}"
 
 STORED_SAMPLES = "SELECT * FROM treatments"
+
+
+def _usual_spelling(column: str) -> str:
+    """Needs the number of rows with each spelling as ``<column>_rows``."""
+    key = f"translate(trim({column}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"first({column}) OVER (PARTITION BY {key} ORDER BY {column}_rows DESC, {column}) AS {column}"
+
+
+def _respelt(table: str, *columns: str) -> str:
+    counts = ", ".join(f"count(*) OVER (PARTITION BY {column}) AS {column}_rows" for column in columns)
+    return f"(SELECT * REPLACE ({', '.join(map(_usual_spelling, columns))}) FROM (SELECT *, {counts} FROM {table}))"
+
+
+_FAILED = f"(least({COUNTS}) < 0 OR ({COUNTS}) = (0, 0, 0, 0, 0))"
+CURATED_SAMPLES = f"""
+SELECT treatment_id, subject_id, sample,
+       CASE WHEN patient_id IS NULL OR project IS NULL THEN 'orphan'
+            WHEN {_FAILED} THEN 'failed'
+            WHEN treatment_id < max(treatment_id) FILTER (NOT {_FAILED}) OVER (PARTITION BY subject_id, sample)
+            THEN 'superseded'
+            ELSE 'kept' END AS status,
+       sample_type, condition, sex, treatment, response
+FROM {_respelt("treatments", "sample_type")}
+LEFT JOIN {_respelt("patients", "condition", "sex", "treatment", "response")} USING (subject_id)
+LEFT JOIN projects USING (subject_id)
+"""
+
+SUBJECTS_AFTER_ARCHIVING = """
+SELECT IF(project = (SELECT project FROM projects GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), 'archive', 'live')
+           AS store,
+       subject_id, project, patient_id, count(treatment_id) AS sample_count, max(treatment_id) AS last_treatment_id
+FROM projects FULL JOIN patients USING (subject_id) FULL JOIN treatments USING (subject_id)
+GROUP BY 2, 3, 4
+"""

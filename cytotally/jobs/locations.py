@@ -2,13 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+from cytotally.plans.delivery import Delivery
+from cytotally.sources.csv_exports import ExportFolder
 from cytotally.sources.deliveries import unpack_deliveries
 from cytotally.sources.store import TableStore
 from cytotally.sources.tables import locate_study, read_table
 from cytotally.workspace import new_folder
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> str:
+def delivered_files(spark: SparkSession, data_dir: str) -> ExportFolder:
     """Restore the deliveries archived in ``count_files`` to a new folder of CSV files."""
     return unpack_deliveries(read_table(spark, data_dir, "count_files"), new_folder(spark, "exports"))
 
@@ -18,6 +20,13 @@ def open_store(spark: SparkSession, location: str | None) -> TableStore:
     return TableStore(spark, location or new_folder(spark, "store"))
 
 
+def store_of_deliveries(spark: SparkSession, data_dir: str, location: str | None) -> TableStore:
+    """:func:`open_store`, loaded from the delivered files. Without a sound file, only a new store may end up empty."""
+    store = open_store(spark, location)
+    Delivery(delivered_files(spark, data_dir)).load(store, allow_empty=not store.is_complete)
+    return store
+
+
 def store_to_change(spark: SparkSession, data_dir: str, location: str | None) -> TableStore:
     """:func:`open_store`. One that holds nothing yet starts with the data folder's study, which is not copied."""
     store = open_store(spark, location)

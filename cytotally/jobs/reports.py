@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cytotally.jobs.locations import delivered_files, open_store
-from cytotally.plans import enrolment, reports
+from cytotally.jobs.locations import open_store, store_of_deliveries
+from cytotally.plans import enrolment, loading, reports
 from cytotally.plans.cohorts import MALES
 from cytotally.plans.summary import summary_size
 from cytotally.schema import PRIMARY_KEYS
 from cytotally.sources.sinks import ReportFolder
-from cytotally.sources.tables import open_study
+from cytotally.sources.tables import Study, open_study, read_table
+from cytotally.workspace import checkpoint
 
 
 def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -19,9 +20,23 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def csv_to_report(spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None) -> DataFrame:
     """Load the delivered CSV exports, write every report from the new store, and return the saved comparison."""
-    exports = delivered_files(spark, data_dir)
-    saved = reports.load_and_report(exports, open_store(spark, store), ReportFolder(spark, output))
-    return saved["response_comparison"]
+    study = Study(store_of_deliveries(spark, data_dir, store).read)
+    return reports.export_reports(study, ReportFolder(spark, output))["response_comparison"]
+
+
+def report_republish(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Publish a study's reports, reload from the flat export, publish them at the same paths, and compare the figures."""
+    folder, target = ReportFolder(spark, output), open_store(spark, store)
+
+    def published(study: Study, column: str) -> DataFrame:
+        figures = reports.report_figures(reports.export_reports(study, folder))
+        return checkpoint(figures.withColumnRenamed("value", column))
+
+    old = published(open_study(spark, data_dir), "old_value")
+    loading.load_export(target, read_table(spark, data_dir, "cell_counts"))
+    return old.join(published(Study(target.read), "new_value"), ["report", "item"], "full")
 
 
 def dashboard_figures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

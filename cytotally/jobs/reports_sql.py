@@ -1,9 +1,9 @@
 """What the report jobs must return, in DuckDB SQL."""
 
-from cytotally.jobs.cohorts_sql import BASELINE_TOTAL, DIAGNOSTICS
-from cytotally.jobs.loading_sql import JUDGED_FILES
-from cytotally.jobs.responses_sql import LARGEST_GAP, comparison
-from cytotally.jobs.shared_sql import MALE_ROWS, TREATED, percentages, ratio_text
+from cytotally.jobs.cohorts_sql import BASELINE_TOTAL, DIAGNOSTICS, MEAN_B_CELLS, STACKED_BREAKDOWN
+from cytotally.jobs.loading_sql import JUDGED_FILES, NORMALIZED_ROWS
+from cytotally.jobs.responses_sql import BOX_OUTLIERS, LARGEST_GAP, LINEAR_BOXES, RESPONSE_COMPARISON, comparison
+from cytotally.jobs.shared_sql import MALE_ROWS, MEASUREMENT, TREATED, percentages, ratio_text
 
 LOADED_COMPARISON = f"WITH {JUDGED_FILES} {comparison(percentages(f'flat WHERE {TREATED}'))}"
 
@@ -18,6 +18,30 @@ SELECT (SELECT format('{{:,}}', 5 * count(*)) FROM treatments) AS summary_rows,
 FROM {MALE_ROWS} AND response = 'yes'
 """
 
+_REPORT_FIGURES = f"""
+SELECT 'baseline_by_' || dimension AS report, value AS item, n::DOUBLE AS figure
+FROM ({STACKED_BREAKDOWN}) WHERE dimension <> 'total'
+UNION ALL SELECT 'response_comparison', population, mean_difference FROM ({RESPONSE_COMPARISON})
+UNION ALL SELECT 'bonus_avg_b_cell', 'avg_b_cell', avg_b_cell FROM ({MEAN_B_CELLS})
+UNION ALL SELECT 'bonus_avg_b_cell', 'sample_count', sample_count FROM ({MEAN_B_CELLS})
+UNION ALL SELECT 'population_summary', 'rows', 5 * count(*) FROM treatments
+UNION ALL SELECT 'box_stats', 'rows', count(*) FROM ({LINEAR_BOXES})
+UNION ALL SELECT 'box_outliers', 'rows', count(*) FROM ({BOX_OUTLIERS})
+"""
+
+REPUBLISHED_FIGURES = f"""
+WITH reloaded AS ({NORMALIZED_ROWS}),
+first_edition AS ({_REPORT_FIGURES}),
+second_edition AS (
+    WITH projects AS (SELECT DISTINCT subject_id, project FROM reloaded),
+    patients AS (SELECT DISTINCT patient_id, subject_id, condition, age, sex, treatment, response FROM reloaded),
+    treatments AS (SELECT treatment_id, subject_id, sample, {MEASUREMENT} FROM reloaded)
+    {_REPORT_FIGURES}
+)
+SELECT report, item, first_edition.figure AS old_value, second_edition.figure AS new_value
+FROM first_edition FULL JOIN second_edition USING (report, item)
+"""
+
 SUMMARY_SIZE = "SELECT 5 * count(*) AS row_count FROM treatments"
 
 STORED_PATIENTS = "SELECT * FROM patients"

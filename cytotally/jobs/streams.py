@@ -26,7 +26,7 @@ def stream_file_load(spark: SparkSession, data_dir: str, output: str | None = No
     """Keep a store current as CSV exports land; returns one row per stored subject."""
     location = _location(spark, output)
     landing = unpack_deliveries(read_table(spark, data_dir, "count_files"), f"{location}/landing")
-    subjects = file_loader(spark, landing, location).catch_up()
+    subjects = file_loader(landing, location).catch_up()
     return subjects.select("subject_id", *SUBJECT_ATTRIBUTES, "first_file_id", "sample_count", "cell_total")
 
 

@@ -13,7 +13,7 @@ from cytotally.operators.joins import attach
 from cytotally.plans import faults
 from cytotally.schema import EXPORT_COLUMNS, INTEGER_COLUMNS, SAMPLE_COLUMNS, SUBJECT_ATTRIBUTES, UNKNOWN_RESPONSE
 from cytotally.sources.csv_exports import FILE_KEY
-from cytotally.workspace import checkpoint, checkpoint_observing, measure
+from cytotally.workspace import checkpoint, measure, stage
 
 
 def without_markers(export: DataFrame) -> DataFrame:
@@ -105,10 +105,12 @@ def screen_export(export: DataFrame, trusted: DataFrame | None = None) -> Screen
 
     The attributes of the subjects in ``trusted`` are not checked.
     """
-    rows, seen = checkpoint_observing(
+    staged = stage(
         conform(export).withColumn("row_hash", F.expr("xxhash64(*)")),
+        "export-rows",
         export_id="md5(concat_ws(':', count(*), bit_xor(row_hash)))",
     )
+    rows, export_id = staged.rows, staged.figures["export_id"]
     sampled = F.expr(f"any(NOT {faults.has_any(faults.IN_SAMPLE)}) AS sampled")
     subjects = first_rows(rows.filter("subject_id IS NOT NULL"), sampled, carry=["faults"])
     inherited = f"faults & {faults.IN_ATTRIBUTES}"
@@ -122,11 +124,11 @@ def screen_export(export: DataFrame, trusted: DataFrame | None = None) -> Screen
         "faults", F.expr(f"(faults & {faults.IN_SAMPLE}) | coalesce(inherited, 0)")
     )
     return ScreenedExport(
-        export_id=seen["export_id"],
+        export_id=export_id,
         subjects=subjects.filter("sampled AND inherited = 0").select("subject_id", "source_order", *SUBJECT_ATTRIBUTES),
         samples=judged.filter("faults = 0").select("source_order", *SAMPLE_COLUMNS),
         quarantine=judged.filter("faults != 0").select(
-            F.lit(seen["export_id"]).alias("export_id"),
+            F.lit(export_id).alias("export_id"),
             "source_order",
             "subject_id",
             "sample",
@@ -139,18 +141,19 @@ def judge_files(records: DataFrame) -> DataFrame:
     """One verdict per file, from conformed CSV records.
 
     A record is bad if it is longer than the header, has a faulty sample value, or is a subject's first in the file
-    and has a faulty attribute. A file is ``accepted`` if it has every column and no bad record; otherwise
+    and has a faulty attribute. A file is ``accepted`` if it has every column, no flaw and no bad record; otherwise
     ``reason`` says why not. Two aggregates find the first records, so a huge file or subject needs no window.
     """
     data = records.selectExpr(
         *FILE_KEY,
         "absent",
+        "flaw",
         "subject_id",
         "nullif(record_no, 0) AS place",
         f"IF(record_no = 0, 0, IF(overlong, {faults.OVERLONG}, faults & {faults.IN_SAMPLE})) AS anywhere",
         f"faults & {faults.IN_ATTRIBUTES} AS if_opening",
     )
-    per_subject = data.groupBy(*FILE_KEY, "absent", "subject_id").agg(
+    per_subject = data.groupBy(*FILE_KEY, "absent", "flaw", "subject_id").agg(
         *expressions(
             records="count(place)",
             faulty="count_if(anywhere != 0)",
@@ -161,7 +164,7 @@ def judge_files(records: DataFrame) -> DataFrame:
         )
     )
     first_bad = "IF(opening_faults != 0, opening, first_faulty)"
-    per_file = per_subject.groupBy(*FILE_KEY, "absent").agg(
+    per_file = per_subject.groupBy(*FILE_KEY, "absent", "flaw").agg(
         *expressions(
             records="sum(records)",
             bad="sum(faulty) + count_if(opening_faults != 0)",
@@ -176,14 +179,9 @@ def judge_files(records: DataFrame) -> DataFrame:
             absent_columns="BIGINT(IF(absent = '', 0, size(split(absent, ','))))",
             bad_records="IF(absent = '', bad, NULL)",
             first_bad_record="IF(absent = '', first_bad, NULL)",
-            accepted="absent = '' AND bad = 0",
-            reason=f"""IF(absent = '', concat('record ', first_bad, ': ', {faults.spell_out()}),
-                                       concat('the header lacks ', absent))""",
+            accepted="flaw IS NULL AND absent = '' AND bad = 0",
+            reason=f"""CASE WHEN flaw IS NOT NULL THEN flaw
+                            WHEN absent != '' THEN concat('the header lacks ', absent)
+                            ELSE concat('record ', first_bad, ': ', {faults.spell_out()}) END""",
         ),
     )
-
-
-def rejections(verdicts: DataFrame, empty_files: DataFrame) -> DataFrame:
-    """The rejected ones among the results of :func:`judge_files`, and the empty files, as the store records them."""
-    rejected = verdicts.filter("NOT accepted").select(*FILE_KEY, "records", "bad_records", "reason")
-    return rejected.union(empty_files.selectExpr(*FILE_KEY, "0", "NULL", "'the file is empty'"))

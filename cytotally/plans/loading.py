@@ -1,7 +1,7 @@
-"""Full loads, which replace everything that a store holds."""
+"""A study's stored tables, and the loads of flat exports that replace them all."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from cytotally.functions.composition import row_total
 from cytotally.functions.sql import Figures
 from cytotally.operators.constraints import orphans, repeated_keys, rows_with_nulls
-from cytotally.operators.joins import attach
-from cytotally.operators.ordering import number_rows, running_sum
+from cytotally.operators.ordering import number_rows
 from cytotally.operators.reshape import aggregate_to_rows, union_all
 from cytotally.plans import exports, faults
 from cytotally.schema import DAY, PATIENT_ATTRIBUTES, PRIMARY_KEYS, SCHEMAS, STUDY_TABLES, SUBJECT_ATTRIBUTES
 from cytotally.session import run_together
-from cytotally.sources.csv_exports import FILE_KEY, ExportFolder
 from cytotally.sources.store import Tables, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import checkpoint, local_table, measure
+from cytotally.workspace import local_table
 
 _log = logging.getLogger(__name__)
 
@@ -57,21 +55,21 @@ def study_tables(subjects: DataFrame, samples: DataFrame) -> dict[str, DataFrame
     return {name: as_table(name, rows) for name, rows in sources.items()}
 
 
-def next_id(study: Study, name: str) -> int:
-    """The id after the highest in a table; 1 if it is empty."""
-    return getattr(study, name).selectExpr(f"coalesce(max({PRIMARY_KEYS[name]}), 0) + 1").first()[0]
-
-
-def assign_ids(subjects: DataFrame, samples: DataFrame, after: Study | None = None) -> list[DataFrame]:
-    """Number subjects and samples by ``source_order``, from 1 or on from the highest ids of the study ``after``."""
+def assign_ids(subjects: DataFrame, samples: DataFrame, first_ids: Mapping[str, int] | None = None) -> list[DataFrame]:
+    """Number subjects and samples by ``source_order``, from 1 or from the ``first_ids`` of their tables."""
 
     def numbered(name: str, rows: DataFrame) -> DataFrame:
-        return number_rows(rows, ["source_order"], PRIMARY_KEYS[name], next_id(after, name) if after else 1)
+        return number_rows(rows, ["source_order"], PRIMARY_KEYS[name], first_ids[name] if first_ids else 1)
 
     spark = samples.sparkSession
     return run_together(spark, partial(numbered, "patients", subjects), partial(numbered, "treatments", samples))
 
 
+def next_ids(store: TableStore) -> dict[str, int]:
+    """The ids that a store's next patient and next sample get."""
+    return {name: store.next_id(name, PRIMARY_KEYS[name]) for name in ("patients", "treatments")}
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     """The ``row_count`` of each study table as stored."""
     return union_all(
@@ -89,28 +87,6 @@ def subject_overview(study: Study) -> DataFrame:
     return joined.select("subject_id", "patient_id", *SUBJECT_ATTRIBUTES, "sample_count", "cell_total")
 
 
-def accepted_samples(records: DataFrame, verdicts: DataFrame, first_id: int = 1) -> DataFrame:
-    """The data records of the accepted files, with a gapless ``treatment_id`` in file and record order.
-
-    A record's id is its place in its file plus the records of all earlier files, so the records are never sorted.
-    """
-    files = running_sum(verdicts.filter("accepted").select(*FILE_KEY, "records"), [], FILE_KEY, so_far="records")
-    offsets = measure(files.selectExpr(*FILE_KEY, "so_far - records AS earlier_records"))
-    placed = attach(records.filter("record_no > 0"), offsets, on=FILE_KEY)
-    return placed.withColumn("treatment_id", F.expr("earlier_records + record_no") + (first_id - 1))
-
-
-def load_csv_folder(store: TableStore, folder: str) -> None:
-    """Replace the store by the sound CSV files in ``folder``; the others go to the table ``rejected_files``."""
-    files = ExportFolder(store.spark, folder)
-    records = checkpoint(exports.conform(files.records()))
-    verdicts = checkpoint(exports.judge_files(records))
-    samples = accepted_samples(records, verdicts)
-    subjects = number_rows(exports.first_rows(samples, order="treatment_id"), ["treatment_id"], "patient_id")
-    rejected = exports.rejections(verdicts, files.empty_files())
-    store.rebuild({**study_tables(subjects, samples), "rejected_files": rejected}, audit=audit_study)
-
-
 def load_export(store: TableStore, export: DataFrame) -> None:
     """Replace the store by the good rows of a flat export; the others go to the table ``quarantine``."""
     screened = exports.screen_export(export)

@@ -13,12 +13,10 @@ from cytotally.plans import enrolment
 from cytotally.plans.cohorts import BASELINE, MALE_RESPONDERS, RESPONSE, cohort_percentages
 from cytotally.plans.comparison import comparison_table, display_comparison, largest_gap
 from cytotally.plans.distribution import POINT_COLUMNS, BoxPlot, box_position
-from cytotally.plans.loading import load_csv_folder
 from cytotally.plans.summary import sorted_summary, summary_size
 from cytotally.schema import RESPONSE_LABELS
 from cytotally.session import run_together
 from cytotally.sources.sinks import ReportFolder
-from cytotally.sources.store import TableStore
 from cytotally.sources.tables import Study
 from cytotally.workspace import checkpoint
 
@@ -69,21 +67,28 @@ def export_reports(study: Study, folder: ReportFolder) -> Reports:
     return {name: rows for section in sections for name, rows in section.items()}
 
 
-def load_and_report(csv_folder: str, store: TableStore, folder: ReportFolder) -> Reports:
-    """The whole run: load a folder of CSV exports, then write the reports from the store as written.
-
-    Both halves replace what was there, so a rerun after a stop ends like a run that never stopped.
-    """
-    load_csv_folder(store, csv_folder)
-    return export_reports(Study(store.read), folder)
-
-
 def list_reports(folder: ReportFolder, reports: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``report`` with its ``path`` and ``row_count``."""
     sizes = (rows.select(F.lit(name), F.lit(folder.path(name)), F.count("*")) for name, rows in reports.items())
     return union_all(size.toDF("report", "path", "row_count") for size in sizes)
 
 
+def report_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of the standard reports as ``report``, ``item`` and ``value``. Long reports give just their size."""
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        if name == B_CELL_REPORT:
+            return rows.selectExpr("split_part(value, '=', 1)", "nullif(split_part(value, '=', 2), '')")
+        if name.startswith("baseline_by_") or name == "response_comparison":
+            return rows.select(rows.columns[0], rows.columns[-1])
+        return rows.select(F.lit("rows"), F.count("*"))
+
+    return union_all(
+        figures(name, rows).toDF("item", "value").select(F.lit(name).alias("report"), "item", F.col("value").cast("double"))
+        for name, rows in reports.items()
+    )
+
+
 def publish_dashboard(study: Study, folder: ReportFolder) -> DataFrame:
     """Write the dashboard's tables in display form, and return and write its one row of ``headline`` figures.
 

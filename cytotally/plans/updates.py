@@ -5,19 +5,32 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.dedup import keep_first, keep_last
 from cytotally.operators.joins import attach
-from cytotally.plans.exports import clean_text, screen_export
-from cytotally.plans.loading import as_table, assign_ids
+from cytotally.plans.exports import ScreenedExport, clean_text, screen_export
+from cytotally.plans.loading import as_table, assign_ids, next_ids
 from cytotally.schema import SAMPLE_KEY, UNKNOWN_RESPONSE
-from cytotally.sources.store import FILE_NAME, Changes, TableStore
+from cytotally.sources.store import Changes, Revision, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import Measured, checkpoint, measure
+from cytotally.workspace import measure, stage
 
 # Which export row each appended sample came from.
 _LINEAGE = "export_id string, treatment_id bigint, source_order bigint, subject_id string, sample string"
 
 
+def _numbered(store: TableStore, subjects: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """New subjects and samples with the store's next ids, and the ids that then come next."""
+    first_ids = next_ids(store)
+    numbered = assign_ids(subjects, samples, first_ids)
+    return *numbered, {name: first + rows.count() for (name, first), rows in zip(first_ids.items(), numbered)}
+
+
+def _newly_quarantined(store: TableStore, screened: ScreenedExport) -> DataFrame:
+    """The export's bad rows that no earlier update has recorded. An append lets some rows pass that a merge does not."""
+    recorded = store.read("quarantine", screened.quarantine.schema).filter(F.col("export_id") == screened.export_id)
+    return screened.quarantine.join(recorded, ["export_id", "source_order"], "anti")
+
+
 def append(store: TableStore, export: DataFrame) -> DataFrame:
-    """Add an export's good rows and new subjects; no stored row changes and no stored file is rewritten.
+    """Add an export's good rows and new subjects; no stored row changes.
 
     An export that the store has already taken adds nothing. Returns the ``treatment_id``, ``source_order``,
     subject and sample of the rows appended from it, now or before.
@@ -27,63 +40,58 @@ def append(store: TableStore, export: DataFrame) -> DataFrame:
     export_id = F.lit(screened.export_id)
     if not store.has_applied(screened.export_id):
         new_patients = screened.subjects.join(study.patients, "subject_id", "anti")
-        patients, samples = assign_ids(new_patients, screened.samples, after=study)
+        patients, samples, later_ids = _numbered(store, new_patients, screened.samples)
         additions = {
             "projects": as_table("projects", screened.subjects.join(study.projects, "subject_id", "anti")),
             "patients": as_table("patients", patients),
             "treatments": as_table("treatments", samples),
-            "quarantine": screened.quarantine,
+            "quarantine": _newly_quarantined(store, screened),
             "appended": samples.select(export_id.alias("export_id"), "treatment_id", "source_order", *SAMPLE_KEY),
         }
-        store.commit(Changes(append=additions), applied={screened.export_id: 0})
+        store.commit(Changes(append=additions, next_ids=later_ids), applied={screened.export_id: 0})
     return store.read("appended", _LINEAGE).filter(F.col("export_id") == export_id).drop("export_id")
 
 
-def _with_stored_versions(samples: DataFrame, subjects: Measured, treatments: DataFrame) -> DataFrame:
-    """Add each sample's lowest stored ``treatment_id`` and the ``files`` with its stored rows; null if it is new."""
-    stored = attach(treatments.withColumn("file", F.col(FILE_NAME)), subjects, on="subject_id", how="semi")
-    versions = stored.groupBy(*SAMPLE_KEY).agg(
-        F.min("treatment_id").alias("treatment_id"), F.collect_set("file").alias("files")
-    )
-    return samples.join(versions, list(SAMPLE_KEY), "left")
-
-
 def merge(store: TableStore, export: DataFrame) -> DataFrame:
     """Upsert an export's subjects, and its last good row for each subject and sample.
 
     That row replaces all stored rows of the pair and takes the lowest of their ids; known patients keep theirs.
-    Of the samples, only the files that hold a replaced row are rewritten. Returns the ``treatment_id`` and
-    ``action`` (``replaced`` or ``inserted``) of every row taken from the export.
+    Only what changes is written, as revisions. Returns the ``treatment_id`` and ``action`` (``replaced`` or
+    ``inserted``) of every row taken from the export.
     """
     study, screened = Study(store.read), screen_export(export)
-    subjects = measure(screened.subjects.join(study.patients.select("subject_id", "patient_id"), "subject_id", "left"))
-    subject_ids = subjects.select("subject_id")
+    subject_ids = measure(screened.subjects.select("subject_id"))
+    patient_ids = attach(study.patients.select("subject_id", "patient_id"), subject_ids, on="subject_id", how="semi")
+    enrolled = attach(study.projects.selectExpr("subject_id", "true AS enrolled"), subject_ids, on="subject_id", how="semi")
+    subjects = measure(screened.subjects.join(patient_ids, "subject_id", "left").join(enrolled, "subject_id", "left")).rows
+
+    of_subjects = study.with_subjects(study.treatments.select("treatment_id", *SAMPLE_KEY), subject_ids, how="semi")
+    stored = stage(of_subjects, "stored-samples").rows
+    first_ids = stored.groupBy(*SAMPLE_KEY).agg(F.min("treatment_id").alias("treatment_id"))
     latest = keep_last(screened.samples, SAMPLE_KEY, ["source_order"])
-    samples = checkpoint(_with_stored_versions(latest, subject_ids, study.treatments))
-
-    known_patients = subjects.rows.filter("patient_id IS NOT NULL")
+    samples = stage(latest.join(first_ids, list(SAMPLE_KEY), "left"), "merged-samples")
     replaced = samples.filter("treatment_id IS NOT NULL")
-    new_patients, inserted = assign_ids(
-        subjects.rows.filter("patient_id IS NULL"), samples.filter("treatment_id IS NULL"), after=study
+    versions = attach(stored, replaced.select(*SAMPLE_KEY, F.col("treatment_id").alias("kept_id")), on=SAMPLE_KEY)
+    surplus = versions.filter("treatment_id != kept_id").select("treatment_id")
+    new_patients, inserted, later_ids = _numbered(
+        store, subjects.filter("patient_id IS NULL"), samples.rows.filter("treatment_id IS NULL")
     )
-    touched_files = [name for (name,) in replaced.select(F.explode("files")).distinct().collect()]
-    in_touched_files = study.treatments.filter(F.col(FILE_NAME).isin(touched_files))
-    survivors = attach(in_touched_files, measure(replaced.select(*SAMPLE_KEY)), on=SAMPLE_KEY, how="anti")
-
-    def of_other_subjects(table: DataFrame) -> DataFrame:
-        return attach(table, subject_ids, on="subject_id", how="anti")
-
-    quarantine = {} if store.has_applied(screened.export_id) else {"quarantine": screened.quarantine}
     changes = Changes(
-        replace={
-            "projects": as_table("projects", of_other_subjects(study.projects), subjects.rows),
-            "patients": as_table("patients", of_other_subjects(study.patients), known_patients, new_patients),
+        append={
+            "projects": as_table("projects", subjects.filter("enrolled IS NULL")),
+            "patients": as_table("patients", new_patients),
+            "treatments": as_table("treatments", inserted),
+            "quarantine": _newly_quarantined(store, screened),
+        },
+        revise={
+            "projects": Revision("subject_id", as_table("projects", subjects.filter("enrolled"))),
+            "patients": Revision("subject_id", as_table("patients", subjects.filter("patient_id IS NOT NULL"))),
+            "treatments": Revision("treatment_id", as_table("treatments", replaced.rows), removed=surplus),
         },
-        append={"treatments": as_table("treatments", survivors, replaced, inserted), **quarantine},
-        retire={"treatments": touched_files},
+        next_ids=later_ids,
     )
     store.commit(changes, applied={screened.export_id: 0})
-    actions = replaced.selectExpr("treatment_id", "'replaced' AS action")
+    actions = replaced.rows.selectExpr("treatment_id", "'replaced' AS action")
     return actions.union(inserted.selectExpr("treatment_id", "'inserted'"))
 
 
@@ -102,5 +110,6 @@ def backfill(store: TableStore, export: DataFrame) -> DataFrame:
         {"old_response": F.col("response"), "response": F.coalesce("reported", "response")}
     )
     if news.row_count:
-        store.commit(Changes(replace={"patients": as_table("patients", updated)}))
+        filled = as_table("patients", updated.filter("reported IS NOT NULL"))
+        store.commit(Changes(revise={"patients": Revision("subject_id", filled)}))
     return updated.drop("reported")

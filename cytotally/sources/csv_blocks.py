@@ -3,7 +3,7 @@
 Spark reads such a file in blocks of lines, but a quoted field may hold line breaks: a line continues a record if an odd
 number of quotes precedes it in the file. Each task counts quotes and lines along its own input, without knowing
 whether it began inside quotes. That is settled afterwards from the blocks' totals, so only the few lines of records
-that span several are ever shuffled.
+that span several are ever shuffled. In a file whose quotes do not balance, every line is a record.
 """
 
 from collections.abc import Iterator
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from cytotally.functions.sql import expressions
 from cytotally.operators.joins import attach
-from cytotally.workspace import checkpoint, measure
-
-# A record of this size comes from a stray quote that has swallowed the rest of its file.
-RUNAWAY_BYTES = 256 * 2**20
+from cytotally.operators.reshape import union_all
+from cytotally.workspace import checkpoint, measure, stage
 
 _RECORD_KEY = ("file", "record_no")
 
@@ -42,7 +40,7 @@ def _counted_lines(text: DataFrame) -> DataFrame:
     counters = ("quotes_before", "even_so_far", "odd_so_far")
     lines = text.select(
         *expressions(
-            file="_metadata.file_name",
+            file="_metadata.file_path",
             block="_metadata.file_block_start",
             line="value",
             quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
@@ -51,11 +49,14 @@ def _counted_lines(text: DataFrame) -> DataFrame:
     )
     counted = lines.mapInArrow(count_along, ", ".join([lines.schema.toDDL(), *(f"{name} bigint" for name in counters)]))
     # A second scan could cut the file elsewhere, since the size of blocks follows the number of executors.
-    return checkpoint(counted.withColumn("place", F.monotonically_increasing_id()))
+    return stage(counted.withColumn("place", F.monotonically_increasing_id()), "csv-lines").rows
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block: the parity of ``quotes_before`` that means ``outside`` quotes, and the ``shift`` to record numbers."""
+    """Per block: the parity of ``quotes_before`` that means ``outside`` quotes, and the ``shift`` to record numbers.
+
+    Where the file's quotes do not balance, ``outside`` is null.
+    """
     blocks = lines.groupBy("file", "block").agg(
         *expressions(
             quotes="sum(quotes)",
@@ -65,39 +66,36 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
         )
     )
     along_file = "OVER (PARTITION BY file ORDER BY block)"
-    settled = blocks.selectExpr("*", f"INT((quotes_before + sum(quotes) {along_file} - quotes) % 2) AS outside")
-    shift = f"sum(filled[outside]) {along_file} - so_far[outside] - 1"
+    parity = f"INT((quotes_before + sum(quotes) {along_file} - quotes) % 2)"
+    settled = blocks.selectExpr("*", f"IF(sum(quotes) OVER (PARTITION BY file) % 2 = 0, {parity}, NULL) AS outside")
+    shift = f"sum({_records('filled[0]', 'filled[1]')}) {along_file} - {_records('so_far[0]', 'so_far[1]')} - 1"
     return settled.selectExpr("file", "block", "outside", f"{shift} AS shift")
 
 
-def _stitch(pieces: DataFrame, runaway_bytes: int) -> DataFrame:
-    """Join the lines of each record. A runaway record is left blank, which makes a load reject its file."""
-    sizes = pieces.groupBy(*_RECORD_KEY).agg((F.sum(F.octet_length("line")) > runaway_bytes).alias("runaway"))
-    in_order = "sort_array(collect_list(IF(runaway, NULL, struct(block, place, line))))"
-    return (
-        attach(pieces, measure(sizes.filter("runaway")), on=_RECORD_KEY, how="left")
-        .groupBy(*_RECORD_KEY)
-        .agg(*expressions(line=rf"array_join({in_order}.line, '\n')"))
-    )
+def _records(after_even: str, after_odd: str) -> str:
+    """SQL for how many of the lines that follow an even and an odd number of quotes open a record."""
+    return f"CASE outside WHEN 0 THEN {after_even} WHEN 1 THEN {after_odd} ELSE {after_even} + {after_odd} END"
 
 
-def numbered_records(text: DataFrame, runaway_bytes: int = RUNAWAY_BYTES) -> tuple[DataFrame, DataFrame]:
-    """From a text scan that ends lines at line feeds: the headers, and all records with the headers as number 0.
+def numbered_records(text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From a text scan that ends lines at line feeds: the headers, and the data records, which count from 1.
 
-    Both have the columns ``file``, ``record_no`` and ``record``.
+    Both have the columns ``file``, ``record_no`` and ``record``. Headers also tell whether the file is ``unbalanced``.
     """
     counted = _counted_lines(text)
     lines = (
         attach(counted, measure(_block_offsets(counted)), on=["file", "block"])
-        .withColumn("opens", F.expr("quotes_before % 2 = outside"))
-        .withColumn("record_no", F.expr("shift + IF(outside = 0, even_so_far, odd_so_far)"))
+        .selectExpr("*", "outside IS NULL AS unbalanced", "unbalanced OR quotes_before % 2 = outside AS opens")
+        .withColumn("record_no", F.expr(f"shift + {_records('even_so_far', 'odd_so_far')}"))
         .filter("filled OR NOT opens")
     )
-    is_whole_record = F.expr("opens AND quotes % 2 = 0 AND record_no > 0")
-    stitched = checkpoint(_stitch(checkpoint(lines.filter(~is_whole_record)), runaway_bytes))
-
-    def as_records(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*_RECORD_KEY, r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record")
-
-    headers = as_records(stitched.filter("record_no = 0"))
-    return headers, as_records(lines.filter(is_whole_record)).union(as_records(stitched))
+    is_whole_record = F.expr("(unbalanced OR opens AND quotes % 2 = 0) AND record_no > 0")
+    stitched = checkpoint(
+        lines.filter(~is_whole_record)
+        .groupBy(*_RECORD_KEY, "unbalanced")
+        .agg(*expressions(line=r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n')"))
+    )
+    record = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    headers = stitched.filter("record_no = 0").selectExpr(*_RECORD_KEY, record, "unbalanced")
+    parts = (lines.filter(is_whole_record), stitched.filter("record_no > 0"))
+    return headers, union_all(rows.selectExpr(*_RECORD_KEY, record) for rows in parts)

@@ -4,8 +4,11 @@ Spark's CSV source binds every file to one layout by position, cannot number rec
 once quoted line breaks are allowed. So the exports are read as text and taken apart with built-in expressions.
 
 All readers return the same *records*: ``file_id``, ``file_name``, ``record_no``, the export columns as unquoted
-text, ``overlong`` (more fields than the header) and ``absent`` (the export columns that the header lacks, as text).
-Data records count from 1. Every file also has a row numbered 0, which stands for its header.
+text, ``overlong`` (more fields than the header), ``absent`` (the export columns that the header lacks, as text) and
+the file's ``flaw``, if it has one. Data records count from 1, and every file has a row numbered 0 for its header.
+
+Files of every size follow the same rules. A record ends at LF or CRLF outside quotes, and a lone CR is text. If a
+file's quotes do not balance, that is its flaw and each of its lines is a record. Compressed files are not opened.
 """
 
 from collections.abc import Sequence
@@ -18,8 +21,8 @@ from cytotally.operators.joins import attach
 from cytotally.schema import EXPORT_COLUMNS
 from cytotally.session import shuffle_width
 from cytotally.sources.csv_blocks import numbered_records
-from cytotally.sources.files import estimated_bytes, listed_files, literal_path
-from cytotally.workspace import local_table, measure
+from cytotally.sources.files import Folder, estimated_bytes, listed_files, literal_path
+from cytotally.workspace import measure
 
 FILE_KEY = ("file_id", "file_name")
 # Files up to this size are parsed where they are read; larger ones are split among tasks.
@@ -27,15 +30,18 @@ WHOLE_FILE_BYTES = 16 * 2**20
 _TASK_BYTES = 32 * 2**20
 
 # Runs of text in which the separator counts only outside double quotes.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
+_RECORD = r'(?:[^"\r\n]++|\r(?!\n|\z)|"[^"]*+")++'
 _FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
+_LINE = r"(?:[^\r\n]++|\r(?!\n|\z))++"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The endings by which Spark would decompress a file, which then could not be split among tasks.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_UNBALANCED = "IF(unbalanced, 'the quotes do not balance', NULL) AS flaw"
 
 
 def _fields_of(record: str) -> str:
-    """SQL for a record's unquoted fields. One that is cut off before its closing quote is null."""
-    unquoted = """CASE WHEN NOT startswith(field, '"') THEN field
-                       WHEN endswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"') END"""
+    """SQL for a record's unquoted fields. One that is cut off before its closing quote stays as it is."""
+    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     with_quotes = f"transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1), field -> {unquoted})"
     return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, ',', -1))"""
 
@@ -59,13 +65,18 @@ def _bind_columns(records: DataFrame) -> DataFrame:
         *(f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(EXPORT_COLUMNS)),
         "size(fields) > width AS overlong",
         "absent",
+        "flaw",
     )
 
 
 def _split_records(files: DataFrame) -> DataFrame:
     """One row per ``record`` of each file's ``content``, with the file's layout."""
     text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
-    split = files.selectExpr(*FILE_KEY, f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
+    split = files.selectExpr(
+        "*", """(octet_length(content) - octet_length(replace(content, '"'))) % 2 = 1 AS unbalanced"""
+    ).selectExpr(
+        *FILE_KEY, _UNBALANCED, f"regexp_extract_all({text}, IF(unbalanced, r'{_LINE}', r'{_RECORD}'), 0) AS records"
+    )
     headed = _with_layout(split, "get(records, 0)")
     return headed.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
 
@@ -84,48 +95,76 @@ def parse_exports(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) ->
     return _bind_columns(_split_records(files.filter(~is_large)).union(dealt))
 
 
-def _file_key(encoded_name: str) -> list[str]:
-    """SQL for ``file_id`` and ``file_name`` from a URL-encoded name. The id is the name's leading number, or 0."""
-    return [
-        f"coalesce(try_cast(nullif(regexp_extract({encoded_name}, '^-?[0-9]+', 0), '') AS BIGINT), 0) AS file_id",
-        f"url_decode(replace({encoded_name}, '+', '%2B')) AS file_name",
-    ]
-
-
-def named_texts(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as :func:`parse_exports` takes them. Only ``content`` opens a file."""
-    return binary_files.selectExpr("path", "length", *_file_key("_metadata.file_name"), "STRING(content) AS content")
-
+class ExportFolder:
+    """A folder of CSV exports with its subfolders, or a single export.
 
-def read_large_exports(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
-    """The records of the files above a size, each block of which is handled by a task of its own."""
-    text = spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-    headers, records = numbered_records(text.filter(F.col("_metadata.file_size") > larger_than))
-    layouts = _with_layout(headers.selectExpr("file", "record", *_file_key("file")), "record").drop("record")
-    return _bind_columns(attach(records, measure(layouts), on="file"))
+    A file's ``file_name`` is its path within the folder, and its ``file_id`` the number that its own name starts with,
+    or 0. Loads order files by id and then by name. Files and folders whose names start with ``_`` or ``.`` are taken
+    to be unfinished uploads or markers, and are not part of the delivery.
 
+    ``names`` is for files that were delivered under other names, and gives the ``file_name`` of each ``file_id``.
+    """
 
-class ExportFolder:
-    """A folder of CSV exports, or a single export, as listed now. Loads order files by ``file_id``, then by name."""
-
-    def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
-        self._spark, self._location, self._whole_file_bytes = spark, location, whole_file_bytes
-        self._listing = spark.read.format("binaryFile").load(literal_path(location))
-        self._size = estimated_bytes(self._listing)
-        # Spark would give a task only a few dozen files, however tiny, and each task writes files of its own.
-        tasks = max(spark.sparkContext.defaultParallelism, self._size // _TASK_BYTES)
-        self._files = named_texts(self._listing).coalesce(tasks)
+    def __init__(
+        self, spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES, names: DataFrame | None = None
+    ):
+        self.spark, self.location = spark, location
+        self._whole_file_bytes, self._names = whole_file_bytes, names
+        self._depth = Folder(spark, location).depth
 
     def records(self) -> DataFrame:
-        """The records of all files but the :meth:`empty_files`."""
+        """The records of all files that are there now."""
+        listing = self.spark.read.format("binaryFile").load(literal_path(self.location), recursiveFileLookup=True)
+        size = estimated_bytes(listing)
+        # Spark would give a task only a few dozen files, however tiny, and each task writes files of its own.
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        small, large = (files.coalesce(tasks) for files in self.by_size(listing))
+        any_large = size > self._whole_file_bytes and not large.isEmpty()
+        return self.read(listed_files(listing), small, large, [self.location] if any_large else [])
+
+    def by_size(self, binary_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """From Spark's ``binaryFile`` source: the ``path`` and ``content`` of small files, and the path of large ones."""
+        path = F.col("_metadata.file_path").alias("path")
+        files = binary_files.filter(~F.col("_metadata.file_name").rlike(_COMPRESSED))
         is_small = F.col("length") <= self._whole_file_bytes
-        records = parse_small_exports(self._files.filter(is_small))
-        if self._size <= self._whole_file_bytes or self._files.filter(~is_small).isEmpty():
-            return records
-        return records.unionByName(read_large_exports(self._spark, [self._location], self._whole_file_bytes))
-
-    def empty_files(self) -> DataFrame:
-        """The ``file_id`` and ``file_name`` of the zero-byte files, which Spark lists but never scans."""
-        names = [(path.rpartition("/")[2],) for path in listed_files(self._listing)]
-        listed = local_table(self._spark, names, "file string").selectExpr(*_file_key("file"))
-        return listed.join(self._files, list(FILE_KEY), "anti")
+        return files.filter(is_small).select(path, F.col("content").cast("string")), files.filter(~is_small).select(path)
+
+    def read(self, listed: DataFrame, small: DataFrame, large: DataFrame, large_within: Sequence[str]) -> DataFrame:
+        """The records of the ``listed`` paths, given :meth:`by_size` of them and locations that hold the large ones.
+
+        Spark lists empty files but never scans them, so files that are neither small nor large get their row here.
+        """
+        records = parse_small_exports(self._keyed(small))
+        unread = self._keyed(listed).join(self._keyed(small.select("path").union(large)), list(FILE_KEY), "anti")
+        flaw = F.when(F.col("path").rlike(_COMPRESSED), "the file is compressed").otherwise("the file is empty")
+        placeholders = unread.withColumn("flaw", flaw).selectExpr(
+            *FILE_KEY, "0L AS record_no", "false AS overlong", f"'{', '.join(EXPORT_COLUMNS)}' AS absent", "flaw"
+        )
+        if large_within:
+            records = records.unionByName(self._read_in_blocks(large, large_within))
+        return records.unionByName(placeholders, allowMissingColumns=True)
+
+    def as_delivered(self, files: DataFrame) -> DataFrame:
+        """A table with a row per file, with each ``file_name`` as it was delivered."""
+        if self._names is None:
+            return files
+        named = files.join(self._names.selectExpr("file_id", "file_name AS delivered"), "file_id", "left")
+        return named.withColumn("file_name", F.coalesce("delivered", "file_name")).select(*files.columns)
+
+    def _keyed(self, files: DataFrame) -> DataFrame:
+        """Add the file key that follows from a URL-encoded ``path``."""
+        within = f"regexp_replace(path, '^[^:/]+:(//[^/]*)?(/[^/]+){{{self._depth}}}/', '')"
+        return files.selectExpr(
+            "coalesce(try_cast(regexp_substr(substring_index(path, '/', -1), '^-?[0-9]+') AS BIGINT), 0) AS file_id",
+            f"url_decode(replace({within}, '+', '%2B')) AS file_name",
+            "*",
+        )
+
+    def _read_in_blocks(self, large: DataFrame, locations: Sequence[str]) -> DataFrame:
+        text = self.spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
+        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+        headers, data = numbered_records(text.filter(is_large & ~F.col("_metadata.file_name").rlike(_COMPRESSED)))
+        headers, data = (self._keyed(rows.withColumnRenamed("file", "path")).drop("path") for rows in (headers, data))
+        headed = self._keyed(large).join(headers, list(FILE_KEY), "left").selectExpr(*FILE_KEY, "record", _UNBALANCED)
+        layouts = measure(_with_layout(headed, "record").drop("record"))
+        return _bind_columns(attach(data, layouts, on=FILE_KEY).unionByName(layouts.rows, allowMissingColumns=True))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from cytotally.sources.csv_exports import FILE_KEY, ExportFolder
 from cytotally.sources.files import Folder
 
 
@@ -16,8 +17,8 @@ def _arrow_address(uri: str) -> str:
     return {"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri)
 
 
-def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
-    """Restore archived deliveries as files named ``<file_id>_<file_name>`` and return the folder.
+def unpack_deliveries(deliveries: DataFrame, folder: str) -> ExportFolder:
+    """Restore archived deliveries as files named ``<file_id>.csv``, in a folder that knows their delivered names.
 
     The executors write the files. Each appears whole under its final name and is then left alone, so a retried task
     or a second run does no harm.
@@ -37,8 +38,7 @@ def unpack_deliveries(deliveries: DataFrame, folder: str) -> str:
                     system.move(draft, path)
             yield batch.select(["name"])
 
-    # A delivered name could point outside the folder, or end like that of a compressed file.
-    stem = r"left(regexp_replace(regexp_replace(file_name, r'\.csv\z', ''), '[^A-Za-z0-9_-]', '_'), 100)"
-    files = deliveries.selectExpr(f"concat(file_id, '_', {stem}, '.csv') AS name", "coalesce(content, '') AS content")
+    # A delivered name could be too long for a file, point outside the folder, or end like that of a compressed one.
+    files = deliveries.selectExpr("concat(file_id, '.csv') AS name", "coalesce(content, '') AS content")
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-    return folder
+    return ExportFolder(deliveries.sparkSession, folder, names=deliveries.select(*FILE_KEY))

@@ -3,7 +3,6 @@
 This is the only module that reaches into the JVM. It works on any file system that Spark itself can reach.
 """
 
-import json
 import re
 import uuid
 
@@ -25,10 +24,13 @@ def is_under_broadcast_threshold(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def listed_files(df: DataFrame) -> list[str]:
-    """``df.inputFiles()``, fetched in one call rather than in one call per file."""
-    mapper = getattr(df.sparkSession._jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
-    return json.loads(mapper.writeValueAsString(df._jdf.inputFiles()))
+def listed_files(df: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, empty ones included. The list never enters Python."""
+    spark = df.sparkSession
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(df._jdf.inputFiles()).toList()
+    paths = spark._jsc.parallelize(getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listing))
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths.rdd(), strings).toDF(), spark).toDF("path")
 
 
 class Folder:
@@ -44,6 +46,11 @@ class Folder:
         """The location with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path).toString()
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the folder's path; if the location is a file, in that of the folder that holds it."""
+        return self._system.makeQualified(self._path).depth() - self._system.isFile(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents if they are not there."""
         self._system.mkdirs(self._path)
@@ -62,6 +69,13 @@ class Folder:
         """The bytes held in and below the folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another path below the folder. Raises ``FileExistsError`` if that is taken."""
+        source, target = self._path_class(self._path, name), self._path_class(self._path, new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise FileExistsError(target.toString())
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path_class(self._path, name))
@@ -72,12 +86,10 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        target = self._path_class(self._path, name)
-        draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{name.rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path_class(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.move(draft, name)

@@ -1,14 +1,16 @@
 """Report files. A report is a folder of parts which, read in name order, hold its rows in order.
 
-Writing a report again replaces it: the new edition goes to ``<name>/<next number>`` and becomes the report once it is
-complete. Until then, and for good if the write stops, readers get the previous edition. Nothing is ever deleted.
+A report always lies at ``<folder>/<name>``, which holds nothing else. A new edition is written under ``_drafts`` and
+takes that place once it is complete, while the old one moves to ``_superseded``. Its ``_SUCCESS`` file comes last.
+So a stop leaves the old report, the new one, or none that looks complete, and nothing is ever deleted.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from cytotally.sources.files import Folder, literal_path
 from cytotally.workspace import local_table, new_folder
@@ -17,11 +19,16 @@ from cytotally.workspace import local_table, new_folder
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An unquoted empty field is always read as null. Naming a noncharacter as the null marker keeps "" an empty text.
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\ufdd0"}
+_DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves a ``_SUCCESS`` file, even on a cluster that has them switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+def _plain_text(row: DataFrame, column: str) -> Column:
+    """A value as text. A double is given in plain digits, however large or small."""
+    text = F.col(column).cast("string")
+    if not isinstance(row.schema[column].dataType, DoubleType):
+        return text
+    digits = F.regexp_replace(F.format_string("%.340f", column), r"(?<=\d)0+$", "")
+    return F.when(text.contains("E"), digits).otherwise(text)
 
 
 class ReportFolder:
@@ -30,32 +37,36 @@ class ReportFolder:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = (location or new_folder(spark, "reports")).rstrip("/")
+        self._root = Folder(spark, self.location)
 
     def path(self, name: str) -> str:
-        """Where the report of that name lies: in its latest complete edition."""
-        report = Folder(self.spark, f"{self.location}/{name}")
-        for edition in reversed(report.names()):
-            if edition.isdecimal() and report.has(f"{edition}/_SUCCESS"):
-                return f"{self.location}/{name}/{edition}"
-        raise LookupError(f"{self.location} holds no finished report named {name}")
+        """Where the finished report of that name lies."""
+        if not self._root.has(f"{name}/_SUCCESS"):
+            raise LookupError(f"{self.location} holds no finished report named {name}")
+        return f"{self.location}/{name}"
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished editions. Their owner may delete them once no job reads or writes them."""
+        asides = [f"{self._root.uri}/{aside}" for aside in (_DRAFTS, _SUPERSEDED)]
+        return [f"{aside}/{edition}" for aside in asides for edition in Folder(self.spark, aside).names()]
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header and no index column. An empty report is a header alone."""
-        _writer(rows).options(**_CSV_OPTIONS).csv(self._next_edition(name))
+        self._publish(name, rows.write.format("csv").options(**_CSV_OPTIONS))
 
     def write_parquet(self, name: str, rows: DataFrame) -> None:
         """Write a table for other jobs to read."""
-        _writer(rows).parquet(self._next_edition(name))
+        self._publish(name, rows.write.format("parquet"))
 
     def write_lines(self, name: str, lines: DataFrame, heading: Sequence[str] = ()) -> None:
         """Write a single text column, after the ``heading`` lines if there are any."""
         if heading:
             lines = local_table(self.spark, [("\n".join(heading),)], "line string").union(lines)
-        _writer(lines).text(self._next_edition(name))
+        self._publish(name, lines.write.format("text"))
 
     def write_key_values(self, name: str, row: DataFrame) -> None:
         """Write a one-row result as ``column=value`` lines; a null is an empty value."""
-        lines = [F.concat_ws("", F.lit(f"{column}="), F.col(column).cast("string")) for column in row.columns]
+        lines = [F.concat_ws("", F.lit(f"{column}="), _plain_text(row, column)) for column in row.columns]
         self.write_lines(name, row.select(F.explode(F.array(*lines))))
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
@@ -70,7 +81,11 @@ class ReportFolder:
         """Read a text report back, one ``value`` per line."""
         return self.spark.read.text(literal_path(self.path(name)))
 
-    def _next_edition(self, name: str) -> str:
-        report = f"{self.location}/{name}"
-        taken = [int(edition) for edition in Folder(self.spark, report).names() if edition.isdecimal()]
-        return f"{report}/{max(taken, default=0) + 1:06d}"
+    def _publish(self, name: str, writer: DataFrameWriter) -> None:
+        edition = f"{name}-{uuid.uuid4().hex}"
+        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.save(f"{self.location}/{_DRAFTS}/{edition}")
+        if self._root.has(name):
+            self._root.move(name, f"{_SUPERSEDED}/{edition}")
+        self._root.move(f"{_DRAFTS}/{edition}", name)
+        self._root.publish_text(f"{name}/_SUCCESS", "")

@@ -3,6 +3,9 @@
 Each write goes to new folders under ``data/``. A numbered file under ``commits/``, written last, lists the folders
 that make up every table. Readers follow the highest number, so a load that stops or is rejected is never seen,
 and nothing is overwritten or deleted. One writer at a time is assumed; a second one fails when it commits.
+
+Updates are merged on reading: a table's changed and removed rows lie in one folder of revisions, which overrides the
+rest by key. Commits keep both the revisions and the number of folders small, so neither reads nor commits slow down.
 """
 
 import json
@@ -14,7 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from cytotally.session import run_together
 from cytotally.sources.files import Folder, literal_path
@@ -22,31 +25,63 @@ from cytotally.workspace import local_table
 
 Tables = Mapping[str, DataFrame]
 
-# The hidden column that names the file which a stored row lies in.
-FILE_NAME = "_metadata.file_name"
+# When an append finds a table in so many folders, it takes the smaller half of them into its own.
+MAX_FOLDERS = 48
+# Revisions are worked into their table once they are this share of its size, and large enough to slow its reads.
+_REVISED_SHARE = 0.25
+_FEW_REVISED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows lie: under the Parquet ``paths``, except in files whose names are ``retired``."""
+    """Where a table's rows lie: under the Parquet ``paths``, unless the folder ``revisions`` has their ``key``."""
 
     schema: StructType
     paths: Sequence[str]
-    retired: Sequence[str] = ()
+    key: str | None = None
+    revisions: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows. Retired files are pruned from the listing and never opened."""
-        rows = spark.read.schema(self.schema).parquet(*map(literal_path, self.paths))
-        return rows.filter(~F.col(FILE_NAME).isin(*self.retired)) if self.retired else rows
+        """The table's rows."""
+        if self.revisions is None:
+            return self.read_unrevised(spark)
+        return self.revised(spark, self.read_revisions(spark))
+
+    def read_unrevised(self, spark: SparkSession) -> DataFrame:
+        """The rows as they were first written."""
+        return spark.read.schema(self.schema).parquet(*map(literal_path, self.paths))
+
+    def read_revisions(self, spark: SparkSession) -> DataFrame:
+        """Each revised key's row, or that it is ``removed``."""
+        schema = StructType([*self.schema, StructField("removed", BooleanType())])
+        return spark.read.schema(schema).parquet(literal_path(self.revisions))
+
+    def revised(self, spark: SparkSession, revisions: DataFrame) -> DataFrame:
+        """The rows under the given revisions."""
+        untouched = self.read_unrevised(spark).join(revisions, self.key, "anti").select(*self.schema.names)
+        return untouched.unionByName(revisions.filter("NOT removed").drop("removed"))
+
+
+@dataclass(frozen=True)
+class Revision:
+    """New versions of stored ``rows``, and the keys of those that are ``removed``. Such a key is never used again."""
+
+    key: str
+    rows: DataFrame
+    removed: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What one commit does: the tables that it replaces, the rows that it appends, and the files that it retires."""
+    """What one commit does: the tables that it replaces, the rows that it appends, and those that it revises.
+
+    ``next_ids`` are the ids that the next rows of those tables should get, which spares the next writer a scan.
+    """
 
     replace: Tables = field(default_factory=dict)
     append: Tables = field(default_factory=dict)
-    retire: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    revise: Mapping[str, Revision] = field(default_factory=dict)
+    next_ids: Mapping[str, int] = field(default_factory=dict)
 
 
 def _commit_file(version: int) -> str:
@@ -70,11 +105,12 @@ class TableStore:
         self.location = self._root.uri
         self.version = _latest_version(self._root)
         self.tables: dict[str, TableFiles] = {}
-        self._applied: dict[str, int] = {}
+        self.applied: dict[str, int] = {}
+        self._next_ids: dict[str, int] = {}
         if self.version:
             state = json.loads(self._root.read_text(_commit_file(self.version)))
             self.tables = {name: self._from_entry(entry) for name, entry in state["tables"].items()}
-            self._applied = state["applied"]
+            self.applied, self._next_ids = state["applied"], state.get("next_ids", {})
 
     @property
     def is_complete(self) -> bool:
@@ -83,11 +119,18 @@ class TableStore:
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a commit has recorded ``source`` at this sequence number or a later one."""
-        return self._applied.get(source, -1) >= sequence
+        return self.applied.get(source, -1) >= sequence
 
     def folders(self, name: str) -> Sequence[str]:
         """The folders that make up a table; none if it has never been written."""
-        return self.tables[name].paths if name in self.tables else []
+        files = self.tables.get(name)
+        return [path for path in (*files.paths, files.revisions) if path] if files else []
+
+    def next_id(self, name: str, key: str) -> int:
+        """The number after the highest that the table's column ``key`` has held; 1 if it has held none."""
+        if name in self._next_ids or name not in self.tables:
+            return self._next_ids.get(name, 1)
+        return self.tables[name].read_unrevised(self.spark).select(F.coalesce(F.max(key), F.lit(0)) + 1).first()[0]
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table with the schema it was written with. If there is none, ``if_absent`` types an empty one."""
@@ -107,27 +150,26 @@ class TableStore:
         written = self._write_all(tables)
         if audit:
             audit({name: files.read(self.spark) for name, files in written.items()})
-        self._publish(written, applied or {})
+        self._publish(written, applied or {}, {})
 
     def adopt(self, tables: Mapping[str, TableFiles]) -> None:
         """Like :meth:`rebuild` for tables that exist already. They are not copied, so their files must stay put."""
-        self._publish(tables, {})
+        self._publish(tables, {}, {})
 
     def commit(self, changes: Changes, applied: Mapping[str, int] | None = None) -> None:
         """Change some tables and keep the rest. ``applied`` records the input, so that a repeat can be recognised."""
-        tables = dict(self.tables)
-        for name, written in self._write_all({**changes.replace, **changes.append}).items():
-            if name in changes.append and name in tables:
-                written = replace(tables[name], paths=[*tables[name].paths, *written.paths])
-            tables[name] = written
-        for name, file_names in changes.retire.items():
-            tables[name] = replace(tables[name], retired=[*tables[name].retired, *file_names])
-        self._publish(tables, {**self._applied, **(applied or {})})
+        writes = {name: partial(self._write, name, rows) for name, rows in changes.replace.items()}
+        for name in {**changes.append, **changes.revise}:
+            writes[name] = partial(self._update, name, changes.revise.get(name), changes.append.get(name))
+        tables = self.tables | dict(zip(writes, run_together(self.spark, *writes.values())))
+        grown = {**changes.replace, **changes.append}
+        next_ids = {name: number for name, number in self._next_ids.items() if name not in grown}
+        self._publish(tables, {**self.applied, **(applied or {})}, {**next_ids, **changes.next_ids})
 
     def compact(self) -> None:
         """Rewrite each table that appends and merges have spread over several folders into one."""
-        scattered = [name for name, files in self.tables.items() if len(files.paths) > 1]
-        self.commit(Changes(replace={name: self.read(name).hint("rebalance") for name in scattered}))
+        scattered = {name: self.read(name).hint("rebalance") for name in self.tables if len(self.folders(name)) > 1}
+        self.commit(Changes(replace=scattered, next_ids=self._next_ids))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Their owner may delete them once no job reads or writes them."""
@@ -139,21 +181,56 @@ class TableStore:
         }
         return sorted(present.difference(*map(self.folders, self.tables)))
 
-    def _write_all(self, tables: Tables) -> dict[str, TableFiles]:
-        paths = {name: f"{self.location}/data/{name}/{uuid.uuid4().hex}" for name in tables}
-        run_together(self.spark, *(partial(rows.write.parquet, paths[name]) for name, rows in tables.items()))
-        return {name: TableFiles(rows.schema, [paths[name]]) for name, rows in tables.items()}
+    def size(self, *folders: str) -> int:
+        """The bytes that some of the store's folders hold."""
+        return sum(Folder(self.spark, folder).size() for folder in folders)
+
+    def _write(self, name: str, rows: DataFrame) -> TableFiles:
+        path = f"{self.location}/data/{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return TableFiles(rows.schema, [path])
 
-    def _publish(self, tables: Mapping[str, TableFiles], applied: Mapping[str, int]) -> None:
-        state = {"tables": {name: self._to_entry(files) for name, files in tables.items()}, "applied": applied}
+    def _write_all(self, tables: Tables) -> dict[str, TableFiles]:
+        return dict(zip(tables, run_together(self.spark, *(partial(self._write, *table) for table in tables.items()))))
+
+    def _update(self, name: str, revision: Revision | None, added: DataFrame | None) -> TableFiles:
+        if name not in self.tables:
+            return self._write(name, added)
+        files = self._revise(name, self.tables[name], revision) if revision else self.tables[name]
+        if added is None:
+            return files
+        absorbed = sorted(files.paths, key=self.size)[: MAX_FOLDERS // 2] if len(files.paths) >= MAX_FOLDERS else []
+        if absorbed:
+            added = added.unionByName(replace(files, paths=absorbed).read_unrevised(self.spark))
+        kept = [path for path in files.paths if path not in absorbed]
+        return replace(files, paths=[*kept, *self._write(name, added).paths])
+
+    def _revise(self, name: str, files: TableFiles, revision: Revision) -> TableFiles:
+        files, rows = replace(files, key=revision.key), revision.rows.withColumn("removed", F.lit(False))
+        if revision.removed is not None:
+            rows = rows.unionByName(revision.removed.withColumn("removed", F.lit(True)), allowMissingColumns=True)
+        if files.revisions:
+            rows = rows.unionByName(files.read_revisions(self.spark).join(rows, revision.key, "anti"))
+            size = self.size(files.revisions)
+            if size > _FEW_REVISED_BYTES and size > _REVISED_SHARE * self.size(*files.paths):
+                return self._write(name, files.revised(self.spark, rows))
+        return replace(files, revisions=self._write(name, rows).paths[0])
+
+    def _publish(self, tables: Mapping[str, TableFiles], applied: Mapping[str, int], next_ids: Mapping[str, int]) -> None:
+        entries = {name: self._to_entry(files) for name, files in tables.items()}
+        state = {"tables": entries, "applied": applied, "next_ids": next_ids}
         self._root.publish_text(_commit_file(self.version + 1), json.dumps(state))
-        self.version, self.tables, self._applied = self.version + 1, dict(tables), dict(applied)
+        self.version, self.tables = self.version + 1, dict(tables)
+        self.applied, self._next_ids = dict(applied), dict(next_ids)
 
     def _to_entry(self, files: TableFiles) -> dict:
         """A table as a commit lists it. The store's own folders are relative, so that it can be moved."""
-        paths = [path.removeprefix(f"{self.location}/") for path in files.paths]
-        return {"schema": files.schema.jsonValue(), "paths": paths, "retired": files.retired}
+        *paths, revisions = (path and path.removeprefix(f"{self.location}/") for path in (*files.paths, files.revisions))
+        return {"schema": files.schema.jsonValue(), "paths": paths, "key": files.key, "revisions": revisions}
 
     def _from_entry(self, entry: dict) -> TableFiles:
-        paths = [path if ":/" in path else f"{self.location}/{path}" for path in entry["paths"]]
-        return TableFiles(StructType.fromJson(entry["schema"]), paths, entry["retired"])
+        if entry.get("retired"):
+            raise ValueError(f"{self.location} lists retired files. Compact it with the release that merged into it.")
+        listed = (*entry["paths"], entry.get("revisions"))
+        *paths, revisions = (path if not path or ":/" in path else f"{self.location}/{path}" for path in listed)
+        return TableFiles(StructType.fromJson(entry["schema"]), paths, entry.get("key"), revisions)

@@ -1,28 +1,25 @@
 """Keeping a store current as CSV exports land in a folder, in whatever order they arrive."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cytotally.functions.sql import expressions
+from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
 from cytotally.operators.reshape import union_all
-from cytotally.plans.exports import conform, first_rows, judge_files, rejections
-from cytotally.plans.loading import accepted_samples, as_table, next_id, subject_overview
+from cytotally.plans.delivery import Delivery
+from cytotally.plans.exports import first_rows
+from cytotally.plans.loading import as_table, next_ids, subject_overview
 from cytotally.schema import SCHEMAS
 from cytotally.session import shuffle_width
-from cytotally.sources.csv_exports import (
-    FILE_KEY,
-    WHOLE_FILE_BYTES,
-    ExportFolder,
-    named_texts,
-    parse_small_exports,
-    read_large_exports,
-)
-from cytotally.sources.files import literal_path
-from cytotally.sources.store import Changes, TableStore
+from cytotally.sources.csv_exports import ExportFolder
+from cytotally.sources.files import Folder, literal_path
+from cytotally.sources.store import Changes, Revision, TableStore
 from cytotally.sources.tables import Study
-from cytotally.streaming.runner import ANY_FILE_AGE, StreamJob, commit_batches
-from cytotally.workspace import checkpoint, checkpoint_observing
+from cytotally.streaming.runner import ANY_FILE_AGE, Batch, StreamJob, checkpoint_of, commit_batches
+from cytotally.workspace import checkpoint_observing, measure
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Which record gave each subject its attributes, so that an earlier file that arrives later can correct them.
@@ -33,82 +30,81 @@ def _study(store: TableStore) -> Study:
     return Study(lambda name: store.read(name, SCHEMAS[name]))
 
 
-def _arrivals(spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int) -> DataFrame:
+def _arrivals(folder: ExportFolder, files_per_batch: int) -> DataFrame:
     """A stream with a row per file. Large files come without ``content``, so that they can be read in blocks."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).load(literal_path(folder))
-    texts, is_small = named_texts(files), F.col("length") <= whole_file_bytes
-    small, large = texts.filter(is_small), texts.filter(~is_small).drop("content")
-    return union_all((rows.coalesce(shuffle_width(spark)) for rows in (small, large)), fill_missing=True)
+    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    by_size = folder.by_size(reader.load(literal_path(folder.location)))
+    return union_all((files.coalesce(shuffle_width(folder.spark)) for files in by_size), fill_missing=True)
+
+
+def _listed(spark: SparkSession, location: str, number: int) -> DataFrame:
+    """The ``path`` of every file of a batch, from the log of Spark's file source. Only that names the empty ones."""
+    log = Folder(spark, f"{checkpoint_of(location)}/sources/0")
+    entry = str(number) if log.has(str(number)) else f"{number}.compact"
+    files = spark.read.schema("path string, batchId bigint").json(literal_path(f"{log.uri}/{entry}"))
+    return files.filter(F.col("batchId") == number).select("path")
 
 
-def _records(arrived: DataFrame) -> DataFrame:
+def _records(folder: ExportFolder, listed: DataFrame, arrived: DataFrame) -> DataFrame:
     """The records of one batch of :func:`_arrivals`."""
     files = arrived.groupBy("path").agg(*expressions(is_large="count(content) = 0", is_repeated="count(*) > 1"))
     unusual = files.filter("is_large OR is_repeated").collect()
     # Spark's file source repeats a batch's files if one of their paths holds a pattern character such as "[".
     if any(file.is_repeated for file in unusual):
         arrived = arrived.dropDuplicates(["path"])
-    records = parse_small_exports(arrived.filter("content IS NOT NULL"))
-    large = [file.path for file in unusual if file.is_large]
-    return records.unionByName(read_large_exports(arrived.sparkSession, large)) if large else records
-
-
-def _subject_changes(store: TableStore, samples: DataFrame) -> Changes:
-    """Add the samples' new subjects, and correct those whose attributes came from a file later than these."""
-    study, origins = _study(store), store.read("origins", _ORIGINS)
-    placed = samples.withColumn("origin", F.struct(*FILE_KEY, "record_no"))
+    small, large = arrived.filter("content IS NOT NULL"), arrived.filter("content IS NULL").select("path")
+    return folder.read(listed, small, large, [unquote(file.path) for file in unusual if file.is_large])
+
+
+def _changes(store: TableStore, delivery: Delivery) -> Changes:
+    """Add a delivery's samples and new subjects, and revise the subjects whose attributes came from a later file."""
+    study, first_ids = _study(store), next_ids(store)
+    stored = {"projects": study.projects, "patients": study.patients, "origins": store.read("origins", _ORIGINS)}
+    samples = delivery.samples(first_ids["treatments"])
+    placed = samples.withColumn("origin", F.struct("file_id", "file_name", "record_no"))
+    arrived = measure(first_rows(placed, order="treatment_id", carry=["origin"]))
+
+    subjects = arrived.rows
+    for name, fact in {"projects": "true AS enrolled", "patients": "patient_id", "origins": "origin AS former"}.items():
+        known = attach(stored[name], arrived.select("subject_id"), on="subject_id", how="semi")
+        subjects = subjects.join(known.selectExpr("subject_id", fact), "subject_id", "left")
     subjects, seen = checkpoint_observing(
-        first_rows(placed, order="treatment_id", carry=["origin"])
-        .join(study.patients.select("subject_id", "patient_id"), "subject_id", "left")
-        .join(origins.withColumnRenamed("origin", "stored_origin"), "subject_id", "left"),
-        corrections="count_if(origin < stored_origin)",
+        subjects, corrected="count_if(origin < former)", new="count_if(patient_id IS NULL)"
     )
-    new = number_rows(subjects.filter("patient_id IS NULL"), ["treatment_id"], "patient_id", next_id(study, "patients"))
-    stored = {"projects": study.projects, "patients": study.patients, "origins": origins}
-    added = {name: new.select(*rows.columns) for name, rows in stored.items()}
-    added["projects"] = added["projects"].join(study.projects, "subject_id", "anti")
-    if not seen["corrections"]:
-        return Changes(append=added)
-
-    def upserted(name: str) -> DataFrame:
-        corrected = subjects.filter("origin < stored_origin").select(*stored[name].columns)
-        return union_all([added[name], corrected, stored[name].join(corrected, "subject_id", "anti")])
-
-    return Changes(replace={name: upserted(name) for name in stored})
-
-
-def _load_records(store: TableStore, records: DataFrame, empty_files: DataFrame) -> Changes:
-    verdicts = checkpoint(judge_files(records))
-    samples = accepted_samples(records, verdicts, next_id(_study(store), "treatments"))
-    subjects = _subject_changes(store, samples)
-    appended = {"treatments": as_table("treatments", samples), "rejected_files": rejections(verdicts, empty_files)}
-    return Changes(subjects.replace, {**subjects.append, **appended})
-
-
-def file_loader(
-    spark: SparkSession,
-    folder: str,
-    location: str,
-    files_per_batch: int = 100_000,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> StreamJob:
+
+    new = number_rows(subjects.filter("patient_id IS NULL"), ["treatment_id"], "patient_id", first_ids["patients"])
+    added = {"projects": new.filter("enrolled IS NULL"), "patients": new, "origins": new}
+    corrected = subjects.filter("origin < former")
+    revisions = {name: Revision("subject_id", corrected.select(*rows.columns)) for name, rows in stored.items()}
+    return Changes(
+        append={
+            **{name: rows.select(*stored[name].columns) for name, rows in added.items()},
+            "treatments": as_table("treatments", samples),
+            "rejected_files": delivery.rejected_files(),
+        },
+        revise=revisions if seen["corrected"] else {},
+        next_ids={
+            "patients": first_ids["patients"] + seen["new"],
+            "treatments": first_ids["treatments"] + delivery.sample_count,
+        },
+    )
+
+
+def file_loader(folder: ExportFolder, location: str, files_per_batch: int = 100_000) -> StreamJob:
     """Load each file that lands in ``folder`` into the store at ``location``, or record it in ``rejected_files``.
 
-    Samples and new subjects are appended. The subject tables are rewritten only when a late file precedes the one
-    that a subject's attributes came from; subjects from other loads keep theirs. Files must appear whole, for instance
-    by a rename.
+    A batch writes only its own rows. A subject is revised when a late file precedes the one that its attributes came
+    from; subjects from other loads keep theirs. Files must appear whole, for instance by a rename.
     """
+    spark = folder.spark
 
-    def load(arrived: DataFrame, store: TableStore) -> Changes:
-        recorded = store.read("rejected_files", "file_name string")
-        empty_files = ExportFolder(spark, folder).empty_files().join(recorded, "file_name", "anti")
-        return _load_records(store, checkpoint(conform(_records(arrived))), empty_files)
+    def load(batch: Batch, store: TableStore) -> Changes:
+        return _changes(store, Delivery(folder, _records(folder, _listed(spark, location, batch.number), batch.rows)))
 
     def result() -> DataFrame:
         store = TableStore(spark, location)
         first_files = store.read("origins", _ORIGINS).selectExpr("subject_id", "origin.file_id AS first_file_id")
         return subject_overview(_study(store)).join(first_files, "subject_id", "left")
 
-    arrivals = _arrivals(spark, folder, files_per_batch, whole_file_bytes)
-    return StreamJob(spark, [commit_batches(arrivals, location, load)], result)
+    return StreamJob(spark, [commit_batches(_arrivals(folder, files_per_batch), location, "file_load", load)], result)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.functions.composition import row_total
 from cytotally.functions.sql import Figures, expressions
 from cytotally.operators.joins import attach
 from cytotally.operators.reshape import aggregate_populations, per_population
@@ -19,15 +18,15 @@ from cytotally.plans.enrolment import BREAKDOWNS
 from cytotally.schema import DAY, POPULATIONS
 from cytotally.sources.store import Changes, TableStore
 from cytotally.sources.tables import Study
-from cytotally.streaming.results import IS_COMPLETE
-from cytotally.streaming.runner import BatchHandler, StreamJob, commit_batches, once_per_message
+from cytotally.streaming.results import IS_COMPLETE, WIDE_TOTAL, without_huge_counts
+from cytotally.streaming.runner import Batch, BatchHandler, StreamJob, commit_batches, once_per_message
 from cytotally.workspace import checkpoint, local_table
 
 _DAY_SECONDS = 86_400
 _HOUR_MICROSECONDS = 3_600 * 10**6
 
 
-def _monitor(messages: DataFrame, location: str, name: str, merge: BatchHandler) -> StreamJob:
+def _monitor(messages: DataFrame, location: str, name: str, merge: BatchHandler, *parts: str) -> StreamJob:
     """A job that publishes the table ``name``. Before any message it reads as the summary of an empty batch."""
     spark = messages.sparkSession
 
@@ -35,9 +34,9 @@ def _monitor(messages: DataFrame, location: str, name: str, merge: BatchHandler)
         store = TableStore(spark, location)
         if store.is_complete:
             return store.read(name)
-        return merge(local_table(spark, [], messages.schema), store).replace[name]
+        return merge(Batch(local_table(spark, [], messages.schema), 0), store).replace[name]
 
-    return StreamJob(spark, [commit_batches(once_per_message(messages), location, merge)], result)
+    return StreamJob(spark, [commit_batches(once_per_message(messages, *parts), location, name, merge)], result)
 
 
 def _added_to(store: TableStore, name: str, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,31 +85,33 @@ def _comparison(moments: DataFrame) -> DataFrame:
 def response_comparison(feed: DataFrame, patients: DataFrame, location: str, cohort: Cohort = RESPONSE) -> StreamJob:
     """Keep the responder comparison current, as the table ``comparison``."""
 
-    def merge(batch: DataFrame, store: TableStore) -> Changes:
-        new = _moments(cohort_percentages(Study.of(treatments=batch, patients=patients), cohort))
+    def merge(batch: Batch, store: TableStore) -> Changes:
+        new = _moments(cohort_percentages(Study.of(treatments=batch.rows, patients=patients), cohort))
         moments = checkpoint(_merge_moments(store.read("moments", new.schema).unionByName(new)))
         return Changes(replace={"moments": moments, "comparison": _comparison(moments)})
 
-    messages = feed.filter(cohort.sample_test()).select("message_id", "subject_id", "sample_type", DAY, *POPULATIONS)
+    in_cohort = without_huge_counts(feed).filter(cohort.sample_test())
+    messages = in_cohort.select("message_id", "subject_id", "sample_type", DAY, *POPULATIONS)
     return _monitor(messages.dropna(subset=["subject_id", *POPULATIONS]), location, "comparison", merge)
 
 
 def baseline_enrolment(feed: DataFrame, study: Study, location: str, cohort: Cohort = BASELINE) -> StreamJob:
-    """Keep exact sample and distinct subject counts per project, response and sex, as the table ``enrolment``."""
+    """Keep exact sample and distinct subject counts per project, response and sex, as the table ``enrolment``.
+
+    Each message also yields a sighting of its subject, without a message id. The streaming state lets only a subject's
+    first sighting through, so no batch has to look at the subjects of earlier ones.
+    """
     keys = list(BREAKDOWNS)
 
-    def merge(batch: DataFrame, store: TableStore) -> Changes:
-        arrived = batch.groupBy("subject_id").agg(F.count("*").alias("sample_count"))
-        known = store.read("subjects", "subject_id string").selectExpr("subject_id", "true AS known")
-        subjects = checkpoint(with_cohort_attributes(arrived, study, cohort, keys).join(known, "subject_id", "left"))
-        counts = subjects.selectExpr(*keys, "sample_count", "IF(known, 0L, 1L) AS subject_count")
-        return Changes(
-            replace={"enrolment": _added_to(store, "enrolment", counts, keys)},
-            append={"subjects": subjects.filter("known IS NULL").select("subject_id")},
-        )
+    def merge(batch: Batch, store: TableStore) -> Changes:
+        figures = expressions(sample_count="count(message_id)", subject_count="count_if(message_id IS NULL)")
+        subjects = with_cohort_attributes(batch.rows.groupBy("subject_id").agg(*figures), study, cohort, keys)
+        counts = subjects.select(*keys, "sample_count", "subject_count")
+        return Changes(replace={"enrolment": _added_to(store, "enrolment", counts, keys)})
 
-    messages = feed.filter(cohort.sample_test()).filter("subject_id IS NOT NULL").select("message_id", "subject_id")
-    return _monitor(messages, location, "enrolment", merge)
+    messages = feed.filter(cohort.sample_test()).filter("subject_id IS NOT NULL")
+    with_sightings = messages.selectExpr("explode(array(message_id, NULL)) AS message_id", "subject_id")
+    return _monitor(with_sightings, location, "enrolment", merge, "subject_id")
 
 
 def daily_intake(feed: DataFrame, projects: DataFrame, location: str, late_after_hours: int = 24) -> StreamJob:
@@ -120,9 +121,9 @@ def daily_intake(feed: DataFrame, projects: DataFrame, location: str, late_after
     """
     keys = ["measured_on", "project"]
 
-    def merge(batch: DataFrame, store: TableStore) -> Changes:
+    def merge(batch: Batch, store: TableStore) -> Changes:
         flags = (f"IF({flag}, 1L, 0L) AS {flag}" for flag in ("late", "incomplete", "zero_total"))
-        counts = attach(batch, projects, on="subject_id", how="left").selectExpr(*keys, "1L AS messages", *flags)
+        counts = attach(batch.rows, projects, on="subject_id", how="left").selectExpr(*keys, "1L AS messages", *flags)
         return Changes(replace={"intake": _added_to(store, "intake", counts, keys)})
 
     # Counting days from the epoch gives the UTC date whatever the session's time zone is.
@@ -134,7 +135,7 @@ def daily_intake(feed: DataFrame, projects: DataFrame, location: str, late_after
             measured_on=f"date_from_unix_date(INT({epoch_day}))",
             late=f"unix_micros(sent_at) - unix_micros(measured_at) > {late_after_hours * _HOUR_MICROSECONDS}",
             incomplete=f"NOT ({IS_COMPLETE})",
+            zero_total=f"{WIDE_TOTAL} = 0",
         ),
-        (row_total() == 0).alias("zero_total"),
     )
     return _monitor(messages, location, "intake", merge)

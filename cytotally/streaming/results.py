@@ -16,12 +16,27 @@ from cytotally.streaming.upserts import KeyedTable
 from cytotally.workspace import measure_in_place
 
 IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SAMPLE_COLUMNS)
+# One corrupt message must not stop a stream, so totals are tested in decimals before they are taken in 64 bits.
+WIDE_TOTAL = " + ".join(f"CAST({name} AS DECIMAL(20, 0))" for name in POPULATIONS)
+_MAGNITUDES = [f"abs(CAST(coalesce({name}, 0) AS DECIMAL(20, 0)))" for name in POPULATIONS]
+_IS_TOO_LARGE = f"{' + '.join(_MAGNITUDES)} > {2**63 - 1}"
+_IS_USABLE = f"{IS_COMPLETE} AND NOT ({_IS_TOO_LARGE})"
+
+
+def without_huge_counts(feed: DataFrame) -> DataFrame:
+    """The feed with null for the counts of messages whose total might not fit 64 bits, which then give no shares."""
+    return feed.withColumns({name: F.expr(f"IF({_IS_TOO_LARGE}, NULL, {name})") for name in POPULATIONS})
 
 
 def _quarantine(feed: DataFrame, location: str) -> DataStreamWriter:
-    notes = ", ".join(f"IF({name} IS NULL, 'missing {name}', NULL)" for name in SAMPLE_COLUMNS)
-    incomplete = once_per_message(feed.filter(f"NOT ({IS_COMPLETE})"))
-    return append_to_folder(incomplete.selectExpr("*", f"concat_ws('; ', {notes}) AS reason"), location, "quarantine")
+    notes = [f"IF({name} IS NULL, 'missing {name}', NULL)" for name in SAMPLE_COLUMNS]
+    reason = f"concat_ws('; ', {', '.join(notes)}, IF({_IS_TOO_LARGE}, 'the counts are too large to add', NULL))"
+    unusable = once_per_message(feed.filter(f"NOT ({_IS_USABLE})"))
+    return append_to_folder(unusable.selectExpr("*", f"{reason} AS reason"), location, "quarantine")
+
+
+def _upserts(rows: DataFrame, location: str, table: KeyedTable) -> DataStreamWriter:
+    return commit_batches(rows, location, table.name, lambda batch, store: table.upsert(batch.rows, store))
 
 
 def _folder_job(rows: DataFrame, location: str, name: str, *others: DataStreamWriter) -> StreamJob:
@@ -32,7 +47,7 @@ def _folder_job(rows: DataFrame, location: str, name: str, *others: DataStreamWr
 
 def sample_summaries(feed: DataFrame, location: str) -> StreamJob:
     """Append each complete message's percentages to ``population_summary``, and the others to ``quarantine``."""
-    messages = once_per_message(feed.filter(IS_COMPLETE).select("message_id", "sample", *POPULATIONS))
+    messages = once_per_message(feed.filter(_IS_USABLE).select("message_id", "sample", *POPULATIONS))
     rows = summarize_samples(messages, ["message_id"])
     return _folder_job(rows, location, "population_summary", _quarantine(feed, location))
 
@@ -48,7 +63,7 @@ def outlier_alerts(feed: DataFrame, stored_samples: DataFrame, location: str) ->
         store.rebuild({"fences": box_fences(to_percentages(stored_samples), by)})
 
     fences = measure_in_place(store.read("fences"))
-    beyond = beyond_limits(to_percentages(feed), fences, by, ["message_id", *SAMPLE_KEY])
+    beyond = beyond_limits(to_percentages(without_huge_counts(feed)), fences, by, ["message_id", *SAMPLE_KEY])
     alerts = beyond.selectExpr(
         "message_id", "population", *SAMPLE_KEY, "percentage", "low AS fence_low", "high AS fence_high"
     )
@@ -62,7 +77,7 @@ def current_measurements(feed: DataFrame, stored_samples: DataFrame, location: s
     total, so redeliveries and late arrivals need no state.
     """
     spark = feed.sparkSession
-    complete = feed.filter(IS_COMPLETE)
+    complete = feed.filter(_IS_USABLE)
     messages = complete.selectExpr(*SAMPLE_COLUMNS, "measured_at", "message_id", "BIGINT(NULL) AS treatment_id")
     table = KeyedTable("measurements", messages.schema, SAMPLE_KEY, ["measured_at", "message_id", "treatment_id"])
     store = TableStore(spark, location)
@@ -72,7 +87,7 @@ def current_measurements(feed: DataFrame, stored_samples: DataFrame, location: s
 
     return StreamJob(
         spark,
-        [commit_batches(messages, location, table.upsert), _quarantine(feed, location)],
+        [_upserts(messages, location, table), _quarantine(feed, location)],
         lambda: table.read(TableStore(spark, location)).select(*SAMPLE_COLUMNS, "message_id"),
     )
 
@@ -84,7 +99,7 @@ def subject_progress(feed: DataFrame, location: str, sample_type: str = "PBMC")
     it mentions; the number of messages seen tells their newest version.
     """
     spark = feed.sparkSession
-    visits = percentages_by_day(feed.filter(F.col("sample_type") == sample_type))
+    visits = percentages_by_day(without_huge_counts(feed).filter(F.col("sample_type") == sample_type))
     newest = f"max(struct(day, message_id, {', '.join(POPULATIONS)}))"
     state = expressions(
         baseline=f"{newest} FILTER (WHERE day = 0)", latest=f"{newest} FILTER (WHERE day > 0)", messages="count(*)"
@@ -102,6 +117,6 @@ def subject_progress(feed: DataFrame, location: str, sample_type: str = "PBMC")
 
     return StreamJob(
         spark,
-        [commit_batches(subjects, location, table.upsert).outputMode("update")],
+        [_upserts(subjects, location, table).outputMode("update")],
         lambda: stack_populations(table.read(TableStore(spark, location)), ["subject_id"], progress),
     )

@@ -1,11 +1,13 @@
 """Sources, exactly-once sinks and the life cycle that all streaming jobs share.
 
 A job keeps its output and its checkpoints under one location. Started again on that location, it resumes where it
-stopped.
+stopped. Output that another job wrote, or whose checkpoint is gone, is refused, since batches would be skipped.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +15,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cytotally.schema import SCHEMAS
 from cytotally.session import default_settings, is_single_machine, shuffle_width
-from cytotally.sources.files import literal_path
+from cytotally.sources.files import Folder, literal_path
 from cytotally.sources.store import Changes, TableStore
 from cytotally.workspace import checkpoint, local_table
 
 # A file is new if the stream has not seen it, however old its timestamp is.
 ANY_FILE_AGE = "36500d"
 
-BatchHandler = Callable[[DataFrame, TableStore], Changes]
+
+class Batch(NamedTuple):
+    """The new ``rows`` of a stream's batch, and its ``number``."""
+
+    rows: DataFrame
+    number: int
+
+
+BatchHandler = Callable[[Batch, TableStore], Changes]
+
+
+class CheckpointMismatch(RuntimeError):
+    """A stream's output was not written from the checkpoint that lies beside it."""
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -93,25 +107,50 @@ def once_per_message(messages: DataFrame, *parts: str) -> DataFrame:
     return messages.mapInArrow(drop_nearby_copies, messages.schema).dropDuplicates(keys)
 
 
+def checkpoint_of(location: str, name: str = "store") -> str:
+    """Where the query that writes a location's store, or its folder ``name``, keeps its checkpoint."""
+    return f"{location}/checkpoints/{name}"
+
+
+def _query_id(spark: SparkSession, checkpoint_folder: str) -> str | None:
+    """The id that Spark gave a query when it first started with this checkpoint."""
+    folder = Folder(spark, checkpoint_folder)
+    return json.loads(folder.read_text("metadata"))["id"] if folder.has("metadata") else None
+
+
 def append_to_folder(rows: DataFrame, location: str, name: str) -> DataStreamWriter:
     """Append each row exactly once to the Parquet folder ``<location>/<name>``."""
-    paths = {"path": f"{location}/{name}", "checkpointLocation": f"{location}/checkpoints/{name}"}
-    return rows.writeStream.format("parquet").options(**paths)
+    spark, path, progress = rows.sparkSession, f"{location}/{name}", checkpoint_of(location, name)
+    if not _query_id(spark, progress) and Folder(spark, f"{path}/_spark_metadata").names():
+        raise CheckpointMismatch(f"{path} was written by a stream whose checkpoint is not in {progress}.")
+    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=progress)
 
 
-def commit_batches(rows: DataFrame, location: str, handle: BatchHandler) -> DataStreamWriter:
+def commit_batches(rows: DataFrame, location: str, job: str, handle: BatchHandler) -> DataStreamWriter:
     """Commit each batch's changes to the store at ``location`` exactly once.
 
-    The batch number is part of the commit, so a batch that is replayed after a stop is recognised and skipped.
+    The name of the ``job``, the query's id and the batch number are part of the commit, so a batch that is replayed
+    after a stop is recognised and skipped, and any other query's numbers are not mistaken for it.
     """
     spark = rows.sparkSession
 
+    def own_source(store: TableStore) -> str:
+        source = f"stream {job} {_query_id(spark, checkpoint_of(location))}"
+        for other in store.applied:
+            if other.startswith("stream") and other != source:
+                raise CheckpointMismatch(f"{location} was written by '{other}', but this is '{source}'.")
+        return source
+
     def commit(batch: DataFrame, number: int) -> None:
         # Even a replayed batch is computed, since that is what advances the stream's state. The union moves it to
         # the caller's session, where adaptive execution is not switched off.
         saved = local_table(spark, [], batch.schema).union(checkpoint(batch))
         store = TableStore(spark, location)
-        if not store.has_applied("stream", number):
-            store.commit(handle(saved, store), applied={"stream": number})
-
-    return rows.writeStream.foreachBatch(commit).option("checkpointLocation", f"{location}/checkpoints/store")
+        source = own_source(store)
+        if store.has_applied(source, number + 1):
+            raise CheckpointMismatch(f"The checkpoint in {location} is older than its store.")
+        if not store.has_applied(source, number):
+            store.commit(handle(Batch(saved, number), store), applied={source: number})
+
+    own_source(TableStore(spark, location))
+    return rows.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint_of(location))

@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cytotally.operators.dedup import keep_last
-from cytotally.sources.files import Folder
 from cytotally.sources.store import Changes, TableStore
 
 
-def _stored_bytes(store: TableStore, name: str) -> int:
-    return sum(Folder(store.spark, part).size() for part in store.folders(name))
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per ``key``: the highest in ``precedence`` (nulls lowest), whenever it arrived.
@@ -46,7 +41,7 @@ class KeyedTable:
         if len(store.folders(self._recent)) < self.compact_after:
             return Changes(append={self._recent: self.winners(rows)})
         recent = store.read(self._recent).unionByName(rows.select(*self.schema.names))
-        if 4 * _stored_bytes(store, self._recent) < _stored_bytes(store, self.name):
+        if 4 * store.size(*store.folders(self._recent)) < store.size(*store.folders(self.name)):
             return Changes(replace={self._recent: self.winners(recent)})
         return Changes(replace={self.name: self._resolve(store, recent), self._recent: recent.filter("false")})
 

@@ -1,13 +1,15 @@
 """Export files are read as Python's own CSV reader reads them. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cytotally.plans.delivery import Delivery
 from cytotally.schema import EXPORT_COLUMNS
-from cytotally.sources.csv_blocks import numbered_records
 from cytotally.sources.csv_exports import ExportFolder, parse_exports
 from cytotally.sources.deliveries import unpack_deliveries
 from cytotally.sources.tables import read_table
@@ -15,6 +17,7 @@ from cytotally.workspace import local_table
 from tests.awkward_study import HEADER
 from tests.support import assert_same_rows, cluster_like_session, rows_of
 
+RECORD = "p1,s1,melanoma,50,M,miraclib,yes,t1,PBMC,0,1,2,3,4,5"
 FILES = "file_id bigint, file_name string, content string"
 TEXTS = st.lists(st.sampled_from(["a", "é", "𝔱", " ", ",", '"', "\\", "\n", "\r\n"]), max_size=4).map("".join)
 EXPORTS = st.tuples(
@@ -38,23 +41,61 @@ def test_written_records_are_read_back(spark, exports):
             expected.append((file_id, number, *map(fields.get, EXPORT_COLUMNS), len(record) > len(header)))
 
     parsed = parse_exports(local_table(spark, files, FILES), whole_file_bytes=60)
-    assert_same_rows(parsed.filter("record_no > 0").drop("file_name", "absent"), expected)
+    assert_same_rows(parsed.filter("record_no > 0").drop("file_name", "absent", "flaw"), expected)
 
 
-def test_files_split_among_tasks_read_like_whole_ones(spark, awkward, tmp_path):
-    folder = unpack_deliveries(read_table(spark, awkward, "count_files"), str(tmp_path))
-    splitting = cluster_like_session(spark)
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "400")
-    splitting.conf.set("spark.sql.files.openCostInBytes", "0")
-    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
-    in_blocks = ExportFolder(splitting, folder, whole_file_bytes=200).records()
-    assert_same_rows(in_blocks, rows_of(ExportFolder(spark, folder).records()))
+@pytest.fixture
+def splitting(spark):
+    """A session that cuts even tiny files among tasks."""
+    session = cluster_like_session(spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    return session
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_large_file(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('sample\n"two\nlines"\n5" tube\n' + "swallowed\n" * 100)
-    _, records = numbered_records(spark.read.text(str(tmp_path), lineSep="\n"), runaway_bytes=500)
-    assert_same_rows(records.drop("file"), [(0, "sample"), (1, '"two\nlines"'), (2, "")])
+def test_files_split_among_tasks_read_like_whole_ones(spark, splitting, awkward, tmp_path):
+    folder = unpack_deliveries(read_table(spark, awkward, "count_files"), str(tmp_path))
+    in_blocks = ExportFolder(splitting, folder.location, whole_file_bytes=200).records()
+    assert_same_rows(in_blocks, rows_of(folder.records()))
+
+
+def test_every_file_gets_the_same_records_and_verdict_at_any_size(spark, splitting, tmp_path):
+    sound = f"{HEADER}\n{RECORD}\n"
+    contents = {
+        "1.csv": sound.encode(),
+        "lab2/1.csv": sound.encode(),
+        "2.csv.gz": gzip.compress(sound.encode()),
+        "3.csv": sound.replace("\n", "\r").encode(),
+        "4.csv": b"\n\r\n" * 300,
+        "5.csv": (sound + RECORD.replace("t1", '5" tube') + f"\n{RECORD}" * 30).encode(),
+        "6.csv": b"",
+        "_unfinished.csv": sound.encode(),
+    }
+    (tmp_path / "lab2").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    whole, split = ExportFolder(spark, str(tmp_path)), ExportFolder(splitting, str(tmp_path), whole_file_bytes=0)
+    assert_same_rows(split.records(), rows_of(whole.records()))
+
+    delivery = Delivery(whole)
+    assert (delivery.files, delivery.bad_files, delivery.sample_count) == (7, 5, 2)
+    assert sorted(rows_of(delivery.rejected_files().select("file_name", "records", "reason"))) == [
+        ("2.csv.gz", 0, "the file is compressed"),
+        ("3.csv", 0, "the header lacks monocyte"),
+        ("4.csv", 0, f"the header lacks {', '.join(EXPORT_COLUMNS)}"),
+        ("5.csv", 32, "the quotes do not balance"),
+        ("6.csv", 0, "the file is empty"),
+    ]
+
+
+def test_no_text_is_lost_to_a_stray_quote_or_a_record_of_many_blocks(splitting, tmp_path):
+    note = "a line\n" * 500
+    (tmp_path / "1.csv").write_text(f'sample\n"{note}"\nlast')
+    (tmp_path / "2.csv").write_text('sample\n"5 tube\nnext\n')
+    records = ExportFolder(splitting, str(tmp_path), whole_file_bytes=0).records().filter("record_no > 0")
+    expected = [(1, 1, note), (1, 2, "last"), (2, 1, '"5 tube'), (2, 2, "next")]
+    assert_same_rows(records.select("file_id", "record_no", "sample"), expected)
 
 
 def test_very_long_fields_are_read_whole(spark):
@@ -69,13 +110,13 @@ def test_files_are_known_by_number_and_name(spark, tmp_path):
     folder.mkdir()
     for name, content in {"10 größe+5%.csv": HEADER, "counts.csv": HEADER, "7_empty.csv": "", "_notes": "x"}.items():
         (folder / name).write_text(content)
-    exports = ExportFolder(spark, str(folder))
-    assert_same_rows(exports.records().select("file_id", "file_name"), [(10, "10 größe+5%.csv"), (0, "counts.csv")])
-    assert rows_of(exports.empty_files()) == [(7, "7_empty.csv")]
+    files = ExportFolder(spark, str(folder)).records().select("file_id", "file_name")
+    assert_same_rows(files, [(10, "10 größe+5%.csv"), (0, "counts.csv"), (7, "7_empty.csv")])
 
 
-def test_delivered_names_cannot_leave_the_folder(spark, tmp_path):
-    deliveries = local_table(spark, [(3, "../up.gz", "text")], FILES)
-    unpack_deliveries(deliveries, str(tmp_path / "landing"))
+def test_delivered_names_cannot_leave_the_folder_but_are_reported_whole(spark, tmp_path):
+    name = f"../{'long ' * 80}größe.gz"
+    folder = unpack_deliveries(local_table(spark, [(3, name, "text")], FILES), str(tmp_path / "landing"))
+    assert rows_of(Delivery(folder).rejected_files().select("file_id", "file_name")) == [(3, name)]
     written = [path for path in tmp_path.rglob("*") if path.is_file()]
     assert [(path.parent.name, path.suffix, path.read_text()) for path in written] == [("landing", ".csv", "text")]

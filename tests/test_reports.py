@@ -2,17 +2,19 @@
 
 import csv
 import io
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cytotally import cli
-from cytotally.jobs import cohorts_sql, reports, responses, responses_sql, samples, samples_sql
+from cytotally.jobs import cohorts_sql, reports, reports_sql, responses, responses_sql, samples, samples_sql
 from cytotally.sources.sinks import ReportFolder
+from cytotally.sources.tables import open_study
 from cytotally.workspace import local_table
 from tests.awkward_study import HEADER
-from tests.support import assert_same_rows, files_below, report_text, rows_of, sql_table
+from tests.support import assert_matches_sql, assert_same_rows, files_below, report_text, rows_of, sql_table
 
 # s1 contradicts its first row, s2 has a zero total, s3 answers too late, s6 repeats a name and s7 is misspelt.
 EXPORT = f"""{HEADER}
@@ -108,6 +110,49 @@ def test_the_dashboard_shows_formatted_figures_and_leaves_the_store_alone(spark,
     assert lines_of(shown, "box_stats")[1] == "b_cell,Responder,3,12.5,20.0,27.5,10.0,30.0,0"
 
 
+@pytest.mark.parametrize(
+    ("command", "content", "reason"),
+    [
+        ("load", EXPORT.replace("prj1,s1,melanoma,50", "prj1,s1,melanoma,", 1), "record 1: missing age"),
+        ("run", EXPORT.replace(",61,", ",abc,"), "record 8: invalid b_cell"),
+        ("merge", EXPORT.replace(",sex,", ",gender,"), "the header lacks sex"),
+    ],
+    ids=["load", "run", "merge"],
+)
+def test_a_refused_file_fails_the_command_and_leaves_the_store(work, tmp_path, capsys, command, content, reason):
+    (tmp_path / "bad.csv").write_text(content)
+    before = files_below(work)
+    with pytest.raises(SystemExit, match="Nothing was loaded"):
+        cli.main([command, f"{tmp_path}/bad.csv", f"{work}/store", *[f"{work}/reports"] * (command == "run")])
+    assert reason in capsys.readouterr().out and files_below(work) == before
+
+
+def test_one_bad_file_fails_a_strict_load(work):
+    before = files_below(work)
+    with pytest.raises(SystemExit, match="3 of the 4 files"):
+        cli.main(["load", f"{work}/exports", f"{work}/store", "--strict"])
+    assert files_below(work) == before
+
+
+def test_csv_files_can_be_appended_and_merged(spark, work, tmp_path):
+    store = str(shutil.copytree(work / "store", tmp_path / "store"))
+    record = "prj4,s8,melanoma,33,F,miraclib,no,a12,PBMC,0,{},1,1,1,1"
+    for command, counts in {"append": [7, "seven"], "merge": [70]}.items():
+        (tmp_path / f"{command}.csv").write_text("\n".join([HEADER, *map(record.format, counts)]))
+        cli.main([command, f"{tmp_path}/{command}.csv", store])
+        added = open_study(spark, store).flat_samples().filter("treatment_id > 12")
+        assert rows_of(added.select("treatment_id", "patient_id", "b_cell")) == [(13, 8, counts[0])]
+
+
+def test_a_run_that_stopped_among_its_reports_is_finished_by_the_next(spark, awkward, tmp_path, monkeypatch):
+    places = {"output": f"{tmp_path}/reports", "store": f"{tmp_path}/store"}
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(ReportFolder, "write_key_values", lambda *_: 1 / 0)
+        reports.csv_to_report(spark, awkward, **places)
+    assert_matches_sql(reports.csv_to_report(spark, awkward, **places), awkward, reports_sql.LOADED_COMPARISON)
+    assert len(list(tmp_path.glob("reports/[a-z]*/_SUCCESS"))) == 8
+
+
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
@@ -164,5 +209,13 @@ def test_a_report_is_replaced_only_by_a_complete_one(spark, tmp_path):
     with pytest.raises(PySparkException):
         folder.write_lines("figures", spark.range(1).selectExpr("STRING(raise_error(STRING(id)))"))
     assert lines_of(folder, "figures") == ["mean=", "n=485"]
+    assert spark.read.text(f"{tmp_path}/figures", recursiveFileLookup=True).count() == 2
+    assert len(folder.unused_folders()) == 2
     with pytest.raises(LookupError):
         folder.path("never written")
+
+
+def test_large_and_small_figures_are_written_in_plain_digits(spark, tmp_path):
+    folder, figures = ReportFolder(spark, str(tmp_path)), [(2500000001.5, -1e7, 0.00025)]
+    folder.write_key_values("figures", local_table(spark, figures, "a double, b double, c double"))
+    assert lines_of(folder, "figures") == ["a=2500000001.5", "b=-10000000.0", "c=0.00025"]

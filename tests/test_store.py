@@ -6,9 +6,10 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from cytotally.plans import loading, updates
+from cytotally.plans import curation, loading, updates
 from cytotally.schema import SCHEMAS, STUDY_TABLES
-from cytotally.sources.store import Changes, TableStore
+from cytotally.sources import store as store_module
+from cytotally.sources.store import Changes, Revision, TableStore
 from cytotally.sources.tables import locate_study, open_study
 from cytotally.workspace import local_table
 from tests.support import assert_same_rows, files_below, rows_of, write_tables
@@ -153,37 +154,84 @@ def test_appending_an_export_again_adds_nothing(spark, store, tmp_path):
     assert reasons(store) == QUARANTINED
 
 
-def test_a_merge_rewrites_only_touched_files_and_is_repeatable(spark, store):
+def test_a_merge_writes_only_what_changes_and_is_repeatable(spark, store):
     bystander = (30, "s2", "t9", "tumor", 7, 1, 1, 1, 1, 1)
     store.commit(Changes(append={"treatments": local_table(spark, [bystander], SCHEMAS["treatments"])}))
-
-    def bystander_file():
-        return reopened(store).read("treatments").filter("treatment_id = 30").select("_metadata.file_path").collect()
-
-    untouched = bystander_file()
+    earlier = {name: set(store.folders(name)) for name in STUDY_TABLES}
     actions = updates.merge(store, export_of(spark, DIRTY))
     assert_same_rows(actions, [(11, "replaced"), (31, "inserted"), (32, "inserted")])
     merged = contents(store)
     assert merged["projects"] == [("s1", "new"), ("s2", "old"), ("s3", "new")]
     assert merged["patients"][:2] == [(5, "s1", "melanoma", 41, "F", "miraclib", "yes"), STUDY["patients"][1]]
     assert merged["treatments"][:3] == [(11, "s1", "t1", "PBMC", 0, 1, 1, 1, 1, 1), STUDY["treatments"][2], bystander]
+    for name, folders in earlier.items():
+        assert folders < set(store.folders(name))
+        assert spark.read.parquet(*set(store.folders(name)) - folders).filter("subject_id = 's2'").isEmpty()
 
     updates.merge(reopened(store), export_of(spark, DIRTY))
     assert contents(store) == merged and reasons(store) == QUARANTINED
-    assert bystander_file() == untouched
+
+
+def test_a_merge_after_an_append_quarantines_each_bad_row_once(spark, store):
+    export = export_of(spark, [*DIRTY, "old,s2,healthy,thirty,M,none,no,t7,PBMC,0,1,2,3,4,5"])
+    updates.append(store, export)
+    assert reasons(store) == QUARANTINED
+    updates.merge(store, export)
+    assert reasons(store) == [*QUARANTINED, (6, "invalid age")]
+    loading.audit_study(open_study(spark, store.location).tables())
 
 
 def test_compaction_keeps_rows_and_memory_but_frees_folders(spark, store):
-    added = (30, "s2", "t9", "tumor", 7, 1, 1, 1, 1, 1)
+    added, changed = (30, "s2", "t9", "tumor", 7, 1, 1, 1, 1, 1), (11, "s1", "t1", "PBMC", 0, 5, 5, 5, 5, 5)
+    removed = local_table(spark, [(12,), (20,)], "treatment_id bigint")
     changes = Changes(
         append={"treatments": local_table(spark, [added], SCHEMAS["treatments"])},
-        retire={"treatments": ["treatments.parquet"]},
+        revise={"treatments": Revision("treatment_id", local_table(spark, [changed], SCHEMAS["treatments"]), removed)},
+        next_ids={"treatments": 99},
     )
     store.commit(changes, applied={"export": 0})
-    appended_folder = store.folders("treatments")[-1]
+    written = sorted(store.folders("treatments")[1:])
     store.compact()
-    assert contents(store) == {**STUDY, "treatments": [added]}
-    assert store.unused_folders() == [appended_folder] and reopened(store).has_applied("export")
+    assert contents(store) == {**STUDY, "treatments": [changed, added]}
+    assert store.unused_folders() == written and reopened(store).has_applied("export")
+    assert loading.next_ids(reopened(store)) == {"patients": 10, "treatments": 99}
+
+
+def test_many_commits_leave_few_folders_and_few_revisions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 4)
+    store = TableStore(spark, str(tmp_path))
+
+    def add_row_and_revise_the_last(number):
+        row, last = (local_table(spark, [each], "id int, state string") for each in [(number, "new"), (number - 1, "old")])
+        store.commit(Changes(append={"rows": row}, revise={"rows": Revision("id", last)} if number else {}))
+
+    for number in range(9):
+        add_row_and_revise_the_last(number)
+        assert len(store.folders("rows")) <= 5
+    monkeypatch.setattr(store_module, "_FEW_REVISED_BYTES", 0)
+    add_row_and_revise_the_last(9)
+    assert store.tables["rows"].revisions is None
+    assert_same_rows(reopened(store).read("rows"), [*((number, "old") for number in range(9)), (9, "new")])
+
+
+def test_archiving_survives_a_stop_between_its_two_commits(spark, store, tmp_path, monkeypatch):
+    archive = TableStore(spark, str(tmp_path / "archive"))
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(store, "commit", lambda changes: 1 / 0)
+        curation.archive_projects(["old"], store, archive)
+    assert contents(store) == contents(archive) == STUDY
+
+    for _ in range(2):
+        curation.archive_projects(["old"], reopened(store), reopened(archive))
+    assert contents(archive) == STUDY and not any(contents(store).values())
+    assert loading.next_ids(reopened(store)) == {"patients": 10, "treatments": 21}
+
+
+def test_curating_a_curated_store_changes_nothing(spark, awkward, tmp_path):
+    once, twice = (TableStore(spark, str(tmp_path / name)) for name in ("once", "twice"))
+    curation.curate(open_study(spark, awkward), once)
+    curation.curate(open_study(spark, once.location), twice)
+    assert contents(twice) == contents(once) and twice.read("set_aside").isEmpty()
 
 
 def test_a_backfill_changes_only_unknown_responses_and_only_once(spark, store):

@@ -1,12 +1,19 @@
 """The parts of the streaming jobs that only long runs and large files reach. All rows are made up."""
 
+import shutil
+
+import pytest
 from pyspark.sql.types import StructType
 
-from cytotally.plans.loading import audit_study, load_csv_folder
+from cytotally.jobs import streams
+from cytotally.plans.delivery import Delivery
+from cytotally.plans.loading import audit_study
+from cytotally.sources import store as store_module
+from cytotally.sources.csv_exports import ExportFolder
 from cytotally.sources.store import TableStore
 from cytotally.sources.tables import open_study
 from cytotally.streaming.file_load import file_loader
-from cytotally.streaming.runner import append_to_folder, once_per_message, read_feed
+from cytotally.streaming.runner import CheckpointMismatch, append_to_folder, once_per_message, read_feed
 from cytotally.streaming.upserts import KeyedTable
 from cytotally.workspace import local_table
 from tests.awkward_study import HEADER, awkward_tables
@@ -41,7 +48,7 @@ def test_an_earlier_file_that_lands_late_corrects_its_subjects(spark, tmp_path):
     def land(files):
         for name, content in files.items():
             (landing / name).write_text(content)
-        subjects = file_loader(spark, str(landing), location, whole_file_bytes=250).catch_up()
+        subjects = file_loader(ExportFolder(spark, str(landing), whole_file_bytes=250), location).catch_up()
         return rows_of(subjects.select("patient_id", "project", "response", "first_file_id", "sample_count"))
 
     later = f"{HEADER}\nsecond,s1,melanoma,50,M,miraclib,yes,t9,PBMC,7,1,2,3,4,5\n"
@@ -58,10 +65,54 @@ def test_a_stream_carries_on_from_a_batch_load(spark, tmp_path):
     record = "\n{},{},melanoma,50,M,miraclib,yes,tube,PBMC,0,1,2,3,4,5"
     (tmp_path / "first.csv").write_text(HEADER + record.format("loaded", "s1"))
     store = TableStore(spark, str(tmp_path / "store"))
-    load_csv_folder(store, str(tmp_path / "first.csv"))
+    Delivery(ExportFolder(spark, str(tmp_path / "first.csv"))).load(store)
 
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "1.csv").write_text(HEADER + record.format("landed", "s1") + record.format("landed", "s2"))
-    subjects = file_loader(spark, str(tmp_path / "landing"), store.location).catch_up()
+    subjects = file_loader(ExportFolder(spark, str(tmp_path / "landing")), store.location).catch_up()
     assert_same_rows(subjects.select("patient_id", "project", "sample_count"), [(1, "loaded", 2), (2, "landed", 1)])
     audit_study(open_study(spark, store.location).tables())
+
+
+def test_many_batches_leave_few_folders_and_account_for_every_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    session, landing = spark.newSession(), tmp_path / "landing"
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for number in range(4):
+        (landing / f"lab{number}").mkdir(parents=True)
+        record = f"p1,s{number},melanoma,50,M,miraclib,yes,tube,PBMC,0,1,2,3,4,5"
+        (landing / f"lab{number}" / "1.csv").write_text(f"{HEADER}\n{record}" * (number != 1))
+    file_loader(ExportFolder(session, str(landing)), str(tmp_path / "store"), files_per_batch=1).catch_up()
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert store.version == 4 and max(len(store.folders(name)) for name in store.tables) == 2
+    assert rows_of(store.read("rejected_files").select("file_name", "reason")) == [("lab1/1.csv", "the file is empty")]
+    flat = open_study(spark, store.location).flat_samples()
+    assert_same_rows(flat.select("patient_id", "treatment_id"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_output_of_another_job_or_without_its_checkpoint_is_refused(spark, awkward, tmp_path):
+    for job in (streams.stream_population_summary, streams.stream_daily_intake):
+        output = tmp_path / job.__name__
+        job(spark, awkward, str(output))
+        copy = shutil.copytree(output, f"{output}-copy", ignore=shutil.ignore_patterns("checkpoints"))
+        with pytest.raises(CheckpointMismatch):
+            job(spark, awkward, copy)
+    with pytest.raises(CheckpointMismatch, match="stream intake"):
+        streams.stream_baseline_breakdown(spark, awkward, str(output))
+
+
+def test_a_count_that_overflows_stops_no_stream(spark, tmp_path):
+    tables = awkward_tables()
+    sent = tables["sample_feed"][0][1]
+    feed = [(number, sent, sent, "hot", "tube", "PBMC", 0, count, 1, 1, 1, 1) for number, count in ((1, 6), (2, 2**63 - 1))]
+    data = write_tables(tmp_path / "data", {**tables, "sample_feed": feed})
+
+    summary = streams.stream_population_summary(spark, data, str(tmp_path / "summary"))
+    assert rows_of(summary.select("message_id").distinct()) == [(1,)]
+    quarantine = spark.read.parquet(str(tmp_path / "summary" / "quarantine"))
+    assert rows_of(quarantine.select("message_id", "reason")) == [(2, "the counts are too large to add")]
+    assert rows_of(streams.stream_daily_intake(spark, data).select("messages", "zero_total")) == [(2, 0)]
+    assert streams.stream_response_comparison(spark, data).first().responder_n == 1
+    assert streams.stream_subject_progress(spark, data).filter("baseline_percentage = 60").count() == 1
+    assert streams.stream_outlier_alerts(spark, data).filter("message_id = 2").isEmpty()
