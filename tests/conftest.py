@@ -32,14 +32,20 @@ def cluster_like(spark) -> SparkSession:
     return cluster_like_session(spark)
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
