@@ -30,8 +30,20 @@ def _trace(ours: np.ndarray, theirs: np.ndarray) -> list[int]:
     return places[::-1]
 
 
+def _equal_start(ours: np.ndarray, theirs: np.ndarray) -> int:
+    length = min(len(ours), len(theirs))
+    return int(np.append(ours[:length] != theirs[:length], True).argmax())
+
+
 def common_subsequence(ours: np.ndarray, theirs: np.ndarray, table_cells: int = _TABLE_CELLS) -> list[int]:
-    """The rising places in ``ours`` of a longest subsequence that ``theirs`` has too."""
+    """The rising places in ``ours`` of a longest subsequence that ``theirs`` has too, with their equal ends in it."""
+    head = _equal_start(ours, theirs)
+    tail = _equal_start(ours[head:][::-1], theirs[head:][::-1])
+    middle = _align(ours[head : len(ours) - tail], theirs[head : len(theirs) - tail], table_cells)
+    return [*range(head), *(head + place for place in middle), *range(len(ours) - tail, len(ours))]
+
+
+def _align(ours: np.ndarray, theirs: np.ndarray, table_cells: int) -> list[int]:
     common = set(ours.tolist()).intersection(theirs.tolist())
     places = [place for place, item in enumerate(ours.tolist()) if item in common]
     ours, theirs = ours[places], np.array([item for item in theirs.tolist() if item in common], ours.dtype)
@@ -41,6 +53,6 @@ def common_subsequence(ours: np.ndarray, theirs: np.ndarray, table_cells: int =
         return [places[place] for place in _trace(ours, theirs)]
     half = len(ours) // 2
     cut = int(np.argmax(_last_row(ours[:half], theirs) + _last_row(ours[half:][::-1], theirs[::-1])[::-1]))
-    before = common_subsequence(ours[:half], theirs[:cut], table_cells)
-    after = common_subsequence(ours[half:], theirs[cut:], table_cells)
+    before = _align(ours[:half], theirs[:cut], table_cells)
+    after = _align(ours[half:], theirs[cut:], table_cells)
     return [places[place] for place in before] + [places[half + place] for place in after]

@@ -23,14 +23,6 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if estimated_bytes(table) < cores * _LEAST_SPLIT_BYTES else table
 
 
-def free_name(table: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the table's columns has."""
-    taken = {name.lower() for name in table.columns}
-    while stem in taken:
-        stem = f"_{stem}"
-    return stem
-
-
 def row_key(row_id: str, *content: str) -> Column:
     """A key by which to find a row again in its source, even if its id is null or repeated with other content."""
     return F.struct(F.col(row_id).alias("id"), F.xxhash64(*content).alias("content"))

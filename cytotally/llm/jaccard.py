@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm.arrays import Overlaps, list_array, list_rows, portions, utf8
-from cytotally.llm.frames import free_name, row_key, spread
+from cytotally.llm.frames import row_key, spread
 from cytotally.llm.groups import FINDINGS, Findings, label_groups
 from cytotally.llm.parity_sketch import BAND_BITS, Pigeonholes, bit_sketch, shingles
-from cytotally.operators.joins import attach
+from cytotally.operators.joins import attach, free_name
 from cytotally.workspace import Measured, stage
 
 # A tile holds about so many shingles, where a set counts as no smaller than _LEAST_WEIGHT.
@@ -161,7 +161,7 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     If that row is repeated, one of the repeats stays.
     """
-    key, verdict = free_name(documents, "key"), free_name(documents, "verdict")
+    key, verdict = free_name("key", documents), free_name("verdict", documents)
     verdicts = (
         _join(documents, width, percent, TILE_SHINGLES)
         .filter("n_links > 0")

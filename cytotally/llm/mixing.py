@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cytotally.llm.frames import free_name, spread
-from cytotally.operators.joins import attach
+from cytotally.llm.frames import spread
+from cytotally.operators.joins import attach, free_name
 from cytotally.operators.ordering import number_rows, running_sum
 from cytotally.workspace import Measured, measure, stage
 
@@ -110,7 +110,7 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFram
 def mix(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Every row of ``documents``, with all its columns, as often as :func:`plan_mixture` says."""
     sizes = _sizes(documents)
-    key, copies = free_name(documents, "document"), free_name(documents, "copies")
+    key, copies = free_name("document", documents), free_name("copies", documents)
     drawn = _draw(sizes.rows, _targets(sizes, mixture), mixture.seed).rename({"document": key, "copies": copies})
     counted = attach(documents.withColumn(key, _document_key()), drawn, on=key)
     return counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(key, copies)
