@@ -8,7 +8,7 @@ articles happen to share.
 Only digests of lines are sorted and compared, in blocks of bounded size, so no host has to fit a task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import islice
 from os.path import commonprefix
 
@@ -43,7 +43,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
         lines = page_lines(page)
         digests = np.array([xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines], np.int64)
         verdicts = np.array([verdict for _, verdict in lines], np.int8)
-        return digests, np.flatnonzero(verdicts == UNDECIDED), xxhash.xxh3_64_intdigest(digests[verdicts != CHROME]) >> 1
+        body = xxhash.xxh3_64_intdigest(digests[verdicts != CHROME]) >> 1
+        return digests, np.flatnonzero(verdicts == UNDECIDED), body
 
     @F.arrow_udf("lines array<long>, undecided array<int>, body long")
     def outline_pages(pages: pa.Array) -> pa.Array:
@@ -116,4 +117,5 @@ def extract_main_text(pages: DataFrame, block_size: int = 512) -> DataFrame:
 
     keyed = spread(pages).select("page_id", "url", "html", row_key("page_id", "url", "html").alias("key"))
     shared = stage(_shared_lines(stage(_outlines(keyed), "page-outlines").rows, block_size), "shared-lines")
-    return attach(keyed, shared, on="key", how="left").select("page_id", "url", main_texts("html", "shared").alias("text"))
+    differenced = attach(keyed, shared, on="key", how="left")
+    return differenced.select("page_id", "url", main_texts("html", "shared").alias("text"))

@@ -152,7 +152,9 @@ class Packing:
     uncertified: int
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_items: int = 2**14, exchanges: int = 4) -> Packing:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_items: int = 2**14, exchanges: int = 4
+) -> Packing:
     """Give every row, by its ``length``, a ``sequence_id`` and an ``offset`` there, gapless from 0.
 
     A task holds about ``partition_items`` rows. There are up to ``exchanges`` exchanges, and none after one that saves
@@ -193,7 +195,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_items: in
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """The training sequences of placed pieces: each one's ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each training sequence's ``ids``, with the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")

@@ -28,16 +28,20 @@ _SIBLINGS = {
     "tr": ("tr", "table"),
 }
 # Words in a class, id or role that name a page's furniture, and words that make a class describe a state instead.
-_CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related replies "
+    "share sidebar social subscribe".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
+# A comment, a declaration, or a tag with its slash, name and attributes. None of them has to be closed.
 _MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?)""",
-    re.DOTALL,
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | [!?][^>]*+>?
+           | (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >? )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _RAW}
@@ -55,22 +59,32 @@ class _Place(NamedTuple):
     link: bool = False
 
 
+def _furniture_named(name: str, attributes: dict[str, str]) -> set[str]:
+    """The kinds of furniture that an element says it is. Within a line, only an advert is believed."""
+    kinds = {name} & _CHROME
+    # The id of a heading or paragraph is an anchor made from its words.
+    keys = ("class", "role") if name in _PROSE else ("class", "role", "id")
+    for words in map(_LETTERS.findall, " ".join(attributes.get(key, "") for key in keys).split()):
+        if _STATE_WORDS.isdisjoint(words):
+            kinds |= (_CHROME_WORDS if name in _BLOCKS else _ADVERT_WORDS).intersection(words)
+    return kinds
+
+
 def _enter(outer: _Place, name: str, markup: str) -> _Place:
+    """The place within an element. The page and its ``main`` are never furniture, whatever surrounds or names them."""
     attributes = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(markup.lower())}
-    names = {name} & _CHROME
-    if attributes and name in _BLOCKS and name not in ("html", "body", "main"):
-        # The id of a heading or paragraph is an anchor made from its words.
-        keys = ("class", "role") if name in _PROSE else ("class", "role", "id")
-        for words in map(_LETTERS.findall, " ".join(attributes.get(key, "") for key in keys).split()):
-            if _STATE_WORDS.isdisjoint(words):
-                names |= _CHROME_WORDS.intersection(words)
-    kinds = (name, attributes.get("role"), attributes.get("itemprop"))
-    scope = max(outer.scope, 2 if "article" in kinds or "articlebody" in kinds else int("main" in kinds))
-    if scope == 2:
-        names -= {"header"}
-    unseen = name in _UNSEEN or "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style", "")))
-    prose = name in _PROSE or outer.prose and scope == outer.scope
-    return _Place(outer.unseen or unseen, outer.chrome or bool(names), scope, prose, outer.link or "href" in attributes)
+    roles = (name, attributes.get("role"), attributes.get("itemprop"))
+    scope = max(outer.scope, 2 if "article" in roles or "articlebody" in roles else int("main" in roles))
+    # An article's own header holds its title.
+    is_furniture = bool(_furniture_named(name, attributes) - ({"header"} if scope == 2 else set()))
+    is_hidden = name in _UNSEEN or "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style", "")))
+    return _Place(
+        unseen=outer.unseen or is_hidden or is_furniture and name not in _BLOCKS,
+        chrome=(outer.chrome or is_furniture) and name not in ("html", "body") and "main" not in roles,
+        scope=scope,
+        prose=name in _PROSE or outer.prose and scope == outer.scope,
+        link=outer.link or "href" in attributes,
+    )
 
 
 class _OpenElements:

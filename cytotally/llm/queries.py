@@ -78,7 +78,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, data_dir: str, vocabulary: str = DEFAULT_FILE, limit: int = 1024, cache: str | None = None
 ) -> DataFrame:
-    """Every document's bytes and tokens, and whether it is over ``limit``. Name a ``cache`` to share it between runs."""
+    """Every document's bytes and tokens, and whether it is over ``limit``. Runs may share a ``cache``."""
     documents, tokenizer = read_table(spark, data_dir, "documents"), Tokenizer(spark, vocabulary)
     counts = count_tokens(documents, tokenizer, cache or new_folder(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -86,7 +86,8 @@ def document_token_counts(
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10) -> DataFrame:
     """The best ``k`` of all embeddings, in fixed point, for each one whose id is divisible by ``query_every``."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", to_integers(F.col("embedding")).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_integers(F.col("embedding")).alias("vector"))
     return top_k(vectors, vectors.filter(F.col("vec_id") % query_every == 0), k)
 
 

@@ -48,7 +48,7 @@ def _merge_ranks(library: tokenizers.Tokenizer) -> dict[bytes, int] | None:
         and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not model.get("ignore_merges")
         and len(added) <= 1
-        and all(token["special"] and not (token["lstrip"] or token["rstrip"] or token["single_word"]) for token in added)
+        and all(token["special"] and not any(map(token.get, ("lstrip", "rstrip", "single_word"))) for token in added)
     )
     if not is_plain:
         return None

@@ -86,7 +86,9 @@ class ImpactIndex:
         return self.ids[rows[best]], scores[best]
 
 
-def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, shard_size: int = 4096, block_size: int = 2048) -> DataFrame:
+def top_k(
+    rows: DataFrame, queries: DataFrame, k: int = 10, shard_size: int = 4096, block_size: int = 2048
+) -> DataFrame:
     """Each query's ``k`` highest inner products (all, if fewer): ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     Both tables hold a ``vec_id`` and an integer ``vector``; see :func:`to_integers`. A query skips the rows with its
@@ -102,7 +104,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, shard_size: int = 40
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return schema.empty_table()
-        index, query_ids = ImpactIndex(shard["vec_id"].to_numpy(), matrix_of(shard["vector"])), block["vec_id"].to_numpy()
+        index = ImpactIndex(shard["vec_id"].to_numpy(), matrix_of(shard["vector"]))
+        query_ids = block["vec_id"].to_numpy()
         ids, scores = zip(*(index.search(*query, k) for query in zip(query_ids, matrix_of(block["vector"]))))
         asked = np.repeat(query_ids, [len(found) for found in ids])
         return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema)

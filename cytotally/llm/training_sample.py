@@ -15,7 +15,7 @@ _RANK_LIMIT = 1000
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """At most so many whole texts of each label and in all, and so many bytes, of which each label gets an even share."""
+    """At most so many whole texts of each label and in all, and so many bytes, shared evenly among the labels."""
 
     texts_per_label: int
     texts: int

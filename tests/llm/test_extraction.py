@@ -49,14 +49,15 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs, table_cells
         ('<title>t</title><script>x = "</p>"</script><style>p {}</style><!-- <p>no --><P title="a>b">yes', ["yes"]),
         ("<p>1 < 2 <3<p><b>open<br>next", ["1 < 2 <3", "open", "next"]),
         ("<nav><ul><li>a<li>b</ul></nav><div class='top-ad'>buy</div><p>text<form>name</form><footer>c", ["text"]),
-        ("<p>outside<article><header><h1>title</h1></header>in<div id=comments><p>me too</div></article>", ["title", "in"]),
+        ("<p>outside<article><header><h1>title</h1></header>in<div id=comments><p>me too</div>", ["title", "in"]),
+        ("<form><div class=menu-open><main><p>one<span class=ad> buy</span> <i class=comment>line", ["one line"]),
         ("<main><p>text</p><aside><article>teaser</article></aside></main><div>outside</div>", ["text"]),
         ("<div class='has-sidebar'><h2 id=comments>On comments</h2><p hidden>no<p>yes</div>", ["On comments", "yes"]),
-        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>see <a href=/b>this longer link</a>", ["see this longer link"]),
+        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>see <a href=/b>this link</a>", ["see this link"]),
         ("<ul><li class=ad>no<li>yes</ul></span><svg/>too<script>never closed", ["yes", "too"]),
         ("<p>&#" + "0" * 5000 + "65;" + "<b>" * 50_000 + "<a href='" * 20_000, ["A"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would_show_it(html, expected):
     assert [text for text, verdict in page_lines(html) if verdict != CHROME] == expected
@@ -73,7 +74,8 @@ def test_differencing_deletes_each_sections_template(cluster_like, block_size):
     for section in ("sport", "weather"):
         for number in range(5):
             # One article quotes the footer, and keeps that line.
-            article = [f"Title of {section} {number}", *["All rights reserved."] * (number == 3), f"On {section} {number}"]
+            quoted = ["All rights reserved."] * (number == 3)
+            article = [f"Title of {section} {number}", *quoted, f"Body of {section} {number}"]
             add(f"https://News.example/{section}/{number}", unmarked_page(section, *article), "\n".join(article))
     add("http://news.example:80/sport/2?copy", rows[2][2], expected[2][2])
     add("https://news.example/sport/20", "<p>Not found", "Not found")
