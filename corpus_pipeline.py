@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of ``documents`` unchanged; mixing repeats some of them under the same id.
+
+A text that is null or empty goes at the first stage. Given to a later one, it is harmless, is nobody's copy, has no
+words, and packs as the end id alone. Texts of any length are read whole. A null id, language or source is carried
+along, and other columns are kept until packing. Of repeated rows one stays, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
