@@ -39,7 +39,7 @@ _ARGUMENT_HELP = {
 
 
 def load(spark: SparkSession, exports: str, store: str, strict: bool, if_absent: bool = False) -> Tables:
-    """Load CSV exports into a store, replacing what it holds. If none is sound, the store stays and the command fails."""
+    """Load CSV exports into a store, replacing what it holds. If none is sound, fail and leave it as it is."""
 
     def replace(target: TableStore) -> None:
         Delivery(ExportFolder(spark, exports)).load(target, strict)

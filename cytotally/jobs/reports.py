@@ -27,7 +27,7 @@ def csv_to_report(spark: SparkSession, data_dir: str, output: str | None = None,
 def report_republish(
     spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
 ) -> DataFrame:
-    """Publish a study's reports, reload from the flat export, publish them at the same paths, and compare the figures."""
+    """Publish a study's reports, reload from the flat export, publish them at the same paths, and compare them."""
     folder, target = ReportFolder(spark, output), open_store(spark, store)
 
     def published(study: Study, column: str) -> DataFrame:

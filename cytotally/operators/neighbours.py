@@ -40,9 +40,10 @@ class _Grids:
         for name in self.columns:
             value, start = f"point.{name}", f"({double(self.low)} + at_{name} * pow(2, level))"
             reached = f"sequence({self._index(f'{value} - radius')}, {self._index(f'{value} + radius')})"
+            outside = f"greatest({start} - {value}, {value} - {start} - pow(2, level), 0)"
             cells = (
                 cells.selectExpr("*", f"explode({reached}) AS at_{name}")
-                .withColumn("gap", F.expr(f"hypot(gap, greatest({start} - {value}, {value} - {start} - pow(2, level), 0))"))
+                .withColumn("gap", F.expr(f"hypot(gap, {outside})"))
                 .filter("gap <= radius")
             )
         return cells.select("point", F.xxhash64("level", *(f"at_{name}" for name in self.columns)).alias("cell"))
@@ -84,8 +85,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each of the ``rows``, the ``k`` nearest ``candidates`` with another ``key`` (fewer if there are fewer).
 
-    Returns ``key``, ``position`` from 1, ``neighbour_id`` and the Euclidean ``distance`` over ``columns``, which must be
-    finite. Ties go to the lowest id. Equal points are searched once, and only their first few ids can be neighbours.
+    Returns ``key``, ``position`` from 1, ``neighbour_id`` and the Euclidean ``distance`` over ``columns``, which must
+    be finite. Ties go to the lowest id. Equal points are searched once, and only their first ids can be neighbours.
     ``finest_level`` affects only the work: its cells should rarely hold many distinct points.
     """
     point = F.struct(*((F.col(name) + 0.0).alias(name) for name in columns)).alias("point")

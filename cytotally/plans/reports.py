@@ -83,10 +83,9 @@ def report_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
             return rows.select(rows.columns[0], rows.columns[-1])
         return rows.select(F.lit("rows"), F.count("*"))
 
-    return union_all(
-        figures(name, rows).toDF("item", "value").select(F.lit(name).alias("report"), "item", F.col("value").cast("double"))
-        for name, rows in reports.items()
-    )
+    named = {name: figures(name, rows).toDF("item", "value") for name, rows in reports.items()}
+    value = F.col("value").cast("double")
+    return union_all(rows.select(F.lit(name).alias("report"), "item", value) for name, rows in named.items())
 
 
 def publish_dashboard(study: Study, folder: ReportFolder) -> DataFrame:

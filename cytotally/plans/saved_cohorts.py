@@ -36,11 +36,8 @@ class SavedCohorts:
     def __init__(self, study: Study, definitions: DataFrame):
         self._study, self._definitions = study, definitions
         allowed = "IF(responses IS NULL, array(NULL), array_distinct(array_compact(responses)))"
-        self._rules = measure(
-            definitions.withColumn("response", F.explode(F.expr(allowed))).select(
-                "cohort", F.struct(*_PATIENT_FILTERS).alias("patient_rule"), F.struct(*_VISIT_FILTERS).alias("visit_rule")
-            )
-        )
+        rules = F.struct(*_PATIENT_FILTERS).alias("patient_rule"), F.struct(*_VISIT_FILTERS).alias("visit_rule")
+        self._rules = measure(definitions.withColumn("response", F.explode(F.expr(allowed))).select("cohort", *rules))
 
     def means(self) -> DataFrame:
         """Size, mean raw count and mean percentage per cohort and population, empty cohorts included."""

@@ -10,13 +10,13 @@ from cytotally.plans.loading import as_table, assign_ids, next_ids
 from cytotally.schema import SAMPLE_KEY, UNKNOWN_RESPONSE
 from cytotally.sources.store import Changes, Revision, TableStore
 from cytotally.sources.tables import Study
-from cytotally.workspace import measure, stage
+from cytotally.workspace import checkpoint, measure, stage
 
 # Which export row each appended sample came from.
 _LINEAGE = "export_id string, treatment_id bigint, source_order bigint, subject_id string, sample string"
 
 
-def _numbered(store: TableStore, subjects: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+def _numbered(store: TableStore, subjects: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """New subjects and samples with the store's next ids, and the ids that then come next."""
     first_ids = next_ids(store)
     numbered = assign_ids(subjects, samples, first_ids)
@@ -24,7 +24,7 @@ def _numbered(store: TableStore, subjects: DataFrame, samples: DataFrame) -> tup
 
 
 def _newly_quarantined(store: TableStore, screened: ScreenedExport) -> DataFrame:
-    """The export's bad rows that no earlier update has recorded. An append lets some rows pass that a merge does not."""
+    """The export's bad rows that no earlier update has recorded. An append passes some that a merge does not."""
     recorded = store.read("quarantine", screened.quarantine.schema).filter(F.col("export_id") == screened.export_id)
     return screened.quarantine.join(recorded, ["export_id", "source_order"], "anti")
 
@@ -61,9 +61,11 @@ def merge(store: TableStore, export: DataFrame) -> DataFrame:
     """
     study, screened = Study(store.read), screen_export(export)
     subject_ids = measure(screened.subjects.select("subject_id"))
-    patient_ids = attach(study.patients.select("subject_id", "patient_id"), subject_ids, on="subject_id", how="semi")
-    enrolled = attach(study.projects.selectExpr("subject_id", "true AS enrolled"), subject_ids, on="subject_id", how="semi")
-    subjects = measure(screened.subjects.join(patient_ids, "subject_id", "left").join(enrolled, "subject_id", "left")).rows
+    subjects = screened.subjects
+    for table, fact in ((study.patients, "patient_id"), (study.projects, "true AS enrolled")):
+        known = attach(table.selectExpr("subject_id", fact), subject_ids, on="subject_id", how="semi")
+        subjects = subjects.join(known, "subject_id", "left")
+    subjects = checkpoint(subjects)
 
     of_subjects = study.with_subjects(study.treatments.select("treatment_id", *SAMPLE_KEY), subject_ids, how="semi")
     stored = stage(of_subjects, "stored-samples").rows

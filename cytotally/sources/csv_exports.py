@@ -106,7 +106,11 @@ class ExportFolder:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES, names: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        names: DataFrame | None = None,
     ):
         self.spark, self.location = spark, location
         self._whole_file_bytes, self._names = whole_file_bytes, names
@@ -123,11 +127,12 @@ class ExportFolder:
         return self.read(listed_files(listing), small, large, [self.location] if any_large else [])
 
     def by_size(self, binary_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From Spark's ``binaryFile`` source: the ``path`` and ``content`` of small files, and the path of large ones."""
+        """From a ``binaryFile`` scan: the ``path`` and ``content`` of small files, and the path of large ones."""
         path = F.col("_metadata.file_path").alias("path")
         files = binary_files.filter(~F.col("_metadata.file_name").rlike(_COMPRESSED))
         is_small = F.col("length") <= self._whole_file_bytes
-        return files.filter(is_small).select(path, F.col("content").cast("string")), files.filter(~is_small).select(path)
+        small = files.filter(is_small).select(path, F.col("content").cast("string"))
+        return small, files.filter(~is_small).select(path)
 
     def read(self, listed: DataFrame, small: DataFrame, large: DataFrame, large_within: Sequence[str]) -> DataFrame:
         """The records of the ``listed`` paths, given :meth:`by_size` of them and locations that hold the large ones.

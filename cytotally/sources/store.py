@@ -216,7 +216,9 @@ class TableStore:
                 return self._write(name, files.revised(self.spark, rows))
         return replace(files, revisions=self._write(name, rows).paths[0])
 
-    def _publish(self, tables: Mapping[str, TableFiles], applied: Mapping[str, int], next_ids: Mapping[str, int]) -> None:
+    def _publish(
+        self, tables: Mapping[str, TableFiles], applied: Mapping[str, int], next_ids: Mapping[str, int]
+    ) -> None:
         entries = {name: self._to_entry(files) for name, files in tables.items()}
         state = {"tables": entries, "applied": applied, "next_ids": next_ids}
         self._root.publish_text(_commit_file(self.version + 1), json.dumps(state))
@@ -225,7 +227,8 @@ class TableStore:
 
     def _to_entry(self, files: TableFiles) -> dict:
         """A table as a commit lists it. The store's own folders are relative, so that it can be moved."""
-        *paths, revisions = (path and path.removeprefix(f"{self.location}/") for path in (*files.paths, files.revisions))
+        listed = (*files.paths, files.revisions)
+        *paths, revisions = (path and path.removeprefix(f"{self.location}/") for path in listed)
         return {"schema": files.schema.jsonValue(), "paths": paths, "key": files.key, "revisions": revisions}
 
     def _from_entry(self, entry: dict) -> TableFiles:

@@ -110,10 +110,8 @@ def test_effects_of_factors_with_many_levels_each(spark, tmp_path):
 
 def test_a_normal_model_that_has_not_converged_is_not_returned():
     vectors = np.column_stack([np.ones(400), random_profiles(400)[:, :2]])
-    whole, partial = vectors[:5], vectors[5:] * [1, 1, 0]
-    patterns = [
-        normal.Pattern(np.array([True, seen]), (rows.T @ rows)[None]) for seen, rows in ((True, whole), (False, partial))
-    ]
+    by_second_seen = {True: vectors[:5], False: vectors[5:] * [1, 1, 0]}
+    patterns = [normal.Pattern(np.array([True, seen]), (rows.T @ rows)[None]) for seen, rows in by_second_seen.items()]
     assert normal.fit_normal(patterns).mean[0, 0] == pytest.approx(vectors[:, 1].mean())
     with pytest.raises(ArithmeticError):
         normal.fit_normal(patterns, max_steps=20)

@@ -12,10 +12,12 @@ from cytotally.operators import joins
 from cytotally.operators.components import connected_components
 from cytotally.operators.dedup import keep_first, keep_last
 from cytotally.operators.joins import attach
+from cytotally.operators.neighbours import nearest_neighbours
 from cytotally.operators.ordering import mean_ranks, number_rows, running_min, running_sum
 from cytotally.operators.quantiles import exact_quantiles
 from cytotally.operators.trimming import trimming_limits
 from cytotally.plans.summary import sorted_summary
+from cytotally.sources.tables import open_study
 from cytotally.workspace import local_table, measure
 from tests import brute_force
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -129,6 +131,29 @@ def test_long_chains_and_stars_contract_to_their_components(spark):
     assert set(members) == {frozenset(chain), frozenset(["hub", *star]), frozenset("xy")}
 
 
+def test_nearest_neighbours_are_exact_among_copies_ties_and_outliers(cluster_like):
+    generator = np.random.default_rng(0)
+    points = np.vstack(
+        [generator.normal(0, 1, (300, 3)), generator.integers(-2, 3, (100, 3)), np.zeros((200, 3)), [[1e9, -1e9, 0]]]
+    )
+    rows = local_table(cluster_like, zip(range(601), *points.T), "id int, x double, y double, z double")
+    expected = []
+    for row, point in enumerate(points):
+        distances = np.linalg.norm(points - point, axis=1)
+        nearest = sorted((distances[other].round(9), other) for other in range(1, 601, 2) if other != row)[:4]
+        expected += [(row, place, other, distances[other]) for place, (_, other) in enumerate(nearest, start=1)]
+    assert_same_rows(nearest_neighbours(rows, rows.filter("id % 2 = 1"), "id", ["x", "y", "z"], 4), expected)
+
+
+def test_a_study_is_probed_for_hot_subjects_once(cluster_like, awkward, monkeypatch):
+    probes = []
+    monkeypatch.setattr(joins, "hot_key_test", lambda rows, keys: probes.append(keys))
+    study = open_study(cluster_like, awkward)
+    study.flat_samples()
+    study.with_subjects(study.treatments.filter("sample_type = 'PBMC'"), study.patients)
+    assert probes == [["subject_id"]]
+
+
 def test_a_hot_sample_name_is_sorted_across_tasks(cluster_like):
     samples = skewed_facts(cluster_like).selectExpr(
         "STRING(key + 5000) AS sample", "id AS treatment_id", *(f"id AS {name}" for name in brute_force.NAMES)

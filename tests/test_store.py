@@ -202,7 +202,8 @@ def test_many_commits_leave_few_folders_and_few_revisions(spark, tmp_path, monke
     store = TableStore(spark, str(tmp_path))
 
     def add_row_and_revise_the_last(number):
-        row, last = (local_table(spark, [each], "id int, state string") for each in [(number, "new"), (number - 1, "old")])
+        row = local_table(spark, [(number, "new")], "id int, state string")
+        last = local_table(spark, [(number - 1, "old")], row.schema)
         store.commit(Changes(append={"rows": row}, revise={"rows": Revision("id", last)} if number else {}))
 
     for number in range(9):

@@ -105,7 +105,8 @@ def test_output_of_another_job_or_without_its_checkpoint_is_refused(spark, awkwa
 def test_a_count_that_overflows_stops_no_stream(spark, tmp_path):
     tables = awkward_tables()
     sent = tables["sample_feed"][0][1]
-    feed = [(number, sent, sent, "hot", "tube", "PBMC", 0, count, 1, 1, 1, 1) for number, count in ((1, 6), (2, 2**63 - 1))]
+    b_cells = {1: 6, 2: 2**63 - 1}
+    feed = [(number, sent, sent, "hot", "tube", "PBMC", 0, count, 1, 1, 1, 1) for number, count in b_cells.items()]
     data = write_tables(tmp_path / "data", {**tables, "sample_feed": feed})
 
     summary = streams.stream_population_summary(spark, data, str(tmp_path / "summary"))
