@@ -2,8 +2,9 @@
 
 1. Equal vectors are folded into one node, and the nodes of a label are dealt into overlapping cluster shards.
 2. Each shard builds a pruned graph, and every node's adjacency lists from all its shards are united.
-3. In each shard every node searches the united graph from the medoid, widening its beam while results fill it.
-4. What is found is verified in double precision, so no link is below the threshold.
+3. In each shard every node searches the united graph greedily from the medoid, and expands all that is in range.
+4. What is found is verified in double precision, so no link is below the threshold. Shards can part the members of a
+   large group, so the links within each small or dense group are then counted again exactly.
 5. Probe vectors are compared with all others by brute force. If too few of their links were found, everything is
    repeated with more overlap and a wider beam.
 """
@@ -19,19 +20,23 @@ from pyspark.sql import functions as F
 
 from cytotally.llm.arrays import Overlaps, list_array, list_rows, matrix_of, places_in_runs
 from cytotally.llm.frames import is_finite_vector
-from cytotally.llm.groups import FINDINGS, Findings, label_groups
+from cytotally.llm.groups import FINDINGS, Findings, in_tile_pairs, label_groups, linked_nodes
 from cytotally.llm.proximity_graph import build_graph, range_search, rescaled, two_way_graph, unit_vectors
 from cytotally.llm.vector_shards import overlapping_shards
-from cytotally.workspace import stage
+from cytotally.operators.joins import attach
+from cytotally.workspace import checkpoint, measure, stage
 
 # The search runs in single precision, so it reports what is this much below the threshold as well.
 _SEARCH_MARGIN = 1e-4
-_AUDITED_AT_ONCE = 1024
+# The side of a block of exact cosines.
+_BLOCK = 1024
+# A group is dense if it has no more than so many pairs for each link found, which bounds the cost of counting it.
+_PAIRS_PER_LINK = 256
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The most nodes in a shard, the shards that a node joins at a split, its edges in each, and the first beam.
+    """The most nodes in a shard, the shards that a node joins at a split, its edges in each, and the search beam.
 
     The audit takes up to ``probes`` nodes, and demands ``min_recall`` within so many ``attempts``.
     """
@@ -97,7 +102,37 @@ def _find_links(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
         .groupBy("space", "shard")
         .applyInArrow(lambda shard: _search(shard, threshold, settings), FINDINGS)
     )
-    return stage(findings, "links").rows
+    return checkpoint(linked_nodes(stage(findings, "links").rows))
+
+
+def _count_links(members: pa.Table, threshold: float) -> pa.Table:
+    """Each member's exact number of links within one tile, or into the other of two."""
+    vectors, copies = rescaled(matrix_of(members["embedding"])), members["copies"].to_numpy()
+    low, high = (np.flatnonzero(pc.equal(members["tile"], members[side])) for side in ("low", "high"))
+    near = (_cosines(vectors[low], vectors[high]) >= threshold) & (low[:, None] != high)
+    counts = np.zeros(len(copies), np.int64)
+    counts[low], counts[high] = near @ copies[high], copies[low] @ near
+    return pa.table({"node": members["node"], "counted": counts})
+
+
+def _recount(nodes: DataFrame, linked: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The linked nodes, where those of small or dense groups have ``found`` all their links within the group."""
+    groups = (
+        linked.groupBy("component")
+        .agg(F.count("*").alias("size"), F.avg("found").alias("degree"))
+        .filter(f"size BETWEEN 3 AND degree * {_PAIRS_PER_LINK}")
+        .select("component", F.ceil(F.col("size") / tile_size).alias("tiles"))
+    )
+    members = attach(linked, measure(groups), on="component").join(nodes.select("node", "copies", "embedding"), "node")
+    counts = (
+        in_tile_pairs(members)
+        .groupBy("component", "low", "high")
+        .applyInArrow(lambda tiles: _count_links(tiles, threshold), "node long, counted long")
+        .groupBy("node")
+        .agg(F.sum("counted").alias("counted"))
+    )
+    recounted = linked.join(counts, "node", "left")
+    return checkpoint(recounted.select("node", "component", F.coalesce("counted", "found").alias("found")))
 
 
 def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
@@ -110,8 +145,8 @@ def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
             for space in set(batch["space"].to_pylist()) & set(drawn["space"].to_pylist()):
                 asked, rows = (table.filter(pc.equal(table["space"], space)) for table in (drawn, batch))
                 queries, numbers = rescaled(matrix_of(asked["embedding"])), asked["node"].to_numpy()
-                for start in range(0, rows.num_rows, _AUDITED_AT_ONCE):
-                    block = rows.slice(start, _AUDITED_AT_ONCE)
+                for start in range(0, rows.num_rows, _BLOCK):
+                    block = rows.slice(start, _BLOCK)
                     near = _cosines(queries, rescaled(matrix_of(block["embedding"]))) >= threshold
                     in_range = (near & (numbers[:, None] != block["node"].to_numpy())) @ block["copies"].to_numpy()
                     yield pa.record_batch({"node": numbers, "in_range": in_range}).filter(pa.array(in_range > 0))
@@ -120,9 +155,9 @@ def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
     return stage(counts.groupBy("node").agg(F.sum("in_range").alias("in_range")), "audited-links").rows
 
 
-def _recall(true_links: DataFrame, findings: DataFrame) -> float:
+def _recall(true_links: DataFrame, linked: DataFrame) -> float:
     """The share of the probes' links that were found, or its mean by probe if that is less; 1 if they have none."""
-    found = true_links.join(findings.groupBy("node").agg(F.sum("n_links").alias("found")), "node", "left").fillna(0)
+    found = true_links.join(linked, "node", "left").fillna(0)
     return found.selectExpr("coalesce(least(sum(found) / sum(in_range), avg(found / in_range)), 1D)").first()[0]
 
 
@@ -154,9 +189,9 @@ def embedding_groups(
 
     true_links = _true_links(nodes, threshold, settings.probes)
     for _ in range(settings.attempts):
-        findings = _find_links(nodes, threshold, settings)
-        if (recall := _recall(true_links, findings)) >= settings.min_recall:
-            groups = label_groups(rows.select("vec_id", "digest"), "vec_id", nodes, findings)
+        linked = _recount(nodes, _find_links(nodes, threshold, settings), threshold, min(settings.shard_size, _BLOCK))
+        if (recall := _recall(true_links, linked)) >= settings.min_recall:
+            groups = label_groups(rows.select("vec_id", "digest"), "vec_id", nodes, linked)
             kept = F.expr("vec_id <=> component_id AS kept")
             return groups.select("vec_id", "n_links", "component_id", kept, F.lit(recall).alias("audited_recall"))
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cytotally.operators.components import connected_components
 from cytotally.operators.joins import attach
-from cytotally.workspace import measure
+from cytotally.workspace import checkpoint, measure
 
 FINDINGS = "node long, reaches long, n_links long"
 
@@ -40,23 +40,36 @@ class Findings:
         return everything.filter(self._links > 0)
 
 
-def label_groups(rows: DataFrame, row_id: str, nodes: DataFrame, findings: DataFrame) -> DataFrame:
+def in_tile_pairs(members: DataFrame) -> DataFrame:
+    """Deal each ``node`` to a ``tile`` of its group's ``tiles``, and repeat it for each pair of tiles that it is in.
+
+    Grouped by ``low`` and ``high`` as well, a group of any size is compared in tasks of bounded size.
+    """
+    dealt = members.selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
+    return dealt.selectExpr("* EXCEPT (tiles, other)", "least(tile, other) AS low", "greatest(tile, other) AS high")
+
+
+def linked_nodes(findings: DataFrame) -> DataFrame:
+    """Each ``node`` in the findings, with its ``component`` and how many rows it was ``found`` linked with."""
+    components = connected_components(findings.select("node", "reaches"))
+    return findings.groupBy("node").agg(F.sum("n_links").alias("found")).join(components, "node")
+
+
+def label_groups(rows: DataFrame, row_id: str, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """Add ``n_links``, the other rows linked directly, and ``component_id``, the smallest id that links lead to.
 
     ``rows`` have a ``digest``, which is null if they link with nothing. ``nodes`` give each digest's ``node``, its
-    number of ``copies`` and their ``first_id``.
+    number of ``copies`` and their ``first_id``, and ``linked`` are the :func:`linked_nodes`.
     """
-    components = connected_components(findings.select("node", "reaches"))
-    found = findings.groupBy("node").agg(F.sum("n_links").alias("found")).join(components, "node")
-    linked = measure(
-        nodes.join(found, "node", "left")
+    members = checkpoint(
+        nodes.join(linked, "node", "left")
         .selectExpr(
             "digest", "first_id", "copies - 1 + coalesce(found, 0) AS n_links", "coalesce(component, node) AS component"
         )
         .filter("n_links > 0")
-    ).rows
-    firsts = measure(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    labels = measure(attach(linked, firsts, on="component").select("digest", "n_links", "component_id"))
+    )
+    firsts = measure(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    labels = measure(attach(members, firsts, on="component").select("digest", "n_links", "component_id"))
     return attach(rows, labels, on="digest", how="left").withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", row_id)}
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cytotally.llm.arrays import Overlaps, list_array, list_rows, portions, utf8
 from cytotally.llm.frames import row_key, spread
-from cytotally.llm.groups import FINDINGS, Findings, label_groups
+from cytotally.llm.groups import FINDINGS, Findings, in_tile_pairs, label_groups, linked_nodes
 from cytotally.llm.parity_sketch import BAND_BITS, Pigeonholes, bit_sketch, shingles
 from cytotally.operators.joins import attach, free_name
 from cytotally.workspace import Measured, stage
@@ -54,9 +54,8 @@ def _sketch(documents: DataFrame, width: int, pigeonholes: Pigeonholes) -> DataF
 def _hosts(sketches: DataFrame, pigeonholes: Pigeonholes) -> DataFrame:
     """For each ``node`` that may have a partner, the ``hosts`` at one of which it meets every one of them."""
     blocks = sketches.select("node", F.explode("signatures").alias("signature"))
-    shared = (
-        blocks.groupBy("signature").agg(F.count("*").alias("sharers"), F.min("node").alias("host")).filter("sharers > 1")
-    )
+    counted = blocks.groupBy("signature").agg(F.count("*").alias("sharers"), F.min("node").alias("host"))
+    shared = counted.filter("sharers > 1")
     met = attach(blocks, stage(shared, "shared-blocks"), on="signature")
     rarest_first = met.groupBy("node", F.expr(f"INT(signature & {2**BAND_BITS - 1}) AS band")).agg(
         F.sort_array(F.collect_list(F.struct("sharers", "signature", "host"))).alias("blocks")
@@ -71,7 +70,7 @@ def _hosts(sketches: DataFrame, pigeonholes: Pigeonholes) -> DataFrame:
 
 
 def _seat(guests: Measured, documents: DataFrame, tile_shingles: int) -> DataFrame:
-    """The guests' texts, once for each ``host`` and each pair of its tiles, ``low`` and ``high``, with their ``tile``."""
+    """The guests' texts and ``tile``, once for each ``host`` and each pair of its tiles, ``low`` and ``high``."""
     weight = F.sum(F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles)))
     parties = (
         guests.rows.select(F.explode("hosts").alias("host"), "n_shingles")
@@ -82,20 +81,8 @@ def _seat(guests: Measured, documents: DataFrame, tile_shingles: int) -> DataFra
     )
     texts = attach(documents, guests, on="key").select("node", "copies", "hosts", "text").dropDuplicates(["node"])
     visits = stage(texts, "candidate-texts").rows.withColumn("host", F.explode("hosts"))
-    return (
-        attach(visits, stage(parties, "hosts"), on="host")
-        .selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
-        .selectExpr(
-            "host",
-            "least(tile, other) AS low",
-            "greatest(tile, other) AS high",
-            "tile",
-            "node",
-            "copies",
-            "filter(hosts, lower -> lower < host) AS lower_hosts",
-            "text",
-        )
-    )
+    seated = attach(visits, stage(parties, "hosts"), on="host")
+    return in_tile_pairs(seated.selectExpr("* EXCEPT (hosts)", "filter(hosts, lower -> lower < host) AS lower_hosts"))
 
 
 def _compare(guests: pa.Table, width: int, percent: int) -> pa.Table:
@@ -140,7 +127,7 @@ def _join(documents: DataFrame, width: int, percent: int, tile_shingles: int) ->
         .applyInArrow(lambda tiles: _compare(tiles, width, percent), FINDINGS)
     )
     rows = sketches.select("key", F.col("key.id").alias("doc_id"), "n_shingles", "digest")
-    return label_groups(rows, "doc_id", nodes, stage(findings, "links").rows)
+    return label_groups(rows, "doc_id", nodes, linked_nodes(stage(findings, "links").rows))
 
 
 def jaccard_groups(

@@ -65,6 +65,14 @@ def test_a_failed_audit_widens_the_search_until_recall_is_met(cluster_like):
     assert (true_components[components] == true_components).all() and np.mean(components == true_components) >= 0.97
 
 
+def test_a_group_far_larger_than_a_shard_is_counted_exactly_at_once(cluster_like):
+    units = clustered_units(20, [(300, 0.1)])
+    embeddings = embeddings_of(cluster_like, [(number, unit.tolist(), 1) for number, unit in enumerate(units)])
+    groups = embedding_groups(embeddings, settings=GraphSettings(shard_size=64, attempts=1))
+    expected = [(number, 0, number) if number < 20 else (number, 299, 20) for number in range(320)]
+    assert_same_rows(groups.select("vec_id", "n_links", "component_id"), expected)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (1, [1.0, 0.0], 1),
