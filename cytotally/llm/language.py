@@ -129,9 +129,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default any learnt one) with ``min_score``."""
+    """The rows, unchanged, whose text is in one of ``languages`` (by default any learnt one) with ``min_score``.
+
+    The default lets a text that is half in one language and half in another stay.
+    """
     found = model.predict(F.col("text"))
     wanted = list(model.languages if languages is None else languages)
     return spread(documents).filter(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
