@@ -19,7 +19,7 @@ from cytotally.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that are not mostly in one of the corpus's languages."""
+    """Drop documents without a letter, and those that none of the corpus's languages fits."""
     return keep_identified(docs, language_model(docs))
 
 
