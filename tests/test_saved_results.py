@@ -50,6 +50,14 @@ def test_a_strict_reload_saves_the_violated_columns(spark, tmp_path):
     }
 
 
+def test_a_second_refresh_leaves_nothing_of_the_first(spark, awkward, tmp_path):
+    store = str(tmp_path / "store")
+    loading.table_refresh(spark, awkward, store)
+    sizes = loading.table_refresh(spark, write_tables(tmp_path / "data", TABLES), store)
+    assert dict(rows_of(sizes)) == {"projects": 4, "patients": 4, "treatments": 7}
+    assert sorted(rows_of(loading.table_scan(spark, store))) == TABLES["treatments"]
+
+
 def test_any_number_of_cohorts_can_be_saved(spark, tmp_path):
     definitions = [(f"day {day}", None, None, None, day, None, None) for day in range(10_001)]
     means = cohorts.saved_cohort_means(spark, write_tables(tmp_path, {**TABLES, "saved_cohorts": definitions}))
