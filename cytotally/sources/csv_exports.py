@@ -169,7 +169,8 @@ class ExportFolder:
         text = self.spark.read.text(list(map(literal_path, locations)), lineSep="\n", recursiveFileLookup=True)
         is_large = F.col("_metadata.file_size") > self._whole_file_bytes
         headers, data = numbered_records(text.filter(is_large & ~F.col("_metadata.file_name").rlike(_COMPRESSED)))
-        headers, data = (self._keyed(rows.withColumnRenamed("file", "path")).drop("path") for rows in (headers, data))
-        headed = self._keyed(large).join(headers, list(FILE_KEY), "left").selectExpr(*FILE_KEY, "record", _UNBALANCED)
-        layouts = measure(_with_layout(headed, "record").drop("record"))
-        return _bind_columns(attach(data, layouts, on=FILE_KEY).unionByName(layouts.rows, allowMissingColumns=True))
+        headers = self._keyed(headers.withColumn("path", F.col("file")))
+        headed = self._keyed(large).join(headers, list(FILE_KEY), "left")
+        layouts = _with_layout(headed.selectExpr("file", *FILE_KEY, "record", _UNBALANCED), "record").drop("record")
+        layouts = measure(layouts)
+        return _bind_columns(attach(data, layouts, on="file").unionByName(layouts.rows, allowMissingColumns=True))
