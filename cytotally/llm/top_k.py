@@ -111,9 +111,8 @@ def top_k(
         return pa.table([asked, np.concatenate(ids), np.concatenate(scores)], schema)
 
     def deal(table: DataFrame, own: str, other: str) -> DataFrame:
-        return table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        )
+        dealt = table.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(counts[own])).cast("int"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
 
     schema = arrow_schema(_HITS)
     # No query can return more than k repeats of a row, so further ones need not crowd a shard.

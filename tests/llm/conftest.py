@@ -7,6 +7,14 @@ import pytest
 import tokenizers
 
 from cytotally.llm.tokenizer import DEFAULT_FILE, Tokenizer
+from cytotally.operators import joins
+
+
+@pytest.fixture(autouse=True)
+def nothing_is_small_on_a_cluster(request, monkeypatch) -> None:
+    """Tests on the cluster-like session join even measured tables by a shuffle, as large inputs do."""
+    if "cluster_like" in request.fixturenames:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
 
 @pytest.fixture(scope="session")
