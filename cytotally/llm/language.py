@@ -40,8 +40,12 @@ class _Bytes:
         return np.where(places < self.lengths[rows], symbols, np.int16(PADDING))
 
     def tiles(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of windows that cover every byte once, in order, with the text that each lane is from."""
+        """Batches of windows that cover every byte once, in order, with the text that each lane is from.
+
+        The last batch is filled up with empty windows, so that rounding never depends on a text's company.
+        """
         counts = -(-self.lengths // WINDOW_BYTES)
+        counts[-1:] += -counts.sum() % _LANES
         rows, offsets = np.repeat(np.arange(len(counts)), counts), places_in_runs(counts) * WINDOW_BYTES
         for start in range(0, len(rows), _LANES):
             lanes = slice(start, start + _LANES)

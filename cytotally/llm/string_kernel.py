@@ -98,7 +98,7 @@ class WordMachine:
         """The decision value of each word: about 1 or more for the positive class, and down to -1 for the other."""
         margins = np.full(len(words), -1.0)
         for block, codes, weights in _spell(words):
-            products = self.weights[_look_up(self.codes, codes)] @ weights
+            products = (self.weights[_look_up(self.codes, codes)] * weights).sum(axis=1)
             # Repeated subsequences only lengthen a vector, so most words can be put at -1 without finding them.
             unsure = self.bias + np.maximum(products, 0) / np.linalg.norm(weights) > -1
             if unsure.any():

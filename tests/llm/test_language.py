@@ -55,6 +55,12 @@ def test_every_byte_is_labelled(model):
     assert set(labels[: change - 64]) == {"up"} and set(labels[change + 64 :]) == {"down"}
 
 
+def test_a_text_scores_exactly_the_same_in_any_company(model):
+    texts = [prose("up", words, seed=words).encode() for words in range(1, 120)]
+    alone = [model.probabilities([text])[0] for text in texts]
+    assert np.array_equal(model.probabilities(texts), alone)
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     rows = [(1, prose("up", 20_000) + " " + prose("down", 30_000)), (2, prose("up", 3, seed=99))]
     found = identify_languages(documents_of(spark, rows), model).select("doc_id", "lang_pred", "score")
