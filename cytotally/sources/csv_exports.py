@@ -139,14 +139,14 @@ class ExportFolder:
 
         Spark lists empty files but never scans them, so files that are neither small nor large get their row here.
         """
-        records = parse_small_exports(self._keyed(small))
-        unread = self._keyed(listed).join(self._keyed(small.select("path").union(large)), list(FILE_KEY), "anti")
+        records, scanned = parse_small_exports(self._keyed(small)), small.select("path")
+        if large_within:
+            records, scanned = records.unionByName(self._read_in_blocks(large, large_within)), scanned.union(large)
+        unread = self._keyed(listed).join(self._keyed(scanned), list(FILE_KEY), "anti")
         flaw = F.when(F.col("path").rlike(_COMPRESSED), "the file is compressed").otherwise("the file is empty")
         placeholders = unread.withColumn("flaw", flaw).selectExpr(
             *FILE_KEY, "0L AS record_no", "false AS overlong", f"'{', '.join(EXPORT_COLUMNS)}' AS absent", "flaw"
         )
-        if large_within:
-            records = records.unionByName(self._read_in_blocks(large, large_within))
         return records.unionByName(placeholders, allowMissingColumns=True)
 
     def as_delivered(self, files: DataFrame) -> DataFrame:
