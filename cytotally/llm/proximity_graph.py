@@ -11,7 +11,7 @@ import numpy as np
 DETOUR = 1.2
 
 _NODES_AT_ONCE = 256
-_BEAM_SLOTS_AT_ONCE = 2**14
+_EXPANSIONS_AT_ONCE = 1024
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -58,7 +58,10 @@ def build_graph(units: np.ndarray, degree: int) -> np.ndarray:
 
 
 def two_way_graph(count: int, sources: np.ndarray, targets: np.ndarray, ranks: np.ndarray, degree: int) -> np.ndarray:
-    """The union of ranked edges and their reverses, with the ``degree`` best ranked ones at each node."""
+    """The union of ranked edges and their reverses, with the ``degree`` best ranked ones at each node.
+
+    A hub has no room to point back at all its admirers, so one more edge joins those with the same best one in a ring.
+    """
     edges = np.concatenate([sources * count + targets, targets * count + sources])
     by_rank = np.argsort(np.tile(ranks, 2), kind="stable")
     edges, standing = np.unique(edges[by_rank], return_index=True)
@@ -66,59 +69,75 @@ def two_way_graph(count: int, sources: np.ndarray, targets: np.ndarray, ranks: n
     slots = np.arange(len(sources)) - np.searchsorted(sources, sources)
     graph, fits = np.full((count, degree), -1), slots < degree
     graph[sources[fits], slots[fits]] = targets[fits]
-    return graph
-
-
-def _greedy_search(
-    units: np.ndarray, graph: np.ndarray, queries: np.ndarray, medoid: int, beam: int, threshold: float
-) -> np.ndarray:
-    """For each query, which nodes in range it comes across while it expands the best ``beam`` nodes seen so far.
-
-    It sets out from the medoid and, being a node of the graph, from itself.
-    """
-    count, rows = len(units), np.arange(len(queries))[:, None]
-    in_range = np.zeros((len(queries), count), bool)
-    # The extra column is the one that -1 stands for. Of several arrivals at a node, one wins the stamp.
-    stamps = np.zeros((len(queries), count + 1), np.int32)
-    stamps[:, -1] = 1
-    best = np.full((len(queries), beam), -np.inf, np.float32)
-    unexpanded = np.full((len(queries), beam), -1)
-    reached = np.column_stack([np.full(len(queries), medoid), queries])
-    while (reached >= 0).any() or (unexpanded >= 0).any():
-        row, column = np.nonzero(stamps[rows, reached] == 0)
-        stamps[row, reached[row, column]] = column + 1
-        won = stamps[row, reached[row, column]] == column + 1
-        row, column = row[won], column[won]
-        nodes = reached[row, column]
-        needed, places = np.unique(nodes, return_inverse=True)
-        similarities = np.full(reached.shape, -np.inf, np.float32)
-        similarities[row, column] = (units[queries] @ units[needed].T)[row, places]
-        in_range[row, nodes] = similarities[row, column] >= threshold
-
-        pooled = np.hstack([best, similarities])
-        order = np.argpartition(pooled, -beam, axis=1)[:, -beam:]
-        best = pooled[rows, order]
-        unexpanded = np.where(best > -np.inf, np.hstack([unexpanded, reached])[rows, order], -1)
-        chosen = np.argsort(np.where(unexpanded >= 0, -best, np.inf), axis=1)[:, : -(-beam // 4)]
-        expanded = unexpanded[rows, chosen]
-        unexpanded[rows, chosen] = -1
-        reached = np.where(expanded[:, :, None] >= 0, graph[expanded], -1).reshape(len(queries), -1)
-    return in_range
+    admirers = np.argsort(graph[:, 0], kind="stable")
+    hubs, following = graph[admirers, 0], np.empty(count, graph.dtype)
+    is_last = np.append(hubs[1:] != hubs[:-1], True)
+    following[admirers] = np.where(is_last, admirers[np.searchsorted(hubs, hubs)], np.roll(admirers, -1))
+    return np.column_stack([graph, following])
+
+
+class _Search:
+    """The walks through a graph of several of its nodes as queries. ``in_range`` is what each has found."""
+
+    def __init__(self, units: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshold: float):
+        self._units, self._graph, self._queries, self._threshold = units, graph, queries, threshold
+        self.in_range = np.zeros((len(queries), len(units)), bool)
+        # A stamp marks a visited node. The extra first column stands for -1.
+        self._stamps = np.zeros((len(queries), len(units) + 1), np.int32)
+        self._stamps[:, 0] = 1
+
+    def _visit(self, walks: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """The similarities of a row of nodes to the query of each of the ``walks``, or -inf if visited before."""
+        stamps, cells = self._stamps.ravel(), (walks[:, None] * self._stamps.shape[1] + 1 + reached).ravel()
+        fresh = np.flatnonzero(stamps[cells] == 0)
+        stamps[cells[fresh]] = fresh + 1
+        fresh = fresh[stamps[cells[fresh]] == fresh + 1]
+        walks, nodes = walks[fresh // reached.shape[1]], reached.ravel()[fresh]
+        products = np.einsum("ij,ij->i", *(self._units.take(rows, axis=0) for rows in (self._queries[walks], nodes)))
+        self.in_range[walks, nodes] = products >= self._threshold
+        similarities = np.full(reached.size, -np.inf, np.float32)
+        similarities[fresh] = products
+        return similarities.reshape(reached.shape)
+
+    def approach(self, medoid: int, beam: int) -> None:
+        """Set out from the medoid and from the query's own node, until the best ``beam`` nodes are all expanded."""
+        walks = np.arange(len(self._queries))
+        best, unexpanded = np.full((len(walks), beam), -np.inf, np.float32), np.full((len(walks), beam), -1)
+        reached = np.column_stack([np.full(len(walks), medoid), self._queries])
+        while len(walks):
+            rows, pooled = np.arange(len(walks))[:, None], np.hstack([best, self._visit(walks, reached)])
+            order = np.argsort(-pooled, axis=1)[:, :beam]
+            best = pooled[rows, order]
+            unexpanded = np.where(best > -np.inf, np.hstack([unexpanded, reached])[rows, order], -1)
+            going_on = (unexpanded >= 0).any(axis=1)
+            walks, best, unexpanded = walks[going_on], best[going_on], unexpanded[going_on]
+            nearest = np.arange(len(walks)), (unexpanded >= 0).argmax(axis=1)
+            reached, unexpanded[nearest] = self._graph[unexpanded[nearest]], -1
+
+    def expand_range(self) -> None:
+        """Expand every node in range, and those in range that this leads to, however many there are."""
+        waiting = [np.argwhere(self.in_range)]
+        while waiting:
+            found = waiting.pop()
+            for start in range(0, len(found), _EXPANSIONS_AT_ONCE):
+                walks, nodes = found[start : start + _EXPANSIONS_AT_ONCE].T
+                reached = self._graph[nodes]
+                rows, slots = np.nonzero(self._visit(walks, reached) >= self._threshold)
+                waiting.append(np.column_stack([walks[rows], reached[rows, slots]]))
 
 
 def range_search(units: np.ndarray, graph: np.ndarray, threshold: float, beam: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each node with the later nodes found to be at least ``threshold`` similar to it, from either side.
 
-    A search whose results fill half of its beam may have been cut short, and is repeated with a wider one.
+    A greedy search with a narrow ``beam`` gets into the range, which is then expanded without a limit on its size.
     """
     count, medoid = len(units), int((units @ units.sum(axis=0)).argmax())
-    found, queries = np.zeros((count, count), bool), np.arange(count)
-    while len(queries):
-        at_once = min(max(_BEAM_SLOTS_AT_ONCE // beam, 1), _NODES_AT_ONCE)
-        for block in np.array_split(queries, -(-len(queries) // at_once)):
-            found[block] |= _greedy_search(units, graph, block, medoid, beam, threshold)
-        results = found.sum(axis=1)[queries]
-        crowded = (2 * results >= beam) & (beam < count)
-        queries, beam = queries[crowded], min(max(2 * beam, 3 * int(results[crowded].min(initial=count))), count)
-    for node in np.flatnonzero(found.sum(axis=0) + found.sum(axis=1) > 2 * found.diagonal()).tolist():
+    found = np.zeros((count, count), bool)
+    for queries in np.array_split(np.arange(count), -(-count // _NODES_AT_ONCE)):
+        search = _Search(units, graph, queries, threshold)
+        search.approach(medoid, beam)
+        search.expand_range()
+        found[queries] = search.in_range
+    np.fill_diagonal(found, False)
+    for node in np.flatnonzero(found.any(axis=0) | found.any(axis=1)).tolist():
         yield node, node + 1 + np.flatnonzero(found[node, node + 1 :] | found[node + 1 :, node])
