@@ -2,15 +2,12 @@
 
 from collections import Counter
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cytotally.workspace import local_table
-
-# Up to this rank, Spark keeps only a group's first rows in every task before it shuffles them.
-_RANK_LIMIT = 1000
+from cytotally.operators.joins import attach
+from cytotally.workspace import local_table, measure, stage
 
 
 @dataclass(frozen=True)
@@ -33,14 +30,15 @@ def draw_texts(labelled: DataFrame, documents: DataFrame, bounds: SampleBounds)
     The draw goes by the texts' hashes, so it depends on neither ids nor partitioning, and copies count once. Empty
     texts and null labels are passed over. Only the texts drawn are then read from ``documents``.
     """
-    lots = ceil(bounds.texts_per_label / _RANK_LIMIT)
-    in_lot = Window.partitionBy("label", F.pmod("fingerprint", F.lit(lots))).orderBy("fingerprint")
+    usable = labelled.filter("label IS NOT NULL AND n_bytes > 0").select("label", "fingerprint", "n_bytes")
+    distinct = stage(usable.distinct(), "labelled-texts").rows
+    # Hashes are spread evenly, so only the lowest of a large label's can rank high enough, and no task sees the rest.
+    is_low = (F.col("fingerprint") / 2.0**64 + 0.5) * F.col("count") <= 2 * bounds.texts_per_label + 100
     candidates = (
-        labelled.filter("label IS NOT NULL AND n_bytes > 0")
-        .select("label", "fingerprint", "n_bytes")
-        .distinct()
-        .withColumn("rank", F.row_number().over(in_lot))
-        .filter(F.col("rank") <= bounds.texts_per_label // lots)
+        attach(distinct, measure(distinct.groupBy("label").count()), on="label")
+        .filter(is_low)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("fingerprint")))
+        .filter(F.col("rank") <= bounds.texts_per_label)
         .orderBy("rank", "fingerprint", "label")
         .limit(bounds.texts)
         .collect()
