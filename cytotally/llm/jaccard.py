@@ -56,7 +56,7 @@ def _hosts(sketches: DataFrame, pigeonholes: Pigeonholes) -> DataFrame:
     blocks = sketches.select("node", F.explode("signatures").alias("signature"))
     counted = blocks.groupBy("signature").agg(F.count("*").alias("sharers"), F.min("node").alias("host"))
     shared = counted.filter("sharers > 1")
-    met = attach(blocks, stage(shared, "shared-blocks"), on="signature")
+    met = attach(blocks, stage(shared, "shared-blocks").rows, on="signature")
     rarest_first = met.groupBy("node", F.expr(f"INT(signature & {2**BAND_BITS - 1}) AS band")).agg(
         F.sort_array(F.collect_list(F.struct("sharers", "signature", "host"))).alias("blocks")
     )
