@@ -103,8 +103,9 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFram
     """
     sizes = _sizes(documents)
     targets = _targets(sizes, mixture)
-    drawn = attach(attach(sizes.rows, targets, on="origin"), _draw(sizes.rows, targets, mixture.seed), on="document")
-    return drawn.select("document.*", "size", "source_size", "target", "copies")
+    drawn = _draw(sizes.rows, targets, mixture.seed).rows
+    planned = attach(attach(sizes.rows, targets, on="origin"), drawn, on="document")
+    return planned.select("document.*", "size", "source_size", "target", "copies")
 
 
 def mix(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
