@@ -40,12 +40,17 @@ class Findings:
         return everything.filter(self._links > 0)
 
 
-def in_tile_pairs(members: DataFrame) -> DataFrame:
+def in_tile_pairs(members: DataFrame, is_core: str = "false", core_tiles: str = "0") -> DataFrame:
     """Deal each ``node`` to a ``tile`` of its group's ``tiles``, and repeat it for each pair of tiles that it is in.
 
-    Grouped by ``low`` and ``high`` as well, a group of any size is compared in tasks of bounded size.
+    Grouped by ``low`` and ``high`` as well, a group of any size is compared in tasks of bounded size. Nodes for which
+    the SQL ``is_core`` holds need not meet each other: they fill further ``core_tiles``, which only pair with the rest.
     """
-    dealt = members.selectExpr("*", "pmod(xxhash64(node), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other")
+    dealt = members.selectExpr(
+        "*",
+        f"if({is_core}, tiles + pmod(xxhash64(node), {core_tiles}), pmod(xxhash64(node), tiles)) AS tile",
+        f"explode(sequence(0, tiles + if({is_core}, 0, {core_tiles}) - 1)) AS other",
+    )
     return dealt.selectExpr("* EXCEPT (tiles, other)", "least(tile, other) AS low", "greatest(tile, other) AS high")
 
 

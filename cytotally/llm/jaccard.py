@@ -4,10 +4,11 @@
 2. Nodes meet on equal blocks of their sketches, per size band. By the pigeonhole principle every similar pair does,
    even after each node has given up its commonest blocks, which are those that boilerplate makes.
 3. Each shared block is hosted by its lowest node, so a text travels to a few hosts and not once per block.
-4. A host's guests are compared in tiles of bounded size: by size, by Hamming distance, and then exactly.
+4. At a busy host, the guests that are close to one template are proven to be a clique, whose links need no comparing.
+5. All other pairs of guests are compared in tiles of bounded size: by size, by Hamming distance, and then exactly.
 
-Shingles are compared as 64-bit hashes. Nothing is capped, so the time spent on a group of near copies that are all
-different grows with its square, though it is spread over tasks and no pair is ever written.
+Shingles are compared as 64-bit hashes. Nothing is capped, so the time spent on a group of near copies grows with its
+size times the number of its members outside the clique. That work is spread over tasks and no pair is ever written.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.llm.arrays import Overlaps, list_array, list_rows, portions, utf8
+from cytotally.llm.cliques import find_cliques, with_crowds
 from cytotally.llm.frames import row_key, spread
 from cytotally.llm.groups import FINDINGS, Findings, in_tile_pairs, label_groups, linked_nodes
 from cytotally.llm.parity_sketch import BAND_BITS, Pigeonholes, bit_sketch, shingles
@@ -69,27 +71,54 @@ def _hosts(sketches: DataFrame, pigeonholes: Pigeonholes) -> DataFrame:
     )
 
 
-def _seat(guests: Measured, documents: DataFrame, tile_shingles: int) -> DataFrame:
-    """The guests' texts and ``tile``, once for each ``host`` and each pair of its tiles, ``low`` and ``high``."""
-    weight = F.sum(F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles)))
-    parties = (
-        guests.rows.select(F.explode("hosts").alias("host"), "n_shingles")
+def _guests(candidates: DataFrame, documents: DataFrame, tile_shingles: int) -> DataFrame:
+    """The candidates with their ``text``, the ``weight`` that it has in a tile, and their crowds."""
+    weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(tile_shingles))
+    weighed = stage(candidates.withColumn("weight", weight).drop("n_shingles"), "candidates").rows
+    wanted = stage(with_crowds(weighed, tile_shingles), "candidate-crowds")
+    return stage(attach(documents, wanted, on="key").drop("key").dropDuplicates(["node"]), "candidate-texts").rows
+
+
+def _parties(visits: DataFrame, tile_shingles: int) -> DataFrame:
+    """For each ``host`` with pairs to compare: its largest clique, the ``core``, and the tiles of that and the rest."""
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    core_weight = F.coalesce("largest.weight", F.lit(0))
+    return (
+        visits.groupBy("host", "clique")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("guests"))
         .groupBy("host")
-        .agg(F.ceil(weight / tile_shingles).alias("tiles"), F.count("*").alias("guests"))
-        .filter("guests > 1")
-        .drop("guests")
+        .agg(largest.alias("largest"), F.sum("weight").alias("weight"), F.sum("guests").alias("guests"))
+        .filter((F.col("guests") > 1) & (F.col("weight") > core_weight))
+        .select(
+            "host",
+            F.col("largest.clique").alias("core"),
+            F.ceil(core_weight / tile_shingles).alias("core_tiles"),
+            F.ceil((F.col("weight") - core_weight) / tile_shingles).alias("tiles"),
+        )
+    )
+
+
+def _seat(guests: DataFrame, cliques: Measured, tile_shingles: int) -> DataFrame:
+    """The guests' texts and ``tile``, once for each ``host`` and each pair of its tiles, ``low`` and ``high``.
+
+    A guest that is in none of the cliques is a ``clique`` of its own.
+    """
+    crowded = attach(guests.filter("crowd IS NOT NULL"), cliques.select("node", "clique"), on="node", how="left")
+    everyone = crowded.unionByName(guests.filter("crowd IS NULL"), allowMissingColumns=True)
+    visits = everyone.withColumn("host", F.explode("hosts"))
+    seated = attach(visits, stage(_parties(visits, tile_shingles), "hosts"), on="host")
+    return in_tile_pairs(seated, is_core="clique = core", core_tiles="core_tiles").selectExpr(
+        *("host", "low", "high", "tile", "node", "copies", "text"),
+        "coalesce(clique, node) AS clique",
+        "filter(hosts, lower -> lower < host) AS lower_hosts",
     )
-    texts = attach(documents, guests, on="key").select("node", "copies", "hosts", "text").dropDuplicates(["node"])
-    visits = stage(texts, "candidate-texts").rows.withColumn("host", F.explode("hosts"))
-    seated = attach(visits, stage(parties, "hosts"), on="host")
-    return in_tile_pairs(seated.selectExpr("* EXCEPT (hosts)", "filter(hosts, lower -> lower < host) AS lower_hosts"))
 
 
 def _compare(guests: pa.Table, width: int, percent: int) -> pa.Table:
-    """The links within one tile or between two. A pair that also meets at a lower host is left to that one."""
+    """The links within one tile or between two, but for pairs that share a clique or also meet at a lower host."""
     sets = [shingles(text, width) for text in utf8(guests["text"])]
     shared_shingles, shared_hosts = Overlaps(sets), Overlaps(list_rows(guests["lower_hosts"]))
-    sizes, tiles = shared_shingles.sizes, guests["tile"].to_numpy()
+    sizes, tiles, cliques = shared_shingles.sizes, guests["tile"].to_numpy(), guests["clique"].to_numpy()
     sketches = np.stack([bit_sketch(hashes, int(sizes.max()) // 32 + 1) for hashes in sets])
     findings = Findings(guests["node"].to_numpy(), guests["copies"].to_numpy())
 
@@ -97,6 +126,7 @@ def _compare(guests: pa.Table, width: int, percent: int) -> pa.Table:
     in_high = np.flatnonzero(tiles == high)
     for one in np.flatnonzero(tiles == low).tolist():
         others = in_high[one + 1 :] if low == high else in_high
+        others = others[cliques[others] != cliques[one]]
         distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         at_least = np.maximum(distances, np.abs(sizes[others] - sizes[one]))
         others = others[at_least * (100 + percent) <= (sizes[others] + sizes[one]) * (100 - percent)]
@@ -120,11 +150,14 @@ def _join(documents: DataFrame, width: int, percent: int, tile_shingles: int) ->
     nodes = stage(folded.select("digest", "first.*", "copies", "first_id"), "distinct-sets").rows
 
     distinct = attach(sketches, stage(nodes.select("node"), "distinct-nodes"), on="node", how="semi")
-    guests = nodes.select("node", "key", "copies", "n_shingles").join(_hosts(distinct, pigeonholes), "node")
+    candidates = nodes.select("node", "key", "copies", "n_shingles").join(_hosts(distinct, pigeonholes), "node")
+    guests = _guests(candidates, texts, tile_shingles)
+    cliques = find_cliques(guests.filter("crowd IS NOT NULL"), width, percent)
     findings = (
-        _seat(stage(guests, "candidates"), texts, tile_shingles)
+        _seat(guests, cliques, tile_shingles)
         .groupBy("host", "low", "high")
         .applyInArrow(lambda tiles: _compare(tiles, width, percent), FINDINGS)
+        .unionByName(cliques.rows.withColumnRenamed("clique", "reaches"))
     )
     rows = sketches.select("key", F.col("key.id").alias("doc_id"), "n_shingles", "digest")
     return label_groups(rows, "doc_id", nodes, linked_nodes(stage(findings, "links").rows))

@@ -2,10 +2,14 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 
+from cytotally.llm import jaccard
+from cytotally.llm.cliques import is_central
+from cytotally.llm.groups import in_tile_pairs
 from cytotally.llm.jaccard import drop_near_copies, jaccard_groups
 from cytotally.llm.parity_sketch import BAND_BITS, Pigeonholes, bit_sketch
 from tests.llm.support import documents_of, linked_groups, odd_documents
@@ -65,6 +69,45 @@ def test_groups_and_link_counts_match_all_pairs(cluster_like, width, percent, ti
     assert_same_rows(groups, all_pairs(rows, width, percent))
 
 
+def filled_templates(count, edits, seed):
+    """Copies of one text of 120 words, in each of which so many words are replaced."""
+    rng = random.Random(seed)
+    for _ in range(count):
+        replaced = rng.sample(range(120), rng.choice(edits))
+        yield " ".join(f"new{rng.random()}" if place in replaced else f"t{place}" for place in range(120))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_any_two_central_sets_are_linked(percent):
+    centre = np.arange(20, 60)
+    stretches = (np.arange(start, stop) for start, stop in product(range(8, 33), range(48, 73)))
+    central = [set(hashes.tolist()) for hashes in stretches if is_central(hashes, centre, percent)]
+    assert central
+    assert all(100 * len(one & other) >= percent * len(one | other) for one, other in product(central, repeat=2))
+
+
+def test_a_crowd_with_a_clique_a_fringe_and_copies_matches_all_pairs(cluster_like):
+    texts = list(filled_templates(150, edits=[0, 1, 1, 1, 2, 3, 5], seed=1))
+    rows = list(enumerate(texts + texts[:20]))
+    assert_same_rows(jaccard_groups(documents_of(cluster_like, rows), tile_shingles=4000), all_pairs(rows, 5, 80))
+
+
+def test_a_crowd_of_close_copies_is_seated_in_proportion_to_its_size(spark, monkeypatch):
+    seats = []
+
+    def counting_seats(*arguments, **options):
+        seated = in_tile_pairs(*arguments, **options)
+        seats.append(seated.count())
+        return seated
+
+    monkeypatch.setattr(jaccard, "in_tile_pairs", counting_seats)
+    rows = list(enumerate([*filled_templates(2000, edits=[1], seed=2), *filled_templates(3, edits=[2], seed=3)]))
+    groups = jaccard_groups(documents_of(spark, rows), tile_shingles=4000)
+    assert groups.filter("doc_id < 2000 AND component_id = 0 AND n_links >= 1999").count() == 2000
+    # The crowd fills 129 tiles, and pairing them all would seat every text as many times.
+    assert seats[0] < 5 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = " ".join(map(str, range(40)))
     staying = [(1, text), (1, "the same id"), (5, None), (6, ""), (None, "no id")]
