@@ -22,6 +22,10 @@ from cytotally.llm.frames import arrow_schema
 from cytotally.llm.tokenizer import Tokenizer
 
 _FORMATTED = "conv_id long, section long, chunk int, text string, input_ids array<int>, loss_mask array<boolean>"
+_READ_BACK = (
+    "conv_id long, section long, chunk int, formatted_chars long, turns binary, learnt binary, n_turns long, "
+    "loss_chars long"
+)
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _LAST_SECTION = 2**63 - 1
@@ -95,9 +99,9 @@ class ChatCodec:
         return self.unescape(self.tokenizer.decode(ids))
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _rows(batches: Iterable[pa.RecordBatch], largest_column: str) -> Iterator[tuple]:
     for batch in batches:
-        for rows in portions(batch["text"]):
+        for rows in portions(batch[largest_column]):
             yield from zip(*(column.to_pylist() for column in batch[rows].columns))
 
 
@@ -129,7 +133,7 @@ def format_conversations(
     """
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(_rows(batches), itemgetter(0, 1)):
+        for key, rows in groupby(_rows(batches, "text"), itemgetter(0, 1)):
             for chunk, bundle in enumerate(_bundles((row[2:] for row in rows), 1, chunk_chars)):
                 yield *key, chunk, *codec.assemble(bundle)
 
@@ -161,41 +165,53 @@ def format_conversations(
     )
 
 
+def _read_back(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
+    """What each formatted row's ids and mask hold: its ``turns`` and ``learnt`` content as bytes, and their sizes."""
+
+    def contents(ids: pa.ListScalar, mask: pa.ListScalar) -> tuple:
+        ids = ids.values.to_numpy()
+        turns, learnt = codec.turns(ids), codec.loss_text(ids, mask.values.to_numpy(zero_copy_only=False))
+        return "".join(f"{role}\n{text}\n" for role, text in turns).encode(), learnt.encode(), len(turns), len(learnt)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            decoded = zip(*map(contents, batch["input_ids"], batch["loss_mask"]))
+            yield pa.record_batch([*batch.drop_columns(["input_ids", "loss_mask"]).columns, *decoded], schema)
+
+    schema, chars = arrow_schema(_READ_BACK), F.length("text").cast("long").alias("formatted_chars")
+    encoded = formatted.select("conv_id", "section", "chunk", chars, "input_ids", "loss_mask")
+    return encoded.mapInArrow(decode, _READ_BACK)
+
+
 def conversation_digests(formatted: DataFrame, codec: ChatCodec) -> DataFrame:
     """Read formatted conversations back from their ids and masks, as digests to hold against the source.
 
     ``turns_sha256`` covers role, line feed, text and line feed for each of the ``n_turns``. ``loss_chars`` and
-    ``loss_sha256`` cover the content under the mask. SHA-256 cannot be split, so a conversation's rows stream through
-    it in order, one at a time.
+    ``loss_sha256`` cover the content under the mask. Rows are decoded wherever they lie. Only SHA-256 cannot be split,
+    so a conversation's bytes stream through it in order, one row at a time.
     """
 
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for conv_id, ids, mask, chars in zip(*batch.columns):
-                yield conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False), chars.as_py()
-
     def digest(conv_id: int | None, rows: Iterator[tuple]) -> tuple:
         of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, ids, mask, chars in rows:
-            turns, learnt = codec.turns(ids), codec.loss_text(ids, mask)
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            of_loss.update(learnt.encode())
-            n_turns += len(turns)
-            loss_chars += len(learnt)
+        for _, chars, turns, learnt, turn_count, learnt_chars in rows:
+            of_turns.update(turns)
+            of_loss.update(learnt)
+            n_turns += turn_count
+            loss_chars += learnt_chars
             formatted_chars += chars
         return conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = (digest(*conversation) for conversation in groupby(chunks(batches), itemgetter(0)))
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = (digest(*conversation) for conversation in groupby(_rows(batches, "turns"), itemgetter(0)))
         for rows in batched(digests, _DIGESTS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema)
 
     schema = arrow_schema(_DIGESTS)
     return (
-        formatted.select("conv_id", "section", "chunk", "input_ids", "loss_mask", F.length("text").alias("chars"))
+        _read_back(formatted, codec)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "chunk")
         .drop("section", "chunk")
-        .mapInArrow(read_back, _DIGESTS)
+        .mapInArrow(digest_all, _DIGESTS)
     )
