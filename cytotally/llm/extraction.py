@@ -5,11 +5,13 @@ aligns between them are template, and are deleted. Differencing alone errs in tw
 page has it: it misses furniture whose words change from page to page, and it would delete a paragraph that two
 articles happen to share.
 
+Copies of a page take one place in the order, that of their first URL, and share its deletions. Pages that have no line
+in common are no partners, and the search goes on past any number of them.
+
 Only digests of lines are sorted and compared, in blocks of bounded size, so no host has to fit a task.
 """
 
 from collections.abc import Sequence
-from itertools import islice
 from os.path import commonprefix
 
 import numpy as np
@@ -21,94 +23,136 @@ from pyspark.sql import functions as F
 from cytotally.llm.alignment import common_subsequence
 from cytotally.llm.arrays import list_array, list_rows, portions
 from cytotally.llm.frames import row_key, spread
-from cytotally.llm.page_lines import CHROME, UNDECIDED, page_lines
+from cytotally.llm.page_lines import CHROME, PROSE, UNDECIDED, page_lines
 from cytotally.operators.joins import attach
 from cytotally.operators.ordering import number_rows
-from cytotally.workspace import stage
+from cytotally.workspace import Measured, measure, stage
 
-# A page looks this many places up and down the URL order, and takes so many of the pages there as its partners.
-_REACH = 3
+# A page takes so many partners. Common starts only shrink with distance, so its nearest lie within as many places.
 _PARTNERS = 2
 # An optional scheme and user, the host, an optional port, and the path.
 _URL = r"^\s*(?:[^:/?#]*:)?(?://)?(?:[^/?#@]*@)?([^:/?#]*)(?::\d*)?([^?#]*)"
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page's ``host`` and ``path``, the digests of its ``lines``, and which of them are ``undecided``.
+    """Each page's ``host`` and ``path``, the digests of its ``lines``, and the places of its ``content`` among them.
 
-    ``body`` is a digest of all lines but the chrome, which is equal for copies of a page.
+    Content is all but the chrome. ``body`` is its digest, which is equal for copies of a page, and ``is_undecided``
+    tells whether the markup leaves any of it to differencing.
     """
 
-    def outline(page: str | None) -> tuple[np.ndarray, np.ndarray, int]:
+    def outline(page: str | None) -> tuple[np.ndarray, np.ndarray, int, bool]:
         lines = page_lines(page)
         digests = np.array([xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines], np.int64)
         verdicts = np.array([verdict for _, verdict in lines], np.int8)
         body = xxhash.xxh3_64_intdigest(digests[verdicts != CHROME]) >> 1
-        return digests, np.flatnonzero(verdicts == UNDECIDED), body
+        return digests, np.flatnonzero(verdicts != CHROME), body, UNDECIDED in verdicts
 
-    @F.arrow_udf("lines array<long>, undecided array<int>, body long")
+    @F.arrow_udf("lines array<long>, content array<int>, body long, is_undecided boolean")
     def outline_pages(pages: pa.Array) -> pa.Array:
-        lines, undecided, body = zip(*(outline(page) for rows in portions(pages) for page in pages[rows].to_pylist()))
-        columns = [list_array(lines, np.int64), list_array(undecided, np.int32), pa.array(body, pa.int64())]
-        return pa.StructArray.from_arrays(columns, ["lines", "undecided", "body"])
+        outlines = (outline(page) for rows in portions(pages) for page in pages[rows].to_pylist())
+        lines, content, body, is_undecided = zip(*outlines)
+        lists = [list_array(lines, np.int64), list_array(content, np.int32)]
+        columns = [*lists, pa.array(body, pa.int64()), pa.array(is_undecided, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lines", "content", "body", "is_undecided"])
 
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
     located = pages.select("key", host.alias("host"), path.alias("path"), "html").filter("host != '' AND html != ''")
     return located.withColumn("outline", outline_pages("html")).select("key", "host", "path", "outline.*")
 
 
-def _nearest(page: int, hosts: Sequence[str], paths: Sequence[str], bodies: Sequence[int]) -> list[int]:
-    """The partners of a page among pages in URL order: the longest common start of the path wins, then the nearer."""
-    around = range(max(page - _REACH, 0), min(page + _REACH + 1, len(hosts)))
-    others = [other for other in around if hosts[other] == hosts[page] and bodies[other] != bodies[page]]
-    return sorted(others, key=lambda other: (-len(commonprefix([paths[page], paths[other]])), abs(other - page)))
+def _nearest(page: int, hosts: Sequence[str], paths: Sequence[str], places: Sequence[int]) -> list[int]:
+    """A page's neighbours among pages in URL order: the longest common start of the path wins, then the nearer."""
+
+    def remoteness(other: int) -> tuple[int, int]:
+        return -len(commonprefix([paths[page], paths[other]])), abs(places[other] - places[page])
+
+    around = range(max(page - _PARTNERS, 0), min(page + _PARTNERS + 1, len(hosts)))
+    return sorted((other for other in around if other != page and hosts[other] == hosts[page]), key=remoteness)
 
 
 def _difference(block: pa.Table) -> pa.Table:
-    """For a block's own pages, the undecided lines that are ``shared`` with all their partners, if there are any.
+    """For a block's own pages, the places within their content that are ``shared`` with all their partners, if any.
 
-    A page that has no line in common with it, such as an error page, is no partner.
+    A page ``is_stranded`` instead if one of its nearest, such as an error page, has no line in common with it.
     """
     block = block.sort_by("place")
-    hosts, paths, bodies = (block[name].to_pylist() for name in ("host", "path", "body"))
-    lines, undecided = list_rows(block["lines"]), list_rows(block["undecided"])
-    pages, deletions = [], []
+    hosts, paths, places = (block[name].to_pylist() for name in ("host", "path", "place"))
+    lines, content = list_rows(block["lines"]), list_rows(block["content"])
+    pages, deletions, stranded = [], [], []
     for page in np.flatnonzero(block["is_own"].to_numpy()).tolist():
-        aligned = (common_subsequence(lines[page], lines[other]) for other in _nearest(page, hosts, paths, bodies))
-        template = list(islice(filter(None, aligned), _PARTNERS))
-        if template and (shared := set(undecided[page].tolist()).intersection(*template)):
+        partners = _nearest(page, hosts, paths, places)[:_PARTNERS]
+        template = [common_subsequence(lines[page], lines[other]) for other in partners]
+        shared = set(content[page].tolist()).intersection(*template)
+        if template and (shared or not all(template)):
             pages.append(page)
-            deletions.append(np.array(sorted(shared)))
-    return pa.table({"key": block["key"].take(np.array(pages, np.int64)), "shared": list_array(deletions, np.int32)})
+            deletions.append(content[page].searchsorted(sorted(shared)))
+            stranded.append(not all(template))
+    found = block.select(["host", "body", "place"]).take(np.array(pages, np.int64))
+    found = found.append_column("shared", list_array(deletions, np.int32))
+    return found.append_column("is_stranded", pa.array(stranded, pa.bool_()))
 
 
-def _shared_lines(outlines: DataFrame, block_size: int) -> DataFrame:
-    """Cut the URL order into blocks that overlap by a page's reach, and difference each."""
-    placed = number_rows(outlines, ["host", "path", "key"], "place", start=_REACH)
-    blocks = f"sequence((place - {_REACH}) DIV {block_size:d}, (place + {_REACH}) DIV {block_size:d})"
+def _difference_blocks(blocks: DataFrame) -> DataFrame:
+    columns = "host string, body long, place long, shared array<int>, is_stranded boolean"
+    return blocks.groupBy("block").applyInArrow(_difference, columns)
+
+
+def _related_blocks(placed: DataFrame, stranded: Measured) -> DataFrame:
+    """A block for each stranded page, with the nearest pages on either side that have one of its lines, however far.
+
+    These are next to it once the host's lines are sorted by digest and then by place.
+    """
+    uses = placed.select("host", "place", F.explode(F.array_distinct("lines")).alias("line"))
+    wanted = measure(attach(uses, stranded, on="place", how="semi").select("host", "line").distinct())
+    ordered = number_rows(attach(uses, wanted, on=["host", "line"], how="semi"), ["host", "line", "place"], "turn")
+    nearest = f"filter(places, (place, at) -> abs(at + 1 - own) <= {_PARTNERS})"
     return (
-        placed.selectExpr("*", f"explode({blocks}) AS block")
-        .withColumn("is_own", F.expr(f"block = place DIV {block_size:d}"))
+        attach(ordered, stranded, on="place", how="semi")
+        .selectExpr("host", "line", "place AS block", f"explode(sequence(turn - {_PARTNERS}, turn + {_PARTNERS})) turn")
+        .join(ordered, ["host", "line", "turn"])
         .groupBy("block")
-        .applyInArrow(_difference, f"key {outlines.schema['key'].dataType.simpleString()}, shared array<int>")
-        .groupBy("key")
-        .agg(F.max("shared").alias("shared"))
+        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+        .filter("size(places) > 1")
+        .withColumn("own", F.expr("array_position(places, block)"))
+        .selectExpr("block", f"explode({nearest}) AS place")
+        .join(placed, "place")
+        .withColumn("is_own", F.expr("block = place"))
     )
 
 
+def _shared_lines(outlines: DataFrame, block_size: int) -> DataFrame:
+    """Fold copies, difference the URL order in overlapping blocks, and give what is ``shared`` to each copy's key."""
+    first = F.min(F.struct("path", "key", "lines", "content"))
+    folded = outlines.groupBy("host", "body").agg(first.alias("first"), F.max("is_undecided").alias("is_undecided"))
+    distinct = folded.select("host", "body", "is_undecided", "first.*")
+    placed = number_rows(distinct, ["host", "path", "key"], "place", start=_PARTNERS).drop("key")
+    numbers = f"sequence((place - {_PARTNERS}) DIV {block_size:d}, (place + {_PARTNERS}) DIV {block_size:d})"
+    is_own = F.expr(f"is_undecided AND block = place DIV {block_size:d}")
+    blocks = placed.selectExpr("*", f"explode({numbers}) AS block").withColumn("is_own", is_own)
+    nearby = stage(_difference_blocks(blocks), "differenced-pages", stranded="count_if(is_stranded)")
+    shared = nearby.rows.filter("NOT is_stranded")
+    if nearby.figures["stranded"]:
+        related = _related_blocks(placed, nearby.filter("is_stranded").select("place"))
+        shared = shared.unionByName(_difference_blocks(related))
+    deletions = measure(shared.select("host", "body", "shared"))
+    copies = attach(outlines.filter("is_undecided").select("key", "host", "body"), deletions, on=["host", "body"])
+    return copies.groupBy("key").agg(F.max("shared").alias("shared"))
+
+
 def extract_main_text(pages: DataFrame, block_size: int = 512) -> DataFrame:
     """For each row of (``page_id``, ``url``, ``html``): its id, its URL and the main ``text`` of the whole page.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
-    by line feeds. Null or empty HTML gives the empty text. A page without a host, or without another page nearby that
-    is no copy of it, is judged by its markup alone. Pages with equal paths are ordered by id, and repeated rows get
-    the same text. Other columns are ignored, and no rows give no rows.
+    by line feeds. Null or empty HTML gives the empty text. A page without a host, or that shares lines with none of its
+    host's pages but its copies, is judged by its markup alone. Pages with equal paths are ordered by id, and equal HTML
+    on one host gets the same text. Other columns are ignored, and no rows give no rows.
     """
 
     def main_text(page: str | None, shared: list[int] | None) -> str:
         deleted = set(shared or ())
-        lines = enumerate(page_lines(page))
-        return "\n".join(text for place, (text, verdict) in lines if verdict != CHROME and place not in deleted)
+        content = enumerate((text, verdict) for text, verdict in page_lines(page) if verdict != CHROME)
+        return "\n".join(text for place, (text, verdict) in content if verdict == PROSE or place not in deleted)
 
     @F.arrow_udf("string")
     def main_texts(pages: pa.Array, shared: pa.Array) -> pa.Array:

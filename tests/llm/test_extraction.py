@@ -100,3 +100,31 @@ def test_odd_rows_have_defined_results(spark):
     texts = ["", "", "no address", "plain text", "repeated", "repeated", "\n".join(lines), ""]
     assert_same_rows(extract_main_text(pages_of(spark, rows)), [(*row[:2], text) for row, text in zip(rows, texts)])
     assert extract_main_text(pages_of(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_every_copy_loses_its_template_however_many_lie_together(cluster_like, block_size):
+    pages = [(f"/sport/{number}", unmarked_page("sport", f"Story {number}"), f"Story {number}") for number in range(5)]
+    for number in (0, 2):
+        path, html, text = pages[number]
+        pages += [(f"{path}?copy={copy}", html, text) for copy in range(36)]
+        # Menus of different lengths move the template's lines from copy to copy.
+        pages += [(f"{path}/{copy}", "<nav>Menu</nav>" * copy + html, text) for copy in range(12)]
+    prose = ["Daily Example", "More from sport", "Story 2", "All rights reserved."]
+    pages.append(("/sport/1/marked", "<article><p>" + "<p>".join(prose), "\n".join(prose)))
+    rows = [(number, f"https://news.example{path}", html) for number, (path, html, _) in enumerate(pages)]
+    expected = [(*row[:2], text) for row, (_, _, text) in zip(rows, pages)]
+    assert_same_rows(extract_main_text(pages_of(cluster_like, rows), block_size), expected)
+
+
+def test_partners_are_found_beyond_any_run_of_unrelated_pages(cluster_like):
+    pages = []
+    for number in range(3):
+        # Only the second partner shows that the quote is no template.
+        article = [f"Story {number}", *["A quote"] * (number < 2)]
+        pages.append((f"/sport/{number}", unmarked_page("sport", *article), "\n".join(article)))
+        for path in (f"/sport/{number}/{missing}" for missing in range(10)):
+            pages.append((path, f"<p>{path} is gone", f"{path} is gone"))
+    rows = [(number, f"https://news.example{path}", html) for number, (path, html, _) in enumerate(pages)]
+    expected = [(*row[:2], text) for row, (_, _, text) in zip(rows, pages)]
+    assert_same_rows(extract_main_text(pages_of(cluster_like, rows), block_size=4), expected)
