@@ -5,7 +5,9 @@
 3. In each shard every node searches the united graph greedily from the medoid, and expands all that is in range.
 4. What is found is verified in double precision, so no link is below the threshold. Shards can part the members of a
    large group, so the links within each small or dense group are then counted again exactly.
-5. Probe vectors are compared with all others by brute force. If too few of their links were found, everything is
+5. The united edges are followed across shards: neighbours of neighbours are verified, and the groups that their links
+   join are counted again.
+6. Probe vectors are compared with all others by brute force. If too few of their links were found, everything is
    repeated with more overlap and a wider beam.
 """
 
@@ -21,13 +23,20 @@ from pyspark.sql import functions as F
 from cytotally.llm.arrays import Overlaps, list_array, list_rows, matrix_of, places_in_runs
 from cytotally.llm.frames import is_finite_vector
 from cytotally.llm.groups import FINDINGS, Findings, in_tile_pairs, label_groups, linked_nodes
-from cytotally.llm.proximity_graph import build_graph, range_search, rescaled, two_way_graph, unit_vectors
+from cytotally.llm.proximity_graph import (
+    SEARCH_MARGIN,
+    build_graph,
+    cosines,
+    range_search,
+    rescaled,
+    two_way_graph,
+    unit_vectors,
+)
+from cytotally.llm.shard_crossing import crossing_links
 from cytotally.llm.vector_shards import overlapping_shards
 from cytotally.operators.joins import attach
-from cytotally.workspace import checkpoint, measure, stage
+from cytotally.workspace import Measured, checkpoint, measure, stage
 
-# The search runs in single precision, so it reports what is this much below the threshold as well.
-_SEARCH_MARGIN = 1e-4
 # The side of a block of exact cosines.
 _BLOCK = 1024
 # A group is dense if it has no more than so many pairs for each link found, which bounds the cost of counting it.
@@ -50,20 +59,16 @@ class GraphSettings:
     attempts: int = 6
 
 
-def _cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return some @ others.T / np.outer(np.linalg.norm(some, axis=1), np.linalg.norm(others, axis=1))
-
-
 def _build(shard: pa.Table, degree: int) -> pa.Table:
     shard = shard.sort_by("node")
     nodes = shard["node"].to_numpy()
     graph = build_graph(unit_vectors(matrix_of(shard["embedding"])).astype(np.float32), degree)
     neighbours = list_array([nodes[edges[edges >= 0]] for edges in graph], np.int64)
-    return pa.table({"node": nodes, "shard": shard["shard"], "neighbours": neighbours})
+    return shard.select(["space", "node", "shard"]).append_column("neighbours", neighbours)
 
 
 def _united_graph(shard: pa.Table, degree: int) -> np.ndarray:
-    """The edges between a shard's nodes, whichever shard they were chosen in."""
+    """The edges between a shard's nodes, whichever shard they were chosen in. :func:`_cross` follows the others."""
     lists = pc.list_flatten(shard["adjacency"])
     lengths = pc.list_value_length(lists).to_numpy()
     sources = np.repeat(np.repeat(np.arange(shard.num_rows), pc.list_value_length(shard["adjacency"])), lengths)
@@ -79,23 +84,29 @@ def _search(shard: pa.Table, threshold: float, settings: GraphSettings) -> pa.Ta
     units, graph = unit_vectors(vectors).astype(np.float32), _united_graph(shard, settings.degree)
     shared_shards = Overlaps(list_rows(shard["lower_shards"]))
     findings = Findings(shard["node"].to_numpy(), shard["copies"].to_numpy())
-    for one, others in range_search(units, graph, threshold - _SEARCH_MARGIN, settings.beam):
+    for one, others in range_search(units, graph, threshold - SEARCH_MARGIN, settings.beam):
         others = others[shared_shards.between(one, others) == 0]
-        findings.link(one, others[_cosines(vectors[[one]], vectors[others])[0] >= threshold])
+        findings.link(one, others[cosines(vectors[[one]], vectors[others])[0] >= threshold])
     return findings.table()
 
 
-def _find_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _unite(nodes: DataFrame, settings: GraphSettings) -> Measured:
+    """Each node's ``shards`` and its ``adjacency`` list from each. ``bridges`` counts the nodes in several shards."""
     unsplit = nodes.selectExpr("xxhash64(space) AS shard", "node", "space", "embedding")
+    columns = "space string, node long, shard long, neighbours array<long>"
     adjacency = (
         overlapping_shards(unsplit, settings.shard_size, settings.overlap)
         .groupBy("space", "shard")
-        .applyInArrow(lambda shard: _build(shard, settings.degree), "node long, shard long, neighbours array<long>")
-        .groupBy("node")
+        .applyInArrow(lambda shard: _build(shard, settings.degree), columns)
+        .groupBy("space", "node")
         .agg(F.collect_list("shard").alias("shards"), F.sort_array(F.collect_list("neighbours")).alias("adjacency"))
     )
+    return stage(adjacency, "united-graph", bridges="count_if(size(shards) > 1)")
+
+
+def _search_shards(nodes: DataFrame, graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     findings = (
-        nodes.join(adjacency, "node")
+        nodes.join(graph.drop("space"), "node")
         .select("space", "node", "copies", "embedding", "adjacency", "shards", F.explode("shards").alias("shard"))
         .withColumn("lower_shards", F.expr("filter(shards, lower -> lower < shard)"))
         .drop("shards")
@@ -109,14 +120,14 @@ def _count_links(members: pa.Table, threshold: float) -> pa.Table:
     """Each member's exact number of links within one tile, or into the other of two."""
     vectors, copies = rescaled(matrix_of(members["embedding"])), members["copies"].to_numpy()
     low, high = (np.flatnonzero(pc.equal(members["tile"], members[side])) for side in ("low", "high"))
-    near = (_cosines(vectors[low], vectors[high]) >= threshold) & (low[:, None] != high)
+    near = (cosines(vectors[low], vectors[high]) >= threshold) & (low[:, None] != high)
     counts = np.zeros(len(copies), np.int64)
     counts[low], counts[high] = near @ copies[high], copies[low] @ near
     return pa.table({"node": members["node"], "counted": counts})
 
 
 def _recount(nodes: DataFrame, linked: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The linked nodes, where those of small or dense groups have ``found`` all their links within the group."""
+    """The linked nodes, where each of a small or dense group ``is_recounted`` and has ``found`` all links in it."""
     groups = (
         linked.groupBy("component")
         .agg(F.count("*").alias("size"), F.avg("found").alias("degree"))
@@ -131,8 +142,28 @@ def _recount(nodes: DataFrame, linked: DataFrame, threshold: float, tile_size: i
         .groupBy("node")
         .agg(F.sum("counted").alias("counted"))
     )
-    recounted = linked.join(counts, "node", "left")
-    return checkpoint(recounted.select("node", "component", F.coalesce("counted", "found").alias("found")))
+    recounted = linked.join(counts, "node", "left").withColumn("found", F.coalesce("counted", "found"))
+    return checkpoint(recounted.selectExpr("node", "component", "found", "counted IS NOT NULL AS is_recounted"))
+
+
+def _cross(nodes: DataFrame, graph: DataFrame, linked: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The linked nodes with the links across shards added. Only the groups that these touch are worked out anew."""
+    crossing = stage(crossing_links(nodes, graph, linked, threshold), "crossing-links")
+    if not crossing.row_count:
+        return linked
+    touched = measure(linked.join(crossing.rows, "node", "semi").select("component").distinct())
+    changed, unchanged = (attach(linked, touched, on="component", how=how) for how in ("semi", "anti"))
+    findings = changed.selectExpr("node", "component AS reaches", "found AS n_links").unionByName(crossing.rows)
+    merged = checkpoint(linked_nodes(checkpoint(findings)))
+    return unchanged.unionByName(_recount(nodes, merged, threshold, tile_size))
+
+
+def _find_links(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    graph, tile_size = _unite(nodes, settings), min(settings.shard_size, _BLOCK)
+    linked = _recount(nodes, _search_shards(nodes, graph.rows, threshold, settings), threshold, tile_size)
+    if not graph.figures["bridges"]:
+        return linked
+    return _cross(nodes, graph.rows.filter("size(shards) > 1"), linked, threshold, tile_size)
 
 
 def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
@@ -147,7 +178,7 @@ def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
                 queries, numbers = rescaled(matrix_of(asked["embedding"])), asked["node"].to_numpy()
                 for start in range(0, rows.num_rows, _BLOCK):
                     block = rows.slice(start, _BLOCK)
-                    near = _cosines(queries, rescaled(matrix_of(block["embedding"]))) >= threshold
+                    near = cosines(queries, rescaled(matrix_of(block["embedding"]))) >= threshold
                     in_range = (near & (numbers[:, None] != block["node"].to_numpy())) @ block["copies"].to_numpy()
                     yield pa.record_batch({"node": numbers, "in_range": in_range}).filter(pa.array(in_range > 0))
 

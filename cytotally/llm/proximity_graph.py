@@ -9,6 +9,8 @@ import numpy as np
 
 # An edge is left out if a kept neighbour is this many times closer to its end.
 DETOUR = 1.2
+# Searches run in single precision, so they are asked for what is this much below the threshold as well.
+SEARCH_MARGIN = 1e-4
 
 _NODES_AT_ONCE = 256
 _EXPANSIONS_AT_ONCE = 1024
@@ -26,6 +28,11 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The cosine of each of some :func:`rescaled` vectors with each of the others."""
+    return some @ others.T / np.outer(np.linalg.norm(some, axis=1), np.linalg.norm(others, axis=1))
+
+
 def _distances(similarities: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * similarities, 0))
 

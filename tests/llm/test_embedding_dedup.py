@@ -22,6 +22,13 @@ def clustered_units(singles, clusters, seed=0):
     return unit_vectors(np.vstack([rng.normal(size=(singles, 32)), *groups])).astype(np.float32)
 
 
+def paired_units(pairs, cosine=0.935, seed=1):
+    """Unrelated vectors, followed by one partner for each at the given cosine."""
+    some, aside = map(unit_vectors, np.random.default_rng(seed).normal(size=(2, pairs, 32)))
+    aside = unit_vectors(aside - (aside * some).sum(axis=1, keepdims=True) * some)
+    return np.vstack([some, cosine * some + np.sqrt(1 - cosine**2) * aside]).astype(np.float32)
+
+
 def test_pruning_keeps_the_nearest_neighbour_and_no_edge_with_a_short_way_round():
     units = clustered_units(50, [(30, 0.1), (30, 0.4)])
     distances = np.linalg.norm(units[:, None] - units, axis=2)
@@ -73,6 +80,17 @@ def test_a_group_far_larger_than_a_shard_is_counted_exactly_at_once(cluster_like
     assert_same_rows(groups.select("vec_id", "n_links", "component_id"), expected)
 
 
+def test_pairs_that_share_no_shard_are_linked_through_their_neighbours(cluster_like):
+    units = paired_units(1000)
+    # The first of each pair has an exact copy, so every row has two links.
+    rows = [(number, unit.tolist(), 1) for number, unit in enumerate([*units, *units[:1000]])]
+    settings = GraphSettings(shard_size=256, overlap=2, attempts=1)
+    groups = embedding_groups(embeddings_of(cluster_like, rows), settings=settings)
+    numbers, links, components = map(np.array, zip(*rows_of(groups.select("vec_id", "n_links", "component_id"))))
+    assert (links <= 2).all() and (components % 1000 == numbers % 1000).all()
+    assert np.mean((links == 2) & (components < 1000)) >= 0.995
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (1, [1.0, 0.0], 1),
