@@ -7,11 +7,11 @@
    large group, so the links within each small or dense group are then counted again exactly.
 5. The united edges are followed across shards: neighbours of neighbours are verified, and the groups that their links
    join are counted again.
-6. Probe vectors are compared with all others by brute force. If too few of their links were found, everything is
-   repeated with more overlap and a wider beam.
+6. Probe vectors are compared with all others by brute force, until enough of those outside the exactly counted groups
+   have links. If too few links were found, in those groups or outside them, everything is repeated with more overlap
+   and a wider beam.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,6 +32,7 @@ from cytotally.llm.proximity_graph import (
     two_way_graph,
     unit_vectors,
 )
+from cytotally.llm.recall_audit import RecallAudit
 from cytotally.llm.shard_crossing import crossing_links
 from cytotally.llm.vector_shards import overlapping_shards
 from cytotally.operators.joins import attach
@@ -47,7 +48,8 @@ _PAIRS_PER_LINK = 256
 class GraphSettings:
     """The most nodes in a shard, the shards that a node joins at a split, its edges in each, and the search beam.
 
-    The audit takes up to ``probes`` nodes, and demands ``min_recall`` within so many ``attempts``.
+    The audit starts with about ``probes`` nodes, and draws more until ``linked_probes`` of them have true links and lie
+    outside the exactly counted groups, or none is left. It demands ``min_recall`` within so many ``attempts``.
     """
 
     shard_size: int = 4096
@@ -57,6 +59,7 @@ class GraphSettings:
     probes: int = 2048
     min_recall: float = 0.97
     attempts: int = 6
+    linked_probes: int = 256
 
 
 def _build(shard: pa.Table, degree: int) -> pa.Table:
@@ -166,32 +169,6 @@ def _find_links(nodes: DataFrame, threshold: float, settings: GraphSettings) ->
     return _cross(nodes, graph.rows.filter("size(shards) > 1"), linked, threshold, tile_size)
 
 
-def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
-    """For up to ``probes`` nodes, drawn by hash, how many other nodes' rows are ``in_range``, if any."""
-    vectors = nodes.select("node", "space", "copies", "embedding")
-    drawn = vectors.orderBy(F.xxhash64("embedding"), "space").limit(probes).toArrow()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for space in set(batch["space"].to_pylist()) & set(drawn["space"].to_pylist()):
-                asked, rows = (table.filter(pc.equal(table["space"], space)) for table in (drawn, batch))
-                queries, numbers = rescaled(matrix_of(asked["embedding"])), asked["node"].to_numpy()
-                for start in range(0, rows.num_rows, _BLOCK):
-                    block = rows.slice(start, _BLOCK)
-                    near = cosines(queries, rescaled(matrix_of(block["embedding"]))) >= threshold
-                    in_range = (near & (numbers[:, None] != block["node"].to_numpy())) @ block["copies"].to_numpy()
-                    yield pa.record_batch({"node": numbers, "in_range": in_range}).filter(pa.array(in_range > 0))
-
-    counts = vectors.mapInArrow(scan, "node long, in_range long")
-    return stage(counts.groupBy("node").agg(F.sum("in_range").alias("in_range")), "audited-links").rows
-
-
-def _recall(true_links: DataFrame, linked: DataFrame) -> float:
-    """The share of the probes' links that were found, or its mean by probe if that is less; 1 if they have none."""
-    found = true_links.join(linked, "node", "left").fillna(0)
-    return found.selectExpr("coalesce(least(sum(found) / sum(in_range), avg(found / in_range)), 1D)").first()[0]
-
-
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.93, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
@@ -216,12 +193,12 @@ def embedding_groups(
         .groupBy("digest", "space")
         .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
-    nodes = stage(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors").rows
+    distinct = stage(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    true_links = _true_links(nodes, threshold, settings.probes)
+    nodes, audit = distinct.rows, RecallAudit(distinct, threshold, settings.probes, settings.linked_probes)
     for _ in range(settings.attempts):
-        linked = _recount(nodes, _find_links(nodes, threshold, settings), threshold, min(settings.shard_size, _BLOCK))
-        if (recall := _recall(true_links, linked)) >= settings.min_recall:
+        linked = _find_links(nodes, threshold, settings)
+        if (recall := audit.recall(linked)) >= settings.min_recall:
             groups = label_groups(rows.select("vec_id", "digest"), "vec_id", nodes, linked)
             kept = F.expr("vec_id <=> component_id AS kept")
             return groups.select("vec_id", "n_links", "component_id", kept, F.lit(recall).alias("audited_recall"))

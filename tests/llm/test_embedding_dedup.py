@@ -91,6 +91,23 @@ def test_pairs_that_share_no_shard_are_linked_through_their_neighbours(cluster_l
     assert np.mean((links == 2) & (components < 1000)) >= 0.995
 
 
+def test_the_audit_draws_probes_until_it_has_evidence(cluster_like):
+    units = np.vstack([paired_units(12), clustered_units(1000, [])])
+    embeddings = embeddings_of(cluster_like, [(number, unit.tolist(), 1) for number, unit in enumerate(units)])
+    # Shards without overlap part some of the pairs, and the first few probes have no links.
+    settings = GraphSettings(shard_size=128, overlap=1, probes=4, min_recall=0.0)
+    _, links, _, _, recalls = map(np.array, zip(*rows_of(embedding_groups(embeddings, settings=settings))))
+    assert links.sum() < 24 and recalls[0] == pytest.approx(links.sum() / 24)
+
+
+def test_a_dense_group_does_not_hide_missed_pairs_from_the_audit(cluster_like):
+    crowd, sparse = clustered_units(0, [(250, 0.1)]), np.vstack([paired_units(12), clustered_units(1000, [])])
+    rows = [(number, unit.tolist(), int(number < len(crowd))) for number, unit in enumerate([*crowd, *sparse])]
+    settings = GraphSettings(shard_size=256, overlap=1, min_recall=0.95, attempts=1)
+    with pytest.raises(RuntimeError, match="recall"):
+        embedding_groups(embeddings_of(cluster_like, rows), settings=settings)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (1, [1.0, 0.0], 1),
