@@ -2,18 +2,21 @@
 
 In each step every node merges into the member of its neighbourhood with the lowest hash. That shrinks the graph by
 a constant factor in expectation, so even long chains take a logarithmic number of steps, each cheaper than the last.
+
+Edges and labels pass from step to step as Parquet, whose size Spark knows. A checkpoint would keep the size estimate
+of the joins that made it, and each step would multiply those estimates again, to thousands of digits.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.joins import attach
-from cytotally.workspace import Measured, checkpoint, measure
+from cytotally.workspace import Measured, checkpoint, measure, stage
 
 
 def _simple_edges(edges: DataFrame) -> Measured:
     """The edges from ``a`` to ``b`` without loops and repeats."""
-    return measure(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return stage(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
 
 def _merges(edges: DataFrame, step: int) -> Measured:
@@ -43,5 +46,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merges in reversed(steps):
         later = labels.rename({"component": "final", "node": "component"})
         followed = attach(merges.rows, later, on="component", how="left")
-        labels = measure(followed.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = stage(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
     return labels.rows

@@ -16,7 +16,9 @@ from cytotally.operators.neighbours import nearest_neighbours
 from cytotally.operators.ordering import mean_ranks, number_rows, running_min, running_sum
 from cytotally.operators.quantiles import exact_quantiles
 from cytotally.operators.trimming import trimming_limits
+from cytotally.plans.quality import subject_groups
 from cytotally.plans.summary import sorted_summary
+from cytotally.sources.files import estimated_bytes
 from cytotally.sources.tables import open_study
 from cytotally.workspace import local_table, measure
 from tests import brute_force
@@ -131,6 +133,13 @@ def test_long_chains_and_stars_contract_to_their_components(spark):
     assert set(members) == {frozenset(chain), frozenset(["hub", *star]), frozenset("xy")}
 
 
+def test_a_long_chain_of_subjects_is_grouped_without_runaway_size_estimates(spark):
+    uses = [(f"tube{number}", f"s{number + side:03d}") for number in range(300) for side in (0, 1)]
+    groups = subject_groups(local_table(spark, uses, "sample string, subject_id string"))
+    assert_same_rows(groups, [(f"s{number:03d}", "s000", 301) for number in range(301)])
+    assert estimated_bytes(groups) < 2**63
+
+
 def test_nearest_neighbours_are_exact_among_copies_ties_and_outliers(cluster_like):
     generator = np.random.default_rng(0)
     points = np.vstack(
