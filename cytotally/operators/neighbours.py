@@ -1,109 +1,194 @@
-"""Exact nearest neighbours among points of a few dimensions, by two equi-joins on nested grids.
+"""Exact nearest neighbours among points of a few dimensions, in two passes over cells of about equal population.
 
-The cells of the grid at ``level`` have a side of ``2 ** level``. The smallest cell around a point that holds enough
-candidates bounds the distance to its k-th neighbour. All candidates within that bound are then fetched from the few
-cells of matching size that it reaches. So the grid is fine where points are dense and coarse where they are sparse.
+Space is cut into cells at the medians of a sample of the candidates, so cells are small where points are dense.
+Each point first meets the candidates of its own cell, which bounds the distance to its k-th neighbour. It is then sent
+to the few other cells within that bound. Only points and the neighbours found are shuffled, never the pairs compared.
+The sample steers where rows go, not which rows come out.
 """
 
-from collections.abc import Sequence
-from math import frexp
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from cytotally.functions.sql import double
 from cytotally.operators.joins import attach
-from cytotally.workspace import Measured, stage
+from cytotally.session import ship_with_tasks
+from cytotally.workspace import Measured, measure, stage
+
+ship_with_tasks(__name__)
 
 # Distances that agree to so many decimals tie.
 TIE_DECIMALS = 9
 
-
-class _Grids:
-    """Nested grids over ``columns``, from the ``finest`` level to one whose single cell holds every point."""
-
-    def __init__(self, columns: Sequence[str], finest: int, low: float, high: float):
-        self.columns, self.low = columns, low
-        self.levels = range(finest, max(frexp(high - low)[1], finest) + 1)
-
-    def _index(self, value: str) -> str:
-        return f"floor(({value} - {double(self.low)}) / pow(2, level))"
-
-    def in_cells(self, points: DataFrame, levels: Sequence[int]) -> DataFrame:
-        """Each point once per ``level``, with a hash of its ``cell`` there."""
-        cell = f"xxhash64(level, {', '.join(self._index(f'point.{name}') for name in self.columns)})"
-        return points.withColumn("level", F.explode(F.lit(list(levels)))).withColumn("cell", F.expr(cell))
-
-    def around(self, points: DataFrame) -> DataFrame:
-        """Each ``point`` once per ``cell`` of its ``level`` that comes within its ``radius``."""
-        cells = points.withColumn("gap", F.lit(0.0))
-        for name in self.columns:
-            value, start = f"point.{name}", f"({double(self.low)} + at_{name} * pow(2, level))"
-            reached = f"sequence({self._index(f'{value} - radius')}, {self._index(f'{value} + radius')})"
-            outside = f"greatest({start} - {value}, {value} - {start} - pow(2, level), 0)"
-            cells = (
-                cells.selectExpr("*", f"explode({reached}) AS at_{name}")
-                .withColumn("gap", F.expr(f"hypot(gap, {outside})"))
-                .filter("gap <= radius")
-            )
-        return cells.select("point", F.xxhash64("level", *(f"at_{name}" for name in self.columns)).alias("cell"))
-
-    def nearest(self, candidates: DataFrame, probes: Measured, levels: Sequence[int], k: int) -> DataFrame:
-        """Each probing ``point`` with the ``k`` nearest candidates in its cells, by ``distance`` and then by id."""
-        met = attach(self.in_cells(candidates, levels).withColumnRenamed("point", "other"), probes, on="cell")
-        squares = " + ".join(f"pow(point.{name} - other.{name}, 2)" for name in self.columns)
-        by_distance = Window.partitionBy("point").orderBy(F.expr(f"rint(distance * 1e{TIE_DECIMALS})"), "neighbour_id")
-        return (
-            met.selectExpr("point", "neighbour_id", f"sqrt({squares}) AS distance")
-            .withColumn("position", F.row_number().over(by_distance))
-            .filter(F.col("position") <= k)
-        )
-
-
-def _neighbours_of_points(points: DataFrame, candidates: Measured, grids: _Grids, k: int) -> DataFrame:
-    crowds = grids.in_cells(candidates.rows, grids.levels).groupBy("cell").count()
-    roomy = stage(crowds.filter(F.col("count") >= min(k, candidates.row_count)).select("cell"), "full-cells")
-    own_cells = attach(grids.in_cells(points, grids.levels), roomy, on="cell", how="semi")
-    smallest = stage(own_cells.groupBy("point").agg(F.min_by("cell", "level").alias("cell")), "own-cells")
-
-    slack = 2 * 10.0**-TIE_DECIMALS + 2.0 ** (grids.levels[-1] - 48)
-    level = F.greatest(F.ceil(F.log2("radius")), F.lit(grids.levels[0])).cast("int")
-    bounds = stage(
-        grids.nearest(candidates.rows, smallest, grids.levels, k)
-        .groupBy("point")
-        .agg((F.max("distance") + slack).alias("radius"))
-        .withColumn("level", level),
-        "radii",
-        levels="collect_set(level)",
-    )
-    probes = stage(grids.around(bounds.rows), "reached-cells")
-    return grids.nearest(candidates.rows, probes, list(bounds.figures["levels"]) or [0], k)
+# The sample is bounded, so cells begin to grow beyond their usual size at some tens of millions of candidates.
+_MAX_SAMPLE = 2**19
+_SAMPLED_PER_CELL = 16
+_PROBES_PER_GROUP = 2**14
+_PAIRS_AT_ONCE = 2**16
+
+
+@dataclass(frozen=True)
+class _Cut:
+    """Points under ``value`` on ``axis`` lie ``below``, the others ``above``. A side is a cut or a cell's number."""
+
+    axis: int
+    value: float
+    below: "_Cut | int"
+    above: "_Cut | int"
+
+
+def _divide(sample: np.ndarray, least: int, number: int = 0) -> _Cut | int:
+    """Halve space again and again, as long as both halves keep ``least`` of the sampled points."""
+    if len(sample) < 2 * least:
+        return number
+    ordered, quarter = np.sort(sample, axis=0), len(sample) // 4
+    for axis in np.argsort(ordered[quarter] - ordered[-1 - quarter]):
+        rises = np.flatnonzero(np.diff(ordered[least - 1 : len(sample) - least + 1, axis])) + least
+        if len(rises):
+            middle = int(rises[np.abs(2 * rises - len(sample)).argmin()])
+            under = sample[:, axis] < ordered[middle, axis]
+            sides = _divide(sample[under], least, number), _divide(sample[~under], least, number + middle)
+            return _Cut(int(axis), float(ordered[middle, axis]), *sides)
+    return number
+
+
+def _cells_within(space: _Cut | int, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell that comes within the radius of some of the points, with the places of those points."""
+    pending = [(space, np.arange(len(points)), np.zeros_like(points))]
+    while pending:
+        part, rows, gaps = pending.pop()
+        if isinstance(part, int):
+            yield part, rows
+            continue
+        offsets = points[rows, part.axis] - part.value
+        for side, outside in ((part.below, offsets), (part.above, -offsets)):
+            wider = gaps.copy()
+            wider[:, part.axis] = np.maximum(gaps[:, part.axis], outside)
+            near = np.linalg.norm(wider, axis=1) <= radii[rows]
+            if near.any():
+                pending.append((side, rows[near], wider[near]))
+
+
+def _own_cells(space: _Cut | int, points: np.ndarray) -> np.ndarray:
+    """The number of the one cell that holds each point."""
+    cells, pending = np.zeros(len(points), np.int64), [(space, np.arange(len(points)))]
+    while pending:
+        part, rows = pending.pop()
+        if isinstance(part, int):
+            cells[rows] = part
+        elif len(rows):
+            under = points[rows, part.axis] < part.value
+            pending += [(part.below, rows[under]), (part.above, rows[~under])]
+    return cells
+
+
+def _coordinates(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in points.flatten()])
+
+
+def _with_ties(distances: np.ndarray) -> np.ndarray:
+    """Radii that take in whatever may tie with these distances."""
+    return distances * (1 + 2.0**-40) + 2 * 10.0**-TIE_DECIMALS
+
+
+def _nearest_in_cell(probes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The probes that have candidates within their ``bound``, each with the ``k`` nearest as ``found``."""
+    candidates = candidates.sort_by("neighbour_id", null_placement="at_start")
+    points, others = _coordinates(probes["point"]), _coordinates(candidates["point"]).T.copy()
+    bounds, last = probes["bound"].to_numpy(), min(k, len(candidates)) - 1
+    step, pairs = max(_PAIRS_AT_ONCE // len(candidates), 1), []
+    for start in range(0, len(points), step):
+        block = slice(start, start + step)
+        squares = sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(points[block].T, others))
+        radii = _with_ties(np.minimum(bounds[block], np.sqrt(np.partition(squares, last, axis=1)[:, last])))
+        rows, places = np.nonzero(squares <= radii[:, None] ** 2)
+        distances = np.sqrt(squares[rows, places])
+        order = np.lexsort((places, np.rint(distances * 10.0**TIE_DECIMALS), rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        pairs.append((start + rows[best], places[best], distances[best]))
+
+    rows, places, distances = map(np.concatenate, zip(*pairs))
+    answered, starts = np.unique(rows, return_index=True)
+    ids = candidates["neighbour_id"].combine_chunks().take(places)
+    neighbours = pa.StructArray.from_arrays([ids, pa.array(distances)], ["neighbour_id", "distance"])
+    found = pa.ListArray.from_arrays(np.append(starts, len(rows)), neighbours)
+    return probes.select(["point", "cell"]).take(answered).append_column("found", found)
+
+
+def _search(probes: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """What each probing ``point`` has ``found`` in its ``cell``. A much probed cell is searched in several shards."""
+    sizes = measure(probes.groupBy("cell").agg(F.ceil(F.count("*") / _PROBES_PER_GROUP).alias("shards")))
+    asking = attach(probes, sizes, on="cell").withColumn("shard", F.expr("pmod(xxhash64(point), shards)"))
+    offered = attach(candidates, sizes, on="cell").withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
+    fields = candidates.schema
+    neighbour = StructType([fields["neighbour_id"]]).add("distance", "double")
+    schema = StructType([fields["point"], fields["cell"]]).add("found", ArrayType(neighbour))
+
+    def nearest(probing: pa.Table, held: pa.Table) -> pa.Table:
+        return _nearest_in_cell(probing, held, k) if len(probing) and len(held) else pa.table({})
+
+    groups = [rows.drop("shards").groupBy("cell", "shard") for rows in (asking, offered)]
+    return groups[0].cogroup(groups[1]).applyInArrow(nearest, schema)
+
+
+def _cut_space(candidates: Measured, k: int, cell_size: int) -> _Cut | int:
+    """Cells for all cores, of at most about ``cell_size`` candidates. If there are several, each holds ``k``."""
+    total, cores = max(candidates.row_count, 1), candidates.rows.sparkSession.sparkContext.defaultParallelism
+    wanted = min(_SAMPLED_PER_CELL * max(total / cell_size, cores), total / 4, _MAX_SAMPLE)
+    sample = candidates.rows.select("point").sample(wanted / total, seed=0).toArrow()
+    return _divide(_coordinates(sample["point"]), max(k, 2 * _SAMPLED_PER_CELL // 3))
+
+
+def _neighbours_of_points(points: DataFrame, candidates: Measured, k: int, cell_size: int) -> DataFrame:
+    """Each ``point`` with its ``k`` nearest candidates as ``found``, by distance and then by id."""
+    space = _cut_space(candidates, k, cell_size)
+
+    @F.arrow_udf("bigint")
+    def own_cell(point: pa.Array) -> pa.Array:
+        return pa.array(_own_cells(space, _coordinates(point)))
+
+    def to_other_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            searched, radii = batch["cell"].to_numpy(), _with_ties(batch["bound"].to_numpy())
+            for cell, rows in _cells_within(space, _coordinates(batch["point"]), radii):
+                visitors = batch.drop_columns("cell").take(rows[searched[rows] != cell])
+                yield visitors.append_column("cell", pa.array(np.full(len(visitors), cell)))
+
+    placed = stage(candidates.rows.withColumn("cell", own_cell("point")), "placed-candidates").rows
+    probes = stage(points.withColumn("cell", own_cell("point")), "placed-points").rows
+    at_home = stage(_search(probes.withColumn("bound", F.lit(np.inf)), placed, k), "found-in-own-cells").rows
+    bounded = at_home.selectExpr("point", "array_max(found.distance) AS bound", "cell")
+    elsewhere = _search(stage(bounded.mapInArrow(to_other_cells, bounded.schema), "reached-cells").rows, placed, k)
+
+    ranked = f"each -> struct(rint(each.distance * 1e{TIE_DECIMALS}) AS rounded, each.neighbour_id, each.distance)"
+    nearest = f"slice(sort_array(transform(flatten(collect_list(found)), {ranked})), 1, {k:d}) AS found"
+    return at_home.unionByName(elsewhere).groupBy("point").agg(F.expr(nearest))
 
 
 def nearest_neighbours(
-    rows: DataFrame, candidates: DataFrame, key: str, columns: Sequence[str], k: int, finest_level: int = -6
+    rows: DataFrame, candidates: DataFrame, key: str, columns: Sequence[str], k: int, cell_size: int = 1024
 ) -> DataFrame:
     """For each of the ``rows``, the ``k`` nearest ``candidates`` with another ``key`` (fewer if there are fewer).
 
     Returns ``key``, ``position`` from 1, ``neighbour_id`` and the Euclidean ``distance`` over ``columns``, which must
     be finite. Ties go to the lowest id. Equal points are searched once, and only their first ids can be neighbours.
-    ``finest_level`` affects only the work: its cells should rarely hold many distinct points.
+    ``cell_size`` affects only the work: with larger cells, more pairs are compared and fewer points are sent on.
     """
     point = F.struct(*((F.col(name) + 0.0).alias(name) for name in columns)).alias("point")
-    extremes = {"low": "min(array_min(array(point.*)))", "high": "max(array_max(array(point.*)))"}
-    asking = stage(rows.select(key, point), "points", **extremes)
+    asking = stage(rows.select(key, point), "points")
     # One more than k is looked for, since a row may find itself.
     first_ids = F.row_number().over(Window.partitionBy("point").orderBy("neighbour_id"))
     offered = candidates.select(F.col(key).alias("neighbour_id"), point).withColumn("turn", first_ids)
-    offered = stage(offered.filter(F.col("turn") <= k + 1).drop("turn"), "candidates", **extremes)
+    offered = stage(offered.filter(F.col("turn") <= k + 1).drop("turn"), "candidates")
 
-    ends = [end for table in (asking, offered) for end in table.figures.values() if end is not None] or [0.0]
-    grids = _Grids(columns, finest_level, min(ends), max(ends))
-    found = _neighbours_of_points(asking.rows.select("point").distinct(), offered, grids, k + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "neighbour_id", "distance"))).alias("found")
+    found = _neighbours_of_points(asking.rows.select("point").distinct(), offered, k + 1, cell_size)
     others = f"slice(filter(found, neighbour -> neighbour.neighbour_id != {key}), 1, {k:d})"
     return (
-        attach(asking.rows, stage(found.groupBy("point").agg(in_order), "neighbours"), on="point")
+        attach(asking.rows, stage(found, "neighbours"), on="point")
         .selectExpr(key, f"posexplode({others})")
         .selectExpr(key, "pos + 1 AS position", "col.neighbour_id", "col.distance")
     )
