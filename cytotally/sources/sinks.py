@@ -21,6 +21,9 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\ufdd0"}
 _DRAFTS, _SUPERSEDED = "_drafts", "_superseded"
 
+# A field may hold line breaks, so a CSV part cannot be split among readers. A longer part is continued in the next.
+ROWS_PER_PART = 10**6
+
 
 def _plain_text(row: DataFrame, column: str) -> Column:
     """A value as text. A double is given in plain digits, however large or small."""
@@ -52,7 +55,7 @@ class ReportFolder:
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header and no index column. An empty report is a header alone."""
-        self._publish(name, rows.write.format("csv").options(**_CSV_OPTIONS))
+        self._publish(name, rows.write.format("csv").options(**_CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_PART))
 
     def write_parquet(self, name: str, rows: DataFrame) -> None:
         """Write a table for other jobs to read."""
