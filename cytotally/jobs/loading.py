@@ -14,7 +14,6 @@ from cytotally.schema import EXPORT_COLUMNS, MEASUREMENT, SAMPLE_COLUMNS, SUBJEC
 from cytotally.sources.csv_exports import parse_exports
 from cytotally.sources.sinks import ReportFolder
 from cytotally.sources.tables import Study, open_study, read_table
-from cytotally.workspace import measure
 
 _ROW_COLUMNS = ("subject_id", *SUBJECT_ATTRIBUTES, "sample", *MEASUREMENT)
 
@@ -118,12 +117,7 @@ def merge_export(spark: SparkSession, data_dir: str, store: str | None = None) -
     """Merge a corrected flat export into a store; returns every stored sample with what happened to it."""
     target = store_to_change(spark, data_dir, store)
     actions = updates.merge(target, read_table(spark, data_dir, "cell_counts"))
-    study = Study(target.read)
-    responses = study.patients.select("subject_id", "response")
-    samples = attach(study.treatments, measure(actions), on="treatment_id", how="left")
-    return attach(samples, study.projects, responses, on="subject_id", how="left").selectExpr(
-        *SAMPLE_COLUMNS, "project", "response", "coalesce(action, 'kept') AS action"
-    )
+    return updates.merged_samples(target, actions).select(*SAMPLE_COLUMNS, "project", "response", "action")
 
 
 def backfill_responses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

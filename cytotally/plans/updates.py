@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cytotally.operators.dedup import keep_first, keep_last
-from cytotally.operators.joins import attach
+from cytotally.operators.joins import HotKeys, attach
 from cytotally.plans.exports import ScreenedExport, clean_text, screen_export
 from cytotally.plans.loading import as_table, assign_ids, next_ids
 from cytotally.schema import SAMPLE_KEY, UNKNOWN_RESPONSE
@@ -69,9 +69,11 @@ def merge(store: TableStore, export: DataFrame) -> DataFrame:
 
     of_subjects = study.with_subjects(study.treatments.select("treatment_id", *SAMPLE_KEY), subject_ids, how="semi")
     stored = stage(of_subjects, "stored-samples").rows
-    first_ids = stored.groupBy(*SAMPLE_KEY).agg(F.min("treatment_id").alias("treatment_id"))
-    latest = keep_last(screened.samples, SAMPLE_KEY, ["source_order"])
-    samples = stage(latest.join(first_ids, list(SAMPLE_KEY), "left"), "merged-samples")
+    # One shuffle finds both a pair's last export row and its lowest stored id.
+    old_and_new = screened.samples.unionByName(stored, allowMissingColumns=True)
+    latest = keep_last(old_and_new, SAMPLE_KEY, ["source_order"], F.min("treatment_id").alias("first_id"))
+    exported = latest.filter("source_order IS NOT NULL").drop("treatment_id")
+    samples = stage(exported.withColumnRenamed("first_id", "treatment_id"), "merged-samples")
     replaced = samples.filter("treatment_id IS NOT NULL")
     versions = attach(stored, replaced.select(*SAMPLE_KEY, F.col("treatment_id").alias("kept_id")), on=SAMPLE_KEY)
     surplus = versions.filter("treatment_id != kept_id").select("treatment_id")
@@ -97,6 +99,30 @@ def merge(store: TableStore, export: DataFrame) -> DataFrame:
     return actions.union(inserted.selectExpr("treatment_id", "'inserted'"))
 
 
+def merged_samples(store: TableStore, actions: DataFrame) -> DataFrame:
+    """Every stored sample with its ``project``, ``response`` and ``action``, after the merge that gave ``actions``.
+
+    The whole table is shuffled at most once, by subject. Only rows that may be revised are joined by id, and inserted
+    rows need no join, as a merge numbers them without gaps.
+    """
+    study, files = Study(store.read), store.tables["treatments"]
+    inserted = "IF(action = 'inserted', treatment_id, NULL)"
+    taken = measure(actions, first=f"min({inserted})", last=f"max({inserted})")
+    replaced = measure(taken.rows.filter("action = 'replaced'"))
+    is_new = F.col("treatment_id").between(taken.figures["first"], taken.figures["last"])
+
+    # The files are probed as they lie, since a probe of the joined rows would run their joins once more.
+    written = files.read_unrevised(store.spark)
+    concerned, rest = files.read_sifted(store.spark, replaced.rows.select("treatment_id"))
+    marked = attach(concerned, replaced, on="treatment_id", how="left", hot_keys=HotKeys(written, ["treatment_id"]))
+    samples = marked.unionByName(rest, allowMissingColumns=True).withColumn(
+        "action", F.when(is_new, "inserted").otherwise(F.col("action"))
+    )
+    subjects = study.projects, study.patients.select("subject_id", "response")
+    joined = attach(samples, *subjects, on="subject_id", how="left", hot_keys=HotKeys(written, ["subject_id"]))
+    return joined.fillna({"action": "kept"})
+
+
 def backfill(store: TableStore, export: DataFrame) -> DataFrame:
     """Give patients whose response is ``unknown`` the first definite response that the export reports for them.
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from cytotally.operators.sifting import sift
 from cytotally.session import run_together
 from cytotally.sources.files import Folder, literal_path
 from cytotally.workspace import local_table
@@ -47,6 +48,17 @@ class TableFiles:
             return self.read_unrevised(spark)
         return self.revised(spark, self.read_revisions(spark))
 
+    def read_sifted(self, spark: SparkSession, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The table's rows in two parts. The first has all that are revised or have one of the ``keys``.
+
+        The rest are read without a shuffle, however large the revisions are.
+        """
+        if self.revisions is None:
+            return sift(self.read_unrevised(spark), keys)
+        revisions = self.read_revisions(spark)
+        concerned, rest = sift(self.read_unrevised(spark), keys.unionByName(revisions.select(self.key)))
+        return self._apply(revisions, concerned), rest
+
     def read_unrevised(self, spark: SparkSession) -> DataFrame:
         """The rows as they were first written."""
         return spark.read.schema(self.schema).parquet(*map(literal_path, self.paths))
@@ -58,7 +70,10 @@ class TableFiles:
 
     def revised(self, spark: SparkSession, revisions: DataFrame) -> DataFrame:
         """The rows under the given revisions."""
-        untouched = self.read_unrevised(spark).join(revisions, self.key, "anti").select(*self.schema.names)
+        return self._apply(revisions, self.read_unrevised(spark))
+
+    def _apply(self, revisions: DataFrame, rows: DataFrame) -> DataFrame:
+        untouched = rows.join(revisions, self.key, "anti").select(*self.schema.names)
         return untouched.unionByName(revisions.filter("NOT removed").drop("removed"))
 
 

@@ -1,11 +1,14 @@
 """Loads and updates are all or nothing, safe to repeat, and leave stored files alone. All rows are made up."""
 
 import shutil
+from collections import Counter
 from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 
+from cytotally.jobs.loading import merge_export
+from cytotally.operators import joins
 from cytotally.plans import curation, loading, updates
 from cytotally.schema import SCHEMAS, STUDY_TABLES
 from cytotally.sources import store as store_module
@@ -172,6 +175,29 @@ def test_a_merge_writes_only_what_changes_and_is_repeatable(spark, store):
     assert contents(store) == merged and reasons(store) == QUARANTINED
 
 
+def shuffled_rows(plan, column):
+    """How many rows with that column the finished physical plan has shuffled."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan(), column)
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan(), column)
+    children = plan.children()
+    below = sum(shuffled_rows(children.apply(index), column) for index in range(children.size()))
+    if plan.nodeName() == "Exchange" and column in plan.schema().fieldNames():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
+def test_listing_a_merged_store_shuffles_its_samples_once(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    bystanders = [(100 + number, "s2", f"u{number}", "PBMC", 7, 1, 1, 1, 1, 1) for number in range(1000)]
+    export = [(order, *line.split(",")) for order, line in enumerate(CLEAN)]
+    data = write_tables(tmp_path, {**STUDY, "treatments": STUDY["treatments"] + bystanders, "cell_counts": export})
+    merged = merge_export(cluster_like, data)
+    assert Counter(row.action for row in merged.collect()) == {"kept": 1001, "replaced": 1, "inserted": 2}
+    assert 1000 < shuffled_rows(merged._jdf.queryExecution().executedPlan(), "b_cell") < 1100
+
+
 def test_a_merge_after_an_append_quarantines_each_bad_row_once(spark, store):
     export = export_of(spark, [*DIRTY, "old,s2,healthy,thirty,M,none,no,t7,PBMC,0,1,2,3,4,5"])
     updates.append(store, export)
