@@ -31,8 +31,11 @@ def write_csv_reports(folder: ReportFolder, reports: Mapping[str, DataFrame]) ->
 
 
 def breakdown_reports(cells: DataFrame) -> Reports:
-    """The three baseline breakdowns by report name."""
-    return {f"baseline_by_{dimension}": enrolment.breakdown_by(cells, dimension) for dimension in enrolment.BREAKDOWNS}
+    """The three baseline breakdowns by report name. Each is a short list of totals, kept under a single header."""
+    return {
+        f"baseline_by_{dimension}": enrolment.breakdown_by(cells, dimension).coalesce(1).sortWithinPartitions(dimension)
+        for dimension in enrolment.BREAKDOWNS
+    }
 
 
 def _box_reports(plot: BoxPlot) -> Reports:
